@@ -4,167 +4,159 @@ Both sides are merged into one timeline and scanned, so the work is a sort of th
 Rows with a null key or time match nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
-from typing import Literal
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armlog.functions.times import epoch_micros, in_micros
 from armlog.functions.values import present
-from armlog.operators.timeline import Fold, Size, Timeline, nearest
-
-Direction = Literal["backward", "forward"]
-
-
-def asof_join(
-    left: DataFrame,
-    right: DataFrame,
-    by: Sequence[str],
-    left_time: str,
-    right_time: str,
-    *,
-    direction: Direction,
-    ties: Sequence[Column] = (),
-    left_id: str | None = None,
-    inclusive: bool = False,
-    tolerance: timedelta | None = None,
-    size: Size | None = None,
-    costly: bool = False,
-) -> DataFrame:
-    """Add to every left row the struct ``match``: the right row of its key nearest in time.
-
-    Going ``backward`` that is the latest earlier row, and the highest in ``ties`` among rows of
-    one instant; going ``forward`` it is the earliest later row, and the lowest in ``ties``.
-    ``inclusive`` admits the left row's own instant. A match further away than ``tolerance`` is
-    discarded. ``left_id`` lets many left rows of one key and instant be spread over tasks.
-    ``size`` and ``costly`` describe both sides together, as for ``Timeline.of``.
-    """
-    if direction not in ("backward", "forward"):
-        raise ValueError(f"unknown direction {direction!r}")
-    backward = direction == "backward"
-    left_sorts_first = backward != inclusive
-    tie_names = [f"_tie_{index}" for index in range(len(ties))]
-    probes = left.withColumns(
-        {
-            "_time": F.col(left_time),
-            "_side": F.lit(-1 if left_sorts_first else 1),
-            "_left_id": F.col(left_id) if left_id else F.lit(0),
-        }
-    )
-    candidates = right.where(present(*by, right_time)).select(
-        *by,
-        F.col(right_time).alias("_time"),
-        F.lit(0).alias("_side"),
-        *(tie.alias(name) for tie, name in zip(ties, tie_names)),
-        F.struct(*(name for name in right.columns if name not in by)).alias("_candidate"),
-    )
-    merged = probes.unionByName(candidates, allowMissingColumns=True)
-    timeline = Timeline.of(merged, by, ["_time", "_side", "_left_id", *tie_names], size, costly)
-    scan = timeline.earlier if backward else timeline.later
-    found = scan(match=nearest(F.col("_candidate"))).rows.where(F.col("_side") != 0)
-
-    acceptable = F.col(left_time).isNotNull()
-    if tolerance is not None:
-        acceptable &= F.abs(F.col("match")[right_time] - F.col(left_time)) <= F.lit(tolerance)
-    return found.select(*left.columns, F.when(acceptable, F.col("match")).alias("match"))
-
-
-def asof_join_per_category(
-    left: DataFrame,
-    right: DataFrame,
-    by: Sequence[str],
-    category: str,
-    left_time: str,
-    right_time: str,
-    *,
-    ties: Sequence[Column] = (),
-    left_id: str | None = None,
-    size: Size | None = None,
-) -> DataFrame:
-    """Give every left row the latest strictly earlier right row of each ``category``.
-
-    The result has one row per left row and category with a match, and one with a null category
-    and match for a left row without any. Categories may be as many as the data holds: a left
-    row is repeated only for those that its key had already seen, which is the size of the result.
+from armlog.operators.folds import Fold, distinct, nearest
+from armlog.operators.slicing import Size
+from armlog.operators.timeline import Timeline
+
+
+class Direction(Enum):
+    """Where a left row looks for right rows."""
+
+    BACKWARD = "backward"
+    FORWARD = "forward"
+
+
+@dataclass(frozen=True)
+class Side:
+    """One input of a join: its rows, their time column and their order within one instant.
+
+    Among right rows of one instant, the highest in ``ties`` is nearest going backward and the
+    lowest going forward. On either side, ``ties`` lets a crowded instant be spread over tasks.
     """
-    usable = right.where(present(*by, category, right_time))
-    first_seen = usable.groupBy(*by, category).agg(F.min(right_time).alias("_first_seen"))
-    renamed = first_seen.withColumnsRenamed({key: f"_seen_{key}" for key in by})
-    seen_before = [F.col(key) == F.col(f"_seen_{key}") for key in by]
-    seen_before.append(F.col("_first_seen") < F.col(left_time))
-    probes = left.join(renamed, seen_before, "left").select(*left.columns, category)
-    return asof_join(
-        probes,
-        usable,
-        [*by, category],
-        left_time,
-        right_time,
-        direction="backward",
-        ties=ties,
-        left_id=left_id,
-        size=size,
-        costly=True,
-    )
-
-
-def fold_following(
-    left: DataFrame,
-    right: DataFrame,
-    by: Sequence[str],
-    left_time: str,
-    right_time: str,
-    span: timedelta,
-    folds: dict[str, Fold],
-    *,
-    row_id: str,
-    size: Size | None = None,
-) -> DataFrame:
-    """Fold, for every left row, its key's right rows after it and at most ``span`` later.
-
-    ``folds`` are written over the columns of ``right``, and both sides have the column
-    ``row_id``. Time is cut into blocks of one span, so a window is the rest of its own block
-    plus the start of the next. Each right row is entered twice, the second time one block
-    early, and two running folds give any window exactly, even for a maximum.
+
+    rows: DataFrame
+    time: str
+    ties: Sequence[str] = ()
+
+
+@dataclass(frozen=True)
+class AsOfJoin:
+    """Relates each left row to the right rows that equal it in ``by``, according to time.
+
+    ``size`` and ``costly`` describe both sides together, as for ``Timeline.of``.
     """
-    width = in_micros(span)
-
-    def placed(time: str, blocks_early: Column) -> list[Column]:
-        micros = epoch_micros(F.col(time))
-        offset = F.pmod(micros, F.lit(width))
-        return [(micros - offset - blocks_early * width).alias("_block"), offset.alias("_offset")]
-
-    probes = left.select("*", *placed(left_time, F.lit(0)), F.lit(True).alias("_is_probe"))
-    entries = (
-        right.where(present(*by, right_time))
-        .withColumn("_early", F.explode(F.array(F.lit(0), F.lit(1))))
-        .select(
-            *by,
-            row_id,
-            "_early",
-            *placed(right_time, F.col("_early")),
-            F.lit(False).alias("_is_probe"),
-            *(fold.value.alias(f"_value_{name}") for name, fold in folds.items()),
+
+    left: Side
+    right: Side
+    by: Sequence[str]
+    size: Size | None = None
+    costly: bool = False
+
+    def nearest(
+        self, direction: Direction, *, inclusive: bool = False, tolerance: timedelta | None = None
+    ) -> DataFrame:
+        """Every left row with the struct ``match``: the right row nearest in time, else null.
+
+        ``inclusive`` admits the left row's own instant. A match further away than ``tolerance``
+        is discarded.
+        """
+        timeline, folds = self._merged(direction, inclusive, {"match": self._right_row()})
+        found = _scan(timeline, direction)(**folds).rows.where("_is_left")
+        acceptable = present("_time")
+        if tolerance is not None:
+            acceptable &= F.abs(F.col("match")[self.right.time] - F.col("_time")) <= tolerance
+        match = F.when(acceptable, F.col("match"))
+        return found.select(*self.left.rows.columns, match.alias("match"))
+
+    def nearest_per(self, category: str, direction: Direction) -> DataFrame:
+        """The rows of ``fold_per``, with the struct ``match``: the category's nearest row."""
+        found = self.fold_per(category, direction, match=self._right_row(category))
+        return found.rows.select(*self.left.rows.columns, category, "match")
+
+    def fold_per(self, category: str, direction: Direction, **folds: Fold) -> Timeline:
+        """Fold the right rows strictly before (or after) each left row, for each ``category``.
+
+        ``folds`` are written over the right columns. The result has one row per left row and
+        category that it sees, and one with a null category for a left row that sees none. Left
+        rows are repeated only for the categories that they see, which is the size of the result.
+        It is left on its timeline, where further steps need no new shuffle.
+        """
+        timeline, folds = self._merged(direction, False, folds, category)
+        seen = _scan(timeline, direction)(_seen=distinct(F.col(category)))
+        categories = F.when(~F.col("_is_left"), F.array(category)).when(
+            present("_time"), F.col("_seen")
+        )
+        repeated = seen.with_columns(**{category: F.explode_outer(categories)}).drop("_seen")
+        return _scan(repeated, direction)(by=[category], **folds).where(F.col("_is_left"))
+
+    def fold_following(self, span: timedelta, **folds: Fold) -> DataFrame:
+        """Fold the right rows strictly after each left row and at most ``span`` later.
+
+        ``folds`` are written over the right columns. Time is cut into blocks of one span, so a
+        window is the rest of its own block plus the start of the next. Each right row is entered
+        twice, the second time one block early, and two running folds then give any window
+        exactly, even for a maximum.
+        """
+        rows, ties, folds = self._stacked(folds)
+        width, micros, early = in_micros(span), epoch_micros(F.col("_time")), F.col("_early")
+        entries = F.when(F.col("_is_left"), F.lit([0])).otherwise(F.lit([0, 1]))
+        placed = rows.select("*", F.explode(entries).alias("_early"), micros.alias("_micros"))
+        offset = F.pmod("_micros", F.lit(width))
+        block = F.col("_micros") - offset - early.cast("long") * width
+        timeline = Timeline.of(
+            placed.withColumns({"_block": block, "_offset": offset}),
+            [*self.by, "_block"],
+            ["_offset", "_is_left", *ties],
+            self.size and self.size.times(2),
+            self.costly,
         )
-    )
 
-    def part(prefix: str, early: int) -> dict[str, Fold]:
-        return {
-            f"{prefix}{name}": Fold(
-                F.when(F.col("_early") == early, F.col(f"_value_{name}")), fold.aggregate, fold.merge
-            )
-            for name, fold in folds.items()
-        }
-
-    merged = probes.unionByName(entries, allowMissingColumns=True)
-    order = ["_offset", "_is_probe", row_id]
-    timeline = Timeline.of(merged, [*by, "_block"], order, size and size.times(2))
-    halves = timeline.earlier(**part("_next_", 1)).later(**part("_own_", 0)).rows
-    return halves.where("_is_probe").select(
-        *left.columns,
-        *(
+        def over(prefix: str, entry: Column) -> dict[str, Fold]:
+            return {
+                prefix + name: replace(fold, value=F.when(entry, fold.value))
+                for name, fold in folds.items()
+            }
+
+        halves = timeline.earlier(**over("_next_", early == 1)).later(**over("_own_", early == 0))
+        windows = (
             fold.merge(F.col(f"_next_{name}"), F.col(f"_own_{name}")).alias(name)
             for name, fold in folds.items()
-        ),
-    )
+        )
+        return halves.rows.where("_is_left").select(*self.left.rows.columns, *windows)
+
+    def _right_row(self, *without: str) -> Fold:
+        names = (name for name in self.right.rows.columns if name not in (*self.by, *without))
+        return nearest(F.struct(*names))
+
+    def _stacked(
+        self, folds: dict[str, Fold], *categories: str
+    ) -> tuple[DataFrame, list[str], dict[str, Fold]]:
+        """The union of both sides, its tie columns, and ``folds`` rewritten over its columns."""
+
+        def position(side: Side, name: str) -> dict[str, Column]:
+            ties = {f"_{name}_{index}": F.col(tie) for index, tie in enumerate(side.ties)}
+            return {"_time": F.col(side.time), "_is_left": F.lit(name == "left"), **ties}
+
+        values = {f"_value_{name}": fold.value for name, fold in folds.items()}
+        left, right = position(self.left, "left"), position(self.right, "right")
+        candidates = (
+            self.right.rows.where(present(*self.by, *categories, self.right.time))
+            .withColumns(right | values)
+            .select(*self.by, *categories, *right, *values)
+        )
+        rows = self.left.rows.withColumns(left).unionByName(candidates, allowMissingColumns=True)
+        ties = [name for name in left | right if name not in ("_time", "_is_left")]
+        moved = {name: replace(fold, value=F.col(f"_value_{name}")) for name, fold in folds.items()}
+        return rows, ties, moved
+
+    def _merged(
+        self, direction: Direction, inclusive: bool, folds: dict[str, Fold], *categories: str
+    ) -> tuple[Timeline, dict[str, Fold]]:
+        rows, ties, folds = self._stacked(folds, *categories)
+        left_sorts_last = (direction is Direction.BACKWARD) == inclusive
+        rows = rows.withColumn("_turn", F.col("_is_left") == left_sorts_last)
+        return Timeline.of(rows, self.by, ["_time", "_turn", *ties], self.size, self.costly), folds
+
+
+def _scan(timeline: Timeline, direction: Direction) -> Callable[..., Timeline]:
+    return timeline.earlier if direction is Direction.BACKWARD else timeline.later

@@ -9,7 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armlog.operators.timeline import Size, Timeline, total
+from armlog.operators.folds import total
+from armlog.operators.slicing import Size
+from armlog.operators.timeline import Timeline
 
 
 def describe(
@@ -17,18 +19,21 @@ def describe(
     keys: Sequence[str],
     value: Column,
     quantiles: Mapping[str, float],
-    *,
-    interpolate: bool = True,
     size: Size | None = None,
 ) -> DataFrame:
     """Summarise the non-null ``value`` of each group, including groups that have none.
 
-    Returns the keys, ``n``, ``mean``, ``sd`` (sample), ``min``, ``max`` and one column for each
-    of ``quantiles``. Quantile q lies at position q * (n - 1) of the sorted values, counting
-    from 0; between two positions it is interpolated linearly, or else it is the lower value.
+    Returns the keys, ``n_rows``, ``n`` (rows with a value), ``mean``, ``sd`` (sample), ``min``,
+    ``max`` and one column for each of ``quantiles``. Quantile q lies at position q * (n - 1) of
+    the sorted values, counting from 0; between two positions it is interpolated linearly.
     """
     x, count = F.col("_value"), F.col("_count")
-    counts = rows.groupBy(*keys, value.alias("_value")).agg(F.count(value).alias("_count"))
+    counts = (
+        rows.select(*keys, value.alias("_value"))
+        .groupBy(*keys, x)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_count", F.when(x.isNotNull(), F.col("_rows")).otherwise(0))
+    )
     ranked = (
         Timeline.of(counts, keys, ["_value"], size, costly=True)
         .earlier(inclusive=True, _through=total(count))
@@ -42,14 +47,13 @@ def describe(
     def quantile(share: float) -> Column:
         position = (F.col("_n") - 1) * share
         low = value_at(F.floor(position))
-        if not interpolate:
-            return low
         return low + (value_at(F.ceil(position)) - low) * F.max(position - F.floor(position))
 
     n = F.sum(count)
     mean = F.try_divide(F.col("_sum"), F.col("_n"))
     squares = F.sum(count * (x - mean) * (x - mean))
     return ranked.groupBy(*keys).agg(
+        F.sum("_rows").alias("n_rows"),
         n.alias("n"),
         F.max(mean).alias("mean"),
         F.when(n > 1, F.sqrt(squares / (n - 1))).alias("sd"),

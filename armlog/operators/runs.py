@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armlog.functions.values import is_true
-from armlog.operators.timeline import Timeline, nearest, total
+from armlog.operators.folds import nearest, total
+from armlog.operators.timeline import Timeline
 
 
 def collapse_runs(timeline: Timeline, state: Column, continues: Column) -> DataFrame:
@@ -15,21 +16,26 @@ def collapse_runs(timeline: Timeline, state: Column, continues: Column) -> DataF
     ``run_length``, ``last_state`` (of the run's last row) and ``next_state`` (of the next run's
     first row, else null).
     """
-    one = F.lit(1)
+    starts, position, own = F.col("_starts"), F.col("_position"), F.col("_state")
     marked = (
         timeline.with_columns(_state=state)
-        .earlier(previous=nearest(F.col("_state")))
-        .with_columns(_starts=~is_true(continues))
-        .later(_rows_after=total(one), _following=nearest(F.col("_state")))
-        .with_columns(_rows_after=F.coalesce("_rows_after", F.lit(0)))
-        .later(_next_starts=nearest(F.col("_starts")))
+        .earlier(previous=nearest(own), _position=total(F.lit(1)))
+        .next_row(_followed=F.lit(True))
+        .with_columns(_starts=~is_true(continues), _position=F.coalesce(position, F.lit(0)))
     )
-    ends = F.col("_next_starts").isNull() | F.col("_next_starts")
-    end = F.struct("_state", "_following", "_rows_after")
-    runs = marked.later(inclusive=True, _end=nearest(F.when(ends, end))).rows.where("_starts")
-    return runs.select(
+
+    def boundary(end: Column, last_state: Column, next_state: Column) -> Column:
+        return F.struct(end.alias("end"), last_state.alias("last"), next_state.alias("next"))
+
+    # A run ends just before the next start or, lacking one, with the group's last row.
+    before_here = boundary(position, F.col("previous"), own)
+    after_here = boundary(position + 1, own, F.lit(None))
+    borders = marked.where(starts | F.col("_followed").isNull())
+    runs = borders.next_row(_end=F.when(starts, before_here).otherwise(after_here)).where(starts)
+    end = F.coalesce("_end", after_here)
+    return runs.rows.select(
         *timeline.rows.columns,
-        (F.col("_rows_after") - F.col("_end._rows_after") + 1).alias("run_length"),
-        F.col("_end._state").alias("last_state"),
-        F.col("_end._following").alias("next_state"),
+        (end["end"] - position).alias("run_length"),
+        end["last"].alias("last_state"),
+        end["next"].alias("next_state"),
     )

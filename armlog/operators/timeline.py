@@ -1,90 +1,37 @@
 """Window functions over ordered groups, safe when one group holds much of the data.
 
-A plain window sends each group to one task. A ``Timeline`` does that only for groups that fit.
-It finds larger ones from a sample and range-partitions them into slices of consecutive rows.
-A window then runs inside every slice, and what the other slices of the group contribute is
-pre-aggregated to one row per slice and joined on. Results equal those of the plain window.
+A plain window sends each group to one task. A ``Timeline`` does that only for groups that fit,
+and cuts larger ones into slices of consecutive rows. A window then runs inside every slice,
+and what the other slices of the group contribute is pre-aggregated to one row per slice and
+joined on. Results equal those of the plain window.
 
-All steps of a timeline share one shuffle; a change of direction costs only a local sort.
-
-The setting ``spark.armlog.maxGroupRows`` overrides the size from which a group is sliced.
+Groups that fit are shuffled once for all steps; a change of order costs only a local sort.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from armlog.functions.values import join_nulls_equal
+from armlog.operators.folds import Fold, nearest
+from armlog.operators.slicing import SLICE, Size, cut_into_slices, find_large_groups
 from armlog.sources.scratch import as_lookup, materialize
 
-_SHARD = "_shard"
-_MIN_GROUP_LIMIT = 200_000
-_MAX_GROUP_LIMIT = 4_000_000
-_MAX_SLICES = 100_000
-_SLICES_PER_LIMIT = 2
-_SAMPLES_PER_LIMIT = 200
-
-
-@dataclass(frozen=True)
-class Fold:
-    """An aggregate that can be computed in parts. Like SQL aggregates, it skips nulls.
-
-    ``merge`` joins two partial results, of which the second lies nearer to the current row.
-    """
-
-    value: Column
-    aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
-    depends_on_order: bool = False
-
-
-def total(value: Column) -> Fold:
-    """The sum of ``value``."""
-    return Fold(value, F.sum, lambda far, near: F.coalesce(far + near, far, near))
-
-
-def least(value: Column) -> Fold:
-    """The minimum of ``value``."""
-    return Fold(value, F.min, F.least)
-
-
-def greatest(value: Column) -> Fold:
-    """The maximum of ``value``."""
-    return Fold(value, F.max, F.greatest)
-
-
-def nearest(value: Column) -> Fold:
-    """The non-null ``value`` closest to the current row."""
-    return Fold(
-        value,
-        lambda column: F.last(column, ignorenulls=True),
-        lambda far, near: F.coalesce(near, far),
-        depends_on_order=True,
-    )
-
-
-@dataclass(frozen=True)
-class Size:
-    """Upper bounds on a DataFrame's rows and, if known, on the rows of its largest group."""
-
-    rows: int
-    largest_group: int | None = None
-
-    def times(self, factor: int) -> "Size":
-        """The bounds after each row has become up to ``factor`` rows."""
-        return Size(self.rows * factor, self.largest_group and self.largest_group * factor)
-
 
 class _Frame(Enum):
+    """Which rows of its group a row sees."""
+
     EARLIER = "earlier"
     LATER = "later"
+    NEXT = "next"
     OVERALL = "overall"
 
     def ordering(self, order: Sequence[str]) -> list[Column]:
+        if self is _Frame.OVERALL:
+            return []
         # Later rows are scanned backwards: Spark recomputes a frame that ends at the last row
         # for every row, but extends one that starts at the first.
         return [F.desc(name) if self is _Frame.LATER else F.asc(name) for name in order]
@@ -93,8 +40,10 @@ class _Frame(Enum):
         window = Window.partitionBy(*groups)
         if self is _Frame.OVERALL:
             return window
-        end = Window.currentRow if inclusive else -1
-        return window.orderBy(*self.ordering(order)).rowsBetween(Window.unboundedPreceding, end)
+        window = window.orderBy(*self.ordering(order))
+        if self is _Frame.NEXT:
+            return window.rowsBetween(1, 1)
+        return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
 
 @dataclass(frozen=True)
@@ -102,13 +51,16 @@ class Timeline:
     """Rows grouped by ``keys`` (null equals null) and sorted by ``order`` (nulls first).
 
     Every step takes named folds and adds one column for each. With ``by``, a row sees only
-    those rows of its group that equal it in these further columns.
+    those rows of its group that equal it in these further columns. Sorting is fastest when the
+    first key is the one with most distinct values.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    whole: DataFrame | None
-    sliced: DataFrame | None
+    whole: DataFrame
+    sliced: DataFrame | None = None
+    n_slices: int = 0
+    slices_placed: bool = False
 
     @classmethod
     def of(
@@ -121,34 +73,30 @@ class Timeline:
     ) -> "Timeline":
         """Partition ``rows``, counting them first unless their ``size`` is given.
 
+        Rows that tie in ``order`` stay in one slice, so it should end in a unique column.
         Slicing reads the rows several times, so ``costly`` ones are materialized before it.
         """
         keys, order = tuple(keys), tuple(order)
         if size is None:
-            rows, costly = materialize(rows) if costly else rows, False
-            size = Size(rows.count())
-        limit = _group_limit(rows.sparkSession, size.rows)
-        sliced = None
-        if (size.largest_group or size.rows) > limit:
             rows = materialize(rows) if costly else rows
-            rows, sliced = _slice_large_groups(rows, keys, order, limit)
-        # The hash leads every sort, which settles most comparisons on its first eight bytes.
-        whole = rows.withColumn(_SHARD, F.xxhash64(*keys)).repartition(_SHARD)
-        return cls(keys, order, whole, sliced)
-
-    @classmethod
-    def of_slices(
-        cls, rows: DataFrame, keys: Sequence[str], slice_by: str, order: Sequence[str]
-    ) -> "Timeline":
-        """Use rows that come in bounded slices, numbered in order by the column ``slice_by``."""
-        sliced = rows.withColumn(_SHARD, F.col(slice_by)).repartition(_SHARD, *keys)
-        return cls(tuple(keys), tuple(order), None, sliced)
+            return cls.of(rows, keys, order, Size(rows.count()))
+        limit = size.group_limit(rows.sparkSession)
+        sliced, n_slices = None, 0
+        if size.may_exceed(limit):
+            rows = materialize(rows) if costly else rows
+            large, n_slices = find_large_groups(rows, keys, limit)
+            if n_slices:
+                in_large = join_nulls_equal(rows, large, keys, "left_semi")
+                sliced = cut_into_slices(in_large, keys + order, n_slices)
+                rows = join_nulls_equal(rows, large, keys, "left_anti")
+        return cls(keys, order, rows.repartition(*keys), sliced, n_slices)
 
     @property
     def rows(self) -> DataFrame:
         """All rows, with the columns that the steps have added."""
-        first, *others = (part for part in (self.whole, self.sliced) if part is not None)
-        return (first.unionByName(others[0]) if others else first).drop(_SHARD)
+        if self.sliced is None:
+            return self.whole
+        return self.whole.unionByName(self.sliced.drop(SLICE))
 
     def earlier(self, by: Sequence[str] = (), inclusive: bool = False, **folds: Fold) -> "Timeline":
         """Fold the rows before each row, and with ``inclusive`` the row itself."""
@@ -162,6 +110,18 @@ class Timeline:
         """Fold all rows of each row's group."""
         return self._fold(_Frame.OVERALL, by, True, folds)
 
+    def next_row(self, **values: Column) -> "Timeline":
+        """Add each of the non-null ``values`` as the following row has it; null on the last."""
+        folds = {name: nearest(value) for name, value in values.items()}
+        return self._fold(_Frame.NEXT, (), False, folds)
+
+    def reordered(self, *order: str) -> "Timeline":
+        """The same groups in another order."""
+        if self.sliced is None:
+            return replace(self, order=order)
+        sliced = cut_into_slices(self.sliced.drop(SLICE), self.keys + order, self.n_slices)
+        return replace(self, order=order, sliced=sliced, slices_placed=False)
+
     def where(self, condition: Column) -> "Timeline":
         """Keep the rows that meet ``condition``."""
         return self._map(lambda part: part.where(condition))
@@ -175,38 +135,39 @@ class Timeline:
         return self._map(lambda part: part.drop(*names))
 
     def _map(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
-        whole, sliced = (
-            None if part is None else change(part) for part in (self.whole, self.sliced)
-        )
-        return replace(self, whole=whole, sliced=sliced)
+        sliced = None if self.sliced is None else change(self.sliced)
+        return replace(self, whole=change(self.whole), sliced=sliced)
 
     def _fold(
-        self, frame: _Frame, by: Sequence[str], inclusive: bool, folds: dict[str, Fold]
+        self, frame: _Frame, by: Sequence[str], inclusive: bool, folds: Mapping[str, Fold]
     ) -> "Timeline":
-        if not folds:
-            return self
+        def scan(part: DataFrame, *groups: str) -> DataFrame:
+            window = frame.window(groups, self.order, inclusive)
+            # Sorting by hand puts the sort below the folds' inputs, so it moves narrower rows.
+            return part.sortWithinPartitions(*groups, *frame.ordering(self.order)).withColumns(
+                {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
+            )
+
         groups = [*self.keys, *by]
-        window = frame.window([_SHARD, *groups], self.order, inclusive)
-        columns = {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
-        ordering = [] if frame is _Frame.OVERALL else frame.ordering(self.order)
-        # Sorting by hand puts the sort below the folds' inputs, so it moves narrower rows.
-        local = self._map(
-            lambda part: part.sortWithinPartitions(_SHARD, *groups, *ordering).withColumns(columns)
-        )
+        whole = scan(self.whole, *groups)
         if self.sliced is None:
-            return local
+            return replace(self, whole=whole)
+
         carried = as_lookup(self._carried(frame, groups, folds))
+        sliced = self.sliced
+        if not self.slices_placed:
+            sliced = sliced.repartitionById(self.n_slices, SLICE)
+        joined = join_nulls_equal(scan(sliced, SLICE, *groups), carried, [SLICE, *groups], "left")
         merged = {}
         for name, fold in folds.items():
             merge = F.coalesce if frame is _Frame.OVERALL else fold.merge
             merged[name] = merge(F.col(f"_carried_{name}"), F.col(name))
-        joined = join_nulls_equal(local.sliced, carried, [_SHARD, *groups], "left")
         sliced = joined.withColumns(merged).drop(*(f"_carried_{name}" for name in folds))
-        return replace(local, sliced=sliced)
+        return replace(self, whole=whole, sliced=sliced, slices_placed=True)
 
-    def _carried(self, frame: _Frame, groups: list[str], folds: dict[str, Fold]) -> DataFrame:
+    def _carried(self, frame: _Frame, groups: list[str], folds: Mapping[str, Fold]) -> DataFrame:
         """For each slice that sees other slices, the folds over all slices in its frame."""
-        last_scanned = F.min_by if frame is _Frame.LATER else F.max_by
+        last_scanned = F.max_by if frame is _Frame.EARLIER else F.min_by
         position = F.struct(*self.order)
 
         def summary(fold: Fold) -> Column:
@@ -214,48 +175,18 @@ class Timeline:
                 return last_scanned(fold.value, F.when(fold.value.isNotNull(), position))
             return fold.aggregate(fold.value)
 
-        summaries = self.sliced.groupBy(_SHARD, *groups).agg(
+        summaries = self.sliced.groupBy(SLICE, *groups).agg(
             *(summary(fold).alias(name) for name, fold in folds.items())
         )
-        across = frame.window(groups, [_SHARD], inclusive=False)
-        own_slices = 1 if frame is _Frame.OVERALL else 0
+        across = frame.window(groups, [SLICE], inclusive=False)
         carried = summaries.select(
-            _SHARD,
+            SLICE,
             *groups,
             F.count("*").over(across).alias("_n_slices"),
             *(
-                fold.aggregate(F.col(name)).over(across).alias(f"_carried_{name}")
+                (fold.combine or fold.aggregate)(F.col(name)).over(across).alias(f"_carried_{name}")
                 for name, fold in folds.items()
             ),
         )
+        own_slices = 1 if frame is _Frame.OVERALL else 0
         return carried.where(F.col("_n_slices") > own_slices).drop("_n_slices")
-
-
-def _group_limit(spark: SparkSession, n_rows: int) -> int:
-    """The most rows a group may have and stay whole: about one task's share of the data."""
-    fair_share = n_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
-    default = min(max(fair_share, _MIN_GROUP_LIMIT), _MAX_GROUP_LIMIT)
-    limit = int(spark.conf.get("spark.armlog.maxGroupRows", str(default)))
-    return max(limit, n_rows * _SLICES_PER_LIMIT // _MAX_SLICES)
-
-
-def _slice_large_groups(
-    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Split ``rows`` into those of groups that fit and, if there are any, the sliced others."""
-    fraction = min(1.0, _SAMPLES_PER_LIMIT / limit)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    estimates = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_n_rows"))
-    large = as_lookup(estimates.where(F.col("_n_rows") > limit))
-    n_rows = large.agg(F.sum("_n_rows")).first()[0]
-    if n_rows is None:
-        return rows, None
-    n_slices = math.ceil(n_rows * _SLICES_PER_LIMIT / limit)
-    # Range boundaries are drawn anew on every evaluation; writing the rows fixes them.
-    sliced = materialize(
-        join_nulls_equal(rows, large, keys, "left_semi")
-        .repartitionByRange(n_slices, *keys, *order)
-        .withColumn(_SHARD, F.spark_partition_id())
-    )
-    others = join_nulls_equal(rows, large, keys, "left_anti")
-    return others, sliced.repartitionById(n_slices, _SHARD)

@@ -3,27 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_PUSHED_IDS = 1_000
+_MAX_PUSHED_VALUES = 1_000
 
 
 def lowest_id(catalog: DataFrame, name: str) -> int | None:
     """The id that a lookup of ``name`` means: the lowest, since names may repeat."""
     found = catalog.where(F.col("name") == name).select("id").orderBy("id").first()
-    return found and found.id
+    return None if found is None else found.id
 
 
 def resolve_experiments(names: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Add to the column ``experiment`` the lowest ``experiment_id`` so named, else null."""
-    ids = experiments.groupBy(F.col("name").alias("experiment")).agg(
-        F.min("id").alias("experiment_id")
-    )
-    return names.join(ids, "experiment", "left")
+    """Add to the column ``experiment`` the lowest ``experiment_id`` so named, else null.
+
+    A name that is listed several times comes out once.
+    """
+    entries = names.join(experiments, F.col("experiment") == F.col("name"), "left")
+    return entries.groupBy("experiment").agg(F.min("id").alias("experiment_id"))
 
 
 def with_name(rows: DataFrame, catalog: DataFrame, id_column: str, name_column: str) -> DataFrame:
     """Add the catalog's name of each row's id, else null."""
     names = catalog.select(F.col("id").alias(id_column), F.col("name").alias(name_column))
-    return rows.join(names, id_column, "left").select(*rows.columns, name_column)
+    return rows.join(names, id_column, "left")
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -31,8 +32,8 @@ def restrict(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
     A short list becomes a filter, which prunes partitions and row groups at the scan.
     """
-    ids = wanted.select(column).dropna()
-    head = ids.head(_MAX_PUSHED_IDS + 1)
-    if len(head) > _MAX_PUSHED_IDS:
-        return rows.join(ids, column, "left_semi").select(*rows.columns)
+    values = wanted.select(column).where(F.col(column).isNotNull())
+    head = values.head(_MAX_PUSHED_VALUES + 1)
+    if len(head) > _MAX_PUSHED_VALUES:
+        return rows.join(values, column, "left_semi").select(*rows.columns)
     return rows.where(F.col(column).isin(sorted({row[column] for row in head})))

@@ -12,45 +12,53 @@ variable, within its experiment:
 Rows without an experiment or a variable are none of these.
 """
 
+from collections.abc import Iterable
 from enum import IntEnum
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armlog.functions.values import is_true, present
-from armlog.operators.timeline import Size
-from armlog.plans.catalog import lowest_id
+from armlog.operators.asof import AsOfJoin, Side
+from armlog.operators.slicing import Size
+from armlog.plans.catalog import lowest_id, restrict, with_name
 from armlog.sources.scratch import as_lookup
 from armlog.sources.tables import read_table
 
 # Names and markers as the platform logs them, spelling included.
+RESERVED_NAMES = ("UR_or_TSCONTEXTUAL", "coef_draw", "precesion_draw", "version", "")
 ASSIGNMENT_NAME = "version"
 BRANCH_NAME = "UR_or_TSCONTEXTUAL"
 COEFFICIENTS_NAME = "coef_draw"
-RESERVED_NAMES = (BRANCH_NAME, COEFFICIENTS_NAME, "precesion_draw", ASSIGNMENT_NAME, "")
 IMPUTED_TEXT = "Init Context"
 UNIFORM_POLICY = "uniform_random"
 # The platform's usual id for assignments, which is never a reward whatever its name.
 NEVER_A_REWARD_ID = 3
 
-LEARNER = ("experiment_id", "learner_id")
-VARIABLE = ("experiment_id", "variable_id")
+LEARNER = ["learner_id", "experiment_id"]
+VARIABLE = ["experiment_id", "variable_id"]
+ARM = ["experiment_id", "arm"]
 
 
 class Kind(IntEnum):
     """What a row is. Rows of one instant sort in this order, which makes matches strict."""
 
-    REWARD = 0
-    ASSIGNMENT = 1
-    CONTEXT = 2
-    RESERVED = 3
+    RESERVED = 0
+    REWARD = 1
+    ASSIGNMENT = 2
+    CONTEXT = 3
 
     @property
     def rows(self) -> Column:
         """Whether a row's ``kind`` is this one."""
         return F.col("kind") == self.value
 
+    @staticmethod
+    def among(kinds: Iterable["Kind"]) -> Column:
+        """Whether a row's ``kind`` is one of ``kinds``."""
+        return F.col("kind").isin([kind.value for kind in kinds])
+
 
 def is_imputed() -> Column:
     """Whether a context row holds the platform's default rather than a measurement."""
@@ -62,6 +70,16 @@ def is_tagged() -> Column:
     return present("policy_id", "version_id")
 
 
+def is_reserved() -> Column:
+    """Whether a variable's ``name`` is one that the platform keeps for bookkeeping."""
+    return is_true(F.col("name").isin(*RESERVED_NAMES))
+
+
+def _kind_applies() -> Column:
+    """Whether a row has its variable's ``kind``: one tied to an arm is no context."""
+    return ~Kind.CONTEXT.rows | F.col("version_id").isNull()
+
+
 class ExperimentLog:
     """Rows of the value log with the catalog of variables that explains them.
 
@@ -82,11 +100,17 @@ class ExperimentLog:
         return cls(read_table(spark, source, "value_log"), read_table(spark, source, "variables"))
 
     def with_rows(self, rows: DataFrame) -> "ExperimentLog":
-        """Other rows, such as a part of this log, read with this log's reward variables."""
-        log = ExperimentLog(rows, self.variables, self.reward_variables)
+        """Other rows with the same catalog, and the same reward variables if they were given."""
+        log = ExperimentLog(rows, self.variables, self._given_rewards)
         log.assignment_variable = self.assignment_variable
         return log
 
+    def part(self, rows: DataFrame) -> "ExperimentLog":
+        """Some of this log's own rows, whose variables keep the roles they have in the whole."""
+        log = self.with_rows(rows)
+        log.roles = self.roles
+        return log
+
     @cached_property
     def assignment_variable(self) -> int | None:
         """The id of the variable whose rows are assignments, if the catalog has one."""
@@ -108,8 +132,8 @@ class ExperimentLog:
     def roles(self) -> DataFrame:
         """One row per experiment and variable in the log, from a single pre-aggregated scan.
 
-        Holds ``name``, ``kind``, ``n_rows``, ``n_tagged`` and, for variables with contexts,
-        ``slot``: their number within the experiment, from 0 in order of id.
+        Holds ``name``, ``kind``, ``n_rows``, ``n_tagged``, ``n_experiment_rows`` and, for
+        variables with contexts, ``slot``: their number within the experiment, in order of id.
         """
         census = (
             self.rows.where(present(*VARIABLE))
@@ -119,73 +143,105 @@ class ExperimentLog:
                 F.count_if(is_tagged()).alias("n_tagged"),
                 F.count("version_id").alias("n_with_arm"),
             )
-            .join(self.variables.withColumnRenamed("id", "variable_id"), "variable_id", "left")
         )
         experiment = Window.partitionBy("experiment_id")
         if self._given_rewards is None:
-            votes = F.when(self.may_be_reward & (F.col("n_tagged") > 0), F.col("n_tagged"))
-            by_votes = experiment.orderBy(votes.desc(), "variable_id")
-            is_reward = votes.isNotNull() & (F.row_number().over(by_votes) == 1)
+            votes = F.struct(-F.col("n_tagged"), "variable_id")
+            best = F.min(F.when(self.may_be_reward & (F.col("n_tagged") > 0), votes))
+            census = census.withColumn("_reward_id", best.over(experiment)["variable_id"])
         else:
-            given = self._given_rewards.select(*VARIABLE, F.lit(True).alias("is_given"))
-            census, is_reward = census.join(given, list(VARIABLE), "left"), F.col("is_given")
-        kind = (
-            F.when(self.is_assignment_variable, Kind.ASSIGNMENT.value)
-            .when(is_reward, Kind.REWARD.value)
-            .when(F.col("name").isin(*RESERVED_NAMES), Kind.RESERVED.value)
-            .otherwise(Kind.CONTEXT.value)
-        )
+            census = self._with_reward_id(census)
         has_contexts = Kind.CONTEXT.rows & (F.col("n_with_arm") < F.col("n_rows"))
-        slot = F.when(has_contexts, F.count_if(has_contexts).over(experiment.orderBy("variable_id")))
-        return as_lookup(
-            census.withColumn("kind", kind).select(
-                *VARIABLE, "name", "kind", "n_rows", "n_tagged", (slot - 1).alias("slot")
-            )
+        slot = F.count_if(has_contexts).over(experiment.orderBy("variable_id")).cast("int")
+        roles = self._with_variable_kind(census).select(
+            *VARIABLE,
+            "name",
+            "kind",
+            "n_rows",
+            "n_tagged",
+            F.sum("n_rows").over(experiment).alias("n_experiment_rows"),
+            F.when(has_contexts, slot).alias("slot"),
         )
+        return as_lookup(roles)
 
     @property
     def reward_variables(self) -> DataFrame:
         """The ``variable_id`` of each ``experiment_id`` that has a reward variable."""
         if self._given_rewards is not None:
-            return self._given_rewards
+            return self._given_rewards.select(*VARIABLE)
         return self.roles.where(Kind.REWARD.rows).select(*VARIABLE)
 
-    @cached_property
-    def _shape(self) -> tuple[int, int, int]:
-        by_experiment = self.roles.coalesce(1).groupBy("experiment_id")
-        sizes = by_experiment.agg(F.sum("n_rows").alias("n"), F.count("slot").alias("slots"))
-        found = sizes.agg(F.sum("n"), F.max("n"), F.max("slots")).first()
-        return tuple(number or 0 for number in found)
-
     @property
     def size(self) -> Size:
         """Bounds for any rows taken from the log and grouped by experiment or more finely."""
-        return Size(*self._shape[:2])
+        return Size(self._totals.rows or 0, self._totals.largest_experiment)
 
     @property
     def n_slots(self) -> int:
         """The most context variables that one experiment has."""
-        return self._shape[2]
+        return self._totals.slots or 0
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Add the variable's ``name`` and the row's ``kind``, else null; works on streams too."""
+        rows = self._with_variable_kind(self._with_reward_id(rows))
+        return rows.withColumn("kind", F.when(present(*VARIABLE) & _kind_applies(), F.col("kind")))
+
+    def with_roles(self, condition: Column) -> DataFrame:
+        """The rows whose entry in ``roles`` meets ``condition``, with its name, kind and slot."""
+        roles = self.roles.where(condition).select(*VARIABLE, "name", "kind", "slot")
+        return restrict(self.rows, roles, "variable_id").join(roles, VARIABLE)
 
     def of_kind(self, *kinds: Kind) -> DataFrame:
         """The rows of the given kinds, with their variable's ``name``, ``kind`` and ``slot``."""
-        roles = self.roles.where(F.col("kind").isin([kind.value for kind in kinds]))
-        rows = self.rows.join(roles.select(*VARIABLE, "name", "kind", "slot"), list(VARIABLE))
-        return rows.where(~Kind.CONTEXT.rows | F.col("version_id").isNull())
+        rows = self.with_roles(Kind.among(kinds))
+        return rows.where(_kind_applies()) if Kind.CONTEXT in kinds else rows
 
     def assignments(self) -> DataFrame:
-        """The assignments, by a plain filter that needs no pass over the log beforehand."""
-        return self.rows.where(self.is_assignment_variable & present("experiment_id"))
+        """The assignments with their ``arm``, by a filter that needs no pass over the log."""
+        rows = self.rows.where(self.is_assignment_variable & present("experiment_id"))
+        return rows.withColumnRenamed("text", "arm")
+
+    def assignments_against(self, others: DataFrame) -> AsOfJoin:
+        """An as-of join from each ``assignment_id`` to the learner's rows among ``others``."""
+        probes = self.assignments().select(F.col("id").alias("assignment_id"), *LEARNER, "timestamp")
+        left = Side(probes, "timestamp", ["assignment_id"])
+        return AsOfJoin(left, Side(others, "timestamp", ["id"]), LEARNER, self.size)
 
     def rewards(self) -> DataFrame:
         """The rewards."""
         return self.of_kind(Kind.REWARD)
 
     def contexts(self) -> DataFrame:
-        """The contexts."""
-        return self.of_kind(Kind.CONTEXT)
+        """The contexts, with the flag ``imputed``."""
+        return self.of_kind(Kind.CONTEXT).withColumn("imputed", is_imputed())
 
     def named(self, *names: str) -> DataFrame:
         """The rows of every variable with one of ``names``, in any experiment, with ``name``."""
-        variables = self.variables.where(F.col("name").isin(*names))
-        return self.rows.join(variables.withColumnRenamed("id", "variable_id"), "variable_id")
+        return self.of_variables(self.variables.where(F.col("name").isin(*names)))
+
+    def of_variables(self, variables: DataFrame) -> DataFrame:
+        """The rows of the given entries of the catalog, in any experiment, with ``name``."""
+        variables = as_lookup(variables.select(F.col("id").alias("variable_id"), "name"))
+        return restrict(self.rows, variables, "variable_id").join(variables, "variable_id")
+
+    @cached_property
+    def _totals(self) -> Row:
+        return self.roles.agg(
+            F.sum("n_rows").alias("rows"),
+            F.max("n_experiment_rows").alias("largest_experiment"),
+            F.max("slot").alias("slots"),
+        ).first()
+
+    def _with_reward_id(self, rows: DataFrame) -> DataFrame:
+        rewards = self.reward_variables.withColumnRenamed("variable_id", "_reward_id")
+        return rows.join(rewards, "experiment_id", "left")
+
+    def _with_variable_kind(self, rows: DataFrame) -> DataFrame:
+        kind = (
+            F.when(self.is_assignment_variable, Kind.ASSIGNMENT.value)
+            .when(F.col("variable_id") == F.col("_reward_id"), Kind.REWARD.value)
+            .when(is_reserved(), Kind.RESERVED.value)
+            .otherwise(Kind.CONTEXT.value)
+        )
+        named = with_name(rows, self.variables, "variable_id", "name")
+        return named.withColumn("kind", kind).drop("_reward_id")

@@ -10,29 +10,48 @@ Within one experiment and learner:
 
 Rows without a learner or a time match nothing.
 
-The log is shuffled once, onto a timeline per learner. A forward scan notes on every assignment
-and reward the contexts known at that moment; a backward scan hands each assignment the next
-reward along with those notes. No step pairs a learner's rows with each other.
+The log is shuffled once, onto a timeline per learner. A backward scan hands each assignment the
+next reward. Assignments then move to their cutoffs, where those that share a reward are
+neighbours and a forward scan hands them the contexts. No step pairs rows with each other.
+
+The forward scan has one window column per context variable of an experiment. Beyond
+``spark.armlog.maxContextSlots`` variables it gives way to an as-of join per variable.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armlog.functions.times import hours_between
-from armlog.functions.values import finite, is_true, present
-from armlog.operators.timeline import Timeline, greatest, nearest
+from armlog.functions.values import finite, present
+from armlog.operators.asof import AsOfJoin, Direction, Side
+from armlog.operators.folds import greatest, least, nearest
+from armlog.operators.timeline import Timeline
 from armlog.plans.log import LEARNER, ExperimentLog, Kind, is_imputed
+from armlog.sources.scratch import materialize
+
+_MAX_CONTEXT_SLOTS = 64
+
+# The fields that a context can show, and the column of the log behind each.
+_CONTEXT_FIELDS = {
+    "variable_id": "variable_id",
+    "name": "name",
+    "value_id": "id",
+    "value": "value",
+    "time": "timestamp",
+    "imputed": "imputed",
+}
 
 
 def learner_timeline(log: ExperimentLog, rows: DataFrame) -> Timeline:
     """Put ``rows`` of the log, which have a ``kind``, in order for each experiment and learner.
 
-    An assignment without learner or time is a group of its own; other such rows are left out.
+    A row without learner or time is a group of its own, marked by a non-null ``alone``.
     """
-    matchable = present("learner_id", "timestamp")
-    usable = rows.where(matchable | Kind.ASSIGNMENT.rows).withColumns(
+    usable = rows.withColumns(
         {
-            "alone": F.when(~matchable, F.col("id")),
+            "alone": F.when(~present("learner_id", "timestamp"), F.col("id")),
             "arm": F.when(Kind.ASSIGNMENT.rows, F.col("text")),
             "imputed": is_imputed(),
         }
@@ -41,103 +60,126 @@ def learner_timeline(log: ExperimentLog, rows: DataFrame) -> Timeline:
     return Timeline.of(usable.drop("text"), keys, order, log.size)
 
 
-def nearest_per_slot(
-    timeline: Timeline, name: str, item: Column, n_slots: int, later: bool = False
-) -> Timeline:
-    """Add the array ``name``: for each ``slot`` in turn, the nearest earlier or later ``item``.
+def with_next_reward(timeline: Timeline, *further: str) -> Timeline:
+    """Replace the reward rows by columns of the assignments that they follow.
 
-    Slots are numbered within an experiment, so one scan serves every variable of every one.
+    These are ``reward_value_id``, ``reward``, ``reward_time`` and, prefixed by ``reward_``, the
+    ``further`` columns. All remaining rows get a ``cutoff``.
     """
-    slots = {
-        f"_slot_{slot}": nearest(F.when(F.col("slot") == slot, F.col("_item")))
-        for slot in range(max(n_slots, 1))
-    }
-    with_items = timeline.with_columns(_item=item)
-    scanned = with_items.later(**slots) if later else with_items.earlier(**slots)
-    return scanned.with_columns(**{name: F.array_compact(F.array(*slots))}).drop("_item", *slots)
-
-
-def with_prior_contexts(timeline: Timeline, log: ExperimentLog) -> Timeline:
-    """Replace the context rows by the array ``prior_contexts`` on the other rows."""
-    context = F.struct(
-        "variable_id",
-        "name",
-        F.col("id").alias("value_id"),
-        "value",
-        F.col("timestamp").alias("time"),
-        "imputed",
+    columns = {"reward_value_id": "id", "reward": "value", "reward_time": "timestamp"}
+    columns |= {f"reward_{name}": name for name in further}
+    found = timeline.later(_reward=nearest(F.when(Kind.REWARD.rows, F.struct(*columns.values()))))
+    reward = F.when(Kind.ASSIGNMENT.rows, F.col("_reward"))
+    return (
+        found.where(~Kind.REWARD.rows)
+        .with_columns(
+            **{name: reward[column] for name, column in columns.items()},
+            cutoff=F.coalesce(reward["timestamp"], "timestamp"),
+        )
+        .drop("_reward")
     )
-    noted = nearest_per_slot(timeline, "prior_contexts", context, log.n_slots)
-    return noted.where(~Kind.CONTEXT.rows)
-
-
-def with_next_reward(timeline: Timeline, *further: str) -> Timeline:
-    """Add ``next_reward``: id, value, timestamp and ``further`` columns of the next reward."""
-    reward = F.struct("id", "value", "timestamp", *further)
-    return timeline.later(next_reward=nearest(F.when(Kind.REWARD.rows, reward)))
 
 
 def with_credit(timeline: Timeline) -> Timeline:
-    """Keep the assignments, and add ``reward_value_id`` and ``credited``."""
-    assignments = timeline.where(Kind.ASSIGNMENT.rows).with_columns(
-        reward_value_id=F.col("next_reward.id")
-    )
-    ranked = assignments.overall(by=["reward_value_id"], _highest=greatest(F.col("id")))
-    credited = present("reward_value_id") & (F.col("id") == F.col("_highest"))
-    return ranked.with_columns(credited=credited).drop("_highest")
+    """Move the rows to their cutoffs, and add whether an assignment is ``credited``."""
+    moved = timeline.reordered("cutoff", "kind", "reward_value_id", "id")
+    followed = moved.next_row(_next=F.struct("reward_value_id"))
+    passed_on = F.col("_next.reward_value_id").eqNullSafe(F.col("reward_value_id"))
+    return followed.with_columns(credited=present("reward_value_id") & ~passed_on).drop("_next")
 
 
 def match_assignments(
-    log: ExperimentLog, *, credit: bool = True, contexts: bool = False, prior_contexts: bool = False
+    log: ExperimentLog,
+    *,
+    rewards: bool = True,
+    credit: bool = True,
+    contexts: Sequence[str] = (),
+    prior_contexts: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per assignment, with its reward and whichever further parts are asked for.
+    """One row per assignment, with whichever matches are asked for.
 
-    Always: ``assignment_id``, ``experiment_id``, ``learner_id``, ``policy_id``, ``arm``,
-    ``arm_time``, ``reward_value_id``, ``reward_name``, ``reward``, ``reward_time`` and
-    ``cutoff``; a shared reward shows on each of its assignments. ``credit`` adds ``credited``.
-    ``contexts`` and ``prior_contexts`` add arrays of variable_id, name, value_id, value, time
-    and imputed, in order of variable_id.
+    Always ``assignment_id``, ``experiment_id``, ``learner_id``, ``policy_id``, ``arm`` and
+    ``arm_time``. ``rewards`` adds ``reward_value_id``, ``reward``, ``reward_time`` and
+    ``cutoff``; a shared reward shows on each of its assignments, and ``credit`` adds the flag
+    ``credited``. ``contexts`` and ``prior_contexts`` add arrays of structs, in order of variable,
+    and name their fields among variable_id, name, value_id, value, time and imputed.
     """
-    needs_contexts = contexts or prior_contexts
-    kinds = [Kind.REWARD, Kind.ASSIGNMENT, *([Kind.CONTEXT] if needs_contexts else [])]
-    timeline = learner_timeline(log, log.of_kind(*kinds))
-    if needs_contexts:
-        timeline = with_prior_contexts(timeline, log)
-    timeline = with_next_reward(timeline, "name", *(["prior_contexts"] if contexts else []))
-    timeline = with_credit(timeline) if credit else timeline.where(Kind.ASSIGNMENT.rows)
-
-    reward = F.col("next_reward")
-    columns = [
-        *_assignment_columns(),
-        reward["id"].alias("reward_value_id"),
-        reward["name"].alias("reward_name"),
-        reward["value"].alias("reward"),
-        reward["timestamp"].alias("reward_time"),
-        F.coalesce(reward["timestamp"], "timestamp").alias("cutoff"),
-    ]
-    if credit:
+    max_slots = log.rows.sparkSession.conf.get("spark.armlog.maxContextSlots", None)
+    scan = (contexts or prior_contexts) and log.n_slots <= int(max_slots or _MAX_CONTEXT_SLOTS)
+    kinds = {Kind.ASSIGNMENT: True, Kind.REWARD: rewards, Kind.CONTEXT: scan}
+    timeline = learner_timeline(log, log.of_kind(*(kind for kind in kinds if kinds[kind])))
+    columns = ["assignment_id", "experiment_id", "learner_id", "policy_id", "arm", "arm_time"]
+
+    if rewards:
+        timeline = with_next_reward(timeline)
+        columns += ["reward_value_id", "reward", "reward_time", "cutoff"]
+    if scan and prior_contexts:
+        timeline = _scan_contexts(timeline, log, "prior_contexts", prior_contexts)
+    if rewards and (credit or contexts):
+        timeline = with_credit(timeline)
         columns.append("credited")
-    if contexts:
-        columns.append(F.coalesce(reward["prior_contexts"], "prior_contexts").alias("contexts"))
-    if prior_contexts:
-        columns.append("prior_contexts")
-    return timeline.rows.select(*columns)
+    if scan and contexts:
+        timeline = _scan_contexts(timeline, log, "contexts", contexts)
+
+    renamed = {"id": "assignment_id", "timestamp": "arm_time"}
+    matched = timeline.rows.where(Kind.ASSIGNMENT.rows).withColumnsRenamed(renamed)
+    wanted = [("prior_contexts", prior_contexts, "arm_time"), ("contexts", contexts, "cutoff")]
+    for name, fields, time in wanted:
+        if fields and not scan:
+            matched = _join_contexts(matched.select(*columns), log, name, fields, time)
+        columns += [name] if fields else []
+    return matched.select(*columns)
 
 
-def assignments_with_prior_contexts(log: ExperimentLog) -> DataFrame:
-    """One row per assignment with its ``prior_contexts``, without reading any reward."""
-    timeline = learner_timeline(log, log.of_kind(Kind.ASSIGNMENT, Kind.CONTEXT))
-    return with_prior_contexts(timeline, log).rows.select(*_assignment_columns(), "prior_contexts")
+def _context(fields: Sequence[str]) -> Column:
+    return F.struct(*(F.col(_CONTEXT_FIELDS[field]).alias(field) for field in fields))
+
+
+def _scan_contexts(
+    timeline: Timeline, log: ExperimentLog, name: str, fields: Sequence[str]
+) -> Timeline:
+    """Slots are numbered within an experiment, so one scan serves every variable of every one."""
+    slot, context = F.col("slot"), F.col("_context")
+    slots = {
+        f"_slot_{number}": nearest(F.when(slot == number, context))
+        for number in range(1, max(log.n_slots, 1) + 1)
+    }
+    scanned = timeline.with_columns(_context=F.when(Kind.CONTEXT.rows, _context(fields)))
+    scanned = scanned.earlier(**slots)
+    return scanned.with_columns(**{name: F.array_compact(F.array(*slots))}).drop("_context", *slots)
+
+
+def _join_contexts(
+    matched: DataFrame, log: ExperimentLog, name: str, fields: Sequence[str], time: str
+) -> DataFrame:
+    matched = materialize(matched)
+    probes = Side(matched.select("assignment_id", *LEARNER, time), time, ["assignment_id"])
+    join = AsOfJoin(probes, Side(log.contexts(), "timestamp", ["id"]), LEARNER, log.size)
+    found = join.fold_per("variable_id", Direction.BACKWARD, context=nearest(_context(fields)))
+    entry = F.when(present("variable_id"), F.struct("variable_id", "context"))
+    in_order = F.sort_array(F.collect_list(entry)).getField("context")
+    gathered = found.rows.groupBy("assignment_id").agg(in_order.alias(name))
+    return matched.join(gathered, "assignment_id")
+
+
+def contexts_in_reach(log: ExperimentLog) -> DataFrame:
+    """The context rows that lie before the cutoff of at least one assignment.
+
+    Cutoffs never fall as time goes on, so only a learner's last assignment needs matching. The
+    variables of these rows are exactly those that the assignments have as contexts.
+    """
+    time = F.col("timestamp")
+    timeline = (
+        learner_timeline(log, log.of_kind(Kind.ASSIGNMENT, Kind.REWARD, Kind.CONTEXT))
+        .overall(_last=greatest(F.when(Kind.ASSIGNMENT.rows, time)))
+        .overall(_answer=least(F.when(Kind.REWARD.rows & (time > F.col("_last")), time)))
+    )
+    return timeline.rows.where(Kind.CONTEXT.rows & (time < F.coalesce("_answer", "_last")))
 
 
-def _assignment_columns() -> list[Column | str]:
-    return [
-        F.col("id").alias("assignment_id"),
-        *LEARNER,
-        "policy_id",
-        "arm",
-        F.col("timestamp").alias("arm_time"),
-    ]
+def context_of(contexts: Column, variable_id: Column) -> Column:
+    """The element of ``contexts`` that has the given variable, else null."""
+    return F.get(contexts, (F.array_position(contexts["variable_id"], variable_id) - 1).cast("int"))
 
 
 def if_credited(name: str) -> Column:
@@ -157,4 +199,4 @@ def latency_hours() -> Column:
 
 def arm_outcomes(matched: DataFrame) -> DataFrame:
     """The matched assignments that have an arm and earned a reward."""
-    return matched.where(is_true(present("arm") & outcome().isNotNull()))
+    return matched.where(present("arm") & outcome().isNotNull())

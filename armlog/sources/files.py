@@ -8,10 +8,23 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, in the encoded form in which Spark reports file paths."""
     filesystem, location = _resolve(spark, path)
-    return filesystem.makeQualified(location).toUri().toString()
+    absolute = filesystem.makeQualified(location).toString()
+    return spark._jvm.org.apache.hadoop.fs.Path(absolute).toUri().toString()
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in ``folder``."""
+    filesystem, location = _resolve(spark, folder)
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:

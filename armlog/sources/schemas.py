@@ -1,6 +1,7 @@
-"""The declared columns of the source tables. Times carry no zone and mean UTC."""
+"""The declared columns of the source tables and datasets. Times carry no zone and mean UTC."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     LongType,
@@ -31,6 +32,28 @@ VALUE_CHANGES = StructType([*_schema(change_id=LongType(), op=StringType()), *VA
 
 LOG_COLUMNS = VALUE_LOG.names
 
+# A wide dataset has these columns, then one per prefix for each of its contexts.
+DATASET = _schema(
+    assignment_id=LongType(),
+    learner_id=LongType(),
+    policy=StringType(),
+    arm=StringType(),
+    arm_time=TimestampNTZType(),
+    reward_value_id=LongType(),
+    reward_name=StringType(),
+    reward=DoubleType(),
+    reward_time=TimestampNTZType(),
+)
+CONTEXT = _schema(
+    value_id=LongType(), value=DoubleType(), time=TimestampNTZType(), imputed=BooleanType()
+)
+CONTEXT_PREFIXES = {
+    "value_id": "context_value_id_",
+    "value": "context_value_",
+    "time": "context_time_",
+    "imputed": "context_imputed_",
+}
+
 # Each catalog, with the column of the log that refers to it.
 CATALOG_KEYS = {
     "variables": "variable_id",

@@ -1,4 +1,7 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive executors.
+
+The setting ``spark.armlog.maxBroadcastRows`` bounds the tables that may be broadcast.
+"""
 
 import tempfile
 import uuid
@@ -8,8 +11,8 @@ from pyspark.sql import functions as F
 
 from armlog.sources.files import create_until_exit
 
-MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 32 * 2**20
+_MAX_BROADCAST_ROWS = 200_000
+_MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,29 +27,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_output(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output of its own."""
-    return f"{shared_folder(spark)}/armlog-{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder, which lasts until the application ends."""
+    folder = f"{shared_folder(spark)}/armlog-{purpose}-{uuid.uuid4().hex}"
+    create_until_exit(spark, folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts until the application ends."""
     spark = rows.sparkSession
-    folder = new_output(spark, "scratch")
-    create_until_exit(spark, folder)
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Compute once a table that should be small, for joining to large ones.
 
-    It is broadcast if it measures up to ``MAX_BROADCAST_ROWS`` and ``MAX_BROADCAST_BYTES``.
-    Otherwise it is materialized, and joins to it shuffle like any other.
+    It is measured in rows and bytes, and broadcast only if it is within both bounds. Otherwise
+    it is materialized, and joins to it shuffle like any other.
     """
-    schema = rows.schema.toNullable()
-    nullable = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-    head = nullable.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    spark = rows.sparkSession
+    max_rows = int(spark.conf.get("spark.armlog.maxBroadcastRows", str(_MAX_BROADCAST_ROWS)))
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > _MAX_BROADCAST_BYTES:
         return materialize(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, schema))
+    return F.broadcast(spark.createDataFrame(head, rows.schema))

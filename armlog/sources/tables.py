@@ -10,13 +10,17 @@ settings apply:
 ``spark.armlog.jdbc.table.<table>``
     The table, view or parenthesised query that supplies ``<table>``; by default its own name.
 ``spark.armlog.stream.maxBytesPerTrigger``
-    How much input one batch of a stream takes; by default 64g.
+    How many bytes of input one batch of a stream takes; by default 64 GiB.
 """
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlog.sources.schemas import SCHEMAS
+from armlog.sources.schemas import CATALOG_KEYS, SCHEMAS
+from armlog.sources.scratch import as_lookup
 
 SOURCE_SETTING = "spark.armlog.source"
 _JDBC_OPTION_PREFIX = "spark.armlog.jdbc.option."
@@ -46,12 +50,27 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
     if schema is None:
         return _read_as_stored(spark, source, name)
-    if _is_database(source):
+    if is_database(source):
         stored = _read_as_stored(spark, source, name)
-        return stored.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+        table = stored.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+        # A database reports no sizes, so Spark would never choose to broadcast a catalog.
+        return as_lookup(table) if name in CATALOG_KEYS else table
     return spark.read.schema(schema).parquet(table_path(source, name)).select(*schema.names)
 
 
+def local_table(spark: SparkSession, **texts: Iterable[str]) -> DataFrame:
+    """A small table with the given columns of text."""
+    columns = {name: pa.array(list(values), pa.string()) for name, values in texts.items()}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def write_by_experiment(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``rows``, one folder per experiment, and read it back."""
+    writer = rows.write.partitionBy("experiment_id").option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def check_schema(spark: SparkSession, source: str, name: str) -> None:
     """Raise ``SchemaMismatch`` unless the table is stored with exactly its declared columns."""
     declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
@@ -67,10 +86,10 @@ def check_schema(spark: SparkSession, source: str, name: str) -> None:
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A table of a folder as a stream that follows the files added to it."""
     schema = SCHEMAS[name]
-    batch_size = spark.conf.get("spark.armlog.stream.maxBytesPerTrigger", "64g")
+    batch_bytes = spark.conf.get("spark.armlog.stream.maxBytesPerTrigger", str(64 * 2**30))
     # Written as a glob, the path may be a folder of files or a single file.
     path = f"{source.rstrip('/')}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _in_bytes(batch_size))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path).select(*schema.names)
 
 
@@ -86,17 +105,13 @@ def jdbc_options(spark: SparkSession, url: str, name: str) -> dict[str, str]:
     return {**_JDBC_DEFAULTS, **given, "url": url, "dbtable": table}
 
 
-def _is_database(source: str) -> bool:
+def is_database(source: str) -> bool:
+    """Whether ``source`` is the URL of a database rather than a folder."""
     return source.startswith("jdbc:")
 
 
-def _in_bytes(size: str) -> int:
-    unit = "kmgt".find(size[-1].lower()) + 1
-    return int(size[:-1] if unit else size) * 1024**unit
-
-
 def _read_as_stored(spark: SparkSession, source: str, name: str) -> DataFrame:
-    if not _is_database(source):
+    if not is_database(source):
         return spark.read.parquet(table_path(source, name))
     options = jdbc_options(spark, source, name)
     table = spark.read.format("jdbc").options(**options).load()
