@@ -11,7 +11,7 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 def micros_between(start: Column, end: Column) -> Column:
     """Whole microseconds from ``start`` to ``end``."""
-    return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -21,7 +21,7 @@ def hours_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00."""
-    return micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)
 
 
 def in_micros(span: timedelta) -> int:

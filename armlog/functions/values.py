@@ -1,8 +1,6 @@
 """Null, NaN and comparison helpers."""
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +18,23 @@ def nan_to_null(value: Column) -> Column:
 
 def is_true(condition: Column) -> Column:
     """``condition`` with null read as false."""
-    return F.coalesce(condition, F.lit(False))
+    return condition.eqNullSafe(True)
 
 
 def present(*names: str) -> Column:
     """Whether none of the named columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
+def is_among(name: str, numbers: Iterable[int]) -> Column:
+    """Whether a column holds one of ``numbers``. ``isin`` would call the JVM for each of them."""
+    listed = ", ".join(f"{number:d}" for number in sorted(set(numbers)))
+    return F.expr(f"`{name}` IN ({listed})" if listed else "false")
 
 
 def zero_if_null(*names: str) -> list[Column]:
     """The named counts, with 0 where an outer join found nothing."""
-    return [F.coalesce(name, F.lit(0)).alias(name) for name in names]
+    return [F.zeroifnull(name).alias(name) for name in names]
 
 
 def join_nulls_equal(
@@ -38,5 +42,5 @@ def join_nulls_equal(
 ) -> DataFrame:
     """Join on ``keys`` as ``groupBy`` compares them, so that null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

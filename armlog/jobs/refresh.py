@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from armlog.functions.values import join_nulls_equal, present
 from armlog.plans.changes import apply_changes, keeps_row, valid_changes, winning_changes
-from armlog.plans.log import LEARNER, VARIABLE, ExperimentLog
-from armlog.plans.matching import if_credited, match_assignments
+from armlog.plans.kinds import LEARNER, VARIABLE
+from armlog.plans.log import ExperimentLog
+from armlog.plans.matching import if_credited, match_contexts
 from armlog.sources.scratch import as_lookup, materialize, scratch_folder
 from armlog.sources.stored import StoredTable
 from armlog.sources.tables import read_table
@@ -34,13 +35,13 @@ def refresh_datasets_after_changes(
     # Every choice that stored rows may rest on is recorded before any such row is stored.
     rewards.merge(_reward_choices(after))
     choices = rewards.read().distinct().groupBy("experiment_id").count()
-    unsettled = as_lookup(choices.where(F.col("count") > 1).select("experiment_id"))
-    touched = _touched_learners(before.rows, changes)
+    unsettled = as_lookup(choices.where("count > 1").selectExpr("experiment_id", "true AS redone"))
+    touched = _touched_learners(before.rows, changes).withColumn("touched", F.lit(True))
 
     def affected(rows: DataFrame) -> DataFrame:
-        marked = join_nulls_equal(rows, touched.withColumn("touched", F.lit(True)), LEARNER, "left")
-        marked = marked.join(unsettled.withColumn("unsettled", F.lit(True)), "experiment_id", "left")
-        return marked.where(F.col("touched") | F.col("unsettled")).select(*rows.columns)
+        marked = join_nulls_equal(rows, touched, LEARNER, "left")
+        marked = marked.join(unsettled, "experiment_id", "left")
+        return marked.where("touched OR redone").select(*rows.columns)
 
     rebuilt = dataset_rows(after.part(affected(after.rows)))
     differences = materialize(_differences(affected(dataset.read()), rebuilt))
@@ -50,7 +51,8 @@ def refresh_datasets_after_changes(
 
 def dataset_rows(log: ExperimentLog) -> DataFrame:
     """One row per assignment, by ids, with its credited reward and its context values."""
-    return match_assignments(log, contexts=["variable_id", "value"]).select(
+    matched = match_contexts(log, "variable_id", "value").gathered()
+    return matched.select(
         "assignment_id",
         "experiment_id",
         "learner_id",

@@ -12,7 +12,7 @@ from armlog.sources.tables import read_table
 
 
 class StoredLog:
-    """Three stored tables in one folder, which move from version to version together.
+    """Three stored tables in one folder, which take each batch of changes together.
 
     ``log`` has the rows, each with the ``change_id`` that set it. ``seen`` has every valid change
     so far, so that an older one that arrives later cannot undo a newer one. ``quarantine`` has
@@ -30,18 +30,17 @@ class StoredLog:
         if not self.log.next_version():
             self.log.merge(rows.withColumn("change_id", F.lit(None).cast("long")), 0)
 
-    def apply(self, changes: DataFrame, version: int) -> None:
-        """Store what ``changes`` do as ``version``. The log is written last and marks it done."""
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        """Store what ``changes`` do. Batches count from 0; writing the log marks one as done."""
         rejected = changes.withColumn("reason", rejection()).where(present("reason"))
-        self.quarantine.merge(rejected.distinct(), version)
-        self.seen.merge(valid_changes(changes).select("id", "change_id").distinct(), version)
+        self.quarantine.merge(rejected.distinct(), batch)
+        self.seen.merge(valid_changes(changes).select("id", "change_id").distinct(), batch)
         winners = winning_changes(changes)
-        if version > 1:
-            earlier = self.seen.read(version - 1).toDF("seen_id", "seen_change_id")
-            newest = earlier.groupBy("seen_id").agg(F.max("seen_change_id").alias("newest"))
-            outdated = (F.col("id") == F.col("seen_id")) & (F.col("change_id") <= F.col("newest"))
-            winners = winners.join(newest, outdated, "left_anti")
-        self.log.merge(winners, version, keep=keeps_row(), columns=[*LOG_COLUMNS, "change_id"])
+        if batch:
+            offers = winners.selectExpr("id", "change_id AS offered")
+            outdated = self.seen.read(batch - 1).join(offers, "id").where("change_id >= offered")
+            winners = winners.join(outdated.select("id").distinct(), "id", "left_anti")
+        self.log.merge(winners, batch + 1, keep=keeps_row(), columns=[*LOG_COLUMNS, "change_id"])
 
 
 def upsert_value_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -52,5 +51,5 @@ def upsert_value_log(spark: SparkSession, source: str, output: str | None = None
     """
     stored = StoredLog(spark, output or scratch_folder(spark, "upsert"))
     stored.start(read_table(spark, source, "value_log"))
-    stored.apply(read_table(spark, source, "value_changes"), stored.log.next_version())
+    stored.apply(read_table(spark, source, "value_changes"), stored.log.next_version() - 1)
     return stored.log.read()

@@ -4,7 +4,7 @@ Both sides are merged into one timeline and scanned, so the work is a sort of th
 Rows with a null key or time match nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import Enum
@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from armlog.functions.times import epoch_micros, in_micros
 from armlog.functions.values import present
-from armlog.operators.folds import Fold, distinct, nearest
+from armlog.operators.folds import Fold, nearest
 from armlog.operators.slicing import Size
-from armlog.operators.timeline import Timeline
+from armlog.operators.timeline import Frame, Timeline
 
 
 class Direction(Enum):
     """Where a left row looks for right rows."""
 
-    BACKWARD = "backward"
-    FORWARD = "forward"
+    BACKWARD = Frame.EARLIER
+    FORWARD = Frame.LATER
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,8 @@ class AsOfJoin:
         is discarded.
         """
         timeline, folds = self._merged(direction, inclusive, {"match": self._right_row()})
-        found = _scan(timeline, direction)(**folds).rows.where("_is_left")
+        scan = timeline.earlier if direction is Direction.BACKWARD else timeline.later
+        found = scan(**folds).rows.where("_is_left")
         acceptable = present("_time")
         if tolerance is not None:
             acceptable &= F.abs(F.col("match")[self.right.time] - F.col("_time")) <= tolerance
@@ -82,12 +83,9 @@ class AsOfJoin:
         It is left on its timeline, where further steps need no new shuffle.
         """
         timeline, folds = self._merged(direction, False, folds, category)
-        seen = _scan(timeline, direction)(_seen=distinct(F.col(category)))
-        categories = F.when(~F.col("_is_left"), F.array(category)).when(
-            present("_time"), F.col("_seen")
-        )
-        repeated = seen.with_columns(**{category: F.explode_outer(categories)}).drop("_seen")
-        return _scan(repeated, direction)(by=[category], **folds).where(F.col("_is_left"))
+        asks = F.col("_is_left") & present("_time")
+        found = timeline.per_category(category, direction.value, asks, **folds)
+        return found.where(F.col("_is_left"))
 
     def fold_following(self, span: timedelta, **folds: Fold) -> DataFrame:
         """Fold the right rows strictly after each left row and at most ``span`` later.
@@ -156,7 +154,3 @@ class AsOfJoin:
         left_sorts_last = (direction is Direction.BACKWARD) == inclusive
         rows = rows.withColumn("_turn", F.col("_is_left") == left_sorts_last)
         return Timeline.of(rows, self.by, ["_time", "_turn", *ties], self.size, self.costly), folds
-
-
-def _scan(timeline: Timeline, direction: Direction) -> Callable[..., Timeline]:
-    return timeline.earlier if direction is Direction.BACKWARD else timeline.later

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -12,15 +12,19 @@ class Fold:
     """An aggregate of ``value``. Like SQL aggregates, it skips nulls.
 
     ``merge`` joins two partial results, of which the second lies nearer to the current row.
-    ``combine`` aggregates many partial results, where ``aggregate`` itself does not.
+    ``combine`` aggregates the partial results in a window, where ``aggregate`` itself does not.
     """
 
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
-    combine: Callable[[Column], Column] | None = None
+    combine: Callable[[Column, WindowSpec], Column] | None = None
     depends_on_order: bool = False
 
+    def of_parts(self, parts: Column, window: WindowSpec) -> Column:
+        """The result for all the partial results ``parts`` in ``window``."""
+        return self.combine(parts, window) if self.combine else self.aggregate(parts).over(window)
+
 
 def total(value: Column) -> Fold:
     """The sum of ``value``."""
@@ -49,9 +53,10 @@ def nearest(value: Column) -> Fold:
 
 def distinct(value: Column) -> Fold:
     """The array of distinct values, for a ``value`` that takes few of them."""
+
+    def union(parts: Column, window: WindowSpec) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(F.sort_array(parts)).over(window)))
+
     return Fold(
-        value,
-        F.collect_set,
-        lambda far, near: F.coalesce(F.array_union(far, near), near),
-        combine=lambda parts: F.array_distinct(F.flatten(F.collect_set(parts))),
+        value, F.collect_set, lambda far, near: F.coalesce(F.array_union(far, near), near), union
     )

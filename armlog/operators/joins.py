@@ -1,0 +1,30 @@
+"""An equi-join whose left side may have a key that holds much of the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from armlog.operators.slicing import Size, Slicing
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    size: Size,
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join to a ``right`` side with few rows per key.
+
+    The left rows of a large key are dealt out by their ``row_id``, and only that key's right rows
+    are repeated for each share. ``size`` bounds the left side.
+    """
+    slicing = Slicing.plan(left, keys, [row_id], size)
+    if not slicing:
+        return left.join(right, list(keys), how)
+    n_shares = F.when(slicing.is_large, slicing.n_cuts).otherwise(1)
+    dealt = left.withColumn("_share", F.pmod(F.hash(row_id), n_shares))
+    repeated = right.withColumn("_share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return dealt.join(repeated, [*keys, "_share"], how).drop("_share")

@@ -1,24 +1,28 @@
-"""Finding the groups that are too large for one task, and cutting them into ordered slices.
+"""Cutting the groups that are too large for one task into slices of consecutive rows.
+
+A small sample shows which groups are large and where to cut them. A row's slice is then a plain
+function of the row, so it needs no extra shuffle and is the same in every scan and after the loss
+of an executor. A poor sample changes where rows are processed, never a result.
 
 The setting ``spark.armlog.maxGroupRows`` overrides the size from which a group is sliced.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from armlog.sources.scratch import as_lookup, materialize
+from armlog.functions.values import is_among
 
 SLICE = "_slice"
 
-_MIN_GROUP_LIMIT = 200_000
+_MIN_GROUP_LIMIT = 100_000
 _MAX_GROUP_LIMIT = 4_000_000
-_MAX_SLICES = 100_000
-_SLICES_PER_LIMIT = 3
-_SAMPLES_PER_LIMIT = 200
+_MAX_SLICES = 50_000
+_SLICES_PER_LIMIT = 12
+_SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -37,30 +41,71 @@ class Size:
         fair_share = self.rows // spark.sparkContext.defaultParallelism
         default = min(max(fair_share, _MIN_GROUP_LIMIT), _MAX_GROUP_LIMIT)
         limit = int(spark.conf.get("spark.armlog.maxGroupRows", str(default)))
-        return max(limit, self.rows * _SLICES_PER_LIMIT // _MAX_SLICES)
+        return max(limit, 2 * self.rows // _MAX_SLICES)
 
-    def may_exceed(self, limit: int) -> bool:
-        """Whether a group could have more than ``limit`` rows."""
-        return (self.largest_group or self.rows) > limit
+    def fits(self, spark: SparkSession) -> bool:
+        """Whether every group is sure to be within the limit."""
+        return (self.largest_group or self.rows) <= self.group_limit(spark)
 
 
-def find_large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, int]:
-    """The keys of the groups with over ``limit`` rows, and how many slices these need in all.
+@dataclass(frozen=True)
+class Slicing:
+    """Where the large groups of some rows are cut.
 
-    Sizes are estimated. An error changes where rows are processed, never the result.
+    ``is_large`` tells the rows of these groups by their keys alone. ``cuts`` is the sorted array
+    of the ``position`` at which each new slice begins.
     """
-    fraction = min(1.0, _SAMPLES_PER_LIMIT / limit)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    estimates = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_n_rows"))
-    large = as_lookup(estimates.where(F.col("_n_rows") > limit))
-    if large.isEmpty():
-        return large, 0
-    n_rows = large.agg(F.sum("_n_rows")).first()[0]
-    return large, math.ceil(n_rows * _SLICES_PER_LIMIT / limit)
-
-
-def cut_into_slices(rows: DataFrame, order: Sequence[str], n_slices: int) -> DataFrame:
-    """Add the column ``SLICE``, which numbers about equal runs of ``rows`` in ``order``."""
-    # Range boundaries are drawn anew on every evaluation; writing the rows fixes them.
-    numbered = rows.repartitionByRange(n_slices, *order).withColumn(SLICE, F.spark_partition_id())
-    return materialize(numbered)
+
+    is_large: Column
+    position: Column
+    cuts: Column
+    n_cuts: int
+
+    @classmethod
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: Size
+    ) -> "Slicing | None":
+        """Sample ``rows``, grouped by ``keys`` and sorted by ``order``; None if all groups fit."""
+        spark = rows.sparkSession
+        if size.fits(spark):
+            return None
+        limit = size.group_limit(spark)
+        slice_rows = max(limit // _SLICES_PER_LIMIT, size.rows // _MAX_SLICES, 1)
+        stride = min(_SAMPLES_PER_SLICE, slice_rows)
+        fraction = stride / slice_rows
+
+        digest = F.xxhash64(*keys)
+        position = F.struct(digest.alias("_digest"), *order)
+        ids = [name for name, kind in rows.dtypes if name in keys and kind == "bigint"]
+        group = Window.partitionBy("_position._digest")
+        cuts = (
+            rows.sample(fraction, seed=0)
+            .select(*ids, position.alias("_position"))
+            .withColumn("_sampled", F.count("*").over(group))
+            .withColumn("_rank", F.row_number().over(group.orderBy("_position")))
+            .where((F.col("_sampled") > limit * fraction) & (F.col("_rank") % stride == 0))
+            .orderBy("_position")
+            .limit(2 * _MAX_SLICES)
+            .toArrow()
+        )
+        if not cuts.num_rows:
+            return None
+
+        positions = cuts["_position"].combine_chunks()
+        is_large = digest.isin(positions.field("_digest").unique().to_pylist())
+        # The digest decides. Naming the ids too lets a scan skip partitions and row groups.
+        for name in ids:
+            if not cuts[name].null_count:
+                is_large = is_among(name, cuts[name].to_pylist()) & is_large
+        in_one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(positions)], positions)})
+        return cls(is_large, position, spark.createDataFrame(in_one_row).scalar(), len(positions))
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SLICE``, by a binary search of the cuts; it is 0 in whole groups."""
+        passed, position = F.col(SLICE), F.col("_position")
+        start = {SLICE: F.lit(0), "_position": F.when(self.is_large, self.position)}
+        rows = rows.withColumns(start)
+        for bit in reversed(range(self.n_cuts.bit_length())):
+            reached = F.get(self.cuts, passed + (2**bit - 1)) <= position
+            rows = rows.withColumn(SLICE, passed + F.when(reached, 2**bit).otherwise(0))
+        return rows.drop("_position")

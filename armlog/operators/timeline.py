@@ -5,7 +5,7 @@ and cuts larger ones into slices of consecutive rows. A window then runs inside
 and what the other slices of the group contribute is pre-aggregated to one row per slice and
 joined on. Results equal those of the plain window.
 
-Groups that fit are shuffled once for all steps; a change of order costs only a local sort.
+Steps share the shuffle of the first; a change of direction costs only a local sort.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from armlog.functions.values import join_nulls_equal
-from armlog.operators.folds import Fold, nearest
-from armlog.operators.slicing import SLICE, Size, cut_into_slices, find_large_groups
+from armlog.operators.folds import Fold, distinct, nearest
+from armlog.operators.slicing import SLICE, Size, Slicing
 from armlog.sources.scratch import as_lookup, materialize
 
 
-class _Frame(Enum):
+class Frame(Enum):
     """Which rows of its group a row sees."""
 
     EARLIER = "earlier"
@@ -29,19 +29,19 @@ class _Frame(Enum):
     NEXT = "next"
     OVERALL = "overall"
 
-    def ordering(self, order: Sequence[str]) -> list[Column]:
-        if self is _Frame.OVERALL:
-            return []
+    def ordered(self, groups: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        """The groups in the order in which they are scanned."""
         # Later rows are scanned backwards: Spark recomputes a frame that ends at the last row
         # for every row, but extends one that starts at the first.
-        return [F.desc(name) if self is _Frame.LATER else F.asc(name) for name in order]
+        columns = map(F.desc, order) if self is Frame.LATER else order
+        return Window.partitionBy(*groups).orderBy(*columns)
 
     def window(self, groups: Sequence[str], order: Sequence[str], inclusive: bool) -> WindowSpec:
-        window = Window.partitionBy(*groups)
-        if self is _Frame.OVERALL:
-            return window
-        window = window.orderBy(*self.ordering(order))
-        if self is _Frame.NEXT:
+        """This frame as a window, which with ``inclusive`` holds the row itself."""
+        if self is Frame.OVERALL:
+            return Window.partitionBy(*groups)
+        window = self.ordered(groups, order)
+        if self is Frame.NEXT:
             return window.rowsBetween(1, 1)
         return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
@@ -57,10 +57,8 @@ class Timeline:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    whole: DataFrame
-    sliced: DataFrame | None = None
-    n_slices: int = 0
-    slices_placed: bool = False
+    data: DataFrame
+    slicing: Slicing | None
 
     @classmethod
     def of(
@@ -71,103 +69,111 @@ class Timeline:
         size: Size | None = None,
         costly: bool = False,
     ) -> "Timeline":
-        """Partition ``rows``, counting them first unless their ``size`` is given.
+        """Prepare ``rows``, counting them first unless their ``size`` is given.
 
         Rows that tie in ``order`` stay in one slice, so it should end in a unique column.
         Slicing reads the rows several times, so ``costly`` ones are materialized before it.
         """
-        keys, order = tuple(keys), tuple(order)
-        if size is None:
-            rows = materialize(rows) if costly else rows
-            return cls.of(rows, keys, order, Size(rows.count()))
-        limit = size.group_limit(rows.sparkSession)
-        sliced, n_slices = None, 0
-        if size.may_exceed(limit):
-            rows = materialize(rows) if costly else rows
-            large, n_slices = find_large_groups(rows, keys, limit)
-            if n_slices:
-                in_large = join_nulls_equal(rows, large, keys, "left_semi")
-                sliced = cut_into_slices(in_large, keys + order, n_slices)
-                rows = join_nulls_equal(rows, large, keys, "left_anti")
-        return cls(keys, order, rows.repartition(*keys), sliced, n_slices)
+        if costly and not (size and size.fits(rows.sparkSession)):
+            rows, size = materialize(rows), None
+        slicing = Slicing.plan(rows, keys, order, size or Size(rows.count()))
+        return cls(tuple(keys), tuple(order), slicing.number(rows) if slicing else rows, slicing)
 
     @property
     def rows(self) -> DataFrame:
         """All rows, with the columns that the steps have added."""
-        if self.sliced is None:
-            return self.whole
-        return self.whole.unionByName(self.sliced.drop(SLICE))
+        return self.data.drop(SLICE) if self.slicing else self.data
 
     def earlier(self, by: Sequence[str] = (), inclusive: bool = False, **folds: Fold) -> "Timeline":
         """Fold the rows before each row, and with ``inclusive`` the row itself."""
-        return self._fold(_Frame.EARLIER, by, inclusive, folds)
+        return self._fold(Frame.EARLIER, by, inclusive, folds, self._from_other_slices)
 
     def later(self, by: Sequence[str] = (), inclusive: bool = False, **folds: Fold) -> "Timeline":
         """Fold the rows after each row, and with ``inclusive`` the row itself."""
-        return self._fold(_Frame.LATER, by, inclusive, folds)
+        return self._fold(Frame.LATER, by, inclusive, folds, self._from_other_slices)
 
     def overall(self, by: Sequence[str] = (), **folds: Fold) -> "Timeline":
         """Fold all rows of each row's group."""
-        return self._fold(_Frame.OVERALL, by, True, folds)
+        return self._fold(Frame.OVERALL, by, True, folds, self._from_other_slices)
 
     def next_row(self, **values: Column) -> "Timeline":
         """Add each of the non-null ``values`` as the following row has it; null on the last."""
         folds = {name: nearest(value) for name, value in values.items()}
-        return self._fold(_Frame.NEXT, (), False, folds)
+        return self._fold(Frame.NEXT, (), False, folds, self._from_other_slices)
 
-    def reordered(self, *order: str) -> "Timeline":
-        """The same groups in another order."""
-        if self.sliced is None:
-            return replace(self, order=order)
-        sliced = cut_into_slices(self.sliced.drop(SLICE), self.keys + order, self.n_slices)
-        return replace(self, order=order, sliced=sliced, slices_placed=False)
+    def per_category(self, category: str, frame: Frame, asks: Column, **folds: Fold) -> "Timeline":
+        """Fold the earlier or later rows of each ``category`` for the rows that meet ``asks``.
+
+        These have no category of their own, and are repeated once for each that they see.
+        """
+        seen = {"_seen": distinct(F.col(category))}
+        listed = self._fold(frame, (), False, seen, self._from_other_slices)
+        entered = F.when(asks, F.col("_seen")).otherwise(F.array(category))
+        repeated = listed.with_columns(**{category: F.explode_outer(entered)})
+        # Repeats add nothing to a fold, so slices are summarised as they were before any shuffle.
+        return repeated._fold(frame, [category], False, folds, self._for_all_slices)
 
     def where(self, condition: Column) -> "Timeline":
         """Keep the rows that meet ``condition``."""
-        return self._map(lambda part: part.where(condition))
+        return replace(self, data=self.data.where(condition))
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add or replace columns other than the keys and the order."""
-        return self._map(lambda part: part.withColumns(columns))
-
-    def drop(self, *names: str) -> "Timeline":
-        """Remove columns other than the keys and the order."""
-        return self._map(lambda part: part.drop(*names))
-
-    def _map(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
-        sliced = None if self.sliced is None else change(self.sliced)
-        return replace(self, whole=change(self.whole), sliced=sliced)
+        return replace(self, data=self.data.withColumns(columns))
 
     def _fold(
-        self, frame: _Frame, by: Sequence[str], inclusive: bool, folds: Mapping[str, Fold]
+        self,
+        frame: Frame,
+        by: Sequence[str],
+        inclusive: bool,
+        folds: Mapping[str, Fold],
+        carry: Callable[[Frame, list[str], Mapping[str, Fold]], DataFrame],
     ) -> "Timeline":
-        def scan(part: DataFrame, *groups: str) -> DataFrame:
-            window = frame.window(groups, self.order, inclusive)
-            # Sorting by hand puts the sort below the folds' inputs, so it moves narrower rows.
-            return part.sortWithinPartitions(*groups, *frame.ordering(self.order)).withColumns(
-                {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
-            )
-
         groups = [*self.keys, *by]
-        whole = scan(self.whole, *groups)
-        if self.sliced is None:
-            return replace(self, whole=whole)
-
-        carried = as_lookup(self._carried(frame, groups, folds))
-        sliced = self.sliced
-        if not self.slices_placed:
-            sliced = sliced.repartitionById(self.n_slices, SLICE)
-        joined = join_nulls_equal(scan(sliced, SLICE, *groups), carried, [SLICE, *groups], "left")
+        window = frame.window([*groups, SLICE] if self.slicing else groups, self.order, inclusive)
+        scanned = self.data.withColumns(
+            {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
+        )
+        if not self.slicing:
+            return replace(self, data=scanned)
+
+        carried = as_lookup(carry(frame, groups, folds))
         merged = {}
         for name, fold in folds.items():
-            merge = F.coalesce if frame is _Frame.OVERALL else fold.merge
+            merge = F.coalesce if frame is Frame.OVERALL else fold.merge
             merged[name] = merge(F.col(f"_carried_{name}"), F.col(name))
-        sliced = joined.withColumns(merged).drop(*(f"_carried_{name}" for name in folds))
-        return replace(self, whole=whole, sliced=sliced, slices_placed=True)
+        joined = join_nulls_equal(scanned, carried, [*groups, SLICE], "left").withColumns(merged)
+        return replace(self, data=joined.drop(*(f"_carried_{name}" for name in folds)))
+
+    def _from_other_slices(
+        self, frame: Frame, groups: list[str], folds: Mapping[str, Fold]
+    ) -> DataFrame:
+        """For each slice of a group that sees others, the folds over all slices in its frame."""
+        across = frame.window(groups, [SLICE], inclusive=False)
+        carried = self._summaries(frame, groups, folds).select(
+            SLICE, *groups, F.count("*").over(across).alias("_n_slices"), *_combined(folds, across)
+        )
+        own_slices = 1 if frame is Frame.OVERALL else 0
+        return carried.where(F.col("_n_slices") > own_slices).drop("_n_slices")
 
-    def _carried(self, frame: _Frame, groups: list[str], folds: Mapping[str, Fold]) -> DataFrame:
-        """For each slice that sees other slices, the folds over all slices in its frame."""
-        last_scanned = F.max_by if frame is _Frame.EARLIER else F.min_by
+    def _for_all_slices(
+        self, frame: Frame, groups: list[str], folds: Mapping[str, Fold]
+    ) -> DataFrame:
+        """The same, but also for the slices in which a group has no rows yet."""
+        across = frame.window(groups, [SLICE], inclusive=True)
+        final = F.max(SLICE) if frame is Frame.EARLIER else F.min(SLICE)
+        until = F.coalesce(
+            F.lead(SLICE).over(frame.ordered(groups, [SLICE])),
+            final.over(Window.partitionBy(*self.keys)),
+        )
+        carried = self._summaries(frame, groups, folds).select(
+            SLICE, *groups, until.alias("_until"), *_combined(folds, across)
+        )
+        following = F.array_except(F.sequence(SLICE, "_until"), F.array(SLICE))
+        return carried.withColumn(SLICE, F.explode(following)).drop("_until")
+
+    def _summaries(self, frame: Frame, groups: list[str], folds: Mapping[str, Fold]) -> DataFrame:
+        last_scanned = F.max_by if frame is Frame.EARLIER else F.min_by
         position = F.struct(*self.order)
 
         def summary(fold: Fold) -> Column:
@@ -175,18 +181,9 @@ class Timeline:
                 return last_scanned(fold.value, F.when(fold.value.isNotNull(), position))
             return fold.aggregate(fold.value)
 
-        summaries = self.sliced.groupBy(SLICE, *groups).agg(
-            *(summary(fold).alias(name) for name, fold in folds.items())
-        )
-        across = frame.window(groups, [SLICE], inclusive=False)
-        carried = summaries.select(
-            SLICE,
-            *groups,
-            F.count("*").over(across).alias("_n_slices"),
-            *(
-                (fold.combine or fold.aggregate)(F.col(name)).over(across).alias(f"_carried_{name}")
-                for name, fold in folds.items()
-            ),
-        )
-        own_slices = 1 if frame is _Frame.OVERALL else 0
-        return carried.where(F.col("_n_slices") > own_slices).drop("_n_slices")
+        slices = self.data.where(self.slicing.is_large).groupBy(SLICE, *groups)
+        return slices.agg(*(summary(fold).alias(name) for name, fold in folds.items()))
+
+
+def _combined(folds: Mapping[str, Fold], across: WindowSpec) -> list[Column]:
+    return [folds[name].of_parts(F.col(name), across).alias(f"_carried_{name}") for name in folds]

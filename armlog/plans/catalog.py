@@ -1,14 +1,21 @@
 """Lookups between the names and ids of the catalogs. Names compare exactly."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from armlog.functions.values import present
+from armlog.sources.files import size_in_bytes
+
 _MAX_PUSHED_VALUES = 1_000
+_MAX_CATALOG_FILES = 64
+_MAX_CATALOG_BYTES = 8 * 2**20
 
 
 def lowest_id(catalog: DataFrame, name: str) -> int | None:
     """The id that a lookup of ``name`` means: the lowest, since names may repeat."""
-    found = catalog.where(F.col("name") == name).select("id").orderBy("id").first()
+    found = catalog.where(F.col("name") == name).orderBy("id").first()
     return None if found is None else found.id
 
 
@@ -17,14 +24,22 @@ def resolve_experiments(names: DataFrame, experiments: DataFrame) -> DataFrame:
 
     A name that is listed several times comes out once.
     """
-    entries = names.join(experiments, F.col("experiment") == F.col("name"), "left")
+    entries = names.join(experiments, F.expr("experiment = name"), "left")
     return entries.groupBy("experiment").agg(F.min("id").alias("experiment_id"))
 
 
 def with_name(rows: DataFrame, catalog: DataFrame, id_column: str, name_column: str) -> DataFrame:
     """Add the catalog's name of each row's id, else null."""
-    names = catalog.select(F.col("id").alias(id_column), F.col("name").alias(name_column))
-    return rows.join(names, id_column, "left")
+    names = catalog.selectExpr(f"id AS {id_column}", f"name AS {name_column}")
+    return rows.join(broadcast_if_small(names), id_column, "left")
+
+
+def broadcast_if_small(catalog: DataFrame) -> DataFrame:
+    """Mark columns of a catalog for broadcast, if the files that it is read from are small."""
+    spark, files = catalog.sparkSession, catalog.inputFiles()
+    few = 0 < len(files) <= _MAX_CATALOG_FILES
+    small = few and sum(size_in_bytes(spark, unquote(file)) for file in files) <= _MAX_CATALOG_BYTES
+    return F.broadcast(catalog) if small else catalog
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -32,7 +47,7 @@ def restrict(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
     A short list becomes a filter, which prunes partitions and row groups at the scan.
     """
-    values = wanted.select(column).where(F.col(column).isNotNull())
+    values = wanted.select(column).where(present(column))
     head = values.head(_MAX_PUSHED_VALUES + 1)
     if len(head) > _MAX_PUSHED_VALUES:
         return rows.join(values, column, "left_semi").select(*rows.columns)

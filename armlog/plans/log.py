@@ -1,83 +1,49 @@
-"""The value log, and what each of its rows means.
+"""The value log together with what its rows mean, as ``armlog.plans.kinds`` defines it."""
 
-No column says whether a row is an assignment, a reward or a context. That follows from its
-variable, within its experiment:
-
-* **Assignments** are the rows of the lowest-id variable named ``version``; the text is the arm.
-* **Rewards** are all rows of the experiment's reward variable: the one with most rows tied to
-  both a policy and an arm (ties: lowest id), assignments aside. There may be none.
-* **Bookkeeping** rows have a variable with a reserved name.
-* **Contexts** are the other variables' rows that are tied to no arm.
-
-Rows without an experiment or a variable are none of these.
-"""
-
-from collections.abc import Iterable
-from enum import IntEnum
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from armlog.functions.values import is_true, present
+from armlog.functions.values import is_among, present
 from armlog.operators.asof import AsOfJoin, Side
 from armlog.operators.slicing import Size
 from armlog.plans.catalog import lowest_id, restrict, with_name
-from armlog.sources.scratch import as_lookup
+from armlog.plans.kinds import (
+    ASSIGNMENT_NAME,
+    LEARNER,
+    NEVER_A_REWARD_ID,
+    VARIABLE,
+    Kind,
+    is_imputed,
+    is_reserved,
+    is_tagged,
+)
+from armlog.sources.scratch import Lookup, as_lookup
 from armlog.sources.tables import read_table
 
-# Names and markers as the platform logs them, spelling included.
-RESERVED_NAMES = ("UR_or_TSCONTEXTUAL", "coef_draw", "precesion_draw", "version", "")
-ASSIGNMENT_NAME = "version"
-BRANCH_NAME = "UR_or_TSCONTEXTUAL"
-COEFFICIENTS_NAME = "coef_draw"
-IMPUTED_TEXT = "Init Context"
-UNIFORM_POLICY = "uniform_random"
-# The platform's usual id for assignments, which is never a reward whatever its name.
-NEVER_A_REWARD_ID = 3
-
-LEARNER = ["learner_id", "experiment_id"]
-VARIABLE = ["experiment_id", "variable_id"]
-ARM = ["experiment_id", "arm"]
-
-
-class Kind(IntEnum):
-    """What a row is. Rows of one instant sort in this order, which makes matches strict."""
-
-    RESERVED = 0
-    REWARD = 1
-    ASSIGNMENT = 2
-    CONTEXT = 3
-
-    @property
-    def rows(self) -> Column:
-        """Whether a row's ``kind`` is this one."""
-        return F.col("kind") == self.value
-
-    @staticmethod
-    def among(kinds: Iterable["Kind"]) -> Column:
-        """Whether a row's ``kind`` is one of ``kinds``."""
-        return F.col("kind").isin([kind.value for kind in kinds])
 
+@dataclass(frozen=True)
+class ClassifiedRows:
+    """Log rows that carry their ``kind``, and so can be matched without a catalog."""
 
-def is_imputed() -> Column:
-    """Whether a context row holds the platform's default rather than a measurement."""
-    return is_true(F.col("text") == IMPUTED_TEXT)
-
-
-def is_tagged() -> Column:
-    """Whether a row is tied to both a policy and an arm."""
-    return present("policy_id", "version_id")
-
-
-def is_reserved() -> Column:
-    """Whether a variable's ``name`` is one that the platform keeps for bookkeeping."""
-    return is_true(F.col("name").isin(*RESERVED_NAMES))
+    rows: DataFrame
+    bounds: Size | None = None
 
+    def of_kind(self, *kinds: Kind) -> DataFrame:
+        """The rows of the given kinds."""
+        return self.rows.where(is_among("kind", kinds))
 
-def _kind_applies() -> Column:
-    """Whether a row has its variable's ``kind``: one tied to an arm is no context."""
-    return ~Kind.CONTEXT.rows | F.col("version_id").isNull()
+    def size(self, *kinds: Kind) -> Size:
+        """The given bounds, or else the counted size of the rows of ``kinds``."""
+        if self.bounds:
+            return self.bounds
+        experiments = self.of_kind(*kinds).groupBy("experiment_id").count()
+        return Size(*experiments.agg(F.zeroifnull(F.sum("count")), F.max("count")).first())
 
 
 class ExperimentLog:
@@ -108,7 +74,7 @@ class ExperimentLog:
     def part(self, rows: DataFrame) -> "ExperimentLog":
         """Some of this log's own rows, whose variables keep the roles they have in the whole."""
         log = self.with_rows(rows)
-        log.roles = self.roles
+        log._census = self._census
         return log
 
     @cached_property
@@ -119,50 +85,17 @@ class ExperimentLog:
     @property
     def is_assignment_variable(self) -> Column:
         """Whether ``variable_id`` is that of assignments."""
-        if self.assignment_variable is None:
-            return F.lit(False)
-        return F.col("variable_id") == self.assignment_variable
+        return is_among("variable_id", {self.assignment_variable} - {None})
 
     @property
     def may_be_reward(self) -> Column:
         """Whether ``variable_id`` is one that could be an experiment's reward variable."""
-        return ~self.is_assignment_variable & (F.col("variable_id") != NEVER_A_REWARD_ID)
+        return ~is_among("variable_id", {self.assignment_variable, NEVER_A_REWARD_ID} - {None})
 
-    @cached_property
+    @property
     def roles(self) -> DataFrame:
-        """One row per experiment and variable in the log, from a single pre-aggregated scan.
-
-        Holds ``name``, ``kind``, ``n_rows``, ``n_tagged``, ``n_experiment_rows`` and, for
-        variables with contexts, ``slot``: their number within the experiment, in order of id.
-        """
-        census = (
-            self.rows.where(present(*VARIABLE))
-            .groupBy(*VARIABLE)
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if(is_tagged()).alias("n_tagged"),
-                F.count("version_id").alias("n_with_arm"),
-            )
-        )
-        experiment = Window.partitionBy("experiment_id")
-        if self._given_rewards is None:
-            votes = F.struct(-F.col("n_tagged"), "variable_id")
-            best = F.min(F.when(self.may_be_reward & (F.col("n_tagged") > 0), votes))
-            census = census.withColumn("_reward_id", best.over(experiment)["variable_id"])
-        else:
-            census = self._with_reward_id(census)
-        has_contexts = Kind.CONTEXT.rows & (F.col("n_with_arm") < F.col("n_rows"))
-        slot = F.count_if(has_contexts).over(experiment.orderBy("variable_id")).cast("int")
-        roles = self._with_variable_kind(census).select(
-            *VARIABLE,
-            "name",
-            "kind",
-            "n_rows",
-            "n_tagged",
-            F.sum("n_rows").over(experiment).alias("n_experiment_rows"),
-            F.when(has_contexts, slot).alias("slot"),
-        )
-        return as_lookup(roles)
+        """The ``name``, ``kind``, ``n_rows`` and ``n_tagged`` of each experiment's variables."""
+        return self._census.rows
 
     @property
     def reward_variables(self) -> DataFrame:
@@ -171,15 +104,13 @@ class ExperimentLog:
             return self._given_rewards.select(*VARIABLE)
         return self.roles.where(Kind.REWARD.rows).select(*VARIABLE)
 
-    @property
-    def size(self) -> Size:
-        """Bounds for any rows taken from the log and grouped by experiment or more finely."""
-        return Size(self._totals.rows or 0, self._totals.largest_experiment)
-
-    @property
-    def n_slots(self) -> int:
-        """The most context variables that one experiment has."""
-        return self._totals.slots or 0
+    def size(self, *kinds: Kind) -> Size:
+        """Bounds for the rows of ``kinds``, or all rows, grouped by experiment or more finely."""
+        roles = self._local_roles(kinds or list(Kind))
+        if roles is None:
+            return Size(self.rows.count())
+        sizes = roles.group_by("experiment_id").aggregate([("n_rows", "sum")])["n_rows_sum"]
+        return Size(pc.sum(sizes, min_count=0).as_py(), pc.max(sizes).as_py())
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add the variable's ``name`` and the row's ``kind``, else null; works on streams too."""
@@ -187,13 +118,17 @@ class ExperimentLog:
         return rows.withColumn("kind", F.when(present(*VARIABLE) & _kind_applies(), F.col("kind")))
 
     def with_roles(self, condition: Column) -> DataFrame:
-        """The rows whose entry in ``roles`` meets ``condition``, with its name, kind and slot."""
-        roles = self.roles.where(condition).select(*VARIABLE, "name", "kind", "slot")
+        """The rows whose entry in ``roles`` meets ``condition``, with its name and kind."""
+        roles = self.roles.where(condition).select(*VARIABLE, "name", "kind")
         return restrict(self.rows, roles, "variable_id").join(roles, VARIABLE)
 
     def of_kind(self, *kinds: Kind) -> DataFrame:
-        """The rows of the given kinds, with their variable's ``name``, ``kind`` and ``slot``."""
-        rows = self.with_roles(Kind.among(kinds))
+        """The rows of the given kinds, with their variable's ``name`` and their ``kind``."""
+        rows, local = self.rows, self._local_roles(kinds)
+        if local is not None:
+            rows = rows.where(is_among("variable_id", local["variable_id"].to_pylist()))
+        roles = self.roles.where(is_among("kind", kinds)).drop("n_rows", "n_tagged")
+        rows = rows.join(roles, VARIABLE)
         return rows.where(_kind_applies()) if Kind.CONTEXT in kinds else rows
 
     def assignments(self) -> DataFrame:
@@ -203,9 +138,9 @@ class ExperimentLog:
 
     def assignments_against(self, others: DataFrame) -> AsOfJoin:
         """An as-of join from each ``assignment_id`` to the learner's rows among ``others``."""
-        probes = self.assignments().select(F.col("id").alias("assignment_id"), *LEARNER, "timestamp")
+        probes = self.assignments().selectExpr("id AS assignment_id", *LEARNER, "timestamp")
         left = Side(probes, "timestamp", ["assignment_id"])
-        return AsOfJoin(left, Side(others, "timestamp", ["id"]), LEARNER, self.size)
+        return AsOfJoin(left, Side(others, "timestamp", ["id"]), LEARNER, self.size())
 
     def rewards(self) -> DataFrame:
         """The rewards."""
@@ -221,16 +156,29 @@ class ExperimentLog:
 
     def of_variables(self, variables: DataFrame) -> DataFrame:
         """The rows of the given entries of the catalog, in any experiment, with ``name``."""
-        variables = as_lookup(variables.select(F.col("id").alias("variable_id"), "name"))
+        variables = as_lookup(variables.selectExpr("id AS variable_id", "name"))
         return restrict(self.rows, variables, "variable_id").join(variables, "variable_id")
 
     @cached_property
-    def _totals(self) -> Row:
-        return self.roles.agg(
-            F.sum("n_rows").alias("rows"),
-            F.max("n_experiment_rows").alias("largest_experiment"),
-            F.max("slot").alias("slots"),
-        ).first()
+    def _census(self) -> Lookup:
+        """One pre-aggregated scan of four id columns settles what every variable is."""
+        counts = (
+            self.rows.where(present(*VARIABLE))
+            .groupBy(*VARIABLE)
+            .agg(F.count("*").alias("n_rows"), F.count_if(is_tagged()).alias("n_tagged"))
+        )
+        if self._given_rewards is None:
+            standing = self.may_be_reward & F.expr("n_tagged > 0")
+            votes = F.when(standing, F.expr("struct(-n_tagged, variable_id)"))
+            winner = F.min_by("variable_id", votes).over(Window.partitionBy("experiment_id"))
+            counts = counts.withColumn("_reward_id", winner)
+        else:
+            counts = self._with_reward_id(counts)
+        return Lookup.of(self._with_variable_kind(counts))
+
+    def _local_roles(self, kinds: Sequence[Kind]) -> pa.Table | None:
+        roles = self._census.local
+        return None if roles is None else roles.filter(pc.field("kind").isin(list(map(int, kinds))))
 
     def _with_reward_id(self, rows: DataFrame) -> DataFrame:
         rewards = self.reward_variables.withColumnRenamed("variable_id", "_reward_id")
@@ -239,9 +187,14 @@ class ExperimentLog:
     def _with_variable_kind(self, rows: DataFrame) -> DataFrame:
         kind = (
             F.when(self.is_assignment_variable, Kind.ASSIGNMENT.value)
-            .when(F.col("variable_id") == F.col("_reward_id"), Kind.REWARD.value)
+            .when(F.expr("variable_id = _reward_id"), Kind.REWARD.value)
             .when(is_reserved(), Kind.RESERVED.value)
             .otherwise(Kind.CONTEXT.value)
         )
         named = with_name(rows, self.variables, "variable_id", "name")
         return named.withColumn("kind", kind).drop("_reward_id")
+
+
+def _kind_applies() -> Column:
+    """Whether a row has its variable's ``kind``: one tied to an arm is no context."""
+    return ~(Kind.CONTEXT.rows & present("version_id"))

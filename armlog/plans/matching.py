@@ -10,176 +10,193 @@ Within one experiment and learner:
 
 Rows without a learner or a time match nothing.
 
-The log is shuffled once, onto a timeline per learner. A backward scan hands each assignment the
-next reward. Assignments then move to their cutoffs, where those that share a reward are
-neighbours and a forward scan hands them the contexts. No step pairs rows with each other.
-
-The forward scan has one window column per context variable of an experiment. Beyond
-``spark.armlog.maxContextSlots`` variables it gives way to an as-of join per variable.
+The log is shuffled once, by learner. A backward scan hands each assignment the next reward. The
+assignment is then entered once for each context variable of its learner, and a forward scan of
+each variable hands it the latest value. No step pairs a learner's rows with each other.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from armlog.functions.times import hours_between
 from armlog.functions.values import finite, present
-from armlog.operators.asof import AsOfJoin, Direction, Side
-from armlog.operators.folds import greatest, least, nearest
+from armlog.operators.slicing import SLICE
 from armlog.operators.timeline import Timeline
-from armlog.plans.log import LEARNER, ExperimentLog, Kind, is_imputed
-from armlog.sources.scratch import materialize
-
-_MAX_CONTEXT_SLOTS = 64
+from armlog.plans.kinds import LEARNER, Kind, is_imputed
+from armlog.plans.log import ClassifiedRows, ExperimentLog
+from armlog.plans.stretches import STRETCH, TIME_ORDER, in_stretches
 
-# The fields that a context can show, and the column of the log behind each.
-_CONTEXT_FIELDS = {
-    "variable_id": "variable_id",
-    "name": "name",
-    "value_id": "id",
-    "value": "value",
-    "time": "timestamp",
-    "imputed": "imputed",
-}
+_CUTOFF_ORDER = ["cutoff", "kind", "reward_value_id", "id"]
+# The fields of a context that go by another name in the log.
+_CONTEXT_COLUMNS = {"value_id": "id", "time": "timestamp"}
 
 
-def learner_timeline(log: ExperimentLog, rows: DataFrame) -> Timeline:
-    """Put ``rows`` of the log, which have a ``kind``, in order for each experiment and learner.
+@dataclass(frozen=True)
+class Matching:
+    """Log rows in stretches, and the columns that the steps so far have ``found`` for assignments.
 
-    A row without learner or time is a group of its own, marked by a non-null ``alone``.
-    """
-    usable = rows.withColumns(
-        {
-            "alone": F.when(~present("learner_id", "timestamp"), F.col("id")),
-            "arm": F.when(Kind.ASSIGNMENT.rows, F.col("text")),
-            "imputed": is_imputed(),
-        }
-    )
-    keys, order = [*LEARNER, "alone"], ["timestamp", "kind", "id"]
-    return Timeline.of(usable.drop("text"), keys, order, log.size)
-
-
-def with_next_reward(timeline: Timeline, *further: str) -> Timeline:
-    """Replace the reward rows by columns of the assignments that they follow.
-
-    These are ``reward_value_id``, ``reward``, ``reward_time`` and, prefixed by ``reward_``, the
-    ``further`` columns. All remaining rows get a ``cutoff``.
+    No step shuffles. ``assignments`` or ``gathered`` gives the result.
     """
-    columns = {"reward_value_id": "id", "reward": "value", "reward_time": "timestamp"}
-    columns |= {f"reward_{name}": name for name in further}
-    found = timeline.later(_reward=nearest(F.when(Kind.REWARD.rows, F.struct(*columns.values()))))
-    reward = F.when(Kind.ASSIGNMENT.rows, F.col("_reward"))
-    return (
-        found.where(~Kind.REWARD.rows)
-        .with_columns(
-            **{name: reward[column] for name, column in columns.items()},
+
+    rows: DataFrame
+    found: tuple[str, ...] = ()
+
+    @classmethod
+    def of(
+        cls,
+        log: ExperimentLog | ClassifiedRows,
+        *kinds: Kind,
+        credit: bool = True,
+        series: str = "variable_id",
+    ) -> "Matching":
+        """Bring the assignments together with the rows of ``kinds``.
+
+        Rewards are matched at once. Without ``credit``, which is cheaper for large learners,
+        ``with_credit`` is not to be used. ``series`` is the column that tells contexts apart.
+        """
+        with_rewards, with_contexts = Kind.REWARD in kinds, Kind.CONTEXT in kinds
+        rows = log.of_kind(Kind.ASSIGNMENT, *kinds).withColumns(
+            {
+                "arm": F.when(Kind.ASSIGNMENT.rows, F.col("text")),
+                "imputed": is_imputed(),
+                "series": F.when(Kind.CONTEXT.rows & F.lit(with_contexts), F.col(series)),
+            }
+        )
+        lenders = [*kinds, Kind.ASSIGNMENT] if with_rewards and credit else kinds
+        matching = cls(in_stretches(rows.drop("text"), log.size(Kind.ASSIGNMENT, *kinds), lenders))
+        matching = matching._with_rewards() if with_rewards else matching
+        return matching._with_series_list() if with_contexts else matching
+
+    def where(self, condition: Column) -> "Matching":
+        """Keep only those assignments that meet ``condition``."""
+        return replace(self, rows=self.rows.where(~Kind.ASSIGNMENT.rows | condition))
+
+    def with_credit(self) -> "Matching":
+        """Add ``credited``. At their cutoffs, assignments that share a reward are neighbours."""
+        by_cutoff = Window.partitionBy(*STRETCH, "series").orderBy(*_CUTOFF_ORDER)
+        reward = F.col("reward_value_id")
+        passed_on = F.lead(reward).over(by_cutoff).eqNullSafe(reward)
+        return self._adding(credited=reward.isNotNull() & ~passed_on)
+
+    def per_series(self) -> "Matching":
+        """Repeat each assignment for every context ``series`` of its learner, if there is any."""
+        entered = F.when(Kind.ASSIGNMENT.rows, F.col("_series_list")).otherwise(F.array("series"))
+        return replace(self, rows=self.rows.withColumn("series", F.explode_outer(entered)))
+
+    def per_variable_of(self, variables: DataFrame) -> "Matching":
+        """Repeat each assignment for every ``variable_id`` that is listed for its experiment."""
+        listed = variables.selectExpr("experiment_id AS _experiment", "variable_id AS _variable")
+        applies = Kind.ASSIGNMENT.rows & F.expr("experiment_id = _experiment")
+        rows = self.rows.join(listed, applies, "left")
+        entered = replace(self, rows=rows.withColumn("series", F.coalesce("series", "_variable")))
+        return entered._adding(variable_id=F.col("series"))
+
+    def before_cutoff(self, **values: Column) -> "Matching":
+        """Add each of ``values`` as it was last non-null in the series before the cutoff."""
+        return self._latest(_CUTOFF_ORDER, values)
+
+    def before_assignment(self, **values: Column) -> "Matching":
+        """Add each of ``values`` as it was last non-null in the series before the assignment."""
+        return self._latest(TIME_ORDER, values)
+
+    def assignments(self) -> DataFrame:
+        """The assignments, with their ids, ``arm``, ``arm_time`` and all that was found."""
+        return self._own_assignments().drop(SLICE)
+
+    def gathered(self) -> DataFrame:
+        """One row per assignment again, with every ``context`` in the sorted array ``contexts``."""
+        rows = self._own_assignments()
+        by_assignment = rows.groupBy(*(name for name in rows.columns if name != "context"))
+        contexts = F.sort_array(F.collect_list("context"))
+        return by_assignment.agg(contexts.alias("contexts")).drop(SLICE)
+
+    def _with_rewards(self) -> "Matching":
+        later = _backwards().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        offered = F.when(Kind.REWARD.rows, F.struct("id", "value", "timestamp"))
+        scanned = self.rows.withColumn("_reward", F.last(offered, ignorenulls=True).over(later))
+        reward = F.when(Kind.ASSIGNMENT.rows & present("timestamp"), F.col("_reward"))
+        return replace(self, rows=scanned.where(~Kind.REWARD.rows))._adding(
+            reward_value_id=reward["id"],
+            reward=reward["value"],
+            reward_time=reward["timestamp"],
             cutoff=F.coalesce(reward["timestamp"], "timestamp"),
         )
-        .drop("_reward")
-    )
-
-
-def with_credit(timeline: Timeline) -> Timeline:
-    """Move the rows to their cutoffs, and add whether an assignment is ``credited``."""
-    moved = timeline.reordered("cutoff", "kind", "reward_value_id", "id")
-    followed = moved.next_row(_next=F.struct("reward_value_id"))
-    passed_on = F.col("_next.reward_value_id").eqNullSafe(F.col("reward_value_id"))
-    return followed.with_columns(credited=present("reward_value_id") & ~passed_on).drop("_next")
-
-
-def match_assignments(
-    log: ExperimentLog,
-    *,
-    rewards: bool = True,
-    credit: bool = True,
-    contexts: Sequence[str] = (),
-    prior_contexts: Sequence[str] = (),
-) -> DataFrame:
-    """One row per assignment, with whichever matches are asked for.
-
-    Always ``assignment_id``, ``experiment_id``, ``learner_id``, ``policy_id``, ``arm`` and
-    ``arm_time``. ``rewards`` adds ``reward_value_id``, ``reward``, ``reward_time`` and
-    ``cutoff``; a shared reward shows on each of its assignments, and ``credit`` adds the flag
-    ``credited``. ``contexts`` and ``prior_contexts`` add arrays of structs, in order of variable,
-    and name their fields among variable_id, name, value_id, value, time and imputed.
-    """
-    max_slots = log.rows.sparkSession.conf.get("spark.armlog.maxContextSlots", None)
-    scan = (contexts or prior_contexts) and log.n_slots <= int(max_slots or _MAX_CONTEXT_SLOTS)
-    kinds = {Kind.ASSIGNMENT: True, Kind.REWARD: rewards, Kind.CONTEXT: scan}
-    timeline = learner_timeline(log, log.of_kind(*(kind for kind in kinds if kinds[kind])))
-    columns = ["assignment_id", "experiment_id", "learner_id", "policy_id", "arm", "arm_time"]
-
-    if rewards:
-        timeline = with_next_reward(timeline)
-        columns += ["reward_value_id", "reward", "reward_time", "cutoff"]
-    if scan and prior_contexts:
-        timeline = _scan_contexts(timeline, log, "prior_contexts", prior_contexts)
-    if rewards and (credit or contexts):
-        timeline = with_credit(timeline)
-        columns.append("credited")
-    if scan and contexts:
-        timeline = _scan_contexts(timeline, log, "contexts", contexts)
-
-    renamed = {"id": "assignment_id", "timestamp": "arm_time"}
-    matched = timeline.rows.where(Kind.ASSIGNMENT.rows).withColumnsRenamed(renamed)
-    wanted = [("prior_contexts", prior_contexts, "arm_time"), ("contexts", contexts, "cutoff")]
-    for name, fields, time in wanted:
-        if fields and not scan:
-            matched = _join_contexts(matched.select(*columns), log, name, fields, time)
-        columns += [name] if fields else []
-    return matched.select(*columns)
-
-
-def _context(fields: Sequence[str]) -> Column:
-    return F.struct(*(F.col(_CONTEXT_FIELDS[field]).alias(field) for field in fields))
-
-
-def _scan_contexts(
-    timeline: Timeline, log: ExperimentLog, name: str, fields: Sequence[str]
-) -> Timeline:
-    """Slots are numbered within an experiment, so one scan serves every variable of every one."""
-    slot, context = F.col("slot"), F.col("_context")
-    slots = {
-        f"_slot_{number}": nearest(F.when(slot == number, context))
-        for number in range(1, max(log.n_slots, 1) + 1)
-    }
-    scanned = timeline.with_columns(_context=F.when(Kind.CONTEXT.rows, _context(fields)))
-    scanned = scanned.earlier(**slots)
-    return scanned.with_columns(**{name: F.array_compact(F.array(*slots))}).drop("_context", *slots)
-
-
-def _join_contexts(
-    matched: DataFrame, log: ExperimentLog, name: str, fields: Sequence[str], time: str
-) -> DataFrame:
-    matched = materialize(matched)
-    probes = Side(matched.select("assignment_id", *LEARNER, time), time, ["assignment_id"])
-    join = AsOfJoin(probes, Side(log.contexts(), "timestamp", ["id"]), LEARNER, log.size)
-    found = join.fold_per("variable_id", Direction.BACKWARD, context=nearest(_context(fields)))
-    entry = F.when(present("variable_id"), F.struct("variable_id", "context"))
-    in_order = F.sort_array(F.collect_list(entry)).getField("context")
-    gathered = found.rows.groupBy("assignment_id").agg(in_order.alias(name))
-    return matched.join(gathered, "assignment_id")
-
-
-def contexts_in_reach(log: ExperimentLog) -> DataFrame:
-    """The context rows that lie before the cutoff of at least one assignment.
-
-    Cutoffs never fall as time goes on, so only a learner's last assignment needs matching. The
-    variables of these rows are exactly those that the assignments have as contexts.
+
+    def _with_series_list(self) -> "Matching":
+        # Ordered like the scan for rewards, so that Spark does both in one pass.
+        whole = _backwards().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        listed = self.rows.withColumn("_series_list", F.collect_set("series").over(whole))
+        return replace(self, rows=listed)
+
+    def _latest(self, order: Sequence[str], values: dict[str, Column]) -> "Matching":
+        series = Window.partitionBy(*STRETCH, "series").orderBy(*order)
+        so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._adding(
+            **{name: F.last(value, ignorenulls=True).over(so_far) for name, value in values.items()}
+        )
+
+    def _adding(self, **columns: Column) -> "Matching":
+        return Matching(self.rows.withColumns(columns), (*self.found, *columns))
+
+    def _own_assignments(self) -> DataFrame:
+        return self.rows.where(Kind.ASSIGNMENT.rows & ~F.col("borrowed")).selectExpr(
+            "id AS assignment_id",
+            "experiment_id",
+            "learner_id",
+            "policy_id",
+            "arm",
+            "timestamp AS arm_time",
+            *self.found,
+            SLICE,
+        )
+
+
+def _backwards() -> WindowSpec:
+    return Window.partitionBy(*STRETCH).orderBy(*map(F.desc, TIME_ORDER))
+
+
+def match_assignments(log: ExperimentLog | ClassifiedRows, credit: bool = True) -> DataFrame:
+    """One row per assignment, with ``reward_value_id``, ``reward``, ``reward_time``, ``cutoff``.
+
+    A shared reward shows on each of its assignments; ``credit`` adds the flag ``credited``.
     """
-    time = F.col("timestamp")
-    timeline = (
-        learner_timeline(log, log.of_kind(Kind.ASSIGNMENT, Kind.REWARD, Kind.CONTEXT))
-        .overall(_last=greatest(F.when(Kind.ASSIGNMENT.rows, time)))
-        .overall(_answer=least(F.when(Kind.REWARD.rows & (time > F.col("_last")), time)))
-    )
-    return timeline.rows.where(Kind.CONTEXT.rows & (time < F.coalesce("_answer", "_last")))
+    matching = Matching.of(log, Kind.REWARD, credit=credit)
+    return (matching.with_credit() if credit else matching).assignments()
+
+
+def match_contexts(
+    log: ExperimentLog | ClassifiedRows, *fields: str, series: str = "variable_id"
+) -> Matching:
+    """The full match of a dataset: reward, credit and, per series, a ``context`` of ``fields``."""
+    entered = Matching.of(log, Kind.REWARD, Kind.CONTEXT, series=series).per_series()
+    return entered.before_cutoff(context=context_fields(*fields)).with_credit()
+
 
+def match_prior_contexts(log: ExperimentLog, *fields: str) -> DataFrame:
+    """One row per assignment and prior context, with the context's ``fields`` as columns."""
+    entered = Matching.of(log, Kind.CONTEXT).per_series()
+    matched = entered.before_assignment(context=context_fields(*fields)).assignments()
+    return matched.where(present("context")).select("*", "context.*")
 
-def context_of(contexts: Column, variable_id: Column) -> Column:
-    """The element of ``contexts`` that has the given variable, else null."""
-    return F.get(contexts, (F.array_position(contexts["variable_id"], variable_id) - 1).cast("int"))
+
+def context_fields(*fields: str) -> Column:
+    """A context row as a struct of variable_id, name, value_id, value, time or imputed."""
+    listed = ", ".join(f"{_CONTEXT_COLUMNS.get(field, field)} AS {field}" for field in fields)
+    return F.when(Kind.CONTEXT.rows, F.expr(f"struct({listed})"))
+
+
+def reward_timeline(log: ExperimentLog) -> Timeline:
+    """Each learner's assignments and rewards in order, for folds over their whole history.
+
+    A row without learner or time is a group of its own, marked by a non-null ``alone``.
+    """
+    kinds = (Kind.ASSIGNMENT, Kind.REWARD)
+    alone = F.when(~present("learner_id", "timestamp"), F.col("id"))
+    rows = log.of_kind(*kinds).withColumn("alone", alone)
+    return Timeline.of(rows, [*LEARNER, "alone"], TIME_ORDER, log.size(*kinds))
 
 
 def if_credited(name: str) -> Column:
@@ -197,6 +214,6 @@ def latency_hours() -> Column:
     return hours_between(F.col("arm_time"), F.col("reward_time"))
 
 
-def arm_outcomes(matched: DataFrame) -> DataFrame:
-    """The matched assignments that have an arm and earned a reward."""
-    return matched.where(present("arm") & outcome().isNotNull())
+def has_arm_outcome() -> Column:
+    """Whether a matched assignment has an arm and earned a reward."""
+    return present("arm") & outcome().isNotNull()

@@ -8,7 +8,8 @@ from armlog.functions.values import join_nulls_equal, present, zero_if_null
 from armlog.operators.folds import nearest, total
 from armlog.operators.timeline import Timeline
 from armlog.plans.catalog import with_name
-from armlog.plans.log import ARM, COEFFICIENTS_NAME, LEARNER, UNIFORM_POLICY, ExperimentLog
+from armlog.plans.kinds import ARM, COEFFICIENTS_NAME, LEARNER, UNIFORM_POLICY, Kind
+from armlog.plans.log import ExperimentLog
 from armlog.plans.matching import match_assignments, outcome
 from armlog.sources.scratch import as_lookup
 from armlog.sources.tables import read_table
@@ -110,8 +111,8 @@ def arm_evidence_at_assignment(spark: SparkSession, source: str) -> DataFrame:
         .select("assignment_id", *ARM, F.inline(moments))
     )
     # Nulls sort first, so an assignment does not see the rewards of its own instant.
-    timeline = Timeline.of(events, ARM, ["time", "earned", "assignment_id"], log.size, costly=True)
-    evidence = timeline.earlier(
+    order, size = ["time", "earned", "assignment_id"], log.size(Kind.ASSIGNMENT, Kind.REWARD)
+    evidence = Timeline.of(events, ARM, order, size, costly=True).earlier(
         n_prior=total(F.when(present("earned"), 1)), prior_sum=total(F.col("earned"))
     )
     return evidence.rows.where(~present("earned")).select(

@@ -9,16 +9,15 @@ from armlog.functions.times import week_of
 from armlog.functions.values import finite, present, zero_if_null
 from armlog.operators.folds import greatest, nearest, total
 from armlog.operators.timeline import Timeline
-from armlog.plans.catalog import with_name
-from armlog.plans.log import ARM, BRANCH_NAME, UNIFORM_POLICY, VARIABLE, ExperimentLog, Kind
+from armlog.plans.catalog import restrict, with_name
+from armlog.plans.kinds import ARM, BRANCH_NAME, UNIFORM_POLICY, VARIABLE, Kind
+from armlog.plans.log import ClassifiedRows, ExperimentLog
 from armlog.plans.matching import (
-    arm_outcomes,
-    context_of,
-    learner_timeline,
+    Matching,
+    context_fields,
+    has_arm_outcome,
     match_assignments,
     outcome,
-    with_credit,
-    with_next_reward,
 )
 from armlog.sources.tables import read_table
 
@@ -48,7 +47,7 @@ def arm_pair_contrasts(spark: SparkSession, source: str) -> DataFrame:
 
     Arms need two rewards each. They are reduced to one row each before they are compared.
     """
-    outcomes = arm_outcomes(match_assignments(ExperimentLog.read(spark, source)))
+    outcomes = match_assignments(ExperimentLog.read(spark, source)).where(has_arm_outcome())
     summary = F.struct(
         "arm",
         F.count("*").alias("n"),
@@ -135,23 +134,25 @@ def reward_by_context_level(spark: SparkSession, source: str) -> DataFrame:
     experiment's rewarded assignments. Absent, imputed and non-finite values are unknown.
     """
     log, n, known = ExperimentLog.read(spark, source), F.col("n"), present("value")
-    outcomes = arm_outcomes(match_assignments(log, contexts=["variable_id", "value", "imputed"]))
-    context = context_of(F.col("contexts"), F.col("variable_id"))
-    value = F.when(~context["imputed"], finite(context["value"]))
-    cells = (
-        outcomes.join(log.roles.where(present("slot")).select(*VARIABLE), "experiment_id")
-        .groupBy(*VARIABLE, value.alias("value"), "arm")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("reward").alias("earned"),
-            F.bool_or(context.isNotNull()).alias("found"),
-        )
+    in_logs = log.roles.where(Kind.CONTEXT.rows & F.expr("n_tagged < n_rows"))
+    matched = (
+        Matching.of(log, Kind.REWARD, Kind.CONTEXT)
+        .with_credit()
+        .where(has_arm_outcome())
+        .per_variable_of(in_logs)
+        .before_cutoff(context=context_fields("value", "imputed"))
+    )
+    value = F.when(~F.col("context.imputed"), finite(F.col("context.value"))).alias("value")
+    by_value = matched.assignments().groupBy(*VARIABLE, value, "arm")
+    cells = by_value.agg(
+        F.count("*").alias("n"),
+        F.sum("reward").alias("earned"),
+        F.bool_or(present("context")).alias("found"),
     )
     # A value is at most the lower median exactly if fewer than half of all lie below it.
     first_of_value = ~F.col("previous").eqNullSafe(F.col("value"))
-    size = log.size.times(max(log.n_slots, 1))
     ranked = (
-        Timeline.of(cells, VARIABLE, ["value", "arm"], size, costly=True)
+        Timeline.of(cells, VARIABLE, ["value", "arm"], log.size(Kind.ASSIGNMENT), costly=True)
         .earlier(before=total(F.when(known, n)), previous=nearest(F.col("value")))
         .earlier(inclusive=True, below=greatest(F.when(first_of_value, F.zeroifnull("before"))))
         .overall(n_known=total(F.when(known, n)), in_use=greatest(F.col("found")))
@@ -173,20 +174,19 @@ def sampler_branch_rewards(spark: SparkSession, source: str) -> DataFrame:
 
     A mixed policy logs its branch in a bookkeeping row at most a second before the assignment.
     """
-    log = ExperimentLog.read(spark, source)
+    log, is_note = ExperimentLog.read(spark, source), F.col("name") == BRANCH_NAME
+    mixed = log.part(restrict(log.rows, log.roles.where(is_note), "experiment_id"))
     # Read on their own, because an experiment's reward variable may be this very one.
-    notes = log.with_roles(F.col("name") == BRANCH_NAME)
-    rows = log.of_kind(Kind.ASSIGNMENT, Kind.REWARD).unionByName(
-        notes.withColumn("kind", F.lit(Kind.RESERVED.value))
-    )
-    note = F.when(Kind.RESERVED.rows, F.struct("timestamp", "text"))
-    timeline = learner_timeline(log, rows.withColumn("note", note))
-    noted = with_next_reward(timeline).earlier(last_note=nearest(F.col("note")))
-    recent = F.col("timestamp") - F.col("last_note.timestamp") <= timedelta(seconds=1)
-    branched = noted.with_columns(branch=F.when(recent, F.col("last_note.text")))
+    notes = mixed.with_roles(is_note).withColumns(
+        {"kind": F.lit(Kind.RESERVED.value), "note": F.struct("timestamp", "text")}
+    )
+    rows = mixed.of_kind(Kind.ASSIGNMENT, Kind.REWARD).unionByName(notes, allowMissingColumns=True)
+    matching = Matching.of(ClassifiedRows(rows, log.size()), Kind.REWARD, Kind.RESERVED)
+    noted = matching.before_assignment(last_note=F.col("note")).with_credit().assignments()
+    recent = F.col("arm_time") - F.col("last_note.timestamp") <= timedelta(seconds=1)
     return (
-        with_credit(branched.where(Kind.ASSIGNMENT.rows))
-        .rows.where(present("branch"))
+        noted.withColumn("branch", F.col("last_note.text"))
+        .where(recent & present("branch"))
         .groupBy("experiment_id", "branch")
         .agg(
             F.count("*").alias("n_assignments"),

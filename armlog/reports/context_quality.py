@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from armlog.functions.times import hours_between
 from armlog.functions.values import finite, present
 from armlog.operators.quantiles import describe
-from armlog.plans.log import VARIABLE, ExperimentLog
-from armlog.plans.matching import context_of, match_assignments
+from armlog.plans.kinds import VARIABLE, Kind
+from armlog.plans.log import ExperimentLog
+from armlog.plans.matching import Matching, context_fields, match_contexts, match_prior_contexts
 
 
 def context_coverage_report(spark: SparkSession, source: str) -> DataFrame:
@@ -16,10 +17,11 @@ def context_coverage_report(spark: SparkSession, source: str) -> DataFrame:
     A context's age is the time from its measurement to the assignment's cutoff.
     """
     log = ExperimentLog.read(spark, source)
-    matched = match_assignments(log, contexts=["variable_id", "value", "time", "imputed"])
+    matched = match_contexts(log, "variable_id", "value", "time", "imputed").assignments()
     age = hours_between(F.col("time"), F.col("cutoff"))
     found = (
-        matched.select("experiment_id", "cutoff", F.inline("contexts"))
+        matched.where(present("context"))
+        .select("experiment_id", "cutoff", "context.*")
         .groupBy(*VARIABLE)
         .agg(
             F.count("*").alias("n_found"),
@@ -41,14 +43,15 @@ def context_leakage_audit(spark: SparkSession, source: str) -> DataFrame:
 
     Of these, ``n_new`` had no value before the assignment and ``n_changed`` had another one.
     """
-    matched = match_assignments(
-        ExperimentLog.read(spark, source),
-        contexts=["variable_id", "value", "time"],
-        prior_contexts=["variable_id", "value"],
+    matched = (
+        Matching.of(ExperimentLog.read(spark, source), Kind.REWARD, Kind.CONTEXT, credit=False)
+        .per_series()
+        .before_assignment(prior=context_fields("value"))
+        .before_cutoff(context=context_fields("variable_id", "value", "time"))
+        .assignments()
     )
-    found = matched.select("experiment_id", "arm_time", "prior_contexts", F.inline("contexts"))
-    prior = context_of(F.col("prior_contexts"), F.col("variable_id"))
-    after = F.col("time") >= F.col("arm_time")
+    found = matched.where(present("context")).select("*", "context.*")
+    prior, after = F.col("prior"), F.col("time") >= F.col("arm_time")
     changed = prior.isNotNull() & ~prior["value"].eqNullSafe(F.col("value"))
     return found.groupBy(*VARIABLE).agg(
         F.count("*").alias("n_found"),
@@ -66,7 +69,8 @@ def context_value_profile(spark: SparkSession, source: str) -> DataFrame:
     log, imputed = ExperimentLog.read(spark, source), F.col("imputed")
     quartiles = {"q25": 0.25, "median": 0.5, "q75": 0.75}
     measured = F.when(~imputed, finite(F.col("value")))
-    halves = describe(log.contexts(), [*VARIABLE, "imputed"], measured, quartiles, size=log.size)
+    size = log.size(Kind.CONTEXT)
+    halves = describe(log.contexts(), [*VARIABLE, "imputed"], measured, quartiles, size)
     return halves.groupBy(*VARIABLE).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum(F.when(imputed, F.col("n_rows")).otherwise(0)).alias("n_imputed"),
@@ -82,11 +86,9 @@ def context_balance_by_arm(spark: SparkSession, source: str) -> DataFrame:
     standard deviations over all arms together.
     """
     log, value = ExperimentLog.read(spark, source), F.col("value")
-    matched = match_assignments(log, rewards=False, prior_contexts=["variable_id", "value"])
     arms = (
-        matched.where(present("arm"))
-        .select("experiment_id", "arm", F.inline("prior_contexts"))
-        .where(finite(value).isNotNull())
+        match_prior_contexts(log, "variable_id", "value")
+        .where(present("arm") & finite(value).isNotNull())
         .groupBy(*VARIABLE, "arm")
         .agg(
             F.count("*").alias("n"),
@@ -116,5 +118,5 @@ def context_balance_by_arm(spark: SparkSession, source: str) -> DataFrame:
     )
     squares = over_all(n * (F.col("variance") + F.col("offset") ** 2))
     sd = F.when(F.col("varies"), F.sqrt(F.try_divide(squares, over_all(n) - 1)))
-    difference = F.try_divide(mean - F.col("other_mean"), sd)
-    return pooled.select(*VARIABLE, "arm", n, mean, "other_mean", difference.alias("std_difference"))
+    difference = F.try_divide(mean - F.col("other_mean"), sd).alias("std_difference")
+    return pooled.select(*VARIABLE, "arm", n, mean, "other_mean", difference)

@@ -8,8 +8,10 @@ from armlog.operators.asof import AsOfJoin, Direction, Side
 from armlog.operators.folds import greatest, least, nearest, total
 from armlog.operators.runs import collapse_runs
 from armlog.operators.timeline import Timeline
-from armlog.plans.log import LEARNER, VARIABLE, ExperimentLog, Kind
-from armlog.plans.matching import learner_timeline, match_assignments, with_next_reward
+from armlog.plans.kinds import LEARNER, VARIABLE, Kind
+from armlog.plans.log import ExperimentLog
+from armlog.plans.matching import match_assignments, match_prior_contexts, reward_timeline
+from armlog.sources.schemas import CONTEXT
 from armlog.sources.scratch import materialize
 
 
@@ -18,11 +20,9 @@ def contexts_at_assignment(spark: SparkSession, source: str) -> DataFrame:
 
     Unlike a dataset's contexts, these hold nothing that was measured after the arm was chosen.
     """
-    fields = ["variable_id", "value_id", "value", "time", "imputed"]
-    log = ExperimentLog.read(spark, source)
-    matched = match_assignments(log, rewards=False, prior_contexts=fields)
-    names = ["variable_id", *(f"context_{field}" for field in fields[1:])]
-    return matched.select("assignment_id", "experiment_id", F.inline("prior_contexts").alias(*names))
+    matched = match_prior_contexts(ExperimentLog.read(spark, source), "variable_id", *CONTEXT.names)
+    fields = (f"{field} AS context_{field}" for field in CONTEXT.names)
+    return matched.selectExpr("assignment_id", *VARIABLE, *fields)
 
 
 def previous_cutoff(spark: SparkSession, source: str) -> DataFrame:
@@ -31,10 +31,12 @@ def previous_cutoff(spark: SparkSession, source: str) -> DataFrame:
     The two cutoffs bound the period in which the assignment's contexts are new.
     """
     log, cutoff, before = ExperimentLog.read(spark, source), F.col("cutoff"), F.col("before")
-    timeline = learner_timeline(log, log.of_kind(Kind.ASSIGNMENT, Kind.REWARD))
     # Cutoffs never fall as time goes on, so the answer is the one just before the last rise.
     scanned = (
-        with_next_reward(timeline)
+        reward_timeline(log)
+        .later(reward_time=least(F.when(Kind.REWARD.rows, F.col("timestamp"))))
+        .where(Kind.ASSIGNMENT.rows)
+        .with_columns(cutoff=F.coalesce("reward_time", "timestamp"))
         .earlier(before=nearest(cutoff))
         .earlier(inclusive=True, previous_cutoff=greatest(F.when(before < cutoff, before)))
     )
@@ -58,7 +60,7 @@ def contexts_since_previous_cutoff(spark: SparkSession, source: str) -> DataFram
         Side(contexts.where(present("learner_id", "timestamp")), "timestamp", ["id"]),
         Side(cutoffs, "cutoff", ["assignment_id"]),
         LEARNER,
-        log.size,
+        log.size(Kind.ASSIGNMENT, Kind.CONTEXT),
     ).nearest(Direction.FORWARD, inclusive=True)
     fresh = (
         placed.withColumn("cutoff", F.col("match.cutoff"))
@@ -115,9 +117,7 @@ def context_validity_intervals(spark: SparkSession, source: str) -> DataFrame:
     log, time = ExperimentLog.read(spark, source), F.col("timestamp")
     keys = [*LEARNER, "variable_id"]
     contexts = log.contexts().where(present("learner_id", "timestamp"))
-    timeline = Timeline.of(
-        contexts.select(*keys, "id", "value", "imputed", time), keys, ["timestamp", "id"], log.size
-    )
+    timeline = Timeline.of(contexts, keys, ["timestamp", "id"], log.size(Kind.CONTEXT))
     settled = timeline.next_row(next_time=time).where(~time.eqNullSafe(F.col("next_time")))
     held = F.struct("value", "imputed")
     state = F.struct(held.alias("held"), time)

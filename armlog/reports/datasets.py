@@ -1,14 +1,17 @@
 """What a download would give, without writing it: rewards, status and columns per listed name."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlog.functions.values import present
-from armlog.plans.dataset import column_layout, found_context_names, outline_of
-from armlog.plans.log import VARIABLE
-from armlog.plans.matching import match_assignments
+from armlog.plans.dataset import Datasets, column_layout, found_context_names, outline_of
+from armlog.plans.kinds import COMMON_CONTEXTS, VARIABLE
+from armlog.plans.matching import match_contexts
 from armlog.plans.selection import Selection
 from armlog.sources.names import experiment_names
+from armlog.sources.tables import read_table
 
 # Shown in place of a reward's name where an experiment has none.
 FALLBACK_REWARD_NAME = "dummy reward name"
@@ -42,11 +45,31 @@ def download_status_report(
     contexts that a dataset leaves out.
     """
     selection = _select(spark, source, names_file)
-    outline = outline_of(selection, match_assignments(selection.log, contexts=["name"]))
+    outline = outline_of(selection, match_contexts(selection.log, "name").gathered())
     n_names = F.size("context_names").cast("long").alias("n_context_names")
     return outline.select("experiment", "status", "n_rows", "n_rewards", n_names, "n_dropped")
 
 
+def experiment_dataset_wide(
+    spark: SparkSession,
+    source: str,
+    names_file: str | None = None,
+    contexts: Sequence[str] = COMMON_CONTEXTS,
+) -> DataFrame:
+    """Pool the listed experiments' datasets in one wide table, with columns for ``contexts``."""
+    selection = _select(spark, source, names_file)
+    return Datasets.build(selection, read_table(spark, source, "policies")).wide(contexts)
+
+
+def dataset_context_names(
+    spark: SparkSession, source: str, names_file: str | None = None
+) -> DataFrame:
+    """List the names of the contexts that each listed experiment's assignments find."""
+    selection = _select(spark, source, names_file)
+    found = found_context_names(selection).join(selection.experiments, "experiment_id")
+    return found.select("experiment", F.col("name").alias("context_name"))
+
+
 def dataset_column_layout(
     spark: SparkSession, source: str, names_file: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from armlog.functions.values import is_true, present, zero_if_null
 from armlog.plans.catalog import resolve_experiments
-from armlog.plans.log import LEARNER, ExperimentLog
+from armlog.plans.kinds import LEARNER
+from armlog.plans.log import ExperimentLog
 from armlog.sources.names import experiment_names
 from armlog.sources.scratch import as_lookup
 from armlog.sources.tables import read_table

@@ -9,6 +9,7 @@ from armlog.functions.times import MICROS_PER_SECOND, hours_between, micros_betw
 from armlog.functions.values import present
 from armlog.operators.quantiles import describe
 from armlog.operators.slicing import Size
+from armlog.plans.kinds import Kind
 from armlog.plans.log import ExperimentLog
 from armlog.plans.matching import latency_hours, match_assignments
 from armlog.sources.scratch import as_lookup
@@ -38,7 +39,7 @@ def reward_latency(spark: SparkSession, source: str) -> DataFrame:
 def reward_latency_summary(spark: SparkSession, source: str) -> DataFrame:
     """Summarise reward latency for every experiment straight from the log, without files."""
     log = ExperimentLog.read(spark, source)
-    return summarise_latency(_credited(log), ["experiment_id"], log.size)
+    return summarise_latency(_credited(log), ["experiment_id"], log.size(Kind.REWARD))
 
 
 def approx_latency_quantiles(spark: SparkSession, source: str, accuracy: int = 10_000) -> DataFrame:

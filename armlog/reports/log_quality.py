@@ -10,8 +10,9 @@ from armlog.functions.times import MICROS_PER_HOUR, micros_between
 from armlog.functions.values import present, zero_if_null
 from armlog.operators.folds import greatest
 from armlog.operators.timeline import Timeline
-from armlog.plans.catalog import with_name
-from armlog.plans.log import LEARNER, VARIABLE, ExperimentLog, is_reserved, is_tagged
+from armlog.plans.catalog import broadcast_if_small, with_name
+from armlog.plans.kinds import LEARNER, VARIABLE, is_reserved, is_tagged
+from armlog.plans.log import ExperimentLog
 from armlog.sources.schemas import CATALOG_KEYS
 from armlog.sources.tables import read_table
 
@@ -48,8 +49,8 @@ def value_log_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     log = ExperimentLog.read(spark, source)
     rows = log.rows
     for catalog, key in CATALOG_KEYS.items():
-        ids = read_table(spark, source, catalog).select(F.col("id").alias(key))
-        rows = rows.join(ids.withColumn(f"in_{catalog}", F.lit(True)), key, "left")
+        ids = read_table(spark, source, catalog).selectExpr(f"id AS {key}", f"true AS in_{catalog}")
+        rows = rows.join(broadcast_if_small(ids), key, "left")
 
     def dangles(catalog: str) -> Column:
         return present(CATALOG_KEYS[catalog]) & ~present(f"in_{catalog}")

@@ -2,21 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from armlog.functions.values import finite, present, zero_if_null
 from armlog.operators.asof import Direction
 from armlog.operators.folds import greatest, nearest, total
 from armlog.operators.timeline import Timeline
-from armlog.plans.log import VARIABLE, ExperimentLog, Kind
-from armlog.plans.matching import (
-    if_credited,
-    learner_timeline,
-    match_assignments,
-    with_credit,
-    with_next_reward,
-)
+from armlog.plans.kinds import VARIABLE, Kind
+from armlog.plans.log import ExperimentLog
+from armlog.plans.matching import if_credited, match_assignments, reward_timeline
 
 
 def assignment_first_reward(spark: SparkSession, source: str) -> DataFrame:
@@ -70,15 +65,8 @@ def reward_credit_ledger(spark: SparkSession, source: str) -> DataFrame:
     if the learner had not been assigned yet, and else ``surplus``: an earlier reward came first.
     """
     assigned = Kind.ASSIGNMENT.rows
-    timeline = (
-        _assignments_and_rewards(spark, source)
-        .later(inclusive=True, reward_value_id=nearest(F.when(Kind.REWARD.rows, F.col("id"))))
-        .earlier(latest=nearest(F.when(assigned, F.col("id"))))
-    )
-    by_reward = timeline.rows.where(present("reward_value_id")).groupBy(
-        *timeline.keys, "reward_value_id"
-    )
-    ledger = by_reward.agg(
+    latest = nearest(F.when(assigned, F.col("id")))
+    ledger = _by_reward(_with_next_reward_id(spark, source).earlier(latest=latest)).agg(
         F.count_if(assigned).alias("n_assignments"),
         F.max(F.when(assigned, F.col("id"))).alias("credited_assignment_id"),
         F.max(F.when(~assigned, F.col("latest"))).alias("latest"),
@@ -106,18 +94,23 @@ def reward_arm_mismatch(spark: SparkSession, source: str) -> DataFrame:
 
     ``better_assignment_id`` is the learner's latest earlier assignment to the named arm.
     """
-    timeline = _assignments_and_rewards(spark, source).earlier(
-        by=["version_id"], same_arm=nearest(F.when(Kind.ASSIGNMENT.rows, F.col("id")))
+    assignment_id = F.when(Kind.ASSIGNMENT.rows, F.col("id"))
+    timeline = _with_next_reward_id(spark, source).earlier(
+        by=["version_id"], same_arm=nearest(assignment_id)
     )
-    matched = with_credit(with_next_reward(timeline, "version_id", "same_arm")).rows
-    differs = F.col("version_id") != F.col("reward_version_id")
-    return matched.where(F.col("credited") & differs).select(
+    credits = _by_reward(timeline).agg(
+        F.max(assignment_id).alias("assignment_id"),
+        F.max_by("version_id", assignment_id).alias("assigned_version_id"),
+        F.max(F.when(Kind.REWARD.rows, F.col("version_id"))).alias("reward_version_id"),
+        F.max(F.when(Kind.REWARD.rows, F.col("same_arm"))).alias("better_assignment_id"),
+    )
+    return credits.where("assigned_version_id != reward_version_id").select(
         "reward_value_id",
         "experiment_id",
-        F.col("id").alias("assignment_id"),
-        F.col("version_id").alias("assigned_version_id"),
+        "assignment_id",
+        "assigned_version_id",
         "reward_version_id",
-        F.col("reward_same_arm").alias("better_assignment_id"),
+        "better_assignment_id",
     )
 
 
@@ -130,7 +123,7 @@ def one_to_one_reward_matching(spark: SparkSession, source: str) -> DataFrame:
     step = F.when(Kind.ASSIGNMENT.rows, 1).otherwise(-1)
     reward = F.when(Kind.REWARD.rows, F.struct("id", "value", "timestamp"))
     paired = (
-        _assignments_and_rewards(spark, source)
+        reward_timeline(ExperimentLog.read(spark, source))
         .earlier(inclusive=True, balance=total(step))
         .with_columns(depth=F.col("balance") + Kind.REWARD.rows.cast("int"))
         .later(by=["depth"], answer=nearest(reward))
@@ -195,6 +188,13 @@ def assignment_all_outcomes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _assignments_and_rewards(spark: SparkSession, source: str) -> Timeline:
-    log = ExperimentLog.read(spark, source)
-    return learner_timeline(log, log.of_kind(Kind.ASSIGNMENT, Kind.REWARD))
+def _with_next_reward_id(spark: SparkSession, source: str) -> Timeline:
+    """Rewards with their own id as ``reward_value_id``, and assignments with their reward's."""
+    reward_id = nearest(F.when(Kind.REWARD.rows, F.col("id")))
+    timeline = reward_timeline(ExperimentLog.read(spark, source))
+    return timeline.later(inclusive=True, reward_value_id=reward_id)
+
+
+def _by_reward(timeline: Timeline) -> GroupedData:
+    rows = timeline.rows.where(present("reward_value_id"))
+    return rows.groupBy(*timeline.keys, "reward_value_id")

@@ -9,7 +9,8 @@ from armlog.functions.values import is_true, present
 from armlog.operators.runs import collapse_runs
 from armlog.operators.timeline import Timeline
 from armlog.plans.catalog import with_name
-from armlog.plans.log import ExperimentLog, Kind, is_imputed
+from armlog.plans.kinds import Kind, is_imputed
+from armlog.plans.log import ExperimentLog
 from armlog.sources.schemas import LOG_COLUMNS
 from armlog.sources.tables import read_table
 

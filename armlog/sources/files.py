@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -14,11 +14,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all the files in a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, in the encoded form in which Spark reports file paths."""
     filesystem, location = _resolve(spark, path)
-    absolute = filesystem.makeQualified(location).toString()
-    return spark._jvm.org.apache.hadoop.fs.Path(absolute).toUri().toString()
+    _, absolute = _resolve(spark, filesystem.makeQualified(location).toString())
+    return absolute.toUri().toString()
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
@@ -27,13 +33,6 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` whose write ran to its end."""
-    filesystem, markers = _resolve(spark, f"{parent}/*/_SUCCESS")
-    found = filesystem.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
-
-
 def create_until_exit(spark: SparkSession, path: str) -> None:
     """Create the new folder ``path`` and have it removed when the application ends."""
     filesystem, location = _resolve(spark, path)

@@ -5,7 +5,9 @@ The setting ``spark.armlog.maxBroadcastRows`` bounds the tables that may be broa
 
 import tempfile
 import uuid
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,15 +44,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Compute once a table that should be small, for joining to large ones.
+@dataclass(frozen=True)
+class Lookup:
+    """A table that should be small, computed once for joining to large ones.
 
-    It is measured in rows and bytes, and broadcast only if it is within both bounds. Otherwise
-    it is materialized, and joins to it shuffle like any other.
+    It is measured in rows and bytes. Within both bounds its ``rows`` are broadcast and ``local``
+    holds a copy. Beyond them it is materialized, and joins to it shuffle like any other.
     """
-    spark = rows.sparkSession
-    max_rows = int(spark.conf.get("spark.armlog.maxBroadcastRows", str(_MAX_BROADCAST_ROWS)))
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > _MAX_BROADCAST_BYTES:
-        return materialize(rows)
-    return F.broadcast(spark.createDataFrame(head, rows.schema))
+
+    rows: DataFrame
+    local: pa.Table | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Compute and measure ``rows``."""
+        spark = rows.sparkSession
+        max_rows = int(spark.conf.get("spark.armlog.maxBroadcastRows", str(_MAX_BROADCAST_ROWS)))
+        head = rows.limit(max_rows + 1).toArrow()
+        if head.num_rows > max_rows or head.nbytes > _MAX_BROADCAST_BYTES:
+            return cls(materialize(rows), None)
+        return cls(F.broadcast(spark.createDataFrame(head, rows.schema)), head)
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once, and broadcast if they turn out to be small."""
+    return Lookup.of(rows).rows

@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 
 from armlog.functions.times import hour_of
 from armlog.functions.values import present
-from armlog.plans.log import ExperimentLog, Kind, is_imputed
+from armlog.plans.kinds import Kind, is_imputed
+from armlog.plans.log import ExperimentLog
 from armlog.sources.scratch import scratch_folder
 from armlog.sources.stored import StoredTable
 from armlog.sources.tables import stream_table
-from armlog.streaming.runner import log_with_fixed_rewards, run_stream
+from armlog.streaming.history import on_touched_days
+from armlog.streaming.runner import run_stream, with_fixed_rewards
 
 
-def stream_latest_contexts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_latest_contexts(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Keep each learner's current value of every context variable, as a policy would look it up.
 
     The latest time wins (ties: highest id), so an older row that arrives later changes nothing.
     """
     output = output or scratch_folder(spark, "stream")
-    log = log_with_fixed_rewards(spark, source, output)
+    log = with_fixed_rewards(ExperimentLog.read(spark, source), output)
     keys = ["experiment_id", "learner_id", "variable_id"]
     context = F.struct(
         F.col("id").alias("context_value_id"),
@@ -60,11 +64,12 @@ def stream_hourly_arm_counts(
 
     def process(rows: DataFrame, batch: int) -> None:
         arrived = rows.groupBy(*hour, "arm", "learner_id").count()
-        visits.merge(arrived.withColumns({"day": F.to_date("hour_start"), "batch": F.lit(batch)}), batch)
+        stamps = {"day": F.to_date("hour_start"), "batch": F.lit(batch)}
+        visits.merge(arrived.withColumns(stamps), batch)
         seen = visits.read(batch)
-        touched = as_lookup(seen.where(F.col("batch") == batch).select(*hour, "day").distinct())
-        of_hours = restrict(seen, touched, "day").join(touched, hour, "left_semi")
-        totals = of_hours.groupBy(*hour, "arm").agg(
+        if batch:
+            seen = on_touched_days(seen, seen.where(F.col("batch") == batch), [*hour, "day"])
+        totals = seen.groupBy(*hour, "arm").agg(
             F.sum("count").alias("n_assignments"),
             F.count_distinct("learner_id").alias("n_learners"),
         )

@@ -22,7 +22,7 @@ def stream_apply_changes(spark: SparkSession, source: str, output: str | None =
     stored = StoredLog(spark, output)
     stored.start(read_table(spark, source, "value_log"))
     feed = stream_table(spark, source, "value_changes")
-    run_stream(feed, output, lambda changes, batch: stored.apply(changes, batch + 1))
+    run_stream(feed, output, stored.apply)
 
     by_id = stored.seen.read().groupBy("id")
     changed = by_id.agg(
@@ -32,7 +32,9 @@ def stream_apply_changes(spark: SparkSession, source: str, output: str | None =
     existed = original.select("id", F.lit(True).alias("existed"))
     current = stored.log.read().where(present("change_id")).withColumnRenamed("change_id", "set_by")
     outcome = (
-        F.when(~present("set_by"), "deleted").when(F.col("existed"), "updated").otherwise("inserted")
+        F.when(~present("set_by"), "deleted")
+        .when(F.col("existed"), "updated")
+        .otherwise("inserted")
     )
     ledger = changed.join(existed, "id", "left").join(current, "id", "left")
     return ledger.select(*changed.columns, outcome.alias("outcome"), *LOG_COLUMNS[1:])

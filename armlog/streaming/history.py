@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from armlog.functions.values import is_true, present
 from armlog.plans.catalog import restrict
-from armlog.plans.log import LEARNER, Kind
+from armlog.plans.kinds import LEARNER, Kind
+from armlog.plans.log import ClassifiedRows
 from armlog.sources.scratch import as_lookup, materialize
 from armlog.sources.stored import StoredTable
 
@@ -25,7 +26,7 @@ class History:
         self.table.merge(rows.withColumn("batch", F.lit(batch)), batch)
         return self.table.read(batch).where(F.col("batch") == batch)
 
-    def open_ends(self, seeds: DataFrame, batch: int) -> DataFrame:
+    def open_ends(self, seeds: DataFrame, batch: int) -> ClassifiedRows:
         """The rows needed to match again every assignment that ``seeds`` could affect.
 
         A learner's last reward before their earliest seed closes all assignments before it. Only
@@ -34,7 +35,7 @@ class History:
         """
         rows, time = self.table.read(batch), F.col("timestamp")
         if batch == 0:
-            return rows.drop("kind")
+            return ClassifiedRows(rows)
         matchable = present("learner_id", "timestamp")
         starts = as_lookup(seeds.where(matchable).groupBy(*LEARNER).agg(F.min(time).alias("start")))
         rows = restrict(rows.where(matchable), starts, "experiment_id")
@@ -46,7 +47,8 @@ class History:
             .agg(F.max(time).alias("closed"))
         )
         touched = rows.join(as_lookup(starts.join(closing, LEARNER, "left")), LEARNER)
-        past = is_true(F.when(Kind.REWARD.rows, time <= F.col("closed")).otherwise(time < F.col("closed")))
+        closed = F.col("closed")
+        past = is_true(F.when(Kind.REWARD.rows, time <= closed).otherwise(time < closed))
         known = (
             touched.where(past & Kind.CONTEXT.rows)
             .groupBy(*LEARNER, "variable_id")
@@ -54,4 +56,12 @@ class History:
             .select("latest.*")
         )
         recent = touched.where(~past).select(*rows.columns)
-        return materialize(recent.unionByName(known).unionByName(seeds.where(~matchable)).drop("kind"))
+        needed = recent.unionByName(known).unionByName(seeds.where(~matchable))
+        return ClassifiedRows(materialize(needed))
+
+
+def on_touched_days(stored: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``stored`` rows whose ``keys`` occur in ``arrived``. The key ``day`` prunes the scan."""
+    touched = as_lookup(arrived.select(*keys).distinct())
+    of_days = restrict(stored, touched.select("day").distinct(), "day")
+    return of_days.join(touched, keys, "left_semi")

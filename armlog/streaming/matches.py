@@ -9,15 +9,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlog.functions.values import is_true, present
-from armlog.plans.catalog import restrict
-from armlog.plans.log import ExperimentLog, Kind
-from armlog.plans.matching import if_credited, latency_hours, match_assignments
-from armlog.sources.scratch import as_lookup, scratch_folder
+from armlog.functions.values import is_among, is_true, present
+from armlog.plans.kinds import Kind
+from armlog.plans.log import ExperimentLog
+from armlog.plans.matching import if_credited, latency_hours, match_assignments, match_contexts
+from armlog.sources.scratch import scratch_folder
 from armlog.sources.stored import StoredTable
 from armlog.sources.tables import stream_table
-from armlog.streaming.history import History
-from armlog.streaming.runner import log_with_fixed_rewards, run_stream
+from armlog.streaming.history import History, on_touched_days
+from armlog.streaming.runner import run_stream, with_fixed_rewards
 
 
 def stream_experiment_dataset(
@@ -25,13 +25,15 @@ def stream_experiment_dataset(
 ) -> DataFrame:
     """Keep the dataset of all experiments current, revising rows as late ones come in."""
     output = output or scratch_folder(spark, "stream")
-    log, history = log_with_fixed_rewards(spark, source, output), History(spark, output)
+    log = with_fixed_rewards(ExperimentLog.read(spark, source), output)
+    history = History(spark, output)
     dataset = StoredTable(spark, f"{output}/dataset", ["assignment_id"])
 
     def process(rows: DataFrame, batch: int) -> None:
-        arrived = history.add(_of_kind(log, rows, Kind.ASSIGNMENT, Kind.REWARD, Kind.CONTEXT), batch)
-        affected = log.with_rows(history.open_ends(arrived, batch))
-        revised = match_assignments(affected, contexts=["variable_id", "value_id", "value"]).select(
+        arrived = _of_kind(log, rows, Kind.ASSIGNMENT, Kind.REWARD, Kind.CONTEXT)
+        affected = history.open_ends(history.add(arrived, batch), batch)
+        matched = match_contexts(affected, "variable_id", "value_id", "value").gathered()
+        revised = matched.select(
             "assignment_id",
             "experiment_id",
             "learner_id",
@@ -48,36 +50,40 @@ def stream_experiment_dataset(
     return dataset.read()
 
 
-def stream_latency_monitor(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_latency_monitor(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Keep the number, mean and maximum of reward latencies per experiment and day current.
 
     A late row can take a credit away, and a maximum cannot be undone. So each reward's latency is
     stored, and the days whose rewards a batch touches are summarised again.
     """
     output = output or scratch_folder(spark, "stream")
-    log, history = log_with_fixed_rewards(spark, source, output), History(spark, output)
+    log = with_fixed_rewards(ExperimentLog.read(spark, source), output)
+    history = History(spark, output)
     day = ["experiment_id", "day"]
     latencies = StoredTable(spark, f"{output}/latencies", [*day, "reward_value_id"])
     summary = StoredTable(spark, f"{output}/summary", day)
 
     def process(rows: DataFrame, batch: int) -> None:
         arrived = history.add(_matchable(log, rows), batch)
-        affected = log.with_rows(history.open_ends(arrived, batch))
-        rewards = affected.rewards().select(
-            "experiment_id", F.to_date("timestamp").alias("day"), F.col("id").alias("reward_value_id")
+        affected = history.open_ends(arrived, batch)
+        rewards = affected.of_kind(Kind.REWARD).selectExpr(
+            "experiment_id", "to_date(timestamp) AS day", "id AS reward_value_id"
         )
         credited = match_assignments(affected).where("credited")
         hours = credited.withColumns({"day": F.to_date("reward_time"), "hours": latency_hours()})
         latencies.replace(rewards, hours.select(*latencies.keys, "hours"), batch)
 
-        days = as_lookup(rewards.select(*day).distinct())
-        of_days = restrict(latencies.read(batch), days, "day").join(days, day, "left_semi")
-        figures = of_days.groupBy(*day).agg(
+        stored = latencies.read(batch)
+        if batch:
+            stored = on_touched_days(stored, rewards, day)
+        figures = stored.groupBy(*day).agg(
             F.count("*").alias("n"),
             F.avg("hours").alias("mean_diff_hrs"),
             F.max("hours").alias("max_diff_hrs"),
         )
-        summary.replace(days, figures, batch)
+        summary.replace(rewards.select(*day).distinct(), figures, batch)
 
     run_stream(stream_table(spark, source, "value_log"), output, process)
     return summary.read()
@@ -92,7 +98,8 @@ def stream_overdue_assignments(
     if a late row supplies a reward in time.
     """
     output = output or scratch_folder(spark, "stream")
-    log, history = log_with_fixed_rewards(spark, source, output), History(spark, output)
+    log = with_fixed_rewards(ExperimentLog.read(spark, source), output)
+    history = History(spark, output)
     clocks = StoredTable(spark, f"{output}/clock")
     overdue = StoredTable(spark, f"{output}/overdue", ["assignment_id"])
     columns = ["assignment_id", "experiment_id", "learner_id", "deadline"]
@@ -105,8 +112,9 @@ def stream_overdue_assignments(
         if batch:
             before = clocks.read(batch - 1).agg(F.max("time")).scalar()
             fell_due = F.col("timestamp").between(before - allowed, now - allowed)
-            seeds = seeds.union(history.table.read(batch - 1).where(Kind.ASSIGNMENT.rows & fell_due))
-        affected = log.with_rows(history.open_ends(seeds, batch))
+            earlier = history.table.read(batch - 1)
+            seeds = seeds.unionByName(earlier.where(Kind.ASSIGNMENT.rows & fell_due))
+        affected = history.open_ends(seeds, batch)
         deadline = F.col("arm_time") + allowed
         matched = match_assignments(affected, credit=False).withColumn("deadline", deadline)
         missed = (deadline <= now) & ~is_true(F.col("reward_time") <= deadline)
@@ -117,7 +125,7 @@ def stream_overdue_assignments(
 
 
 def _of_kind(log: ExperimentLog, rows: DataFrame, *kinds: Kind) -> DataFrame:
-    return log.classify(rows).where(Kind.among(kinds)).drop("name")
+    return log.classify(rows).where(is_among("kind", kinds)).drop("name")
 
 
 def _matchable(log: ExperimentLog, rows: DataFrame) -> DataFrame:

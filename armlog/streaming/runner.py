@@ -11,7 +11,7 @@ from that point.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from armlog.plans.log import ExperimentLog
 from armlog.sources.scratch import as_lookup
@@ -26,9 +26,9 @@ def run_stream(stream: DataFrame, output: str, process: Callable[[DataFrame, int
     writer.option("checkpointLocation", f"{output}/checkpoint").start().awaitTermination()
 
 
-def log_with_fixed_rewards(spark: SparkSession, source: str, output: str) -> ExperimentLog:
-    """The source's log with the reward variables that it had when the stream first started."""
-    log, fixed = ExperimentLog.read(spark, source), StoredTable(spark, f"{output}/reward_variables")
+def with_fixed_rewards(log: ExperimentLog, output: str) -> ExperimentLog:
+    """The log with the reward variables that it had when the stream into ``output`` first ran."""
+    fixed = StoredTable(log.rows.sparkSession, f"{output}/reward_variables")
     if fixed.next_version():
         return ExperimentLog(log.rows, log.variables, as_lookup(fixed.read()))
     fixed.merge(log.reward_variables.hint("rebalance"))
