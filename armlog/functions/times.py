@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
+
 
 def micros_between(start: Column, end: Column) -> Column:
     """Whole microseconds from ``start`` to ``end``."""
-    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
+    return F.call_function("div", end - start, F.expr(_MICROSECOND))
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -21,7 +24,12 @@ def hours_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00."""
-    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)
+    return micros_between(F.expr(_EPOCH), time)
+
+
+def as_utc(instant: Column) -> Column:
+    """A timestamp with a zone as the zone-less time that it is in UTC."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(instant)
 
 
 def in_micros(span: timedelta) -> int:

@@ -77,9 +77,6 @@ def best_arm_probability(spark: SparkSession, source: str) -> DataFrame:
     """Estimate for each arm the posterior probability that it is its experiment's best.
 
     Rewards from 0 to 1 update a uniform prior to Beta(``alpha``, ``beta``); others are skipped.
-    The posteriors are integrated on a grid rather than sampled. The chance that the largest draw
-    falls into a cell is split among the arms by how much their log-distributions rise there, so
-    an experiment's probabilities add up to 1.
     """
     reward = F.col("reward")
     arms = (
@@ -88,6 +85,16 @@ def best_arm_probability(spark: SparkSession, source: str) -> DataFrame:
         .groupBy(*ARM)
         .agg((1 + F.sum(reward)).alias("alpha"), (1 + F.sum(1 - reward)).alias("beta"))
     )
+    return chance_of_being_best(arms)
+
+
+def chance_of_being_best(arms: DataFrame) -> DataFrame:
+    """Add ``p_best``: how often an arm's Beta(alpha, beta) draw is its experiment's largest.
+
+    The posteriors are integrated on a grid rather than sampled. The chance that the largest draw
+    falls into a cell is split among the arms by how much their log-distributions rise there, so
+    an experiment's probabilities add up to 1.
+    """
     arm, cell = Window.partitionBy(*ARM), Window.partitionBy("experiment_id", "cell")
     log_mass = F.expr("(alpha - 1) * ln(x) + (beta - 1) * ln(1 - x) + ln(width)")
     through = arm.orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -124,7 +131,7 @@ def _on_grid(arms: DataFrame) -> DataFrame:
     return (
         arms.withColumn("floor", floor.over(experiment))
         .withColumn("unit", F.min(deviation).over(experiment))
-        .selectExpr("*", "asinh(-floor / unit) AS start", "asinh((1 - floor) / unit) AS stop")
+        .selectExpr("*", "-asinh(floor / unit) AS start", "asinh((1 - floor) / unit) AS stop")
         .selectExpr("*", f"explode(sequence(1, {_GRID_CELLS})) AS cell")
         .selectExpr("*", f"start + (stop - start) * (cell - 0.5D) / {_GRID_CELLS} AS t")
         .selectExpr(*arms.columns, "cell", "floor + unit * sinh(t) AS x", "cosh(t) AS width")

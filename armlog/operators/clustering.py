@@ -53,7 +53,8 @@ def _cell_sums(
     """The cells' means and shares of the points, and the mean squared distance within cells."""
     centre = F.col("_centre")
     offsets = (F.col(name) - F.lit(axis)[centre] for name, axis in zip(columns, centres.T.tolist()))
-    cell = (F.floor(F.asinh(offset / radius) * _CELLS_PER_RADIUS) for offset in offsets)
+    # Spark's asinh loses all precision far below zero.
+    cell = (F.floor(F.sign(x) * F.asinh(F.abs(x) / radius) * _CELLS_PER_RADIUS) for x in offsets)
     cells = (
         points.withColumn("_centre", nearest_centre(columns, centres))
         .groupBy(centre, *cell)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from armlog.functions.values import is_among
 
@@ -78,10 +79,9 @@ class Slicing:
         position = F.struct(digest.alias("_digest"), *order)
         ids = [name for name, kind in rows.dtypes if name in keys and kind == "bigint"]
         group = Window.partitionBy("_position._digest")
+        sample = rows.sample(fraction, seed=0).select(*ids, position.alias("_position"))
         cuts = (
-            rows.sample(fraction, seed=0)
-            .select(*ids, position.alias("_position"))
-            .withColumn("_sampled", F.count("*").over(group))
+            sample.withColumn("_sampled", F.count("*").over(group))
             .withColumn("_rank", F.row_number().over(group.orderBy("_position")))
             .where((F.col("_sampled") > limit * fraction) & (F.col("_rank") % stride == 0))
             .orderBy("_position")
@@ -98,14 +98,20 @@ class Slicing:
             if not cuts[name].null_count:
                 is_large = is_among(name, cuts[name].to_pylist()) & is_large
         in_one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(positions)], positions)})
-        return cls(is_large, position, spark.createDataFrame(in_one_row).scalar(), len(positions))
+        schema = StructType().add("cuts", ArrayType(sample.schema["_position"].dataType))
+        array = spark.createDataFrame(in_one_row, schema).scalar()
+        return cls(is_large, position, array, len(positions))
 
     def number(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``, by a binary search of the cuts; it is 0 in whole groups."""
+        """Add the column ``SLICE``, which rises along a large group, by a binary search of cuts.
+
+        In a whole group it is the digest of the keys, which makes it a good first sort key.
+        """
         passed, position = F.col(SLICE), F.col("_position")
         start = {SLICE: F.lit(0), "_position": F.when(self.is_large, self.position)}
         rows = rows.withColumns(start)
         for bit in reversed(range(self.n_cuts.bit_length())):
             reached = F.get(self.cuts, passed + (2**bit - 1)) <= position
             rows = rows.withColumn(SLICE, passed + F.when(reached, 2**bit).otherwise(0))
-        return rows.drop("_position")
+        number = F.when(position.isNull(), self.position["_digest"]).otherwise(passed)
+        return rows.withColumn(SLICE, number).drop("_position")

@@ -130,7 +130,7 @@ class Timeline:
         carry: Callable[[Frame, list[str], Mapping[str, Fold]], DataFrame],
     ) -> "Timeline":
         groups = [*self.keys, *by]
-        window = frame.window([*groups, SLICE] if self.slicing else groups, self.order, inclusive)
+        window = frame.window([SLICE, *groups] if self.slicing else groups, self.order, inclusive)
         scanned = self.data.withColumns(
             {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
         )

@@ -26,6 +26,8 @@ from armlog.plans.kinds import (
 from armlog.sources.scratch import Lookup, as_lookup
 from armlog.sources.tables import read_table
 
+_LEARNER_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class ClassifiedRows:
@@ -105,12 +107,12 @@ class ExperimentLog:
         return self.roles.where(Kind.REWARD.rows).select(*VARIABLE)
 
     def size(self, *kinds: Kind) -> Size:
-        """Bounds for the rows of ``kinds``, or all rows, grouped by experiment or more finely."""
-        roles = self._local_roles(kinds or list(Kind))
-        if roles is None:
-            return Size(self.rows.count())
-        sizes = roles.group_by("experiment_id").aggregate([("n_rows", "sum")])["n_rows_sum"]
-        return Size(pc.sum(sizes, min_count=0).as_py(), pc.max(sizes).as_py())
+        """Bounds for the rows of ``kinds``, or all rows, grouped by experiment and learner."""
+        return self._size(kinds, "n_in_fullest_bucket")
+
+    def size_by_experiment(self, *kinds: Kind) -> Size:
+        """Bounds for the rows of ``kinds``, or all rows, grouped by experiment."""
+        return self._size(kinds, "n_rows")
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add the variable's ``name`` and the row's ``kind``, else null; works on streams too."""
@@ -127,7 +129,7 @@ class ExperimentLog:
         rows, local = self.rows, self._local_roles(kinds)
         if local is not None:
             rows = rows.where(is_among("variable_id", local["variable_id"].to_pylist()))
-        roles = self.roles.where(is_among("kind", kinds)).drop("n_rows", "n_tagged")
+        roles = self.roles.where(is_among("kind", kinds)).select(*VARIABLE, "name", "kind")
         rows = rows.join(roles, VARIABLE)
         return rows.where(_kind_applies()) if Kind.CONTEXT in kinds else rows
 
@@ -161,11 +163,21 @@ class ExperimentLog:
 
     @cached_property
     def _census(self) -> Lookup:
-        """One pre-aggregated scan of four id columns settles what every variable is."""
+        """One pre-aggregated scan of the id columns settles what every variable is.
+
+        It also counts in buckets of learners, of which the fullest bounds the largest learner.
+        """
         counts = (
             self.rows.where(present(*VARIABLE))
-            .groupBy(*VARIABLE)
+            .groupBy(*VARIABLE, F.expr(f"pmod(hash(learner_id), {_LEARNER_BUCKETS})"))
             .agg(F.count("*").alias("n_rows"), F.count_if(is_tagged()).alias("n_tagged"))
+            .repartition("experiment_id")
+            .groupBy(*VARIABLE)
+            .agg(
+                F.sum("n_rows").alias("n_rows"),
+                F.sum("n_tagged").alias("n_tagged"),
+                F.max("n_rows").alias("n_in_fullest_bucket"),
+            )
         )
         if self._given_rewards is None:
             standing = self.may_be_reward & F.expr("n_tagged > 0")
@@ -176,6 +188,14 @@ class ExperimentLog:
             counts = self._with_reward_id(counts)
         return Lookup.of(self._with_variable_kind(counts))
 
+    def _size(self, kinds: Sequence[Kind], part_of_group: str) -> Size:
+        roles = self._local_roles(kinds or list(Kind))
+        if roles is None:
+            return Size(self.rows.count())
+        groups = roles.group_by("experiment_id").aggregate([(part_of_group, "sum")])
+        largest = pc.max(groups[f"{part_of_group}_sum"])
+        return Size(pc.sum(roles["n_rows"], min_count=0).as_py(), largest.as_py())
+
     def _local_roles(self, kinds: Sequence[Kind]) -> pa.Table | None:
         roles = self._census.local
         return None if roles is None else roles.filter(pc.field("kind").isin(list(map(int, kinds))))

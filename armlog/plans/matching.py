@@ -18,7 +18,7 @@ each variable hands it the latest value. No step pairs a learner's rows with eac
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armlog.functions.times import hours_between
@@ -66,9 +66,19 @@ class Matching:
             }
         )
         lenders = [*kinds, Kind.ASSIGNMENT] if with_rewards and credit else kinds
-        matching = cls(in_stretches(rows.drop("text"), log.size(Kind.ASSIGNMENT, *kinds), lenders))
-        matching = matching._with_rewards() if with_rewards else matching
-        return matching._with_series_list() if with_contexts else matching
+        rows = in_stretches(rows.drop("text"), log.size(Kind.ASSIGNMENT, *kinds), lenders)
+
+        backwards = Window.partitionBy(*STRETCH).orderBy(*map(F.desc, TIME_ORDER))
+        later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        offered = F.when(Kind.REWARD.rows, F.struct("id", "value", "timestamp"))
+        scanned = rows.select(
+            "*",
+            F.last(offered, ignorenulls=True).over(later).alias("_reward"),
+            F.collect_set("series").over(whole).alias("_series_list"),
+        )
+        matching = cls(scanned.where(~Kind.REWARD.rows))
+        return matching._with_rewards() if with_rewards else matching
 
     def where(self, condition: Column) -> "Matching":
         """Keep only those assignments that meet ``condition``."""
@@ -114,23 +124,14 @@ class Matching:
         return by_assignment.agg(contexts.alias("contexts")).drop(SLICE)
 
     def _with_rewards(self) -> "Matching":
-        later = _backwards().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        offered = F.when(Kind.REWARD.rows, F.struct("id", "value", "timestamp"))
-        scanned = self.rows.withColumn("_reward", F.last(offered, ignorenulls=True).over(later))
         reward = F.when(Kind.ASSIGNMENT.rows & present("timestamp"), F.col("_reward"))
-        return replace(self, rows=scanned.where(~Kind.REWARD.rows))._adding(
+        return self._adding(
             reward_value_id=reward["id"],
             reward=reward["value"],
             reward_time=reward["timestamp"],
             cutoff=F.coalesce(reward["timestamp"], "timestamp"),
         )
 
-    def _with_series_list(self) -> "Matching":
-        # Ordered like the scan for rewards, so that Spark does both in one pass.
-        whole = _backwards().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        listed = self.rows.withColumn("_series_list", F.collect_set("series").over(whole))
-        return replace(self, rows=listed)
-
     def _latest(self, order: Sequence[str], values: dict[str, Column]) -> "Matching":
         series = Window.partitionBy(*STRETCH, "series").orderBy(*order)
         so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -154,10 +155,6 @@ class Matching:
         )
 
 
-def _backwards() -> WindowSpec:
-    return Window.partitionBy(*STRETCH).orderBy(*map(F.desc, TIME_ORDER))
-
-
 def match_assignments(log: ExperimentLog | ClassifiedRows, credit: bool = True) -> DataFrame:
     """One row per assignment, with ``reward_value_id``, ``reward``, ``reward_time``, ``cutoff``.
 

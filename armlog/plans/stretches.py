@@ -22,7 +22,7 @@ from armlog.functions.values import is_among, is_true, present
 from armlog.operators.slicing import SLICE, Size, Slicing
 from armlog.plans.kinds import LEARNER, Kind
 
-STRETCH = [*LEARNER, SLICE]
+STRETCH = [SLICE, *LEARNER]
 TIME_ORDER = ["timestamp", "kind", "id"]
 
 
@@ -37,7 +37,8 @@ def in_stretches(rows: DataFrame, size: Size, lenders: Collection[Kind]) -> Data
     rows = rows.where(matchable | Kind.ASSIGNMENT.rows)
     slicing = Slicing.plan(rows, LEARNER, TIME_ORDER, size)
     if not slicing:
-        return rows.selectExpr("*", f"0 AS {SLICE}", "false AS borrowed").repartition(*LEARNER)
+        whole = {SLICE: F.xxhash64(*LEARNER), "borrowed": F.lit(False)}
+        return rows.repartition(*LEARNER).withColumns(whole)
     rows = slicing.number(rows)
     lending = rows.where(slicing.is_large & matchable & is_among("kind", lenders))
     split_by_rewards = Kind.REWARD in lenders and len(lenders) > 1
@@ -51,7 +52,7 @@ def _edge_rows(rows: DataFrame, split_by_rewards: bool) -> DataFrame:
     These are its first reward and, both before that and from there on (``answered``), the highest
     assignment and the latest row of each series.
     """
-    keys = [SLICE, *LEARNER, "kind", "series"]
+    keys = [*STRETCH, "kind", "series"]
     row = F.struct(*(name for name in rows.columns if name not in keys))
     time, answered = F.col("timestamp"), F.lit(False)
     if split_by_rewards:

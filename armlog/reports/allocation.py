@@ -111,7 +111,8 @@ def arm_evidence_at_assignment(spark: SparkSession, source: str) -> DataFrame:
         .select("assignment_id", *ARM, F.inline(moments))
     )
     # Nulls sort first, so an assignment does not see the rewards of its own instant.
-    order, size = ["time", "earned", "assignment_id"], log.size(Kind.ASSIGNMENT, Kind.REWARD)
+    order = ["time", "earned", "assignment_id"]
+    size = log.size_by_experiment(Kind.ASSIGNMENT, Kind.REWARD)
     evidence = Timeline.of(events, ARM, order, size, costly=True).earlier(
         n_prior=total(F.when(present("earned"), 1)), prior_sum=total(F.col("earned"))
     )

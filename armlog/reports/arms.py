@@ -151,8 +151,9 @@ def reward_by_context_level(spark: SparkSession, source: str) -> DataFrame:
     )
     # A value is at most the lower median exactly if fewer than half of all lie below it.
     first_of_value = ~F.col("previous").eqNullSafe(F.col("value"))
+    size = log.size_by_experiment(Kind.REWARD)
     ranked = (
-        Timeline.of(cells, VARIABLE, ["value", "arm"], log.size(Kind.ASSIGNMENT), costly=True)
+        Timeline.of(cells, VARIABLE, ["value", "arm"], size, costly=True)
         .earlier(before=total(F.when(known, n)), previous=nearest(F.col("value")))
         .earlier(inclusive=True, below=greatest(F.when(first_of_value, F.zeroifnull("before"))))
         .overall(n_known=total(F.when(known, n)), in_use=greatest(F.col("found")))

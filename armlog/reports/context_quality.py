@@ -69,7 +69,7 @@ def context_value_profile(spark: SparkSession, source: str) -> DataFrame:
     log, imputed = ExperimentLog.read(spark, source), F.col("imputed")
     quartiles = {"q25": 0.25, "median": 0.5, "q75": 0.75}
     measured = F.when(~imputed, finite(F.col("value")))
-    size = log.size(Kind.CONTEXT)
+    size = log.size_by_experiment(Kind.CONTEXT)
     halves = describe(log.contexts(), [*VARIABLE, "imputed"], measured, quartiles, size)
     return halves.groupBy(*VARIABLE).agg(
         F.sum("n_rows").alias("n_rows"),

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlog.functions.values import present
-from armlog.plans.dataset import Datasets, column_layout, found_context_names, outline_of
+from armlog.plans.dataset import (
+    Datasets,
+    column_layout,
+    found_context_names,
+    match_selection,
+    outline_of,
+)
 from armlog.plans.kinds import COMMON_CONTEXTS, VARIABLE
-from armlog.plans.matching import match_contexts
 from armlog.plans.selection import Selection
 from armlog.sources.names import experiment_names
 from armlog.sources.tables import read_table
@@ -45,7 +50,7 @@ def download_status_report(
     contexts that a dataset leaves out.
     """
     selection = _select(spark, source, names_file)
-    outline = outline_of(selection, match_contexts(selection.log, "name").gathered())
+    outline = outline_of(selection, match_selection(selection))
     n_names = F.size("context_names").cast("long").alias("n_context_names")
     return outline.select("experiment", "status", "n_rows", "n_rewards", n_names, "n_dropped")
 

@@ -39,7 +39,7 @@ def reward_latency(spark: SparkSession, source: str) -> DataFrame:
 def reward_latency_summary(spark: SparkSession, source: str) -> DataFrame:
     """Summarise reward latency for every experiment straight from the log, without files."""
     log = ExperimentLog.read(spark, source)
-    return summarise_latency(_credited(log), ["experiment_id"], log.size(Kind.REWARD))
+    return summarise_latency(_credited(log), ["experiment_id"], log.size_by_experiment(Kind.REWARD))
 
 
 def approx_latency_quantiles(spark: SparkSession, source: str, accuracy: int = 10_000) -> DataFrame:

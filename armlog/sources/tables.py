@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from armlog.functions.times import as_utc
 from armlog.sources.schemas import CATALOG_KEYS, SCHEMAS
 from armlog.sources.scratch import as_lookup
 
@@ -52,6 +53,8 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         return _read_as_stored(spark, source, name)
     if is_database(source):
         stored = _read_as_stored(spark, source, name)
+        zoned = (name for name, kind in stored.dtypes if kind == "timestamp")
+        stored = stored.withColumns({name: as_utc(F.col(name)) for name in zoned})
         table = stored.select(*(F.col(field.name).cast(field.dataType) for field in schema))
         # A database reports no sizes, so Spark would never choose to broadcast a catalog.
         return as_lookup(table) if name in CATALOG_KEYS else table
@@ -122,7 +125,7 @@ def _read_by_id_range(table: DataFrame, options: dict[str, str]) -> DataFrame:
     """Read the log over parallel connections, up to the highest id that it holds now."""
     reader = table.sparkSession.read.format("jdbc").options(**options)
     bounds = f"(SELECT min(id) AS low, max(id) AS high FROM {options['dbtable']}) bounds"
-    low, high = reader.option("dbtable", bounds).load().first()
+    low, high = reader.options(dbtable=bounds).load().first()
     if low is None:
         return table
     ranges = {**options, "partitionColumn": "id", "lowerBound": low, "upperBound": high + 1}

@@ -21,8 +21,13 @@ def has_statement(job: Callable) -> bool:
 
 def statement_of(job: Callable) -> str:
     """The query that gives the result of ``job`` with its default arguments."""
+    return with_terms(_file_of(job).read_text("utf-8"))
+
+
+def with_terms(query: str) -> str:
+    """``query`` together with the definitions of the shared terms."""
     terms = {name: _file("armlog.plans", name).read_text("utf-8") for name in _TERMS}
-    query = Template(_file_of(job).read_text("utf-8")).safe_substitute(terms)
+    query = Template(query).safe_substitute(terms)
     for definitions in terms.values():
         query = f"{definitions}SELECT * FROM (\n{query})\n"
     return query
