@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlog.functions.values import join_nulls_equal, present
+from armlog.functions.values import present
+from armlog.operators.skew import lookup_join
 from armlog.plans.changes import apply_changes, keeps_row, valid_changes, winning_changes
-from armlog.plans.kinds import LEARNER, VARIABLE
-from armlog.plans.log import ExperimentLog
+from armlog.plans.kinds import LEARNER, VARIABLE, Kind, is_tagged
+from armlog.plans.log import ClassifiedRows, ExperimentLog
 from armlog.plans.matching import if_credited, match_contexts
-from armlog.sources.scratch import as_lookup, materialize, scratch_folder
+from armlog.sources.scratch import Lookup, as_lookup, materialize, scratch_folder
 from armlog.sources.stored import StoredTable
 from armlog.sources.tables import read_table
 
@@ -25,31 +26,41 @@ def refresh_datasets_after_changes(
     """
     output = output or scratch_folder(spark, "refresh")
     dataset = StoredTable(spark, f"{output}/dataset", ["assignment_id"])
-    rewards = StoredTable(spark, f"{output}/reward_variables")
+    choices = StoredTable(spark, f"{output}/reward_variables")
     before, changes = ExperimentLog.read(spark, source), read_table(spark, source, "value_changes")
     if not dataset.next_version():
-        rewards.merge(_reward_choices(before), 0)
-        dataset.merge(dataset_rows(before), 0)
+        choices.merge(_choose_rewards(before), 0)
+        dataset.merge(_dataset_rows(before), 0)
 
-    after = before.with_rows(apply_changes(before.rows, materialize(winning_changes(changes))))
+    winners = materialize(winning_changes(changes))
+    ids_only = before.rows.drop("value", "text", "timestamp")
+    replaced = materialize(ids_only.join(winners, "id", "left_semi"))
+    rewards = as_lookup(_choose_rewards(before, (replaced, -1), (winners.where(keeps_row()), 1)))
     # Every choice that stored rows may rest on is recorded before any such row is stored.
-    rewards.merge(_reward_choices(after))
-    choices = rewards.read().distinct().groupBy("experiment_id").count()
-    unsettled = as_lookup(choices.where("count > 1").selectExpr("experiment_id", "true AS redone"))
-    touched = _touched_learners(before.rows, changes).withColumn("touched", F.lit(True))
-
-    def affected(rows: DataFrame) -> DataFrame:
-        marked = join_nulls_equal(rows, touched, LEARNER, "left")
-        marked = marked.join(unsettled, "experiment_id", "left")
-        return marked.where("touched OR redone").select(*rows.columns)
-
-    rebuilt = dataset_rows(after.part(affected(after.rows)))
-    differences = materialize(_differences(affected(dataset.read()), rebuilt))
+    choices.merge(rewards.coalesce(1))
+    n_choices = choices.read().distinct().groupBy("experiment_id").count()
+    switched = as_lookup(n_choices.where("count > 1").selectExpr("experiment_id", "true AS whole"))
+
+    # Learners go by a digest, which makes nulls equal. A collision only adds a learner to redo.
+    digest = F.xxhash64(*LEARNER).alias("digest")
+    ever_set = valid_changes(changes).where(keeps_row())
+    learners = replaced.select(digest).union(ever_set.select(digest)).distinct()
+    touched = Lookup.of(learners.withColumn("touched", F.lit(True)))
+
+    def affected(rows: DataFrame, row_id: str) -> DataFrame:
+        marked = lookup_join(rows.select("*", digest), touched, ["digest"], row_id, "left")
+        marked = marked.join(switched, "experiment_id", "left")
+        return marked.where("touched OR whole").select(*rows.columns)
+
+    changed = apply_changes(affected(before.rows, "id"), winners)
+    after = before.with_rewards(rewards).classify(changed)
+    rebuilt = _dataset_rows(ClassifiedRows(materialize(after.where(~Kind.RESERVED.rows))))
+    differences = materialize(_differences(affected(dataset.read(), "assignment_id"), rebuilt))
     dataset.merge(differences, keep=F.col("change") != "removed", columns=rebuilt.columns)
     return differences
 
 
-def dataset_rows(log: ExperimentLog) -> DataFrame:
+def _dataset_rows(log: ExperimentLog | ClassifiedRows) -> DataFrame:
     """One row per assignment, by ids, with its credited reward and its context values."""
     matched = match_contexts(log, "variable_id", "value").gathered()
     return matched.select(
@@ -65,17 +76,14 @@ def dataset_rows(log: ExperimentLog) -> DataFrame:
     )
 
 
-def _reward_choices(log: ExperimentLog) -> DataFrame:
-    """Every experiment of the log with its reward's ``variable_id``, else null."""
-    experiments = log.roles.select("experiment_id").distinct()
-    return experiments.join(log.reward_variables, "experiment_id", "left").select(*VARIABLE)
-
-
-def _touched_learners(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The learners and experiments to which a changed row belongs or ever belonged."""
-    valid = valid_changes(changes)
-    old = rows.join(valid, "id", "left_semi").select(*LEARNER)
-    return as_lookup(old.union(valid.where(keeps_row()).select(*LEARNER)).distinct())
+def _choose_rewards(log: ExperimentLog, *adjustments: tuple[DataFrame, int]) -> DataFrame:
+    """Each experiment's reward variable, else null, once rows are added (1) or removed (-1)."""
+    votes = log.roles.select(*VARIABLE, "n_tagged")
+    for rows, sign in adjustments:
+        placed = rows.where(present(*VARIABLE))
+        votes = votes.union(placed.select(*VARIABLE, is_tagged().cast("long") * sign))
+    totals = votes.groupBy(*VARIABLE).agg(F.sum("n_tagged").alias("n_tagged"))
+    return totals.groupBy("experiment_id").agg(log.most_tagged_variable.alias("variable_id"))
 
 
 def _differences(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

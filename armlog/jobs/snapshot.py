@@ -1,12 +1,16 @@
 """Copying the platform's tables to cluster storage, so that jobs no longer load the database."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from armlog.operators.skew import cluster_by
+from armlog.operators.slicing import Size, Slicing
 from armlog.plans.catalog import with_name
 from armlog.sources.files import qualified
 from armlog.sources.schemas import CATALOG_KEYS
-from armlog.sources.scratch import scratch_folder
+from armlog.sources.scratch import materialize, scratch_folder
 from armlog.sources.tables import (
     check_schema,
     configured_source,
@@ -39,21 +43,29 @@ def snapshot_source_tables(
     for name in tables:
         check_schema(spark, source, name)
 
-    log = tables["value_log"].hint("rebalance", "experiment_id")
-    clustered = log.sortWithinPartitions("experiment_id", "variable_id")
-    stored = {"value_log": write_by_experiment(clustered, table_path(output, "value_log"))}
+    expected = _row_counts(tables)
+    log = materialize(tables["value_log"]) if is_database(source) else tables["value_log"]
+    order = ["variable_id", "id"]
+    slicing = Slicing.plan(log, ["experiment_id"], order, Size(expected["value_log"]))
+    log = cluster_by(log, "experiment_id", slicing).sortWithinPartitions("experiment_id", *order)
+    write_by_experiment(log, table_path(output, "value_log"))
     for name in CATALOG_KEYS:
         tables[name].write.parquet(table_path(output, name), mode="overwrite")
-        stored[name] = read_table(spark, output, name)
-    for name, table in tables.items():
-        if (n_stored := stored[name].count()) != (n_read := table.count()):
-            raise IncompleteCopy(f"{name} has {n_read} rows, but {n_stored} were stored")
+    stored = {name: read_table(spark, output, name) for name in tables}
+    if (found := _row_counts(stored)) != expected:
+        raise IncompleteCopy(f"the source has the rows {expected}, but {found} were stored")
 
     manifest = _manifest(stored["value_log"], stored["experiments"])
     manifest.write.parquet(table_path(output, "manifest"), mode="overwrite")
     return spark.read.schema(manifest.schema).parquet(table_path(output, "manifest"))
 
 
+def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    marks = (table.select(F.lit(name).alias("table")) for name, table in tables.items())
+    counts = reduce(DataFrame.union, marks).groupBy("table").count()
+    return dict.fromkeys(tables, 0) | dict(counts.collect())
+
+
 def _manifest(log: DataFrame, experiments: DataFrame) -> DataFrame:
     month = F.trunc(F.to_date("timestamp"), "month").alias("month")
     months = log.groupBy("experiment_id", month).agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlog.functions.values import finite, present
-from armlog.operators.joins import salted_join
+from armlog.operators.skew import salted_join
 from armlog.operators.slicing import Size
 from armlog.plans.kinds import Kind
 from armlog.plans.log import ExperimentLog
@@ -39,7 +39,7 @@ def impute_missing_context(spark: SparkSession, source: str, hold_out: int = 10)
         F.avg("own_mean").alias("mean"), noise.alias("noise"), signal.alias("signal")
     )
     wanted = contexts.where(F.col("imputed") | held_out).select("id", *series, "imputed")
-    known = salted_join(wanted, learners, series, "id", Size(log.size(Kind.CONTEXT).rows), "left")
+    known = salted_join(wanted, learners, series, "id", "left", Size(log.size(Kind.CONTEXT).rows))
     own_part = F.expr("try_divide(signal, signal + noise / n) * (own_mean - mean)")
     return known.join(as_lookup(variables), "variable_id").select(
         "id",

@@ -24,11 +24,6 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
 
-def with_intercept(intercept: Column, other: float, like: Column) -> Column:
-    """An array as long as ``like`` that has ``intercept`` first and then repeats ``other``."""
-    return F.concat(F.array(intercept), F.array_repeat(F.lit(float(other)), F.size(like) - 1))
-
-
 def normal_equations(
     rows: DataFrame,
     keys: Sequence[str],
@@ -60,6 +55,12 @@ def normal_equations(
     )
 
 
+def penalties(intercept: float, others: float) -> Column:
+    """One penalty for each coefficient of a row of ``normal_equations``."""
+    slopes = F.array_repeat(F.lit(float(others)), F.size("moments") - 1)
+    return F.concat(F.array(F.lit(float(intercept))), slopes)
+
+
 def solution(penalty: Column, prior: Column | None = None) -> Column:
     """The coefficients that solve a row of ``normal_equations``.
 
@@ -67,8 +68,8 @@ def solution(penalty: Column, prior: Column | None = None) -> Column:
     """
 
     @F.arrow_udf("array<double>")
-    def solve(products: pa.Array, penalties: pa.Array, pulls: pa.Array) -> pa.Array:
-        systems = zip(products.to_pylist(), penalties.to_pylist(), pulls.to_pylist())
+    def solve(products: pa.Array, diagonals: pa.Array, pulls: pa.Array) -> pa.Array:
+        systems = zip(products.to_pylist(), diagonals.to_pylist(), pulls.to_pylist())
         solved = [
             np.linalg.solve(np.reshape(matrix, (len(pull), -1)) + np.diag(diagonal), pull)
             for matrix, diagonal, pull in systems
@@ -122,7 +123,7 @@ def _newton_step(examples: DataFrame, keys: list[str], state: DataFrame) -> Data
     tried = equations.join(state, keys).withColumns(
         {
             "objective": F.col("loss") + dot("coefficients", "coefficients") / 2,
-            "stepped": solution(F.expr("array_repeat(1D, size(moments))")),
+            "stepped": solution(penalties(1, 1)),
             "halved": F.expr("zip_with(accepted, coefficients, (a, b) -> (a + b) / 2)"),
         }
     )

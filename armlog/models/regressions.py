@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from armlog.functions.values import is_true, present
 from armlog.models.features import Scaling, with_known_values
-from armlog.models.linear import fit_logistic, normal_equations, solution, with_intercept
+from armlog.models.linear import fit_logistic, normal_equations, penalties, solution
 from armlog.plans.kinds import ARM, LEARNER, Kind
 from armlog.plans.log import ExperimentLog
 from armlog.plans.matching import Matching, has_arm_outcome, match_assignments
@@ -40,7 +40,7 @@ def fit_linear_reward_model(spark: SparkSession, source: str, penalty: float = 1
     examples = materialize(known.select(*ARM, "known", "reward"))
     scaling = Scaling.fit(examples, ARM, standardise=False)
     equations = normal_equations(scaling.with_features(examples), ARM, F.col("reward"))
-    coefficients = solution(with_intercept(F.lit(0.0), penalty, like=F.col("moments")))
+    coefficients = solution(penalties(0, penalty))
     return scaling.coefficient_rows(equations.withColumn("coefficients", coefficients))
 
 

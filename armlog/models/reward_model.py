@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armlog.functions.values import present
 from armlog.models.features import Scaling
-from armlog.models.linear import dot, normal_equations, solution, with_intercept
+from armlog.models.linear import dot, normal_equations, penalties, solution
 from armlog.sources.scratch import as_lookup
 
 # In standardised units, a penalty is worth that many examples that show no effect.
@@ -31,24 +31,22 @@ class RewardModel:
     @classmethod
     def fit(cls, examples: DataFrame, keys: Sequence[str]) -> "RewardModel":
         """Fit to the ``reward``, ``arm`` and ``known`` values of ``examples``, which are reread."""
-        keys, reward, moments = list(keys), F.col("reward"), F.col("moments")
         scaling = Scaling.fit(examples, keys, standardise=True)
         # Every example counts twice: for its arm, and without an arm for the shared model.
         levels = F.explode(F.array_distinct(F.array("arm", F.lit(None))))
         twice = scaling.with_features(examples).withColumn("arm", levels)
-        equations = as_lookup(normal_equations(twice, [*keys, "arm"], reward))
-
-        pooled = solution(with_intercept(F.lit(0.0), _SHARED_PENALTY, like=moments))
-        shared = as_lookup(equations.where(~present("arm")).select(*keys, pooled.alias("shared")))
-        penalty = with_intercept(F.lit(_ARM_LEVEL_PENALTY), _ARM_SLOPE_PENALTY, like=moments)
-        arms = (
-            equations.where(present("arm"))
-            .join(shared, keys)
-            .withColumn("own", solution(penalty, prior=F.col("shared")))
-            .groupBy(*keys)
-            .agg(F.map_from_entries(F.collect_list(F.struct("arm", "own"))).alias("by_arm"))
+        shared = F.max(F.when(~present("arm"), F.col("alone"))).over(Window.partitionBy(*keys))
+        shrunk = solution(penalties(_ARM_LEVEL_PENALTY, _ARM_SLOPE_PENALTY), F.col("shared"))
+        of_arm = F.when(present("arm"), F.struct("arm", "shrunk"))
+        coefficients = (
+            normal_equations(twice, [*keys, "arm"], F.col("reward"))
+            .withColumn("alone", solution(penalties(0, _SHARED_PENALTY)))
+            .withColumn("shared", shared)
+            .withColumn("shrunk", shrunk)
+            .groupBy(*keys, "shared")
+            .agg(F.map_from_entries(F.collect_list(of_arm)).alias("by_arm"))
         )
-        return cls(scaling, as_lookup(shared.join(arms, keys, "left")))
+        return cls(scaling, as_lookup(coefficients))
 
     def predict(self, assignments: DataFrame) -> DataFrame:
         """Add the ``prediction`` for each assignment's own arm; null where there is no model."""

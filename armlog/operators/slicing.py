@@ -10,6 +10,7 @@ The setting ``spark.armlog.maxGroupRows`` overrides the size from which a group
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,14 +54,16 @@ class Size:
 class Slicing:
     """Where the large groups of some rows are cut.
 
-    ``is_large`` tells the rows of these groups by their keys alone. ``cuts`` is the sorted array
-    of the ``position`` at which each new slice begins.
+    ``is_large`` tells the rows of these groups by their keys alone. A row's ``position`` is the
+    ``digest`` of its keys followed by its order, and ``cuts`` is the sorted array of the positions
+    at which a new slice begins. ``owners`` has the digest of each cut.
     """
 
     is_large: Column
+    digest: Column
     position: Column
     cuts: Column
-    n_cuts: int
+    owners: np.ndarray
 
     @classmethod
     def plan(
@@ -70,37 +73,29 @@ class Slicing:
         spark = rows.sparkSession
         if size.fits(spark):
             return None
-        limit = size.group_limit(spark)
-        slice_rows = max(limit // _SLICES_PER_LIMIT, size.rows // _MAX_SLICES, 1)
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        fraction = stride / slice_rows
-
         digest = F.xxhash64(*keys)
         position = F.struct(digest.alias("_digest"), *order)
         ids = [name for name, kind in rows.dtypes if name in keys and kind == "bigint"]
-        group = Window.partitionBy("_position._digest")
-        sample = rows.sample(fraction, seed=0).select(*ids, position.alias("_position"))
-        cuts = (
-            sample.withColumn("_sampled", F.count("*").over(group))
-            .withColumn("_rank", F.row_number().over(group.orderBy("_position")))
-            .where((F.col("_sampled") > limit * fraction) & (F.col("_rank") % stride == 0))
-            .orderBy("_position")
-            .limit(2 * _MAX_SLICES)
-            .toArrow()
-        )
-        if not cuts.num_rows:
+        found = _sample_cuts(rows, ids, position, size)
+        if not found.num_rows:
             return None
 
-        positions = cuts["_position"].combine_chunks()
-        is_large = digest.isin(positions.field("_digest").unique().to_pylist())
+        positions = found["_position"].combine_chunks()
+        owners = positions.field("_digest").to_numpy()
+        is_large = digest.isin(np.unique(owners).tolist())
         # The digest decides. Naming the ids too lets a scan skip partitions and row groups.
         for name in ids:
-            if not cuts[name].null_count:
-                is_large = is_among(name, cuts[name].to_pylist()) & is_large
+            if not found[name].null_count:
+                is_large = is_among(name, found[name].to_pylist()) & is_large
         in_one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(positions)], positions)})
-        schema = StructType().add("cuts", ArrayType(sample.schema["_position"].dataType))
-        array = spark.createDataFrame(in_one_row, schema).scalar()
-        return cls(is_large, position, array, len(positions))
+        schema = StructType().add("cuts", ArrayType(rows.select(position).schema[0].dataType))
+        cuts = spark.createDataFrame(in_one_row, schema).scalar()
+        return cls(is_large, digest, position, cuts, owners)
+
+    @property
+    def n_cuts(self) -> int:
+        """The number of cuts in all groups together."""
+        return len(self.owners)
 
     def number(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which rises along a large group, by a binary search of cuts.
@@ -113,5 +108,32 @@ class Slicing:
         for bit in reversed(range(self.n_cuts.bit_length())):
             reached = F.get(self.cuts, passed + (2**bit - 1)) <= position
             rows = rows.withColumn(SLICE, passed + F.when(reached, 2**bit).otherwise(0))
-        number = F.when(position.isNull(), self.position["_digest"]).otherwise(passed)
+        number = F.when(position.isNull(), self.digest).otherwise(passed)
         return rows.withColumn(SLICE, number).drop("_position")
+
+    def with_extent(self, rows: DataFrame) -> DataFrame:
+        """Add to rows of large groups their group's ``first_slice`` and ``last_slice``."""
+        digests, first, n_cuts = np.unique(self.owners, return_index=True, return_counts=True)
+        extents = {"_digest": digests, "first_slice": first, "last_slice": first + n_cuts}
+        lookup = F.broadcast(rows.sparkSession.createDataFrame(pa.table(extents)))
+        return rows.join(lookup, self.digest == F.col("_digest")).drop("_digest")
+
+
+def _sample_cuts(rows: DataFrame, ids: Sequence[str], position: Column, size: Size) -> pa.Table:
+    """The rows at which slices begin, in order: every so many of a large group's sampled rows."""
+    limit = size.group_limit(rows.sparkSession)
+    slice_rows = max(limit // _SLICES_PER_LIMIT, size.rows // _MAX_SLICES, 1)
+    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    fraction = stride / slice_rows
+    group = Window.partitionBy("_digest").orderBy("_position")
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_large = F.count("*").over(whole) > limit * fraction
+    return (
+        rows.sample(fraction, seed=0)
+        .select(*ids, position.alias("_position"), position["_digest"].alias("_digest"))
+        .withColumn("_is_cut", is_large & (F.row_number().over(group) % stride == 0))
+        .where("_is_cut")
+        .orderBy("_position")
+        .limit(2 * _MAX_SLICES)
+        .toArrow()
+    )

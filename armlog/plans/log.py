@@ -73,6 +73,12 @@ class ExperimentLog:
         log.assignment_variable = self.assignment_variable
         return log
 
+    def with_rewards(self, reward_variables: DataFrame) -> "ExperimentLog":
+        """The same rows with the given reward variables."""
+        log = ExperimentLog(self.rows, self.variables, reward_variables)
+        log.assignment_variable = self.assignment_variable
+        return log
+
     def part(self, rows: DataFrame) -> "ExperimentLog":
         """Some of this log's own rows, whose variables keep the roles they have in the whole."""
         log = self.with_rows(rows)
@@ -94,6 +100,12 @@ class ExperimentLog:
         """Whether ``variable_id`` is one that could be an experiment's reward variable."""
         return ~is_among("variable_id", {self.assignment_variable, NEVER_A_REWARD_ID} - {None})
 
+    @property
+    def most_tagged_variable(self) -> Column:
+        """An aggregate that picks the reward variable from each ``variable_id``'s ``n_tagged``."""
+        standing = self.may_be_reward & F.expr("n_tagged > 0")
+        return F.min_by("variable_id", F.when(standing, F.expr("struct(-n_tagged, variable_id)")))
+
     @property
     def roles(self) -> DataFrame:
         """The ``name``, ``kind``, ``n_rows`` and ``n_tagged`` of each experiment's variables."""
@@ -180,9 +192,7 @@ class ExperimentLog:
             )
         )
         if self._given_rewards is None:
-            standing = self.may_be_reward & F.expr("n_tagged > 0")
-            votes = F.when(standing, F.expr("struct(-n_tagged, variable_id)"))
-            winner = F.min_by("variable_id", votes).over(Window.partitionBy("experiment_id"))
+            winner = self.most_tagged_variable.over(Window.partitionBy("experiment_id"))
             counts = counts.withColumn("_reward_id", winner)
         else:
             counts = self._with_reward_id(counts)

@@ -42,7 +42,8 @@ def in_stretches(rows: DataFrame, size: Size, lenders: Collection[Kind]) -> Data
     rows = slicing.number(rows)
     lending = rows.where(slicing.is_large & matchable & is_among("kind", lenders))
     split_by_rewards = Kind.REWARD in lenders and len(lenders) > 1
-    copies = _lend(_edge_rows(lending, split_by_rewards)).withColumn("borrowed", F.lit(True))
+    edges = slicing.with_extent(_edge_rows(lending, split_by_rewards))
+    copies = _lend(edges).select(*rows.columns).withColumn("borrowed", F.lit(True))
     return rows.withColumn("borrowed", F.lit(False)).unionByName(copies).repartition(*STRETCH)
 
 
@@ -92,14 +93,11 @@ def _lend(edges: DataFrame) -> DataFrame:
     rivals = Window.partitionBy(*LEARNER, "_opened", "kind", "series")
     series = Window.partitionBy(*LEARNER, "kind", "series").orderBy(*order)
     decides = F.row_number().over(rivals.orderBy(_precedence().desc())) == 1
-    first = F.when(decides, F.coalesce("_opened", F.min(own).over(learner)))
+    first = F.when(decides, F.coalesce("_opened", "first_slice"))
     last = (
         F.when(Kind.REWARD.rows, own)
         .when(Kind.ASSIGNMENT.rows, F.when(decides, F.max(rewarded).over(wait)))
-        .otherwise(F.coalesce(F.lead(own).over(series), F.max(own).over(learner)))
-    )
-    return (
-        waits.withColumn("_borrowers", F.sequence(F.coalesce(first, own), F.coalesce(last, own)))
-        .withColumn(SLICE, F.explode(F.array_except("_borrowers", F.array(own))))
-        .drop("answered", "_opened", "_borrowers")
+        .otherwise(F.coalesce(F.lead(own).over(series), "last_slice"))
     )
+    needed = waits.withColumn("_slices", F.sequence(F.coalesce(first, own), F.coalesce(last, own)))
+    return needed.withColumn(SLICE, F.explode(F.array_except("_slices", F.array(own))))

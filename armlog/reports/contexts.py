@@ -7,6 +7,7 @@ from armlog.functions.values import finite, present
 from armlog.operators.asof import AsOfJoin, Direction, Side
 from armlog.operators.folds import greatest, least, nearest, total
 from armlog.operators.runs import collapse_runs
+from armlog.operators.skew import salted_join
 from armlog.operators.timeline import Timeline
 from armlog.plans.kinds import LEARNER, VARIABLE, Kind
 from armlog.plans.log import ExperimentLog
@@ -71,7 +72,8 @@ def contexts_since_previous_cutoff(spark: SparkSession, source: str) -> DataFram
             F.max(F.struct("timestamp", "id", "value")).alias("latest"),
         )
     )
-    return cutoffs.join(fresh, [*LEARNER, "cutoff"]).select(
+    keys, size = [*LEARNER, "cutoff"], log.size(Kind.ASSIGNMENT)
+    return salted_join(cutoffs, fresh, keys, "assignment_id", size=size).select(
         "assignment_id",
         *VARIABLE,
         "n_fresh",

@@ -42,7 +42,7 @@ def reward_latency_summary(spark: SparkSession, source: str) -> DataFrame:
     return summarise_latency(_credited(log), ["experiment_id"], log.size_by_experiment(Kind.REWARD))
 
 
-def approx_latency_quantiles(spark: SparkSession, source: str, accuracy: int = 10_000) -> DataFrame:
+def approx_latency_quantiles(spark: SparkSession, source: str, accuracy: int = 4_000) -> DataFrame:
     """Estimate the quartiles and the 99th percentile of latency from mergeable sketches.
 
     Each is an observed latency whose rank is off by about one part in ``accuracy`` at most.

@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -33,10 +35,19 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def create_until_exit(spark: SparkSession, path: str) -> None:
-    """Create the new folder ``path`` and have it removed when the application ends."""
+def create_temporary(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create the new folder ``path``, to be removed when the application ends.
+
+    Returns a function that removes it sooner.
+    """
     filesystem, location = _resolve(spark, path)
     if filesystem.exists(location):
         raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+
+    def remove() -> None:
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
+
+    return remove

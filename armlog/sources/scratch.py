@@ -5,17 +5,22 @@ The setting ``spark.armlog.maxBroadcastRows`` bounds the tables that may be broa
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlog.sources.files import create_until_exit
+from armlog.sources.files import create_temporary
 
 _MAX_BROADCAST_ROWS = 200_000
 _MAX_BROADCAST_BYTES = 32 * 2**20
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``; only a local session may do without one."""
@@ -32,10 +37,20 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder, which lasts until the application ends."""
     folder = f"{shared_folder(spark)}/armlog-{purpose}-{uuid.uuid4().hex}"
-    create_until_exit(spark, folder)
+    remove = create_temporary(spark, folder)
+    if scope := _SCOPE.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at its end the scratch folders made in this block, for applications that run on."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts until the application ends."""
     spark = rows.sparkSession

@@ -10,7 +10,7 @@ settings apply:
 ``spark.armlog.jdbc.table.<table>``
     The table, view or parenthesised query that supplies ``<table>``; by default its own name.
 ``spark.armlog.stream.maxBytesPerTrigger``
-    How many bytes of input one batch of a stream takes; by default 64 GiB.
+    How many bytes of input one batch of a stream takes; by default all that have arrived.
 """
 
 from collections.abc import Iterable
@@ -89,11 +89,11 @@ def check_schema(spark: SparkSession, source: str, name: str) -> None:
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A table of a folder as a stream that follows the files added to it."""
     schema = SCHEMAS[name]
-    batch_bytes = spark.conf.get("spark.armlog.stream.maxBytesPerTrigger", str(64 * 2**30))
+    reader = spark.readStream.schema(schema)
+    if batch_bytes := spark.conf.get("spark.armlog.stream.maxBytesPerTrigger", None):
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # Written as a glob, the path may be a folder of files or a single file.
-    path = f"{source.rstrip('/')}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path).select(*schema.names)
+    return reader.parquet(f"{source.rstrip('/')}/{{{name}.parquet}}").select(*schema.names)
 
 
 def jdbc_options(spark: SparkSession, url: str, name: str) -> dict[str, str]:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlog.functions.values import is_true, present
+from armlog.operators.skew import lookup_join
 from armlog.plans.catalog import restrict
 from armlog.plans.kinds import LEARNER, Kind
 from armlog.plans.log import ClassifiedRows
-from armlog.sources.scratch import as_lookup, materialize
+from armlog.sources.scratch import Lookup, as_lookup, materialize
 from armlog.sources.stored import StoredTable
 
 
@@ -33,21 +34,21 @@ class History:
         what follows that reward is returned, with the latest context of each variable before it.
         A busy learner's past is thus scanned and aggregated, but not sorted or rewritten.
         """
-        rows, time = self.table.read(batch), F.col("timestamp")
+        rows, time, closed = self.table.read(batch), F.col("timestamp"), F.col("closed")
         if batch == 0:
             return ClassifiedRows(rows)
         matchable = present("learner_id", "timestamp")
-        starts = as_lookup(seeds.where(matchable).groupBy(*LEARNER).agg(F.min(time).alias("start")))
-        rows = restrict(rows.where(matchable), starts, "experiment_id")
+        starts = Lookup.of(seeds.where(matchable).groupBy(*LEARNER).agg(F.min(time).alias("start")))
+        experiments = starts.rows.select("experiment_id").distinct()
+        rows = restrict(rows.where(matchable), experiments, "experiment_id")
         closing = (
-            rows.where(Kind.REWARD.rows)
-            .join(starts, LEARNER)
+            lookup_join(rows.where(Kind.REWARD.rows), starts, LEARNER, "id")
             .where(time < F.col("start"))
             .groupBy(*LEARNER)
             .agg(F.max(time).alias("closed"))
         )
-        touched = rows.join(as_lookup(starts.join(closing, LEARNER, "left")), LEARNER)
-        closed = F.col("closed")
+        ends = Lookup.of(starts.rows.join(closing, LEARNER, "left"))
+        touched = lookup_join(rows, ends, LEARNER, "id")
         past = is_true(F.when(Kind.REWARD.rows, time <= closed).otherwise(time < closed))
         known = (
             touched.where(past & Kind.CONTEXT.rows)

@@ -14,15 +14,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from armlog.plans.log import ExperimentLog
-from armlog.sources.scratch import as_lookup
+from armlog.sources.scratch import as_lookup, scratch_scope
 from armlog.sources.stored import StoredTable
 
 
 def run_stream(stream: DataFrame, output: str, process: Callable[[DataFrame, int], None]) -> None:
     """Hand ``process`` the new or updated rows of each batch, with the batch's number."""
+
+    def run_batch(rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            process(rows, batch)
+
     interval = stream.sparkSession.conf.get("spark.armlog.stream.interval", None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(process)
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(run_batch)
     writer.option("checkpointLocation", f"{output}/checkpoint").start().awaitTermination()
 
 
@@ -30,6 +35,6 @@ def with_fixed_rewards(log: ExperimentLog, output: str) -> ExperimentLog:
     """The log with the reward variables that it had when the stream into ``output`` first ran."""
     fixed = StoredTable(log.rows.sparkSession, f"{output}/reward_variables")
     if fixed.next_version():
-        return ExperimentLog(log.rows, log.variables, as_lookup(fixed.read()))
-    fixed.merge(log.reward_variables.hint("rebalance"))
-    return ExperimentLog(log.rows, log.variables, log.reward_variables)
+        return log.with_rewards(as_lookup(fixed.read()))
+    fixed.merge(log.reward_variables.coalesce(1))
+    return log.with_rewards(log.reward_variables)

@@ -168,6 +168,7 @@ FILES = {
         "4,2,p,A,2022-02-30 00:00:00,6,r,1,2022-03-01 00:00:00",
         "5,2,p,A,2022-02-01 24:00:00,7,r,1,2022-03-01T00:00:00",
         "6,2,p,A,2022-02-01 00:00:00,8,r,nan,2022-01-01 00:00:00",
+        '7,2,p,"cut o',
         "7,2,p,A,2022-02-01 00:00:60,,,,",
         "8,2,p,A,,,,,",
     ],

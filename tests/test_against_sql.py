@@ -32,8 +32,14 @@ SLICED = [
     "reward_credit_ledger",
     "rewards_within_week",
     "sampler_branch_rewards",
+    "snapshot_source_tables",
+]
+WITHOUT_BROADCAST = [
+    "download_and_check_latency",
+    "late_row_report",
+    "refresh_datasets_after_changes",
+    "time_to_reward_survival",
 ]
-WITHOUT_BROADCAST = ["download_and_check_latency", "late_row_report", "time_to_reward_survival"]
 
 
 def compare_all(spark, source, names):
@@ -60,7 +66,7 @@ def with_sliced_groups(slicing_spark, messy):
 
 @pytest.fixture(scope="module")
 def with_large_lookups(spark, messy):
-    session = session_with(spark, maxBroadcastRows=0, maxGroupRows=500)
+    session = session_with(spark, maxBroadcastRows=0, maxGroupRows=250)
     return compare_all(session, messy, WITHOUT_BROADCAST)
 
 

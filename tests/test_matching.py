@@ -9,9 +9,11 @@ from armlog.plans.kinds import Kind
 from armlog.plans.log import ExperimentLog
 from armlog.plans.matching import Matching, match_contexts
 from armlog.plans.stretches import STRETCH
-from armlog.reports.rewards import one_to_one_reward_matching
+from armlog.reports.contexts import contexts_at_assignment
+from armlog.reports.rewards import assignment_first_reward, one_to_one_reward_matching
+from armlog.statements import statement_of
 from tests.support import plain
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, assert_same, rows_of, run_sql
 from tests.support.messy import VARIABLES, messy_tables
 from tests.support.sessions import run_all, session_with
 from tests.support.tables import LogRow, at, write_source
@@ -28,12 +30,19 @@ def one_learner(rewards: float, instants: int) -> list[LogRow]:
     return rows
 
 
+def among_assignments(rows: list[LogRow]) -> list[LogRow]:
+    """``rows`` with long runs of nothing but assignments before and after them."""
+    hours = [*range(-200, 0), *range(1_000, 1_200)]
+    return rows + [LogRow(20_000 + hour, 3, 1, 1, 1, 1, None, "A", at(hour)) for hour in hours]
+
+
 LOGS = {
     "messy": messy_tables(seed=1)["value_log"],
     "rare rewards": one_learner(0.01, 300),
     "frequent rewards": one_learner(0.5, 300),
     "crowded instants": one_learner(0.2, 4),
     "no rewards": one_learner(0, 50),
+    "bare ends": among_assignments(one_learner(0.1, 100)),
 }
 CASES = [("messy", 10_000), *((log, limit) for log in LOGS for limit in (24, 240))]
 
@@ -80,6 +89,12 @@ def test_one_to_one(paired, case):
     assert_rows(paired[case].result(), by_brute_force(case[0], plain.one_to_one))
 
 
+@pytest.mark.parametrize("job", [assignment_first_reward, contexts_at_assignment])
+def test_slices_that_lend_nothing_still_borrow(slicing_spark, sources, job):
+    source = sources["bare ends"]
+    assert_same(job(slicing_spark, source), run_sql(source, statement_of(job)))
+
+
 def test_a_large_learner_is_spread_even_at_one_instant(spark, sources):
     log = ExperimentLog.read(session_with(spark, maxGroupRows=100), sources["crowded instants"])
     stretches = Matching.of(log, Kind.REWARD, Kind.CONTEXT).rows.groupBy(*STRETCH).count()

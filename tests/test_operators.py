@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from armlog.operators.asof import AsOfJoin, Direction, Side
 from armlog.operators.folds import least, nearest, total
-from armlog.operators.joins import salted_join
 from armlog.operators.quantiles import describe
-from armlog.operators.slicing import Size
+from armlog.operators.skew import salted_join
 from armlog.operators.timeline import Timeline
 from armlog.operators.vector_sums import sum_vectors
 from tests.support.compare import assert_rows, assert_same, rows_of
@@ -90,7 +89,7 @@ def test_quantiles_are_exact(table):
 
 def test_a_salted_join_equals_a_plain_one(table):
     right = table.where("id < 6").select("key", F.col("id").alias("partner"))
-    salted = salted_join(table, right, ["key"], "id", Size(len(ROWS)), "left")
+    salted = salted_join(table, right, ["key"], "id", "left")
     assert_same(salted, table.join(right, "key", "left"))
 
 

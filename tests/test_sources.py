@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from armlog.functions.values import present
 from armlog.plans.catalog import restrict
+from armlog.sources.files import exists
 from armlog.sources.schemas import LOG_COLUMNS
-from armlog.sources.scratch import Lookup, materialize, shared_folder
+from armlog.sources.scratch import Lookup, materialize, scratch_folder, scratch_scope, shared_folder
 from armlog.sources.stored import StoredTable
 from armlog.sources.tables import local_table, read_table
 from tests.support.compare import assert_rows, rows_of
@@ -43,6 +44,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope():
+        inside = scratch_folder(spark, "inside")
+        assert exists(spark, inside)
+    assert exists(spark, outside) and not exists(spark, inside)
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
