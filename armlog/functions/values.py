@@ -32,6 +32,11 @@ def is_among(name: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"`{name}` IN ({listed})" if listed else "false")
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a generator of one row, which the optimizer cannot copy into later steps."""
+    return F.explode(F.array(value))
+
+
 def zero_if_null(*names: str) -> list[Column]:
     """The named counts, with 0 where an outer join found nothing."""
     return [F.zeroifnull(name).alias(name) for name in names]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from armlog.functions.values import is_among
+from armlog.functions.values import computed_once, is_among
 
 SLICE = "_slice"
 
@@ -109,7 +109,7 @@ class Slicing:
             reached = F.get(self.cuts, passed + (2**bit - 1)) <= position
             rows = rows.withColumn(SLICE, passed + F.when(reached, 2**bit).otherwise(0))
         number = F.when(position.isNull(), self.digest).otherwise(passed)
-        return rows.withColumn(SLICE, number).drop("_position")
+        return rows.withColumn(SLICE, computed_once(number)).drop("_position")
 
     def with_extent(self, rows: DataFrame) -> DataFrame:
         """Add to rows of large groups their group's ``first_slice`` and ``last_slice``."""

@@ -26,7 +26,8 @@ from armlog.plans.kinds import (
 from armlog.sources.scratch import Lookup, as_lookup
 from armlog.sources.tables import read_table
 
-_LEARNER_BUCKETS = 16
+# Counting in a few buckets is cheap, and the fullest of them bounds the largest learner.
+_LEARNER_BUCKET = "pmod(hash(learner_id), 16)"
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,8 @@ class ClassifiedRows:
         """The given bounds, or else the counted size of the rows of ``kinds``."""
         if self.bounds:
             return self.bounds
-        experiments = self.of_kind(*kinds).groupBy("experiment_id").count()
-        return Size(*experiments.agg(F.zeroifnull(F.sum("count")), F.max("count")).first())
+        buckets = self.of_kind(*kinds).groupBy("experiment_id", F.expr(_LEARNER_BUCKET)).count()
+        return Size(*buckets.agg(F.zeroifnull(F.sum("count")), F.max("count")).first())
 
 
 class ExperimentLog:
@@ -175,13 +176,10 @@ class ExperimentLog:
 
     @cached_property
     def _census(self) -> Lookup:
-        """One pre-aggregated scan of the id columns settles what every variable is.
-
-        It also counts in buckets of learners, of which the fullest bounds the largest learner.
-        """
+        """One pre-aggregated scan of the id columns settles what every variable is."""
         counts = (
             self.rows.where(present(*VARIABLE))
-            .groupBy(*VARIABLE, F.expr(f"pmod(hash(learner_id), {_LEARNER_BUCKETS})"))
+            .groupBy(*VARIABLE, F.expr(_LEARNER_BUCKET))
             .agg(F.count("*").alias("n_rows"), F.count_if(is_tagged()).alias("n_tagged"))
             .repartition("experiment_id")
             .groupBy(*VARIABLE)

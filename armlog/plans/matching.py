@@ -42,6 +42,7 @@ class Matching:
     """
 
     rows: DataFrame
+    has_rivals: bool
     found: tuple[str, ...] = ()
 
     @classmethod
@@ -54,8 +55,8 @@ class Matching:
     ) -> "Matching":
         """Bring the assignments together with the rows of ``kinds``.
 
-        Rewards are matched at once. Without ``credit``, which is cheaper for large learners,
-        ``with_credit`` is not to be used. ``series`` is the column that tells contexts apart.
+        Rewards are matched at once. ``credit`` prepares for ``with_credit``, at the cost of
+        another scan for large learners. ``series`` is the column that tells contexts apart.
         """
         with_rewards, with_contexts = Kind.REWARD in kinds, Kind.CONTEXT in kinds
         rows = log.of_kind(Kind.ASSIGNMENT, *kinds).withColumns(
@@ -65,7 +66,8 @@ class Matching:
                 "series": F.when(Kind.CONTEXT.rows & F.lit(with_contexts), F.col(series)),
             }
         )
-        lenders = [*kinds, Kind.ASSIGNMENT] if with_rewards and credit else kinds
+        has_rivals = with_rewards and credit
+        lenders = [*kinds, Kind.ASSIGNMENT] if has_rivals else kinds
         rows = in_stretches(rows.drop("text"), log.size(Kind.ASSIGNMENT, *kinds), lenders)
 
         backwards = Window.partitionBy(*STRETCH).orderBy(*map(F.desc, TIME_ORDER))
@@ -77,7 +79,7 @@ class Matching:
             F.last(offered, ignorenulls=True).over(later).alias("_reward"),
             F.collect_set("series").over(whole).alias("_series_list"),
         )
-        matching = cls(scanned.where(~Kind.REWARD.rows))
+        matching = cls(scanned.where(~Kind.REWARD.rows), has_rivals)
         return matching._with_rewards() if with_rewards else matching
 
     def where(self, condition: Column) -> "Matching":
@@ -86,6 +88,8 @@ class Matching:
 
     def with_credit(self) -> "Matching":
         """Add ``credited``. At their cutoffs, assignments that share a reward are neighbours."""
+        if not self.has_rivals:
+            raise ValueError("this matching was set up without rewards or without credit")
         by_cutoff = Window.partitionBy(*STRETCH, "series").orderBy(*_CUTOFF_ORDER)
         reward = F.col("reward_value_id")
         passed_on = F.lead(reward).over(by_cutoff).eqNullSafe(reward)
@@ -140,7 +144,7 @@ class Matching:
         )
 
     def _adding(self, **columns: Column) -> "Matching":
-        return Matching(self.rows.withColumns(columns), (*self.found, *columns))
+        return replace(self, rows=self.rows.withColumns(columns), found=(*self.found, *columns))
 
     def _own_assignments(self) -> DataFrame:
         return self.rows.where(Kind.ASSIGNMENT.rows & ~F.col("borrowed")).selectExpr(
@@ -185,12 +189,12 @@ def context_fields(*fields: str) -> Column:
     return F.when(Kind.CONTEXT.rows, F.expr(f"struct({listed})"))
 
 
-def reward_timeline(log: ExperimentLog) -> Timeline:
-    """Each learner's assignments and rewards in order, for folds over their whole history.
+def reward_timeline(log: ExperimentLog, *others: Kind) -> Timeline:
+    """Each learner's assignments, rewards and ``others`` in order, for folds over all of them.
 
     A row without learner or time is a group of its own, marked by a non-null ``alone``.
     """
-    kinds = (Kind.ASSIGNMENT, Kind.REWARD)
+    kinds = (Kind.ASSIGNMENT, Kind.REWARD, *others)
     alone = F.when(~present("learner_id", "timestamp"), F.col("id"))
     rows = log.of_kind(*kinds).withColumn("alone", alone)
     return Timeline.of(rows, [*LEARNER, "alone"], TIME_ORDER, log.size(*kinds))

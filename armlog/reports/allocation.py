@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armlog.functions.times import hours_between, week_of
-from armlog.functions.values import join_nulls_equal, present, zero_if_null
+from armlog.functions.values import present, zero_if_null
 from armlog.operators.folds import nearest, total
 from armlog.operators.timeline import Timeline
 from armlog.plans.catalog import with_name
 from armlog.plans.kinds import ARM, COEFFICIENTS_NAME, LEARNER, UNIFORM_POLICY, Kind
 from armlog.plans.log import ExperimentLog
 from armlog.plans.matching import match_assignments, outcome
-from armlog.sources.scratch import as_lookup
 from armlog.sources.tables import read_table
 
 _NUMBER = r"-?\d++(?:\.\d++)?+"
@@ -25,14 +24,17 @@ def daily_arm_allocation(spark: SparkSession, source: str) -> DataFrame:
     """
     policy = ["experiment_id", "policy_id"]
     assignments = ExperimentLog.read(spark, source).assignments()
-    counts = as_lookup(
+    by_arm = F.map_from_entries(F.collect_list(F.struct("arm", "n")))
+    filled = (
         assignments.where(present("timestamp", "arm"))
         .groupBy(*policy, F.to_date("timestamp").alias("day"), "arm")
         .agg(F.count("*").alias("n"))
+        .withColumn("arms", F.collect_set("arm").over(Window.partitionBy(*policy)))
+        .groupBy(*policy, "day", "arms")
+        .agg(by_arm.alias("by_arm"), F.sum("n").alias("n_all"))
+        .withColumn("arm", F.explode("arms"))
+        .withColumn("n", F.expr("coalesce(by_arm[arm], 0)"))
     )
-    days = counts.groupBy(*policy, "day").agg(F.sum("n").alias("n_all"))
-    grid = join_nulls_equal(days, counts.select(*policy, "arm").distinct(), policy)
-    filled = join_nulls_equal(grid, counts, [*policy, "day", "arm"], "left").fillna({"n": 0})
     to_date = Window.partitionBy(*policy, "arm").orderBy("day")
     cumulative = F.sum("n").over(to_date)
     return filled.select(

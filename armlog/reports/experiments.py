@@ -1,6 +1,6 @@
 """Experiments as a whole: their size, and the learners they have in common."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armlog.functions.values import is_true, present, zero_if_null
@@ -8,7 +8,6 @@ from armlog.plans.catalog import resolve_experiments
 from armlog.plans.kinds import LEARNER
 from armlog.plans.log import ExperimentLog
 from armlog.sources.names import experiment_names
-from armlog.sources.scratch import as_lookup
 from armlog.sources.tables import read_table
 
 
@@ -59,7 +58,7 @@ def experiment_learner_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
     a, b = (spans.toDF("learner_id", f"experiment_{x}", f"first_{x}", f"last_{x}") for x in "ab")
     concurrent = F.greatest("first_a", "first_b") <= F.least("last_a", "last_b")
-    shared = as_lookup(
+    shared = (
         a.join(b, "learner_id")
         .where(F.col("experiment_a") <= F.col("experiment_b"))
         .groupBy("experiment_a", "experiment_b")
@@ -67,14 +66,7 @@ def experiment_learner_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
     # What an experiment shares with itself is its number of learners.
     itself = F.col("experiment_a") == F.col("experiment_b")
-    pairs, reach = shared.where(~itself), shared.where(itself).select("experiment_a", "n_shared")
-    for side in "ab":
-        pairs = pairs.join(reach.toDF(f"experiment_{side}", f"n_{side}"), f"experiment_{side}")
-    either = F.col("n_a") + F.col("n_b") - F.col("n_shared")
-    return pairs.select(
-        "experiment_a",
-        "experiment_b",
-        "n_shared",
-        "n_concurrent",
-        (F.col("n_shared") / either).alias("jaccard"),
-    )
+    reach = F.max(F.when(itself, F.col("n_shared")))
+    n_a, n_b = (reach.over(Window.partitionBy(f"experiment_{x}")) for x in "ab")
+    jaccard = F.col("n_shared") / (n_a + n_b - F.col("n_shared"))
+    return shared.withColumn("jaccard", jaccard).where(~itself)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from armlog.functions.values import finite, present, zero_if_null
 from armlog.operators.asof import Direction
-from armlog.operators.folds import greatest, nearest, total
+from armlog.operators.folds import greatest, least, nearest, total
 from armlog.operators.timeline import Timeline
 from armlog.plans.kinds import VARIABLE, Kind
 from armlog.plans.log import ExperimentLog
@@ -31,6 +31,30 @@ def reward_last_wins(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def match_candidate_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Count the rows from which each assignment's reward and contexts are chosen.
+
+    These are all later rewards, and all contexts before the cutoff. Large counts show where a
+    dataset row leaves most of a learner's data out.
+    """
+    before = F.zeroifnull("contexts_before")
+    timeline = (
+        reward_timeline(ExperimentLog.read(spark, source), Kind.CONTEXT)
+        .earlier(contexts_before=total(Kind.CONTEXT.rows.cast("int")))
+        .where(~Kind.CONTEXT.rows)
+        .later(
+            n_later_rewards=total(Kind.REWARD.rows.cast("int")),
+            before_reward=least(F.when(Kind.REWARD.rows, before)),
+        )
+    )
+    return timeline.rows.where(Kind.ASSIGNMENT.rows).select(
+        F.col("id").alias("assignment_id"),
+        "experiment_id",
+        *zero_if_null("n_later_rewards"),
+        F.coalesce("before_reward", before).alias("n_earlier_contexts"),
+    )
+
+
 def dataset_frozen_at_date(
     spark: SparkSession, source: str, freeze: str = "2024-05-01 00:00:00"
 ) -> DataFrame:

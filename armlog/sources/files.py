@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at ``path`` is a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getFileStatus(location).isDirectory()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all the files in a folder."""
     filesystem, location = _resolve(spark, path)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlog.functions.times import as_utc
+from armlog.sources.files import is_folder
 from armlog.sources.schemas import CATALOG_KEYS, SCHEMAS
 from armlog.sources.scratch import as_lookup
 
@@ -92,8 +93,11 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if batch_bytes := spark.conf.get("spark.armlog.stream.maxBytesPerTrigger", None):
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # Written as a glob, the path may be a folder of files or a single file.
-    return reader.parquet(f"{source.rstrip('/')}/{{{name}.parquet}}").select(*schema.names)
+    path = table_path(source, name)
+    if not is_folder(spark, path):
+        # A stream takes a single file only if a pattern names it.
+        path = table_path(source, f"{{{name}}}")
+    return reader.parquet(path).select(*schema.names)
 
 
 def jdbc_options(spark: SparkSession, url: str, name: str) -> dict[str, str]:

@@ -11,7 +11,8 @@ from armlog.reports.rewards import assignment_first_reward
 from armlog.sources.schemas import CATALOG_KEYS
 from armlog.sources.stored import StoredTable
 from armlog.sources.tables import SchemaMismatch, check_schema, read_table
-from armlog.statements import with_terms
+from armlog.statements import statement_of, with_terms
+from armlog.streaming.aggregates import stream_hourly_arm_counts
 from tests.support.compare import assert_same, run_sql
 from tests.support.sessions import session_with
 from tests.support.tables import write_source
@@ -25,7 +26,8 @@ def test_a_snapshot_equals_its_source_however_often_it_runs(spark, messy, tmp_pa
         check_schema(spark, output, name)
         assert_same(read_table(spark, output, name), read_table(spark, messy, name))
     assert (tmp_path / "value_log.parquet" / "experiment_id=77").is_dir()
-    assert_same(assignment_first_reward(spark, output), assignment_first_reward(spark, messy))
+    for job in (assignment_first_reward, stream_hourly_arm_counts):
+        assert_same(job(spark, output), run_sql(messy, statement_of(job)))
 
 
 @pytest.mark.parametrize(
