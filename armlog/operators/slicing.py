@@ -25,6 +25,7 @@ _MAX_GROUP_LIMIT = 4_000_000
 _MAX_SLICES = 50_000
 _SLICES_PER_LIMIT = 12
 _SAMPLES_PER_SLICE = 16
+_MAX_SLICES_JOINED = 6
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,8 @@ class Slicing:
 
     ``is_large`` tells the rows of these groups by their keys alone. A row's ``position`` is the
     ``digest`` of its keys followed by its order, and ``cuts`` is the sorted array of the positions
-    at which a new slice begins. ``owners`` has the digest of each cut.
+    at which a slice ends. ``owners`` has the digest of each cut, and ``at_seams`` says whether all
+    of them lie where the caller preferred.
     """
 
     is_large: Column
@@ -64,19 +66,31 @@ class Slicing:
     position: Column
     cuts: Column
     owners: np.ndarray
+    at_seams: bool
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: Size
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        size: Size,
+        seam: Column | bool = True,
     ) -> "Slicing | None":
-        """Sample ``rows``, grouped by ``keys`` and sorted by ``order``; None if all groups fit."""
+        """Sample ``rows``, grouped by ``keys`` and sorted by ``order``; None if all groups fit.
+
+        Slices end with rows that meet ``seam``, unless these are too rare in some group.
+        """
         spark = rows.sparkSession
         if size.fits(spark):
             return None
         digest = F.xxhash64(*keys)
         position = F.struct(digest.alias("_digest"), *order)
         ids = [name for name, kind in rows.dtypes if name in keys and kind == "bigint"]
-        found = _sample_cuts(rows, ids, position, size)
+        found = _sample_cuts(rows, ids, position, seam, size)
+        seams = np.flatnonzero(found["_seam"].to_numpy())
+        at_seams = np.diff([-1, *seams, found.num_rows]).max() <= _MAX_SLICES_JOINED
+        found = found.take(seams) if at_seams else found
         if not found.num_rows:
             return None
 
@@ -90,7 +104,7 @@ class Slicing:
         in_one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(positions)], positions)})
         schema = StructType().add("cuts", ArrayType(rows.select(position).schema[0].dataType))
         cuts = spark.createDataFrame(in_one_row, schema).scalar()
-        return cls(is_large, digest, position, cuts, owners)
+        return cls(is_large, digest, position, cuts, owners, bool(at_seams))
 
     @property
     def n_cuts(self) -> int:
@@ -106,7 +120,7 @@ class Slicing:
         start = {SLICE: F.lit(0), "_position": F.when(self.is_large, self.position)}
         rows = rows.withColumns(start)
         for bit in reversed(range(self.n_cuts.bit_length())):
-            reached = F.get(self.cuts, passed + (2**bit - 1)) <= position
+            reached = F.get(self.cuts, passed + (2**bit - 1)) < position
             rows = rows.withColumn(SLICE, passed + F.when(reached, 2**bit).otherwise(0))
         number = F.when(position.isNull(), self.digest).otherwise(passed)
         return rows.withColumn(SLICE, computed_once(number)).drop("_position")
@@ -119,20 +133,25 @@ class Slicing:
         return rows.join(lookup, self.digest == F.col("_digest")).drop("_digest")
 
 
-def _sample_cuts(rows: DataFrame, ids: Sequence[str], position: Column, size: Size) -> pa.Table:
-    """The rows at which slices begin, in order: every so many of a large group's sampled rows."""
+def _sample_cuts(
+    rows: DataFrame, ids: Sequence[str], position: Column, seam: Column | bool, size: Size
+) -> pa.Table:
+    """One cut for every so many sampled rows of a large group, at a seam if possible, in order."""
     limit = size.group_limit(rows.sparkSession)
     slice_rows = max(limit // _SLICES_PER_LIMIT, size.rows // _MAX_SLICES, 1)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     fraction = stride / slice_rows
-    group = Window.partitionBy("_digest").orderBy("_position")
+    cut = F.struct(F.lit(seam).alias("_seam"), position.alias("_position"), *ids)
+    group = Window.partitionBy("digest").orderBy("cut._position")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_large = F.count("*").over(whole) > limit * fraction
     return (
         rows.sample(fraction, seed=0)
-        .select(*ids, position.alias("_position"), position["_digest"].alias("_digest"))
-        .withColumn("_is_cut", is_large & (F.row_number().over(group) % stride == 0))
-        .where("_is_cut")
+        .select(position["_digest"].alias("digest"), cut.alias("cut"))
+        .withColumns({"n": F.count("*").over(whole), "rank": F.row_number().over(group)})
+        .where(F.col("n") > limit * fraction)
+        .groupBy("digest", F.ceil(F.col("rank") / stride))
+        .agg(F.max("cut").alias("cut"))
+        .select("cut.*")
         .orderBy("_position")
         .limit(2 * _MAX_SLICES)
         .toArrow()

@@ -1,10 +1,12 @@
 """Stretches: pieces of a learner's history that fit a task and can be matched on their own.
 
 Nearly every learner is one stretch. A learner with too many rows, such as a shared guest account,
-is cut into slices of time. What a slice can see of the others comes down to a few rows:
+is cut into slices of time. Where possible each slice ends with a reward, and then all it can see
+of the others is the latest context of each variable before it. If rewards are too rare for that,
+a slice can also see:
 
 * the first reward after it, which answers its last assignments;
-* the latest context of each variable before it, and before that reward;
+* the latest context of each variable before that reward;
 * the highest assignment id that competes with its own for a reward, at either end.
 
 These rows are found by pre-aggregation, and the slice *borrows* copies of them. Plain windows
@@ -35,16 +37,20 @@ def in_stretches(rows: DataFrame, size: Size, lenders: Collection[Kind]) -> Data
     """
     matchable = present("learner_id", "timestamp")
     rows = rows.where(matchable | Kind.ASSIGNMENT.rows)
-    slicing = Slicing.plan(rows, LEARNER, TIME_ORDER, size)
+    slicing = Slicing.plan(rows, LEARNER, TIME_ORDER, size, seam=Kind.REWARD.rows | ~matchable)
     if not slicing:
         whole = {SLICE: F.xxhash64(*LEARNER), "borrowed": F.lit(False)}
         return rows.repartition(*LEARNER).withColumns(whole)
     rows = slicing.number(rows)
-    lending = rows.where(slicing.is_large & matchable & is_among("kind", lenders))
-    split_by_rewards = Kind.REWARD in lenders and len(lenders) > 1
-    edges = slicing.with_extent(_edge_rows(lending, split_by_rewards))
-    copies = _lend(edges).select(*rows.columns).withColumn("borrowed", F.lit(True))
-    return rows.withColumn("borrowed", F.lit(False)).unionByName(copies).repartition(*STRETCH)
+    stretches = rows.withColumn("borrowed", F.lit(False))
+    if slicing.at_seams:
+        lenders = set(lenders) - {Kind.REWARD, Kind.ASSIGNMENT}
+    if lenders:
+        lending = rows.where(slicing.is_large & matchable & is_among("kind", lenders))
+        split_by_rewards = Kind.REWARD in lenders and len(lenders) > 1
+        copies = _lend(slicing.with_extent(_edge_rows(lending, split_by_rewards)))
+        stretches = stretches.union(copies.select(*rows.columns, F.lit(True)))
+    return stretches.repartition(*STRETCH)
 
 
 def _edge_rows(rows: DataFrame, split_by_rewards: bool) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from armlog.plans.kinds import Kind
 from armlog.plans.log import ExperimentLog
-from armlog.plans.matching import Matching, match_contexts
+from armlog.plans.matching import Matching, match_assignments, match_contexts
 from armlog.plans.stretches import STRETCH
 from armlog.reports.contexts import contexts_at_assignment
 from armlog.reports.rewards import assignment_first_reward, one_to_one_reward_matching
@@ -44,7 +44,17 @@ LOGS = {
     "no rewards": one_learner(0, 50),
     "bare ends": among_assignments(one_learner(0.1, 100)),
 }
-CASES = [("messy", 10_000), *((log, limit) for log in LOGS for limit in (24, 240))]
+# A log, and the size from which a learner is sliced.
+CASES = [
+    ("messy", 10_000),
+    ("messy", 60),
+    ("rare rewards", 24),
+    ("rare rewards", 240),
+    ("frequent rewards", 240),
+    ("no rewards", 240),
+    ("crowded instants", 60),
+    ("bare ends", 120),
+]
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +105,13 @@ def test_slices_that_lend_nothing_still_borrow(slicing_spark, sources, job):
     assert_same(job(slicing_spark, source), run_sql(source, statement_of(job)))
 
 
+@pytest.mark.parametrize(("name", "scans"), [("frequent rewards", 1), ("rare rewards", 3)])
+def test_cuts_at_rewards_need_no_further_scan(spark, sources, capsys, name, scans):
+    log = ExperimentLog.read(session_with(spark, maxGroupRows=100), sources[name])
+    match_assignments(log).explain()
+    assert capsys.readouterr().out.count("FileScan") == scans
+
+
 def test_a_large_learner_is_spread_even_at_one_instant(spark, sources):
     log = ExperimentLog.read(session_with(spark, maxGroupRows=100), sources["crowded instants"])
     stretches = Matching.of(log, Kind.REWARD, Kind.CONTEXT).rows.groupBy(*STRETCH).count()

@@ -73,8 +73,8 @@ def test_heavy_learners(spark, source):
 
 
 def test_latency_quantiles(spark, source):
-    exact = "SELECT experiment_id, list_sort(list(hours)) FROM matched WHERE credited GROUP BY 1"
-    latencies = dict(rows_of(run_sql(source, with_terms(exact))))
+    exact = reward_latency(spark, source).toArrow().to_pandas().groupby("experiment_id").diff_hrs
+    latencies = {experiment: sorted(hours) for experiment, hours in exact}
     found = rows_of(approx_latency_quantiles(spark, source))
     assert {row[:2] for row in found} == {(key, len(hours)) for key, hours in latencies.items()}
     for experiment, n, *quantiles in found:
