@@ -22,6 +22,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.getFileStatus(location).isDirectory()
 
 
+def takes_unicode_names(spark: SparkSession, folder: str) -> bool:
+    """Whether names in ``folder`` may go beyond ASCII; on a local disk, the locale decides."""
+    filesystem, _ = _resolve(spark, folder)
+    encoding = getattr(spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
+    return filesystem.getUri().getScheme() != "file" or encoding == "UTF-8"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all the files in a folder."""
     filesystem, location = _resolve(spark, path)

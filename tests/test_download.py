@@ -7,7 +7,7 @@ from urllib.parse import unquote
 import pandas as pd
 import pytest
 
-from armlog.jobs.check import check_dataset_latency
+from armlog.jobs.check import check_dataset_latency, download_and_check_latency
 from armlog.jobs.download import (
     Download,
     download_dataset_for_reward,
@@ -22,7 +22,7 @@ from armlog.sources.tables import local_table
 from tests.support import example
 from tests.support.compare import assert_rows, rows_of
 from tests.support.sessions import session_with
-from tests.support.tables import at, write_source
+from tests.support.tables import at, numbered, write_source
 
 
 def datasets_in(output: Path) -> dict[str, list[list[str]]]:
@@ -168,6 +168,23 @@ def test_a_stopped_download_is_resumed(spark, source, downloaded, tmp_path, monk
     assert datasets_in(tmp_path) == datasets_in(downloaded[0])
 
 
+@pytest.mark.parametrize("unicode_names", [True, False])
+def test_any_name_gets_an_output_of_its_own(spark, tmp_path, monkeypatch, unicode_names):
+    if not unicode_names:
+        monkeypatch.setattr("armlog.sources.dataset_files.takes_unicode_names", lambda *_: False)
+    names = ["é", "è", "é" * 200, "é" * 201, "nul\0", "_hidden", "..", "a*[b]{c}:d=e", "1", "01"]
+    log = [
+        row._replace(id=1_000 * experiment + row.id, experiment_id=experiment)
+        for experiment, _ in numbered(names)
+        for row in example.TABLES["value_log"][:5]
+    ]
+    listed = dict.fromkeys(["experiments", "experiment_list"], numbered(names))
+    source = write_source(tmp_path / "source", **example.TABLES | listed | {"value_log": log})
+    summary = download_and_check_latency(spark, source, output=str(tmp_path))
+    assert_rows(rows_of(summary, "experiment", "n"), [(name, 1) for name in names])
+    assert unicode_names or all(name.isascii() for name in datasets_in(tmp_path))
+
+
 def test_waves_give_the_same_folder(spark, source, downloaded, tmp_path):
     download = Download(spark, source, str(tmp_path), names_per_wave=2)
     assert len(download.run(experiment_names(spark, source))) == 2

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from armlog.jobs.reach import approx_distinct_learners, reach_from_sketches
-from armlog.reports.latency import approx_latency_quantiles
+from armlog.reports.latency import approx_latency_quantiles, reward_latency
 from armlog.reports.log_quality import approx_heavy_learners
 from armlog.statements import with_terms
 from tests.support.compare import assert_same, rows_of, run_sql
