@@ -10,7 +10,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column expression slows planning severalfold.
         "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -24,11 +24,11 @@ def stream_apply_changes(spark: SparkSession, source: str, output: str | None =
     feed = stream_table(spark, source, "value_changes")
     run_stream(feed, output, stored.apply)
 
-    by_id = stored.seen.read().groupBy("id")
-    changed = by_id.agg(
+    seen = stored.seen.read()
+    changed = seen.groupBy("id").agg(
         F.max("change_id").alias("change_id"), F.count_distinct("change_id").alias("n_changes")
     )
-    original = stored.log.read(0).join(stored.seen.read(), "id", "left_semi")
+    original = stored.log.read(0).join(seen.select("id").distinct(), "id", "left_semi")
     existed = original.select("id", F.lit(True).alias("existed"))
     current = stored.log.read().where(present("change_id")).withColumnRenamed("change_id", "set_by")
     outcome = (

@@ -19,13 +19,11 @@ _JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+Use
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
-        "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": _JAVA_OPTIONS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "3",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
