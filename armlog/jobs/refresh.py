@@ -1,6 +1,8 @@
 """Bringing stored datasets up to date after changes to the log, without rebuilding them all."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlog.functions.values import present
@@ -9,7 +11,7 @@ from armlog.plans.changes import apply_changes, keeps_row, valid_changes, winnin
 from armlog.plans.kinds import LEARNER, VARIABLE, Kind, is_tagged
 from armlog.plans.log import ClassifiedRows, ExperimentLog
 from armlog.plans.matching import if_credited, match_contexts
-from armlog.sources.scratch import Lookup, as_lookup, materialize, scratch_folder
+from armlog.sources.scratch import Lookup, as_lookup, checkpointed, materialize, scratch_folder
 from armlog.sources.stored import StoredTable
 from armlog.sources.tables import read_table
 
@@ -37,29 +39,47 @@ def refresh_datasets_after_changes(
     replaced = materialize(ids_only.join(winners, "id", "left_semi"))
     rewards = as_lookup(_choose_rewards(before, (replaced, -1), (winners.where(keeps_row()), 1)))
     # Every choice that stored rows may rest on is recorded before any such row is stored.
-    choices.merge(rewards.coalesce(1))
-    n_choices = choices.read().distinct().groupBy("experiment_id").count()
-    switched = as_lookup(n_choices.where("count > 1").selectExpr("experiment_id", "true AS whole"))
-
-    # Learners go by a digest, which makes nulls equal. A collision only adds a learner to redo.
-    digest = F.xxhash64(*LEARNER).alias("digest")
-    ever_set = valid_changes(changes).where(keeps_row())
-    learners = replaced.select(digest).union(ever_set.select(digest)).distinct()
-    touched = Lookup.of(learners.withColumn("touched", F.lit(True)))
-
-    def affected(rows: DataFrame, row_id: str) -> DataFrame:
-        marked = lookup_join(rows.select("*", digest), touched, ["digest"], row_id, "left")
-        marked = marked.join(switched, "experiment_id", "left")
-        return marked.where("touched OR whole").select(*rows.columns)
-
-    changed = apply_changes(affected(before.rows, "id"), winners)
-    after = before.with_rewards(rewards).classify(changed)
-    rebuilt = _dataset_rows(ClassifiedRows(materialize(after.where(~Kind.RESERVED.rows))))
-    differences = materialize(_differences(affected(dataset.read(), "assignment_id"), rebuilt))
+    choices.merge(rewards.hint("rebalance"))
+    scope = _Scope.of(replaced, changes, choices.read())
+
+    changed = apply_changes(scope.within(before.rows, "id"), winners)
+    after = before.with_rewards(rewards).classify(changed).where(~Kind.RESERVED.rows)
+    rebuilt = _dataset_rows(ClassifiedRows(materialize(after)))
+    differences = checkpointed(_differences(scope.within(dataset.read(), "assignment_id"), rebuilt))
     dataset.merge(differences, keep=F.col("change") != "removed", columns=rebuilt.columns)
     return differences
 
 
+@dataclass(frozen=True)
+class _Scope:
+    """The learners, and the whole experiments, whose dataset rows the changes can have altered.
+
+    Learners go by a digest, which makes nulls equal. A collision only adds a learner to redo.
+    """
+
+    learners: Lookup
+    experiments: DataFrame
+
+    @classmethod
+    def of(cls, replaced: DataFrame, changes: DataFrame, choices: DataFrame) -> "_Scope":
+        ever_set = valid_changes(changes).where(keeps_row())
+        learners = replaced.select(_digest()).union(ever_set.select(_digest())).distinct()
+        switched = choices.distinct().groupBy("experiment_id").count().where("count > 1")
+        return cls(
+            Lookup.of(learners.selectExpr("digest", "true AS touched")),
+            as_lookup(switched.selectExpr("experiment_id", "true AS switched")),
+        )
+
+    def within(self, rows: DataFrame, row_id: str) -> DataFrame:
+        marked = lookup_join(rows.select("*", _digest()), self.learners, ["digest"], row_id, "left")
+        marked = marked.join(self.experiments, "experiment_id", "left")
+        return marked.where("touched OR switched").select(*rows.columns)
+
+
+def _digest() -> Column:
+    return F.xxhash64(*LEARNER).alias("digest")
+
+
 def _dataset_rows(log: ExperimentLog | ClassifiedRows) -> DataFrame:
     """One row per assignment, by ids, with its credited reward and its context values."""
     matched = match_contexts(log, "variable_id", "value").gathered()

@@ -1,4 +1,4 @@
-"""Predicting rewards, choosing arms, and judging such a choice from the data already gathered.
+"""Predicting rewards, choosing arms, and evaluating that choice from the data already gathered.
 
 Models see only what was measured before an assignment; imputed defaults count as unknown. A
 model is never applied to a learner that it was trained on.
@@ -15,7 +15,7 @@ from armlog.plans.catalog import with_name
 from armlog.plans.kinds import LEARNER, UNIFORM_POLICY, Kind
 from armlog.plans.log import ExperimentLog
 from armlog.plans.matching import Matching, has_arm_outcome, outcome
-from armlog.sources.scratch import as_lookup, materialize
+from armlog.sources.scratch import as_lookup, checkpointed
 from armlog.sources.tables import read_table
 
 _EXPERIMENT = ["experiment_id"]
@@ -58,7 +58,7 @@ def doubly_robust_policy_value(spark: SparkSession, source: str) -> DataFrame:
     share of rewards whose recommended arm was tried at all under the same policy at that time.
     Estimates are null for an experiment whose learners all fall into one half.
     """
-    examples = materialize(_examples(spark, source, has_arm_outcome()))
+    examples = checkpointed(_examples(spark, source, has_arm_outcome()))
     half = F.pmod(F.xxhash64("learner_id"), F.lit(2))
     model = RewardModel.fit(examples.withColumn("half", half), [*_EXPERIMENT, "half"])
     advised = model.recommend(examples.withColumn("half", 1 - half))
@@ -112,7 +112,7 @@ def _split(
 ) -> tuple[DataFrame, DataFrame]:
     """The training examples, and the held-out assignments without their rewards."""
     held_out = F.col("learner_id") % hold_out == 0
-    examples = materialize(_examples(spark, source, held_out | trains))
+    examples = checkpointed(_examples(spark, source, held_out | trains))
     return examples.where(~held_out), examples.where(held_out).drop("reward")
 
 

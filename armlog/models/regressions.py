@@ -11,7 +11,7 @@ from armlog.models.linear import fit_logistic, normal_equations, penalties, solu
 from armlog.plans.kinds import ARM, LEARNER, Kind
 from armlog.plans.log import ExperimentLog
 from armlog.plans.matching import Matching, has_arm_outcome, match_assignments
-from armlog.sources.scratch import as_lookup, materialize
+from armlog.sources.scratch import as_lookup, checkpointed, materialize
 
 
 def fit_response_model(spark: SparkSession, source: str, hours: int = 24) -> DataFrame:
@@ -24,9 +24,9 @@ def fit_response_model(spark: SparkSession, source: str, hours: int = 24) -> Dat
     matching = Matching.of(log, Kind.REWARD, Kind.CONTEXT, credit=False)
     known = with_known_values(matching.where(present("learner_id", "timestamp")), defaults=True)
     answered = is_true(F.col("reward_time") - F.col("arm_time") <= timedelta(hours=hours))
-    examples = materialize(known.select(*keys, "known", answered.cast("double").alias("label")))
+    examples = checkpointed(known.select(*keys, "known", answered.cast("double").alias("label")))
     scaling = Scaling.fit(examples, keys, standardise=True)
-    features = materialize(scaling.with_features(examples).drop("known"))
+    features = checkpointed(scaling.with_features(examples).drop("known"))
     return scaling.coefficient_rows(fit_logistic(features, keys))
 
 
@@ -37,7 +37,7 @@ def fit_linear_reward_model(spark: SparkSession, source: str, penalty: float = 1
     """
     matching = Matching.of(ExperimentLog.read(spark, source), Kind.REWARD, Kind.CONTEXT)
     known = with_known_values(matching.with_credit().where(has_arm_outcome()), defaults=True)
-    examples = materialize(known.select(*ARM, "known", "reward"))
+    examples = checkpointed(known.select(*ARM, "known", "reward"))
     scaling = Scaling.fit(examples, ARM, standardise=False)
     equations = normal_equations(scaling.with_features(examples), ARM, F.col("reward"))
     coefficients = solution(penalties(0, penalty))

@@ -20,11 +20,15 @@ from armlog.functions.values import computed_once, is_among
 
 SLICE = "_slice"
 
+# Below the first, slicing costs more than it saves; above the second, a sort starts to spill.
 _MIN_GROUP_LIMIT = 100_000
 _MAX_GROUP_LIMIT = 4_000_000
+# Slices grow beyond this number, which keeps the cuts within a few megabytes for any input.
 _MAX_SLICES = 50_000
+# Slices are hashed to tasks, so they have to be small for the tasks to come out even.
 _SLICES_PER_LIMIT = 12
 _SAMPLES_PER_SLICE = 16
+# How many slices may become one so that it ends at a seam.
 _MAX_SLICES_JOINED = 6
 
 

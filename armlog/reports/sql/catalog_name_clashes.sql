@@ -13,5 +13,6 @@ SELECT *, id = min(id) OVER (PARTITION BY catalog, name) AS found_by_name
 FROM entries WHERE name IS NOT NULL
 QUALIFY count(*) OVER (
     PARTITION BY catalog,
-                 translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                 translate(trim(name, ' '),
+                           'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
 ) > 1

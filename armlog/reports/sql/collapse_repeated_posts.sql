@@ -1,7 +1,7 @@
 WITH posts AS (
     SELECT *, dense_rank() OVER (
-                  ORDER BY learner_id, experiment_id, variable_id, version_id, policy_id, value, text,
-                           CASE WHEN learner_id IS NULL OR timestamp IS NULL THEN id END
+                  ORDER BY learner_id, experiment_id, variable_id, version_id, policy_id, value,
+                           text, CASE WHEN learner_id IS NULL OR timestamp IS NULL THEN id END
               ) AS content
     FROM value_log
 ),

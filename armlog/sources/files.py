@@ -1,66 +1,56 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
-from collections.abc import Callable
-
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path in Hadoop's form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether what lies at ``path`` is a folder."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.getFileStatus(location).isDirectory()
 
 
 def takes_unicode_names(spark: SparkSession, folder: str) -> bool:
     """Whether names in ``folder`` may go beyond ASCII; on a local disk, the locale decides."""
-    filesystem, _ = _resolve(spark, folder)
+    filesystem, _ = resolve(spark, folder)
     encoding = getattr(spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
     return filesystem.getUri().getScheme() != "file" or encoding == "UTF-8"
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all the files in a folder."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.getContentSummary(location).getLength()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, in the encoded form in which Spark reports file paths."""
-    filesystem, location = _resolve(spark, path)
-    _, absolute = _resolve(spark, filesystem.makeQualified(location).toString())
+    filesystem, location = resolve(spark, path)
+    _, absolute = resolve(spark, filesystem.makeQualified(location).toString())
     return absolute.toUri().toString()
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly in ``folder``."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def create_temporary(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Create the new folder ``path``, to be removed when the application ends.
-
-    Returns a function that removes it sooner.
-    """
-    filesystem, location = _resolve(spark, path)
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path``, which must be new."""
+    filesystem, location = resolve(spark, path)
     if filesystem.exists(location):
         raise FileExistsError(path)
     filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-
-    def remove() -> None:
-        filesystem.delete(location, True)
-        filesystem.cancelDeleteOnExit(location)
-
-    return remove

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlog.sources.files import create_temporary
+from armlog.sources.files import create_folder, resolve
 
 _MAX_BROADCAST_ROWS = 200_000
 _MAX_BROADCAST_BYTES = 32 * 2**20
@@ -37,12 +37,20 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder, which lasts until the application ends."""
     folder = f"{shared_folder(spark)}/armlog-{purpose}-{uuid.uuid4().hex}"
-    remove = create_temporary(spark, folder)
-    if scope := _SCOPE.get():
-        scope.callback(remove)
+    create_folder(spark, folder)
+    _remove_later(spark, folder)
     return folder
 
 
+def _remove_later(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that was just made removed when its scope, or else the application, ends."""
+    filesystem, location = resolve(spark, own_folder)
+    if scope := _SCOPE.get():
+        scope.callback(filesystem.delete, location, True)
+    else:
+        filesystem.deleteOnExit(location)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove at its end the scratch folders made in this block, for applications that run on."""
@@ -59,6 +67,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint that lasts until the application ends.
+
+    For nested rows that are always read whole, this is cheaper than Parquet.
+    """
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    saved = rows.checkpoint()
+    # Spark leaves checkpoints behind, and tells only the JVM side where one is.
+    _remove_later(spark, saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table that should be small, computed once for joining to large ones.

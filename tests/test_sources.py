@@ -2,6 +2,7 @@
 
 import random
 from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,14 @@ from armlog.functions.values import present
 from armlog.plans.catalog import restrict
 from armlog.sources.files import exists
 from armlog.sources.schemas import LOG_COLUMNS
-from armlog.sources.scratch import Lookup, materialize, scratch_folder, scratch_scope, shared_folder
+from armlog.sources.scratch import (
+    Lookup,
+    checkpointed,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from armlog.sources.stored import StoredTable
 from armlog.sources.tables import local_table, read_table
 from tests.support.compare import assert_rows, rows_of
@@ -52,6 +60,15 @@ def test_a_scope_removes_its_own_scratch_folders_only(spark):
     assert exists(spark, outside) and not exists(spark, inside)
 
 
+def test_a_checkpoint_lies_in_the_shared_folder_and_is_removed(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    with scratch_scope():
+        assert checkpointed(spark.range(3)).count() == 3
+        assert len(set(shared.glob("*/rdd-*")) - before) == 1
+    assert set(shared.glob("*/rdd-*")) == before
+
+
 def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
