@@ -82,7 +82,7 @@ def _digest() -> Column:
 
 def _dataset_rows(log: ExperimentLog | ClassifiedRows) -> DataFrame:
     """One row per assignment, by ids, with its credited reward and its context values."""
-    matched = match_contexts(log, "variable_id", "value").gathered()
+    matched = match_contexts(log, "variable_id", "value")
     return matched.select(
         "assignment_id",
         "experiment_id",

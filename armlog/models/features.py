@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armlog.functions.values import finite
-from armlog.plans.kinds import Kind
 from armlog.plans.matching import Matching
 from armlog.sources.scratch import as_lookup
 
@@ -19,10 +18,9 @@ def with_known_values(matching: Matching, defaults: bool) -> DataFrame:
     No older value takes their place.
     """
     usable = finite(F.col("value")).isNotNull() & (F.lit(defaults) | ~F.col("imputed"))
-    context = F.struct("variable_id", F.when(usable, F.col("value")).alias("value"))
-    found = matching.per_series().before_assignment(context=F.when(Kind.CONTEXT.rows, context))
-    known = F.expr("map_from_entries(filter(contexts, context -> context.value IS NOT NULL))")
-    return found.gathered().withColumn("known", known).drop("contexts")
+    entry = F.when(usable, F.struct("variable_id", "value"))
+    found = matching.with_contexts("known", entry, prior=True).assignments()
+    return found.withColumn("known", F.map_from_entries("known"))
 
 
 @dataclass(frozen=True)

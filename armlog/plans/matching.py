@@ -10,12 +10,15 @@ Within one experiment and learner:
 
 Rows without a learner or a time match nothing.
 
-The log is shuffled once, by learner. A backward scan hands each assignment the next reward. The
-assignment is then entered once for each context variable of its learner, and a forward scan of
-each variable hands it the latest value. No step pairs a learner's rows with each other.
+The log is shuffled once, by learner, and no step pairs a learner's rows with each other:
+
+1. A backward scan hands each assignment the next reward. It also gives every row a *place*: the
+   number of assignments and rewards from there to the end.
+2. A context is current for the places from its own down to that of its variable's next row.
+3. Places are taken in short blocks. Each block collects the contexts that are current somewhere in
+   it, and an assignment keeps those that are current at the place of its cutoff.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,13 +26,12 @@ from pyspark.sql import functions as F
 
 from armlog.functions.times import hours_between
 from armlog.functions.values import finite, present
-from armlog.operators.slicing import SLICE
-from armlog.operators.timeline import Timeline
+from armlog.operators.timeline import Frame, Timeline
 from armlog.plans.kinds import LEARNER, Kind, is_imputed
 from armlog.plans.log import ClassifiedRows, ExperimentLog
 from armlog.plans.stretches import STRETCH, TIME_ORDER, in_stretches
 
-_CUTOFF_ORDER = ["cutoff", "kind", "reward_value_id", "id"]
+_BLOCK_PLACES = 8
 # The fields of a context that go by another name in the log.
 _CONTEXT_COLUMNS = {"value_id": "id", "time": "timestamp"}
 
@@ -38,7 +40,7 @@ _CONTEXT_COLUMNS = {"value_id": "id", "time": "timestamp"}
 class Matching:
     """Log rows in stretches, and the columns that the steps so far have ``found`` for assignments.
 
-    No step shuffles. ``assignments`` or ``gathered`` gives the result.
+    No step shuffles. ``assignments`` gives the result.
     """
 
     rows: DataFrame
@@ -53,13 +55,14 @@ class Matching:
         credit: bool = True,
         series: str = "variable_id",
     ) -> "Matching":
-        """Bring the assignments together with the rows of ``kinds``.
+        """Bring the assignments together with the rows of ``kinds``, and match their rewards.
 
-        Rewards are matched at once. ``credit`` prepares for ``with_credit``, at the cost of
-        another scan for large learners. ``series`` is the column that tells contexts apart.
+        ``credit`` prepares for ``with_credit``, which for large learners can take another scan.
+        A context replaces the earlier ones that equal it in the column ``series``.
         """
         with_rewards, with_contexts = Kind.REWARD in kinds, Kind.CONTEXT in kinds
-        rows = log.of_kind(Kind.ASSIGNMENT, *kinds).withColumns(
+        rows = log.of_kind(Kind.ASSIGNMENT, *kinds).where(~Kind.CONTEXT.rows | present(series))
+        rows = rows.withColumns(
             {
                 "arm": F.when(Kind.ASSIGNMENT.rows, F.col("text")),
                 "imputed": is_imputed(),
@@ -70,83 +73,54 @@ class Matching:
         lenders = [*kinds, Kind.ASSIGNMENT] if has_rivals else kinds
         rows = in_stretches(rows.drop("text"), log.size(Kind.ASSIGNMENT, *kinds), lenders)
 
-        backwards = Window.partitionBy(*STRETCH).orderBy(*map(F.desc, TIME_ORDER))
-        later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        offered = F.when(Kind.REWARD.rows, F.struct("id", "value", "timestamp"))
-        scanned = rows.select(
-            "*",
-            F.last(offered, ignorenulls=True).over(later).alias("_reward"),
-            F.collect_set("series").over(whole).alias("_series_list"),
+        later = Frame.LATER.window(STRETCH, TIME_ORDER, inclusive=True)
+        offered = F.when(Kind.REWARD.rows, F.struct("id", "value", "timestamp", "place"))
+        scanned = (
+            rows.withColumn("place", F.count_if(~Kind.CONTEXT.rows).over(later))
+            .withColumn("answer", F.last(offered, ignorenulls=True).over(later))
+            .where(~Kind.REWARD.rows)
+        )
+        answerable = Kind.ASSIGNMENT.rows & present("timestamp") & F.lit(with_rewards)
+        reward = F.when(answerable, F.col("answer"))
+        placed = scanned.withColumn("cutoff_place", F.coalesce(reward["place"], "place"))
+        return cls(placed, has_rivals)._adding(
+            reward_value_id=reward["id"],
+            reward=reward["value"],
+            reward_time=reward["timestamp"],
+            cutoff=F.coalesce(reward["timestamp"], "timestamp"),
         )
-        matching = cls(scanned.where(~Kind.REWARD.rows), has_rivals)
-        return matching._with_rewards() if with_rewards else matching
 
     def where(self, condition: Column) -> "Matching":
-        """Keep only those assignments that meet ``condition``."""
+        """Keep only those assignments that meet ``condition``; credit has to be given before."""
         return replace(self, rows=self.rows.where(~Kind.ASSIGNMENT.rows | condition))
 
     def with_credit(self) -> "Matching":
         """Add ``credited``. At their cutoffs, assignments that share a reward are neighbours."""
         if not self.has_rivals:
             raise ValueError("this matching was set up without rewards or without credit")
-        by_cutoff = Window.partitionBy(*STRETCH, "series").orderBy(*_CUTOFF_ORDER)
-        reward = F.col("reward_value_id")
-        passed_on = F.lead(reward).over(by_cutoff).eqNullSafe(reward)
-        return self._adding(credited=reward.isNotNull() & ~passed_on)
-
-    def per_series(self) -> "Matching":
-        """Repeat each assignment for every context ``series`` of its learner, if there is any."""
-        entered = F.when(Kind.ASSIGNMENT.rows, F.col("_series_list")).otherwise(F.array("series"))
-        return replace(self, rows=self.rows.withColumn("series", F.explode_outer(entered)))
-
-    def per_variable_of(self, variables: DataFrame) -> "Matching":
-        """Repeat each assignment for every ``variable_id`` that is listed for its experiment."""
-        listed = variables.selectExpr("experiment_id AS _experiment", "variable_id AS _variable")
-        applies = Kind.ASSIGNMENT.rows & F.expr("experiment_id = _experiment")
-        rows = self.rows.join(listed, applies, "left")
-        entered = replace(self, rows=rows.withColumn("series", F.coalesce("series", "_variable")))
-        return entered._adding(variable_id=F.col("series"))
-
-    def before_cutoff(self, **values: Column) -> "Matching":
-        """Add each of ``values`` as it was last non-null in the series before the cutoff."""
-        return self._latest(_CUTOFF_ORDER, values)
-
-    def before_assignment(self, **values: Column) -> "Matching":
-        """Add each of ``values`` as it was last non-null in the series before the assignment."""
-        return self._latest(TIME_ORDER, values)
+        passed_on = F.expr("next_reward_value_id <=> reward_value_id")
+        return self._with_neighbours()._adding(credited=present("reward_value_id") & ~passed_on)
+
+    def with_contexts(self, name: str, value: Column, prior: bool = False) -> "Matching":
+        """Add the array ``name``: the non-null ``value`` of each context, or each ``prior`` one."""
+        place = "place" if prior else "cutoff_place"
+        block = F.when(Kind.CONTEXT.rows, F.col("block")).otherwise(_block_of(place))
+        entry = F.struct("place", "next_place", value.alias("value"))
+        entry = F.when(Kind.CONTEXT.rows & value.isNotNull(), entry)
+        # The frame holds only higher kinds, so assignments get the contexts and contexts nothing.
+        in_block = Window.partitionBy(*STRETCH, "block").orderBy(F.desc("kind"))
+        nearby = F.collect_list(entry).over(in_block.rangeBetween(Window.unboundedPreceding, -1))
+        rows = self._in_blocks().withColumn("block", block).withColumn("nearby", nearby)
+        current = f"filter(nearby, c -> c.next_place < {place} AND {place} <= c.place).value"
+        return replace(self, rows=rows)._adding(**{name: F.expr(current)})
+
+    def with_latest(self, name: str, value: Column) -> "Matching":
+        """Add as ``name`` the learner's last non-null ``value`` up to the assignment."""
+        so_far = Frame.EARLIER.window(STRETCH, TIME_ORDER, inclusive=True)
+        return self._adding(**{name: F.last(value, ignorenulls=True).over(so_far)})
 
     def assignments(self) -> DataFrame:
         """The assignments, with their ids, ``arm``, ``arm_time`` and all that was found."""
-        return self._own_assignments().drop(SLICE)
-
-    def gathered(self) -> DataFrame:
-        """One row per assignment again, with every ``context`` in the sorted array ``contexts``."""
-        rows = self._own_assignments()
-        by_assignment = rows.groupBy(*(name for name in rows.columns if name != "context"))
-        contexts = F.sort_array(F.collect_list("context"))
-        return by_assignment.agg(contexts.alias("contexts")).drop(SLICE)
-
-    def _with_rewards(self) -> "Matching":
-        reward = F.when(Kind.ASSIGNMENT.rows & present("timestamp"), F.col("_reward"))
-        return self._adding(
-            reward_value_id=reward["id"],
-            reward=reward["value"],
-            reward_time=reward["timestamp"],
-            cutoff=F.coalesce(reward["timestamp"], "timestamp"),
-        )
-
-    def _latest(self, order: Sequence[str], values: dict[str, Column]) -> "Matching":
-        series = Window.partitionBy(*STRETCH, "series").orderBy(*order)
-        so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._adding(
-            **{name: F.last(value, ignorenulls=True).over(so_far) for name, value in values.items()}
-        )
-
-    def _adding(self, **columns: Column) -> "Matching":
-        return replace(self, rows=self.rows.withColumns(columns), found=(*self.found, *columns))
-
-    def _own_assignments(self) -> DataFrame:
         return self.rows.where(Kind.ASSIGNMENT.rows & ~F.col("borrowed")).selectExpr(
             "id AS assignment_id",
             "experiment_id",
@@ -155,9 +129,35 @@ class Matching:
             "arm",
             "timestamp AS arm_time",
             *self.found,
-            SLICE,
         )
 
+    def _with_neighbours(self) -> "Matching":
+        """Show each assignment the next assignment, and each context the next of its series."""
+        if "next_place" in self.rows.columns:
+            return self
+        order = ["cutoff", "kind", "reward_value_id", "id"]
+        series = Window.partitionBy(*STRETCH, "series").orderBy(*order)
+        following = {
+            "next_reward_value_id": F.lead("reward_value_id").over(series),
+            "next_place": F.lead("place", default=0).over(series),
+        }
+        return replace(self, rows=self.rows.withColumns(following))
+
+    def _in_blocks(self) -> DataFrame:
+        """The rows, with each context repeated for every ``block`` in which it is current."""
+        if "block" in self.rows.columns:
+            return self.rows
+        rows = self._with_neighbours().rows.where(~Kind.CONTEXT.rows | F.expr("next_place < place"))
+        blocks = F.sequence(_block_of("next_place + 1"), _block_of("place"))
+        return rows.withColumn("block", F.explode_outer(F.when(Kind.CONTEXT.rows, blocks)))
+
+    def _adding(self, **columns: Column) -> "Matching":
+        return replace(self, rows=self.rows.withColumns(columns), found=(*self.found, *columns))
+
+
+def _block_of(place: str) -> Column:
+    return F.expr(f"({place}) DIV {_BLOCK_PLACES}")
+
 
 def match_assignments(log: ExperimentLog | ClassifiedRows, credit: bool = True) -> DataFrame:
     """One row per assignment, with ``reward_value_id``, ``reward``, ``reward_time``, ``cutoff``.
@@ -170,23 +170,35 @@ def match_assignments(log: ExperimentLog | ClassifiedRows, credit: bool = True)
 
 def match_contexts(
     log: ExperimentLog | ClassifiedRows, *fields: str, series: str = "variable_id"
-) -> Matching:
-    """The full match of a dataset: reward, credit and, per series, a ``context`` of ``fields``."""
-    entered = Matching.of(log, Kind.REWARD, Kind.CONTEXT, series=series).per_series()
-    return entered.before_cutoff(context=context_fields(*fields)).with_credit()
+) -> DataFrame:
+    """The full match of a dataset: reward, credit, and the sorted ``contexts`` with ``fields``."""
+    matching = Matching.of(log, Kind.REWARD, Kind.CONTEXT, series=series).with_credit()
+    matched = matching.with_contexts("contexts", context_fields(*fields)).assignments()
+    return matched.withColumn("contexts", F.sort_array("contexts"))
 
 
 def match_prior_contexts(log: ExperimentLog, *fields: str) -> DataFrame:
     """One row per assignment and prior context, with the context's ``fields`` as columns."""
-    entered = Matching.of(log, Kind.CONTEXT).per_series()
-    matched = entered.before_assignment(context=context_fields(*fields)).assignments()
-    return matched.where(present("context")).select("*", "context.*")
+    matching = Matching.of(log, Kind.CONTEXT)
+    return one_per_context(matching.with_contexts("contexts", context_fields(*fields), prior=True))
+
+
+def one_per_context(matching: Matching) -> DataFrame:
+    """The assignments once for each of their ``contexts``, whose fields become columns."""
+    # An inner generator would have Spark compute the array twice more, to test it for emptiness.
+    listed = matching.assignments().withColumn("context", F.explode_outer("contexts"))
+    return listed.where(present("context")).select("*", "context.*")
 
 
 def context_fields(*fields: str) -> Column:
     """A context row as a struct of variable_id, name, value_id, value, time or imputed."""
     listed = ", ".join(f"{_CONTEXT_COLUMNS.get(field, field)} AS {field}" for field in fields)
-    return F.when(Kind.CONTEXT.rows, F.expr(f"struct({listed})"))
+    return F.expr(f"struct({listed})")
+
+
+def context_of(contexts: str) -> Column:
+    """The element of the array ``contexts`` that has the row's ``variable_id``, else null."""
+    return F.expr(f"get({contexts}, int(array_position({contexts}.variable_id, variable_id)) - 1)")
 
 
 def reward_timeline(log: ExperimentLog, *others: Kind) -> Timeline:

@@ -15,6 +15,7 @@ from armlog.plans.log import ClassifiedRows, ExperimentLog
 from armlog.plans.matching import (
     Matching,
     context_fields,
+    context_of,
     has_arm_outcome,
     match_assignments,
     outcome,
@@ -134,17 +135,18 @@ def reward_by_context_level(spark: SparkSession, source: str) -> DataFrame:
     experiment's rewarded assignments. Absent, imputed and non-finite values are unknown.
     """
     log, n, known = ExperimentLog.read(spark, source), F.col("n"), present("value")
-    in_logs = log.roles.where(Kind.CONTEXT.rows & F.expr("n_tagged < n_rows"))
+    variables = log.roles.where(Kind.CONTEXT.rows & F.expr("n_tagged < n_rows")).select(*VARIABLE)
     matched = (
         Matching.of(log, Kind.REWARD, Kind.CONTEXT)
         .with_credit()
         .where(has_arm_outcome())
-        .per_variable_of(in_logs)
-        .before_cutoff(context=context_fields("value", "imputed"))
+        .with_contexts("contexts", context_fields("variable_id", "value", "imputed"))
+        .assignments()
+        .join(variables, "experiment_id")
+        .withColumn("context", context_of("contexts"))
     )
     value = F.when(~F.col("context.imputed"), finite(F.col("context.value"))).alias("value")
-    by_value = matched.assignments().groupBy(*VARIABLE, value, "arm")
-    cells = by_value.agg(
+    cells = matched.groupBy(*VARIABLE, value, "arm").agg(
         F.count("*").alias("n"),
         F.sum("reward").alias("earned"),
         F.bool_or(present("context")).alias("found"),
@@ -183,7 +185,7 @@ def sampler_branch_rewards(spark: SparkSession, source: str) -> DataFrame:
     )
     rows = mixed.of_kind(Kind.ASSIGNMENT, Kind.REWARD).unionByName(notes, allowMissingColumns=True)
     matching = Matching.of(ClassifiedRows(rows, log.size()), Kind.REWARD, Kind.RESERVED)
-    noted = matching.before_assignment(last_note=F.col("note")).with_credit().assignments()
+    noted = matching.with_latest("last_note", F.col("note")).with_credit().assignments()
     recent = F.col("arm_time") - F.col("last_note.timestamp") <= timedelta(seconds=1)
     return (
         noted.withColumn("branch", F.col("last_note.text"))

@@ -8,7 +8,13 @@ from armlog.functions.values import finite, present
 from armlog.operators.quantiles import describe
 from armlog.plans.kinds import VARIABLE, Kind
 from armlog.plans.log import ExperimentLog
-from armlog.plans.matching import Matching, context_fields, match_contexts, match_prior_contexts
+from armlog.plans.matching import (
+    Matching,
+    context_fields,
+    context_of,
+    match_prior_contexts,
+    one_per_context,
+)
 
 
 def context_coverage_report(spark: SparkSession, source: str) -> DataFrame:
@@ -17,11 +23,11 @@ def context_coverage_report(spark: SparkSession, source: str) -> DataFrame:
     A context's age is the time from its measurement to the assignment's cutoff.
     """
     log = ExperimentLog.read(spark, source)
-    matched = match_contexts(log, "variable_id", "value", "time", "imputed").assignments()
+    matching = Matching.of(log, Kind.REWARD, Kind.CONTEXT, credit=False)
+    fields = context_fields("variable_id", "value", "time", "imputed")
     age = hours_between(F.col("time"), F.col("cutoff"))
     found = (
-        matched.where(present("context"))
-        .select("experiment_id", "cutoff", "context.*")
+        one_per_context(matching.with_contexts("contexts", fields))
         .groupBy(*VARIABLE)
         .agg(
             F.count("*").alias("n_found"),
@@ -43,15 +49,12 @@ def context_leakage_audit(spark: SparkSession, source: str) -> DataFrame:
 
     Of these, ``n_new`` had no value before the assignment and ``n_changed`` had another one.
     """
-    matched = (
+    found = one_per_context(
         Matching.of(ExperimentLog.read(spark, source), Kind.REWARD, Kind.CONTEXT, credit=False)
-        .per_series()
-        .before_assignment(prior=context_fields("value"))
-        .before_cutoff(context=context_fields("variable_id", "value", "time"))
-        .assignments()
+        .with_contexts("earlier", context_fields("variable_id", "value"), prior=True)
+        .with_contexts("contexts", context_fields("variable_id", "value", "time"))
     )
-    found = matched.where(present("context")).select("*", "context.*")
-    prior, after = F.col("prior"), F.col("time") >= F.col("arm_time")
+    prior, after = context_of("earlier"), F.col("time") >= F.col("arm_time")
     changed = prior.isNotNull() & ~prior["value"].eqNullSafe(F.col("value"))
     return found.groupBy(*VARIABLE).agg(
         F.count("*").alias("n_found"),

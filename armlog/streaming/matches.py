@@ -32,7 +32,7 @@ def stream_experiment_dataset(
     def process(rows: DataFrame, batch: int) -> None:
         arrived = _of_kind(log, rows, Kind.ASSIGNMENT, Kind.REWARD, Kind.CONTEXT)
         affected = history.open_ends(history.add(arrived, batch), batch)
-        matched = match_contexts(affected, "variable_id", "value_id", "value").gathered()
+        matched = match_contexts(affected, "variable_id", "value_id", "value")
         revised = matched.select(
             "assignment_id",
             "experiment_id",

@@ -69,7 +69,7 @@ def sources(tmp_path_factory):
 def matched(spark, sources):
     def match(case):
         log = ExperimentLog.read(session_with(spark, maxGroupRows=case[1]), sources[case[0]])
-        found = match_contexts(log, "value_id").gathered()
+        found = match_contexts(log, "value_id")
         return rows_of(found, "assignment_id", "reward_value_id", "credited", "contexts")
 
     return run_all(match, CASES)
@@ -120,7 +120,7 @@ def test_a_large_learner_is_spread_even_at_one_instant(spark, sources):
 
 def test_the_full_match_takes_one_shuffle_and_filters_at_the_scan(spark, sources, capsys):
     log = ExperimentLog.read(spark, sources["messy"])
-    match_contexts(log, "variable_id", "value").gathered().explain("formatted")
+    match_contexts(log, "variable_id", "value").explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("hashpartitioning") == 1
     assert "In(variable_id" in plan
