@@ -22,11 +22,11 @@ def check_dataset_latency(spark: SparkSession, source: str) -> DataFrame:
     Records of the wrong shape or without two readable times are skipped. A blank or unrewarded
     file has the count 0 and no figures.
     """
-    records = DatasetRecords.read(spark, source)
+    records = DatasetRecords.read(spark, source, gapless=False)
     times = records.split().select(
         "file_name", *(F.when(F.col("well_shaped"), value_of(name)).alias(name) for name in _TIMES)
     )
-    summary = summarise_latency(times, ["file_name"], Size(records.lines.count()))
+    summary = summarise_latency(times, ["file_name"], Size(records.n_lines))
     experiment = F.regexp_replace("file_name", r"\.csv\z", "").alias("experiment")
     return summary.select("file_name", experiment, *summary.columns[1:])
 
@@ -56,7 +56,7 @@ def validate_dataset_files(spark: SparkSession, source: str) -> DataFrame:
         return F.count(name) - F.count_distinct(name)
 
     rewarded = text_of("reward_time") != ""
-    split = DatasetRecords.read(spark, source).split()
+    split = DatasetRecords.read(spark, source, gapless=False).split()
     records = split.select(
         "file_name",
         "is_record",

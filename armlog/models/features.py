@@ -56,7 +56,7 @@ class Scaling:
 
     def with_features(self, examples: DataFrame) -> DataFrame:
         """Add ``features``: 1 for the intercept, then each scaled value, 0 where it is unknown."""
-        scaled = "coalesce(try_divide(known[s.variable_id] - s.mean, s.spread), 0D)"
+        scaled = "nanvl(coalesce(try_divide(known[s.variable_id] - s.mean, s.spread), 0D), 0D)"
         features = F.expr(f"concat(array(1D), transform(scales, s -> {scaled}))")
         with_scales = examples.join(self.groups.drop("n"), self.keys, "left")
         return with_scales.withColumn("features", features).drop("scales")

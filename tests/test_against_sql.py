@@ -5,7 +5,9 @@ import pytest
 from armlog.cli import all_jobs
 from armlog.statements import has_statement, statement_of
 from tests.support.compare import assert_same, run_sql
+from tests.support.messy import messy_tables
 from tests.support.sessions import run_all, session_with
+from tests.support.tables import write_source
 
 JOBS = {name: job for name, job in all_jobs().items() if has_statement(job)}
 # One job for each way in which a large group is cut and put together again.
@@ -40,6 +42,12 @@ WITHOUT_BROADCAST = [
     "refresh_datasets_after_changes",
     "time_to_reward_survival",
 ]
+BY_ROLE = [
+    "download_status_report",
+    "label_value_log_rows",
+    "reward_variable_candidates",
+    "value_log_integrity_audit",
+]
 
 
 def compare_all(spark, source, names):
@@ -70,6 +78,13 @@ def with_large_lookups(spark, messy):
     return compare_all(session, messy, WITHOUT_BROADCAST)
 
 
+@pytest.fixture(scope="module", params=[{3}, {3, 22}], ids=["another id", "no assignments"])
+def with_another_catalog(spark, tmp_path_factory, request):
+    tables = messy_tables(seed=2)
+    tables["variables"] = [entry for entry in tables["variables"] if entry[0] not in request.param]
+    return compare_all(spark, write_source(tmp_path_factory.mktemp("log"), **tables), BY_ROLE)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_odd_rows(on_odd_rows, name):
     on_odd_rows[name].result()
@@ -80,6 +95,11 @@ def test_on_generated_tables(on_generated_tables, name):
     on_generated_tables[name].result()
 
 
+@pytest.mark.parametrize("name", BY_ROLE)
+def test_when_assignments_lack_their_usual_variable(with_another_catalog, name):
+    with_another_catalog[name].result()
+
+
 @pytest.mark.parametrize("name", SLICED)
 def test_with_sliced_groups(with_sliced_groups, name):
     with_sliced_groups[name].result()

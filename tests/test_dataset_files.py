@@ -1,14 +1,17 @@
 """Reading folders of CSV datasets from anywhere, and loading them into tables."""
 
+from datetime import timedelta
+
 import pytest
 
 from armlog.jobs.check import check_dataset_latency
 from armlog.jobs.load import load_dataset_files
-from armlog.sources.dataset_files import read_records
+from armlog.sources.csv_records import read_records
 from armlog.sources.stored import StoredTable
-from tests.support.compare import assert_same, rows_of
+from tests.support.compare import assert_rows, assert_same, rows_of
 from tests.support.messy import FILES
 from tests.support.sessions import session_with
+from tests.support.tables import at, numbered
 
 
 def write_files(folder, files, line_end="\n"):
@@ -18,14 +21,31 @@ def write_files(folder, files, line_end="\n"):
     return str(folder)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_files_come_back_record_by_record_even_in_small_splits(spark, messy, tmp_path, line_end):
+@pytest.mark.parametrize(("line_end", "limit"), [("\n", 3), ("\r\n", 1_000)])
+def test_records_survive_small_splits_and_slices(spark, messy, tmp_path, line_end, limit):
     folder = write_files(tmp_path / "closed experiments é", FILES | {"notes.txt": ["x"]}, line_end)
-    session = session_with(spark)
+    session = session_with(spark, maxGroupRows=limit)
     session.conf.set("spark.sql.files.maxPartitionBytes", "128")
     assert_same(read_records(session, folder), read_records(spark, messy))
 
 
+def test_parts_form_one_file_with_one_header(spark, tmp_path):
+    header = 'arm,"context_time_two\nlines"'
+    parts = {"part-0": [header, "A,", '"B\n",'], "part-1": [header], "part-2": [header, "C,"]}
+    write_files(tmp_path / "file_name=a%2Fb.csv", parts)
+    expected = [("a/b.csv", *line) for line in numbered([header, "A,", '"B\n",', "C,"])]
+    assert rows_of(read_records(spark, str(tmp_path))) == expected
+
+
+def test_a_file_too_large_for_one_task_is_checked_exactly(spark, tmp_path):
+    seconds = range(120_001)
+    records = [f"{at(0)},{at(0) + timedelta(seconds=second)}" for second in seconds]
+    folder = write_files(tmp_path / "files", {"long.csv": ["arm_time,reward_time", *records]})
+    figures = (share * seconds[-1] / 3_600 for share in (1, 0.5, 0.25, 0.75))
+    expected = ("long.csv", "long", len(seconds), *figures)
+    assert_rows(rows_of(check_dataset_latency(spark, folder)), [expected])
+
+
 def test_a_file_without_any_bytes_is_still_checked(spark, tmp_path):
     folder = write_files(tmp_path / "files", {"nothing.csv": []})
     assert rows_of(check_dataset_latency(spark, folder), "experiment", "n") == [("nothing", 0)]
