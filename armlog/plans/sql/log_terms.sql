@@ -44,8 +44,11 @@ context_instants AS (
     SELECT * FROM contexts WHERE learner_id IS NOT NULL AND timestamp IS NOT NULL
     QUALIFY id = max(id) OVER (PARTITION BY experiment_id, learner_id, variable_id, timestamp)
 ),
-learner_variables AS (
-    SELECT DISTINCT experiment_id, learner_id, variable_id FROM context_instants
+context_spans AS (
+    SELECT *, lead(timestamp, 1, 'infinity'::TIMESTAMP) OVER (
+                  PARTITION BY experiment_id, learner_id, variable_id ORDER BY timestamp
+              ) AS replaced_at
+    FROM context_instants
 ),
 matched AS (
     SELECT a.*, r.id AS reward_value_id, r.value AS reward, r.timestamp AS reward_time,
@@ -62,18 +65,13 @@ earned AS (
     SELECT * FROM matched WHERE credited AND isfinite(reward)
 ),
 found AS (
-    SELECT m.assignment_id, c.*
-    FROM (SELECT * FROM matched JOIN learner_variables USING (experiment_id, learner_id)) m
-    ASOF JOIN context_instants c
-      ON m.experiment_id = c.experiment_id AND m.learner_id = c.learner_id
-     AND m.variable_id = c.variable_id AND m.cutoff > c.timestamp
+    SELECT assignment_id, c.* FROM matched JOIN context_spans c USING (experiment_id, learner_id)
+    WHERE timestamp < cutoff AND cutoff <= replaced_at
 ),
 found_before AS (
-    SELECT a.assignment_id, c.*
-    FROM (SELECT * FROM assignments JOIN learner_variables USING (experiment_id, learner_id)) a
-    ASOF JOIN context_instants c
-      ON a.experiment_id = c.experiment_id AND a.learner_id = c.learner_id
-     AND a.variable_id = c.variable_id AND a.arm_time > c.timestamp
+    SELECT assignment_id, c.*
+    FROM assignments JOIN context_spans c USING (experiment_id, learner_id)
+    WHERE timestamp < arm_time AND arm_time <= replaced_at
 ),
 dataset AS (
     SELECT assignment_id, m.experiment_id, m.learner_id, m.policy_id, arm, arm_time,
