@@ -4,7 +4,7 @@ A small sample shows which groups are large and where to cut them. A row's slice
 function of the row, so it needs no extra shuffle and is the same in every scan and after the loss
 of an executor. A poor sample changes where rows are processed, never a result.
 
-The setting ``spark.armlog.maxGroupRows`` overrides the size from which a group is sliced.
+The setting ``spark.armlog.maxGroupRows`` overrides the most rows that a group may keep together.
 """
 
 from collections.abc import Sequence
@@ -23,6 +23,8 @@ SLICE = "_slice"
 # Below the first, slicing costs more than it saves; above the second, a sort starts to spill.
 _MIN_GROUP_LIMIT = 100_000
 _MAX_GROUP_LIMIT = 4_000_000
+# Once there is a sample, groups from this part of the limit are cut: several may share a task.
+_SLICED_FROM = 1 / 3
 # Slices grow beyond this number, which keeps the cuts within a few megabytes for any input.
 _MAX_SLICES = 50_000
 # Slices are hashed to tasks, so they have to be small for the tasks to come out even.
@@ -152,7 +154,7 @@ def _sample_cuts(
         rows.sample(fraction, seed=0)
         .select(position["_digest"].alias("digest"), cut.alias("cut"))
         .withColumns({"n": F.count("*").over(whole), "rank": F.row_number().over(group)})
-        .where(F.col("n") > limit * fraction)
+        .where(F.col("n") > limit * _SLICED_FROM * fraction)
         .groupBy("digest", F.ceil(F.col("rank") / stride))
         .agg(F.max("cut").alias("cut"))
         .select("cut.*")

@@ -44,7 +44,7 @@ LOGS = {
     "no rewards": one_learner(0, 50),
     "bare ends": among_assignments(one_learner(0.1, 100)),
 }
-# A log, and the size from which a learner is sliced.
+# A log, and the most rows that a learner may keep together.
 CASES = [
     ("messy", 10_000),
     ("messy", 60),
