@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from armlog.sources.files import create_folder, resolve
 
@@ -98,12 +99,20 @@ class Lookup:
         """Compute and measure ``rows``."""
         spark = rows.sparkSession
         max_rows = int(spark.conf.get("spark.armlog.maxBroadcastRows", str(_MAX_BROADCAST_ROWS)))
+        # Arrow refuses a null struct whose fields are declared not to be null.
+        nested = [field for field in rows.schema.toNullable() if _is_nested(field.dataType)]
+        if nested:
+            rows = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in nested})
         head = rows.limit(max_rows + 1).toArrow()
         if head.num_rows > max_rows or head.nbytes > _MAX_BROADCAST_BYTES:
             return cls(materialize(rows), None)
         return cls(F.broadcast(spark.createDataFrame(head, rows.schema)), head)
 
 
+def _is_nested(kind: DataType) -> bool:
+    return isinstance(kind, ArrayType | MapType | StructType)
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """``rows`` computed once, and broadcast if they turn out to be small."""
     return Lookup.of(rows).rows

@@ -82,6 +82,11 @@ def test_only_a_small_lookup_is_broadcast_and_none_is_cut_short(spark, n_rows, b
     assert lookup.rows.count() == n_rows
 
 
+def test_a_lookup_may_hold_null_structs_with_required_fields(spark):
+    rows = spark.range(2).selectExpr("if(id = 0, struct(id), NULL) AS one", "array(one) AS many")
+    assert_rows(rows_of(Lookup.of(rows).rows), [((0,), ((0,),)), (None, (None,))])
+
+
 def test_a_long_list_restricts_like_a_short_one(spark):
     assert restrict(spark.range(5_000), spark.range(0, 9_000, 2), "id").count() == 2_500
 
