@@ -32,6 +32,12 @@ def is_among(name: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"`{name}` IN ({listed})" if listed else "false")
 
 
+def varies(name: str) -> Column:
+    """An aggregate: whether a column takes more than one value, where null is a value too."""
+    partly_null = F.count(name).between(1, F.count("*") - 1)
+    return partly_null | ~F.min(name).eqNullSafe(F.max(name))
+
+
 def computed_once(value: Column) -> Column:
     """``value`` as a generator of one row, which the optimizer cannot copy into later steps."""
     return F.explode(F.array(value))

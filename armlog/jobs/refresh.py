@@ -66,7 +66,7 @@ class _Scope:
         learners = replaced.select(_digest()).union(ever_set.select(_digest())).distinct()
         switched = choices.distinct().groupBy("experiment_id").count().where("count > 1")
         return cls(
-            Lookup.of(learners.selectExpr("digest", "true AS touched")),
+            Lookup.measured(learners.selectExpr("digest", "true AS touched")),
             as_lookup(switched.selectExpr("experiment_id", "true AS switched")),
         )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from armlog.functions.values import present
 from armlog.models.features import Scaling
 from armlog.models.linear import dot, normal_equations, penalties, solution
-from armlog.sources.scratch import as_lookup
+from armlog.sources.scratch import Lookup
 
 # In standardised units, a penalty is worth that many examples that show no effect.
 _SHARED_PENALTY = 30.0
@@ -46,7 +46,7 @@ class RewardModel:
             .groupBy(*keys, "shared")
             .agg(F.map_from_entries(F.collect_list(of_arm)).alias("by_arm"))
         )
-        return cls(scaling, as_lookup(coefficients))
+        return cls(scaling, Lookup.measured(coefficients).rows)
 
     def predict(self, assignments: DataFrame) -> DataFrame:
         """Add the ``prediction`` for each assignment's own arm; null where there is no model."""

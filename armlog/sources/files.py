@@ -1,5 +1,9 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -54,3 +58,32 @@ def create_folder(spark: SparkSession, path: str) -> None:
     if filesystem.exists(location):
         raise FileExistsError(path)
     filesystem.mkdirs(location)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short ``text`` as the file ``path``."""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a short file, or None if there is no such file."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def numbered_view(spark: SparkSession, paths: Sequence[str]) -> tuple[str, dict[str, str]]:
+    """A URI under which ``paths`` have the names 0, 1 and so on, and the options to read them.
+
+    It is a mount table of Hadoop's, so nothing is copied.
+    """
+    table = f"armlog{uuid.uuid4().hex}"
+    links = {
+        f"fs.viewfs.mounttable.{table}.link./{number}": qualified(spark, path)
+        for number, path in enumerate(paths)
+    }
+    return f"viewfs://{table}", links | {"fs.viewfs.impl.disable.cache": "true"}

@@ -29,6 +29,7 @@ VALUE_LOG = _schema(
 )
 CATALOG = _schema(id=LongType(), name=StringType())
 VALUE_CHANGES = StructType([*_schema(change_id=LongType(), op=StringType()), *VALUE_LOG])
+DATASET_LINES = _schema(file_name=StringType(), line_no=LongType(), line=StringType())
 
 LOG_COLUMNS = VALUE_LOG.names
 
@@ -68,5 +69,6 @@ SCHEMAS = {
     "policies": CATALOG,
     "value_changes": VALUE_CHANGES,
     "experiment_list": _schema(line_no=LongType(), line=StringType()),
-    "dataset_lines": _schema(file_name=StringType(), line_no=LongType(), line=StringType()),
+    "dataset_lines": DATASET_LINES,
+    "redownload_lines": DATASET_LINES,
 }

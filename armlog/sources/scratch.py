@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from armlog.sources.files import create_folder, resolve
+from armlog.sources.files import create_folder, resolve, size_in_bytes
 
 _MAX_BROADCAST_ROWS = 200_000
 _MAX_BROADCAST_BYTES = 32 * 2**20
+_MAX_FETCHED_FILE_BYTES = 8 * 2**20
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -31,7 +32,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="armlog-"))
+    own_folder = tempfile.mkdtemp(prefix="armlog-")
+    filesystem, location = resolve(spark, own_folder)
+    filesystem.deleteOnExit(location)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -60,10 +64,10 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that lasts until the application ends."""
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, in ``folder`` or else in a scratch folder."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    path = f"{folder or scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -96,7 +100,20 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        """Compute and measure ``rows``."""
+        """Fetch narrow ``rows`` that are all but sure to be few; others are computed once more."""
+        return cls._fetched(rows) or cls(materialize(rows), None)
+
+    @classmethod
+    def measured(cls, rows: DataFrame) -> "Lookup":
+        """Write ``rows`` whose number or width grows with the data, and fetch them if small."""
+        folder = scratch_folder(rows.sparkSession, "table")
+        stored = materialize(rows, folder)
+        if size_in_bytes(rows.sparkSession, folder) > _MAX_FETCHED_FILE_BYTES:
+            return cls(stored, None)
+        return cls._fetched(stored) or cls(stored, None)
+
+    @classmethod
+    def _fetched(cls, rows: DataFrame) -> "Lookup | None":
         spark = rows.sparkSession
         max_rows = int(spark.conf.get("spark.armlog.maxBroadcastRows", str(_MAX_BROADCAST_ROWS)))
         # Arrow refuses a null struct whose fields are declared not to be null.
@@ -105,7 +122,7 @@ class Lookup:
             rows = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in nested})
         head = rows.limit(max_rows + 1).toArrow()
         if head.num_rows > max_rows or head.nbytes > _MAX_BROADCAST_BYTES:
-            return cls(materialize(rows), None)
+            return None
         return cls(F.broadcast(spark.createDataFrame(head, rows.schema)), head)
 
 

@@ -9,7 +9,7 @@ import random
 from datetime import datetime, timedelta
 
 from armlog.sources.schemas import DATASET
-from tests.support.tables import LogRow, numbered
+from tests.support.tables import LogRow, lines_of, numbered
 
 BUSY_LEARNER = 7
 VARIABLES = [
@@ -39,7 +39,7 @@ EXPERIMENTS = [
     (9, "never started"),
 ]
 POLICIES = [(1, "uniform_random"), (2, "sampling, mixed"), (3, "uniform_random"), (4, None)]
-NAMES = [*(name for _, name in EXPERIMENTS if name), "", "unknown", "géométrie "]
+NAMES = [*(name for _, name in EXPERIMENTS if name), "", "unknown", "géométrie ", "old+100%"]
 
 # Per experiment: its weight, its outcome variables and its context variables.
 _DESIGNS = {
@@ -77,7 +77,8 @@ def messy_tables(seed: int = 0, n_rows: int = 2_500) -> dict[str, list[tuple]]:
         "policies": POLICIES,
         "experiment_list": numbered(NAMES),
         "value_changes": _changes(dice, log),
-        "dataset_lines": [(name, *line) for name in FILES for line in numbered(FILES[name])],
+        "dataset_lines": lines_of(FILES),
+        "redownload_lines": lines_of(LATER_FILES),
         "events": _events(dice),
         "orders": _orders(dice),
     }
@@ -172,6 +173,7 @@ FILES = {
         "7,2,p,A,2022-02-01 00:00:60,,,,",
         "8,2,p,A,,,,,",
     ],
+    "ratios_trial_1.csv": ["context_value_motivation,arm,arm", "7,A,B", '1e,"",', '7,A,"cut o'],
     "wide.csv": [
         'arm_time,assignment_id,"context_value_id_a,b","context_value_a,b","context_time_a,b",'
         '"context_imputed_a,b",context_time_M,context_value_id_M,context_time_M,context_time_m',
@@ -180,3 +182,10 @@ FILES = {
         "2022-01-01 00:00:00,2,9,,,true,,,,",
     ],
 }
+LATER_FILES = {
+    "only header.csv": [""],
+    "clean.csv.csv": [_HEADER, f'"1.0",2.0,"p",A ,{_TIMED}0+00:00', f"3,2,p,A,{_TIMED}"],
+    "old+100%.csv": [_HEADER, "3,2,p,A,2022-01-02 04:30:00,5,r,0.001,2022-01-02 06:30:00"],
+    "broken.csv": [_HEADER, *FILES["broken.csv"][:0:-1]],
+    "wide.csv": ["assignment_id,context_time_m,context_time_M", "1,soon,soon", '2,,"'],
+}

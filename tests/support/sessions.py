@@ -1,5 +1,6 @@
-"""Sessions with other settings, and running jobs side by side."""
+"""Sessions with other settings, running jobs side by side, and counting what they read."""
 
+import uuid
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -18,3 +19,19 @@ def run_all(run: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
     """Run the cases side by side, as small jobs keep only one core busy. Each keeps its error."""
     with ThreadPoolExecutor(6) as pool:
         return {case: pool.submit(run, case) for case in cases}
+
+
+def rows_read(spark: SparkSession, run: Callable[[], object]) -> list[int]:
+    """The rows that each stage started by ``run`` reads from files, by Spark's task metrics."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        run()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    # Spark soon forgets the stages that it skipped.
+    stages = filter(context.statusTracker().getStageInfo, {n for job in jobs for n in job.stageIds})
+    return [core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]

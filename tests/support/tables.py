@@ -48,15 +48,21 @@ def write_source(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
-def add_rows(folder: Path | str, name: str, rows: Iterable[tuple]) -> None:
+def add_rows(folder: Path | str, name: str, rows: Iterable[tuple]) -> Path:
     """Add one file with ``rows`` to a table of the source in ``folder``."""
     schema, table = _ARROW_SCHEMAS[name], Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     part = table / f"part-{len(list(table.iterdir()))}.parquet"
     pq.write_table(pa.Table.from_pylist(records, schema), part)
+    return part
 
 
 def numbered(lines: Iterable[str]) -> list[tuple[int, str]]:
     """``lines`` with their numbers, from 1."""
     return list(enumerate(lines, 1))
+
+
+def lines_of(files: dict[str, list[str]]) -> list[tuple[str, int, str]]:
+    """The rows of a table that holds the records of ``files``."""
+    return [(name, *line) for name, records in files.items() for line in numbered(records)]
