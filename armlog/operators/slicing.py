@@ -7,6 +7,7 @@ of an executor. A poor sample changes where rows are processed, never a result.
 The setting ``spark.armlog.maxGroupRows`` overrides the most rows that a group may keep together.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from armlog.functions.values import computed_once, is_among
+from armlog.sources.scratch import materialize
 
 SLICE = "_slice"
 
@@ -25,8 +27,10 @@ _MIN_GROUP_LIMIT = 100_000
 _MAX_GROUP_LIMIT = 4_000_000
 # Once there is a sample, groups from this part of the limit are cut: several may share a task.
 _SLICED_FROM = 1 / 3
-# Slices grow beyond this number, which keeps the cuts within a few megabytes for any input.
-_MAX_SLICES = 50_000
+# Beyond the first number, slices grow up to the limit. Only beyond the second, which takes 8
+# trillion rows in large groups, do they outgrow it, so that the cuts stay near 100 megabytes.
+_USUAL_SLICES = 50_000
+_MAX_SLICES = 2_000_000
 # Slices are hashed to tasks, so they have to be small for the tasks to come out even.
 _SLICES_PER_LIMIT = 12
 _SAMPLES_PER_SLICE = 16
@@ -49,8 +53,7 @@ class Size:
         """The most rows a group may have and stay whole: about one core's share of the data."""
         fair_share = self.rows // spark.sparkContext.defaultParallelism
         default = min(max(fair_share, _MIN_GROUP_LIMIT), _MAX_GROUP_LIMIT)
-        limit = int(spark.conf.get("spark.armlog.maxGroupRows", str(default)))
-        return max(limit, 2 * self.rows // _MAX_SLICES)
+        return int(spark.conf.get("spark.armlog.maxGroupRows", str(default)))
 
     def fits(self, spark: SparkSession) -> bool:
         """Whether every group is sure to be within the limit."""
@@ -102,7 +105,8 @@ class Slicing:
 
         positions = found["_position"].combine_chunks()
         owners = positions.field("_digest").to_numpy()
-        is_large = digest.isin(np.unique(owners).tolist())
+        arguments, digests = ", ".join(f"`{key}`" for key in keys), map(str, np.unique(owners))
+        is_large = F.expr(f"xxhash64({arguments}) IN ({', '.join(digests)})")
         # The digest decides. Naming the ids too lets a scan skip partitions and row groups.
         for name in ids:
             if not found[name].null_count:
@@ -132,11 +136,17 @@ class Slicing:
         return rows.withColumn(SLICE, computed_once(number)).drop("_position")
 
     def with_extent(self, rows: DataFrame) -> DataFrame:
-        """Add to rows of large groups their group's ``first_slice`` and ``last_slice``."""
+        """Add the ``first_slice`` and ``last_slice`` of each row's group; null if it is whole."""
         digests, first, n_cuts = np.unique(self.owners, return_index=True, return_counts=True)
         extents = {"_digest": digests, "first_slice": first, "last_slice": first + n_cuts}
         lookup = F.broadcast(rows.sparkSession.createDataFrame(pa.table(extents)))
-        return rows.join(lookup, self.digest == F.col("_digest")).drop("_digest")
+        return rows.join(lookup, self.digest == F.col("_digest"), "left").drop("_digest")
+
+
+def slice_size(limit: int, sliced_rows: float) -> float:
+    """The rows per slice, where the large groups have ``sliced_rows`` together."""
+    within_limit = min(max(limit // _SLICES_PER_LIMIT, sliced_rows / _USUAL_SLICES), limit)
+    return max(within_limit, sliced_rows / _MAX_SLICES, 1)
 
 
 def _sample_cuts(
@@ -144,21 +154,30 @@ def _sample_cuts(
 ) -> pa.Table:
     """One cut for every so many sampled rows of a large group, at a seam if possible, in order."""
     limit = size.group_limit(rows.sparkSession)
-    slice_rows = max(limit // _SLICES_PER_LIMIT, size.rows // _MAX_SLICES, 1)
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    fraction = stride / slice_rows
-    cut = F.struct(F.lit(seam).alias("_seam"), position.alias("_position"), *ids)
+    smallest = slice_size(limit, 0)
+    stride = min(_SAMPLES_PER_SLICE, smallest)
+    fraction = stride / smallest
+    cut = F.struct(F.lit(seam).alias("_seam"), position.alias("_position"), *ids).alias("cut")
+    sample = rows.sample(fraction, seed=0).select(position["_digest"].alias("digest"), cut)
+    sliced_rows = size.rows
+    if slice_size(limit, sliced_rows) > smallest:
+        # There could be too many slices, so the large groups are measured, and the sample thinned.
+        sample = materialize(sample)
+        sizes = sample.groupBy("digest").agg((F.count("*") / fraction).alias("n"))
+        sliced_rows = sizes.where(F.col("n") > limit * _SLICED_FROM).agg(F.sum("n")).first()[0] or 0
+        kept = smallest / slice_size(limit, sliced_rows)
+        sample, fraction = sample.sample(kept, seed=1), fraction * kept
+    most_cuts = 2 * sliced_rows / (slice_size(limit, sliced_rows) * _SLICED_FROM)
+
     group = Window.partitionBy("digest").orderBy("cut._position")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        rows.sample(fraction, seed=0)
-        .select(position["_digest"].alias("digest"), cut.alias("cut"))
-        .withColumns({"n": F.count("*").over(whole), "rank": F.row_number().over(group)})
+        sample.withColumns({"n": F.count("*").over(whole), "rank": F.row_number().over(group)})
         .where(F.col("n") > limit * _SLICED_FROM * fraction)
         .groupBy("digest", F.ceil(F.col("rank") / stride))
         .agg(F.max("cut").alias("cut"))
         .select("cut.*")
         .orderBy("_position")
-        .limit(2 * _MAX_SLICES)
+        .limit(math.ceil(most_cuts))
         .toArrow()
     )

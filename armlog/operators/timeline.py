@@ -59,6 +59,7 @@ class Timeline:
     order: tuple[str, ...]
     data: DataFrame
     slicing: Slicing | None
+    large_groups: DataFrame | None = None
 
     @classmethod
     def of(
@@ -68,16 +69,22 @@ class Timeline:
         order: Sequence[str],
         size: Size | None = None,
         costly: bool = False,
+        many_steps: bool = False,
     ) -> "Timeline":
         """Prepare ``rows``, counting them first unless their ``size`` is given.
 
         Rows that tie in ``order`` stay in one slice, so it should end in a unique column.
-        Slicing reads the rows several times, so ``costly`` ones are materialized before it.
+        Slicing reads the rows several times, so ``costly`` ones are materialized before it. Each
+        step reads the large groups once more, so for ``many_steps`` these alone are materialized.
         """
         if costly and not (size and size.fits(rows.sparkSession)):
             rows, size = materialize(rows), None
         slicing = Slicing.plan(rows, keys, order, size or Size(rows.count()))
-        return cls(tuple(keys), tuple(order), slicing.number(rows) if slicing else rows, slicing)
+        if not slicing:
+            return cls(tuple(keys), tuple(order), rows, None)
+        rows = slicing.number(rows)
+        large_groups = materialize(rows.where(slicing.is_large)) if many_steps else None
+        return cls(tuple(keys), tuple(order), rows, slicing, large_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -115,11 +122,15 @@ class Timeline:
 
     def where(self, condition: Column) -> "Timeline":
         """Keep the rows that meet ``condition``."""
-        return replace(self, data=self.data.where(condition))
+        return self._after(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add or replace columns other than the keys and the order."""
-        return replace(self, data=self.data.withColumns(columns))
+        return self._after(lambda rows: rows.withColumns(columns))
+
+    def _after(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        large_groups = None if self.large_groups is None else step(self.large_groups)
+        return replace(self, data=step(self.data), large_groups=large_groups)
 
     def _fold(
         self,
@@ -131,19 +142,23 @@ class Timeline:
     ) -> "Timeline":
         groups = [*self.keys, *by]
         window = frame.window([SLICE, *groups] if self.slicing else groups, self.order, inclusive)
-        scanned = self.data.withColumns(
-            {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
+        scanned = self.with_columns(
+            **{name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
         )
         if not self.slicing:
-            return replace(self, data=scanned)
+            return scanned
 
         carried = as_lookup(carry(frame, groups, folds))
         merged = {}
         for name, fold in folds.items():
             merge = F.coalesce if frame is Frame.OVERALL else fold.merge
             merged[name] = merge(F.col(f"_carried_{name}"), F.col(name))
-        joined = join_nulls_equal(scanned, carried, [*groups, SLICE], "left").withColumns(merged)
-        return replace(self, data=joined.drop(*(f"_carried_{name}" for name in folds)))
+
+        def take_in(rows: DataFrame) -> DataFrame:
+            joined = join_nulls_equal(rows, carried, [*groups, SLICE], "left").withColumns(merged)
+            return joined.drop(*(f"_carried_{name}" for name in folds))
+
+        return scanned._after(take_in)
 
     def _from_other_slices(
         self, frame: Frame, groups: list[str], folds: Mapping[str, Fold]
@@ -181,7 +196,8 @@ class Timeline:
                 return last_scanned(fold.value, F.when(fold.value.isNotNull(), position))
             return fold.aggregate(fold.value)
 
-        slices = self.data.where(self.slicing.is_large).groupBy(SLICE, *groups)
+        rows = self.data if self.large_groups is None else self.large_groups
+        slices = rows.where(self.slicing.is_large).groupBy(SLICE, *groups)
         return slices.agg(*(summary(fold).alias(name) for name, fold in folds.items()))
 
 

@@ -208,8 +208,8 @@ def reward_timeline(log: ExperimentLog, *others: Kind) -> Timeline:
     """
     kinds = (Kind.ASSIGNMENT, Kind.REWARD, *others)
     alone = F.when(~present("learner_id", "timestamp"), F.col("id"))
-    rows = log.of_kind(*kinds).withColumn("alone", alone)
-    return Timeline.of(rows, [*LEARNER, "alone"], TIME_ORDER, log.size(*kinds))
+    rows = log.of_kind(*kinds).withColumn("alone", alone).drop("text")
+    return Timeline.of(rows, [*LEARNER, "alone"], TIME_ORDER, log.size(*kinds), many_steps=True)
 
 
 def if_credited(name: str) -> Column:

@@ -118,8 +118,9 @@ def context_validity_intervals(spark: SparkSession, source: str) -> DataFrame:
     """
     log, time = ExperimentLog.read(spark, source), F.col("timestamp")
     keys = [*LEARNER, "variable_id"]
-    contexts = log.contexts().where(present("learner_id", "timestamp"))
-    timeline = Timeline.of(contexts, keys, ["timestamp", "id"], log.size(Kind.CONTEXT))
+    contexts = log.contexts().where(present("learner_id", "timestamp")).drop("text")
+    size = log.size(Kind.CONTEXT)
+    timeline = Timeline.of(contexts, keys, ["timestamp", "id"], size, many_steps=True)
     settled = timeline.next_row(next_time=time).where(~time.eqNullSafe(F.col("next_time")))
     held = F.struct("value", "imputed")
     state = F.struct(held.alias("held"), time)

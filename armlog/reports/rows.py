@@ -80,7 +80,8 @@ def collapse_repeated_posts(spark: SparkSession, source: str, gap_seconds: int =
         }
     )
     content = ["learner_id", "experiment_id", "variable_id", "version_id", "policy_id"]
-    timeline = Timeline.of(posts, [*content, "value_text", "text", "alone"], ["timestamp", "id"])
+    keys = [*content, "value_text", "text", "alone"]
+    timeline = Timeline.of(posts, keys, ["timestamp", "id"], many_steps=True)
     gap = F.col("timestamp") - F.col("previous.timestamp")
     runs = collapse_runs(timeline, F.struct("timestamp"), gap <= timedelta(seconds=gap_seconds))
     return runs.select(
