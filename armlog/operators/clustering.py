@@ -13,11 +13,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_PASSES = 20
+_MAX_PASSES = 100
 _MIN_GAIN = 0.002
 _CELLS_PER_RADIUS = 6
 _RESTARTS = 40
-_LLOYD_STEPS = 100
+_LLOYD_STEPS = 10_000
 _DECIMALS = 9
 
 
@@ -34,6 +34,8 @@ def find_centres(points: DataFrame, columns: Sequence[str], k: int) -> np.ndarra
         cost, before = between + scatter, cost
         if not 0 < cost < before * (1 - _MIN_GAIN):
             break
+    else:
+        raise ArithmeticError(f"the centres still improve after {_MAX_PASSES} passes")
     return np.unique(centres, axis=0)
 
 
@@ -92,8 +94,8 @@ def _lloyd(means: np.ndarray, shares: np.ndarray, centres: np.ndarray) -> tuple[
         members = (nearest == np.unique(nearest)[:, None]) * shares
         centres, before = members @ means / members.sum(axis=1, keepdims=True), centres
         if np.array_equal(centres, before):
-            break
-    return float(shares @ _distances(means, centres).min(axis=0)), centres
+            return float(shares @ _distances(means, centres).min(axis=0)), centres
+    raise ArithmeticError(f"the centres still move after {_LLOYD_STEPS} steps")
 
 
 def _by_cost(result: tuple[float, np.ndarray]) -> np.float32:

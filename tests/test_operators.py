@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from armlog.operators.asof import AsOfJoin, Direction, Side
+from armlog.operators.clustering import find_centres
 from armlog.operators.folds import least, nearest, total
 from armlog.operators.quantiles import describe
 from armlog.operators.skew import salted_join
+from armlog.operators.slicing import SLICE, Size, Slicing, slice_size
 from armlog.operators.timeline import Timeline
 from armlog.operators.vector_sums import sum_vectors
 from tests.support.compare import assert_rows, assert_same, rows_of
-from tests.support.sessions import run_all
+from tests.support.sessions import run_all, session_with
 from tests.support.tables import at
 
 _DICE = random.Random(0)
@@ -93,6 +95,35 @@ def test_a_salted_join_equals_a_plain_one(table):
     assert_same(salted, table.join(right, "key", "left"))
 
 
+def test_the_shares_of_a_key_do_not_depend_on_other_keys(slicing_spark):
+    def n_shares(n_keys):
+        rows = slicing_spark.range(600 * n_keys).selectExpr("id", f"id % {n_keys} AS key")
+        slicing = Slicing.plan(rows, ["key"], ["id"], Size(600 * n_keys))
+        return slicing.with_extent(rows).selectExpr("max(last_slice - first_slice)").first()[0]
+
+    assert n_shares(1) == n_shares(30)
+
+
+def test_slices_are_sized_by_the_large_groups_and_not_by_the_input(spark, monkeypatch):
+    limit = Size(8 * 10**12).group_limit(spark)
+    assert limit == slice_size(limit, 8 * 10**12) == 4_000_000 > slice_size(limit, 10**9)
+
+    monkeypatch.setattr("armlog.operators.slicing._USUAL_SLICES", 20)
+    rows = session_with(spark, maxGroupRows=1_200).range(200_000)
+    rows = rows.selectExpr("id", "if(id < 10000, 0, id) AS key")
+    slices = Slicing.plan(rows, ["key"], ["id"], Size(200_000)).number(rows).where("key = 0")
+    sizes = [size for _, size in slices.groupBy(SLICE).count().collect()]
+    assert 15 < len(sizes) < 26 and max(sizes) < 1_200
+
+
+def test_clustering_says_so_if_it_does_not_settle(spark, monkeypatch):
+    points = spark.range(100).selectExpr("sin(id) AS x")
+    for bound in ("_MAX_PASSES", "_LLOYD_STEPS"):
+        with monkeypatch.context() as patch, pytest.raises(ArithmeticError):
+            patch.setattr(f"armlog.operators.clustering.{bound}", 1)
+            find_centres(points, ["x"], 4)
+
+
 def test_vectors_are_summed_per_group(table):
     sums = sum_vectors(table, ["key", "value"], lambda rows: np.array([len(rows), 0.0]))
     counts = table.groupBy("key", "value").agg(F.array(F.count("*"), F.lit(0.0)).alias("sums"))
