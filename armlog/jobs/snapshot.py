@@ -15,6 +15,7 @@ from armlog.sources.tables import (
     check_schema,
     configured_source,
     is_database,
+    read_own_table,
     read_table,
     table_path,
     write_by_experiment,
@@ -33,7 +34,8 @@ def snapshot_source_tables(
     The source, by default the one in the settings, is refused unless it has the declared columns
     and types. The log is partitioned by experiment and clustered by variable, so that jobs skip
     what they do not need. A rerun replaces every table whole. Once the row counts agree with the
-    source, a manifest with one row per experiment and month is stored and returned.
+    source, a manifest with one row per experiment and month is stored and returned. The copy has
+    the declared names, so it is read without the settings that map the source's.
     """
     source = source or configured_source(spark)
     output = output or scratch_folder(spark, "snapshot")
@@ -51,7 +53,7 @@ def snapshot_source_tables(
     write_by_experiment(log, table_path(output, "value_log"))
     for name in CATALOG_KEYS:
         tables[name].write.parquet(table_path(output, name), mode="overwrite")
-    stored = {name: read_table(spark, output, name) for name in tables}
+    stored = {name: read_own_table(spark, output, name) for name in tables}
     if (found := _row_counts(stored)) != expected:
         raise IncompleteCopy(f"the source has the rows {expected}, but {found} were stored")
 

@@ -5,10 +5,12 @@ settings apply:
 
 ``spark.armlog.source``
     The source to use where a job is given none.
+``spark.armlog.table.<table>``, ``spark.armlog.column.<table>.<column>``
+    What the source, of either kind, calls a table or a column; by default the same.
 ``spark.armlog.jdbc.option.<name>``
     An option of Spark's JDBC source, such as ``user`` or ``password``.
 ``spark.armlog.jdbc.table.<table>``
-    The table, view or parenthesised query that supplies ``<table>``; by default its own name.
+    A view or parenthesised query that supplies ``<table>`` from a database.
 ``spark.armlog.stream.maxBytesPerTrigger``
     How many bytes of input one batch of a stream takes; by default all that have arrived.
 """
@@ -16,18 +18,24 @@ settings apply:
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from armlog.functions.times import as_utc
-from armlog.sources.files import is_folder
+from armlog.sources.files import exists, is_folder
 from armlog.sources.schemas import CATALOG_KEYS, SCHEMAS
 from armlog.sources.scratch import as_lookup
 
 SOURCE_SETTING = "spark.armlog.source"
+_TABLE_PREFIX = "spark.armlog.table."
+_COLUMN_PREFIX = "spark.armlog.column."
 _JDBC_OPTION_PREFIX = "spark.armlog.jdbc.option."
 _JDBC_TABLE_PREFIX = "spark.armlog.jdbc.table."
 _JDBC_DEFAULTS = {"fetchsize": "10000", "numPartitions": "16", "preferTimestampNTZ": "true"}
+# By default, a stream ignores a new file that was last changed a week before the newest one.
+_ANY_FILE_AGE = "365000d"
 
 
 class SchemaMismatch(ValueError):
@@ -47,6 +55,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_own_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that this library wrote, which has the declared names whatever the settings map."""
+    schema = SCHEMAS[name]
+    return _read_declared(spark.read, table_path(folder, name), schema, schema.names)
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One table of ``source``, with its declared schema if it has one."""
     schema = SCHEMAS.get(name)
@@ -54,12 +68,15 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         return _read_as_stored(spark, source, name)
     if is_database(source):
         stored = _read_as_stored(spark, source, name)
+        stored = stored.select(*map(_column, _stored_columns(spark, source, name)))
+        stored = stored.toDF(*schema.names)
         zoned = (name for name, kind in stored.dtypes if kind == "timestamp")
         stored = stored.withColumns({name: as_utc(F.col(name)) for name in zoned})
         table = stored.select(*(F.col(field.name).cast(field.dataType) for field in schema))
         # A database reports no sizes, so Spark would never choose to broadcast a catalog.
         return as_lookup(table) if name in CATALOG_KEYS else table
-    return spark.read.schema(schema).parquet(table_path(source, name)).select(*schema.names)
+    path = table_path(source, _stored_table(spark, name))
+    return _read_declared(spark.read, path, schema, _stored_columns(spark, source, name))
 
 
 def local_table(spark: SparkSession, **texts: Iterable[str]) -> DataFrame:
@@ -77,7 +94,8 @@ def write_by_experiment(rows: DataFrame, path: str) -> DataFrame:
 
 def check_schema(spark: SparkSession, source: str, name: str) -> None:
     """Raise ``SchemaMismatch`` unless the table is stored with exactly its declared columns."""
-    declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
+    kinds = (field.dataType.simpleString() for field in SCHEMAS[name])
+    declared = dict(zip(_stored_columns(spark, source, name), kinds))
     stored = _read_as_stored(spark, source, name)
     found = dict(stored.dtypes)
     # A partition column is stored in folder names only, so it has no type of its own.
@@ -87,17 +105,28 @@ def check_schema(spark: SparkSession, source: str, name: str) -> None:
         raise SchemaMismatch(f"{name} has the columns {found}, expected {declared}")
 
 
+def check_mapping(spark: SparkSession, source: str) -> None:
+    """Raise ``SchemaMismatch`` if a setting maps from or to a table or column that is missing."""
+    tables = {_TABLE_PREFIX + name: name for name in SCHEMAS}
+    tables |= {f"{_COLUMN_PREFIX}{n}.{column}": n for n in SCHEMAS for column in SCHEMAS[n].names}
+    for setting in spark.conf.getAll:
+        if setting in tables:
+            read_table(spark, source, tables[setting])
+        elif setting.startswith((_TABLE_PREFIX, _COLUMN_PREFIX)):
+            raise SchemaMismatch(f"{setting} maps no known table or column")
+
+
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A table of a folder as a stream that follows the files added to it."""
-    schema = SCHEMAS[name]
-    reader = spark.readStream.schema(schema)
+    """A table of a folder as a stream that follows the files added to it, however old they are."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if batch_bytes := spark.conf.get("spark.armlog.stream.maxBytesPerTrigger", None):
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    path = table_path(source, name)
+    table, columns = _stored_table(spark, name), _stored_columns(spark, source, name)
+    path = table_path(source, table)
     if not is_folder(spark, path):
         # A stream takes a single file only if a pattern names it.
-        path = table_path(source, f"{{{name}}}")
-    return reader.parquet(path).select(*schema.names)
+        path = table_path(source, f"{{{table}}}")
+    return _read_declared(reader, path, SCHEMAS[name], columns)
 
 
 def jdbc_options(spark: SparkSession, url: str, name: str) -> dict[str, str]:
@@ -108,7 +137,7 @@ def jdbc_options(spark: SparkSession, url: str, name: str) -> dict[str, str]:
         for key, value in settings.items()
         if key.startswith(_JDBC_OPTION_PREFIX)
     }
-    table = settings.get(_JDBC_TABLE_PREFIX + name, name)
+    table = settings.get(_JDBC_TABLE_PREFIX + name, _stored_table(spark, name))
     return {**_JDBC_DEFAULTS, **given, "url": url, "dbtable": table}
 
 
@@ -117,20 +146,55 @@ def is_database(source: str) -> bool:
     return source.startswith("jdbc:")
 
 
+def _stored_table(spark: SparkSession, name: str) -> str:
+    return spark.conf.get(_TABLE_PREFIX + name, name)
+
+
+def _stored_column(spark: SparkSession, name: str, column: str) -> str:
+    return spark.conf.get(f"{_COLUMN_PREFIX}{name}.{column}", column)
+
+
+def _stored_columns(spark: SparkSession, source: str, name: str) -> list[str]:
+    """What the source calls the declared columns. A missing one would be read as all null."""
+    columns = [_stored_column(spark, name, column) for column in SCHEMAS[name].names]
+    if columns != SCHEMAS[name].names or _stored_table(spark, name) != name:
+        found = {column.lower() for column in _read_as_stored(spark, source, name).columns}
+        if missing := [column for column in columns if column.lower() not in found]:
+            raise SchemaMismatch(f"{_stored_table(spark, name)} lacks the columns {missing}")
+    return columns
+
+
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def _read_declared(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, columns: list[str]
+) -> DataFrame:
+    stored = StructType([StructField(name, field.dataType) for name, field in zip(columns, schema)])
+    renamed = (_column(name).alias(field.name) for name, field in zip(columns, schema))
+    return reader.schema(stored).parquet(path).select(*(columns if stored == schema else renamed))
+
+
 def _read_as_stored(spark: SparkSession, source: str, name: str) -> DataFrame:
     if not is_database(source):
-        return spark.read.parquet(table_path(source, name))
+        path = table_path(source, stored := _stored_table(spark, name))
+        if stored != name and not exists(spark, path):
+            raise SchemaMismatch(f"{name} is mapped to the missing table {stored}")
+        return spark.read.parquet(path)
     options = jdbc_options(spark, source, name)
     table = spark.read.format("jdbc").options(**options).load()
-    return _read_by_id_range(table, options) if name == "value_log" else table
+    if name != "value_log":
+        return table
+    return _read_by_id_range(table, options, _stored_column(spark, name, "id"))
 
 
-def _read_by_id_range(table: DataFrame, options: dict[str, str]) -> DataFrame:
+def _read_by_id_range(table: DataFrame, options: dict[str, str], key: str) -> DataFrame:
     """Read the log over parallel connections, up to the highest id that it holds now."""
     reader = table.sparkSession.read.format("jdbc").options(**options)
-    bounds = f"(SELECT min(id) AS low, max(id) AS high FROM {options['dbtable']}) bounds"
+    bounds = f"(SELECT min({key}) AS low, max({key}) AS high FROM {options['dbtable']}) bounds"
     low, high = reader.options(dbtable=bounds).load().first()
     if low is None:
         return table
-    ranges = {**options, "partitionColumn": "id", "lowerBound": low, "upperBound": high + 1}
-    return reader.options(**ranges).load().where(F.col("id") <= high)
+    ranges = {**options, "partitionColumn": key, "lowerBound": low, "upperBound": high + 1}
+    return reader.options(**ranges).load().where(_column(key) <= high)
