@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from armlog.functions.values import present
 from armlog.plans.changes import keeps_row, rejection, valid_changes, winning_changes
 from armlog.sources.schemas import LOG_COLUMNS
-from armlog.sources.scratch import scratch_folder
+from armlog.sources.scratch import materialize, scratch_folder
 from armlog.sources.stored import StoredTable
 from armlog.sources.tables import read_table
 
@@ -15,14 +15,14 @@ class StoredLog:
     """Three stored tables in one folder, which take each batch of changes together.
 
     ``log`` has the rows, each with the ``change_id`` that set it. ``seen`` has every valid change
-    so far, so that an older one that arrives later cannot undo a newer one. ``quarantine`` has
-    the invalid changes with a ``reason``. Applying changes writes in proportion to their number
-    and never reads or rewrites the log.
+    so far, once, so that an older one that arrives later cannot undo a newer one. ``quarantine``
+    has the invalid changes with a ``reason``. A batch writes only its new changes, and reads only
+    the buckets of ``seen`` that its ids fall into.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.log = StoredTable(spark, f"{folder}/log", ["id"])
-        self.seen = StoredTable(spark, f"{folder}/seen")
+        self.seen = StoredTable(spark, f"{folder}/seen", grouped_by=["id"])
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", ["change_id"])
 
     def start(self, rows: DataFrame) -> None:
@@ -34,12 +34,14 @@ class StoredLog:
         """Store what ``changes`` do. Batches count from 0; writing the log marks one as done."""
         rejected = changes.withColumn("reason", rejection()).where(present("reason"))
         self.quarantine.merge(rejected.distinct(), batch)
-        self.seen.merge(valid_changes(changes).select("id", "change_id").distinct(), batch)
+        entries = valid_changes(changes).select("id", "change_id").distinct()
         winners = winning_changes(changes)
         if batch:
-            offers = winners.selectExpr("id", "change_id AS offered")
-            outdated = self.seen.read(batch - 1).join(offers, "id").where("change_id >= offered")
-            winners = winners.join(outdated.select("id").distinct(), "id", "left_anti")
+            known = materialize(self.seen.read_groups(entries, batch - 1))
+            entries = entries.join(known, entries.columns, "left_anti")
+            newest = known.groupBy("id").agg(F.max("change_id").alias("newest"))
+            winners = winners.join(newest, "id", "left").where("nvl(change_id > newest, true)")
+        self.seen.merge(entries, batch)
         self.log.merge(winners, batch + 1, keep=keeps_row(), columns=[*LOG_COLUMNS, "change_id"])
 
 

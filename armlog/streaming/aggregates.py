@@ -14,7 +14,6 @@ from armlog.plans.log import ExperimentLog
 from armlog.sources.scratch import scratch_folder
 from armlog.sources.stored import StoredTable
 from armlog.sources.tables import stream_table
-from armlog.streaming.history import on_touched_days
 from armlog.streaming.runner import run_stream, with_fixed_rewards
 
 
@@ -24,25 +23,28 @@ def stream_latest_contexts(
     """Keep each learner's current value of every context variable, as a policy would look it up.
 
     The latest time wins (ties: highest id), so an older row that arrives later changes nothing.
+    The values are held in the stored table only, and a batch reads just the buckets it touches.
     """
     output = output or scratch_folder(spark, "stream")
     log = with_fixed_rewards(ExperimentLog.read(spark, source), output)
     keys = ["experiment_id", "learner_id", "variable_id"]
-    context = F.struct(
-        F.col("id").alias("context_value_id"),
-        F.col("value").alias("context_value"),
-        F.col("timestamp").alias("context_time"),
-        is_imputed().alias("context_imputed"),
-    )
-    latest = (
-        log.classify(stream_table(spark, source, "value_log"))
-        .where(Kind.CONTEXT.rows & present("learner_id", "timestamp"))
-        .groupBy(*keys)
-        .agg(F.max_by(context, F.struct("timestamp", "id")).alias("latest"))
-        .select(*keys, "latest.*")
-    )
-    table = StoredTable(spark, f"{output}/contexts", keys)
-    run_stream(latest, output, table.merge)
+    table = StoredTable(spark, f"{output}/contexts", keys, grouped_by=keys)
+
+    def process(rows: DataFrame, batch: int) -> None:
+        contexts = log.classify(rows).where(Kind.CONTEXT.rows & present("learner_id", "timestamp"))
+        offers = contexts.select(
+            *keys,
+            F.col("id").alias("context_value_id"),
+            F.col("value").alias("context_value"),
+            F.col("timestamp").alias("context_time"),
+            is_imputed().alias("context_imputed"),
+        )
+        if batch:
+            offers = offers.unionByName(table.read_groups(offers, batch - 1))
+        latest = F.max_by(F.struct(*offers.columns), F.struct("context_time", "context_value_id"))
+        table.merge(offers.groupBy(*keys).agg(latest.alias("latest")).select("latest.*"), batch)
+
+    run_stream(stream_table(spark, source, "value_log"), output, process)
     return table.read()
 
 
@@ -59,16 +61,13 @@ def stream_hourly_arm_counts(
     log = ExperimentLog.read(spark, source).with_rows(stream_table(spark, source, "value_log"))
     assignments = log.assignments().where(present("timestamp"))
     hour = ["experiment_id", "hour_start"]
-    visits = StoredTable(spark, f"{output}/visits")
+    visits = StoredTable(spark, f"{output}/visits", grouped_by=hour)
     counts = StoredTable(spark, f"{output}/counts", hour)
 
     def process(rows: DataFrame, batch: int) -> None:
         arrived = rows.groupBy(*hour, "arm", "learner_id").count()
-        stamps = {"day": F.to_date("hour_start"), "batch": F.lit(batch)}
-        visits.merge(arrived.withColumns(stamps), batch)
-        seen = visits.read(batch)
-        if batch:
-            seen = on_touched_days(seen, seen.where(F.col("batch") == batch), [*hour, "day"])
+        visits.merge(arrived, batch)
+        seen = visits.read_groups(rows, batch) if batch else visits.read(batch)
         totals = seen.groupBy(*hour, "arm").agg(
             F.sum("count").alias("n_assignments"),
             F.count_distinct("learner_id").alias("n_learners"),

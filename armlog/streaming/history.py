@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from armlog.functions.values import is_true, present
 from armlog.operators.skew import lookup_join
-from armlog.plans.catalog import restrict
 from armlog.plans.kinds import LEARNER, Kind
 from armlog.plans.log import ClassifiedRows
-from armlog.sources.scratch import Lookup, as_lookup, materialize
+from armlog.sources.scratch import Lookup, materialize
 from armlog.sources.stored import StoredTable
 
 
@@ -20,34 +19,35 @@ class History:
     """Log rows with their ``kind`` and the number of the ``batch`` that brought them."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.table = StoredTable(spark, f"{output}/history")
+        self.table = StoredTable(spark, f"{output}/history", grouped_by=LEARNER)
 
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the ``rows`` of a batch, and return them as stored."""
         self.table.merge(rows.withColumn("batch", F.lit(batch)), batch)
-        return self.table.read(batch).where(F.col("batch") == batch)
+        return self.table.read_folder(batch).where(F.col("batch") == batch)
 
     def open_ends(self, seeds: DataFrame, batch: int) -> ClassifiedRows:
         """The rows needed to match again every assignment that ``seeds`` could affect.
 
         A learner's last reward before their earliest seed closes all assignments before it. Only
         what follows that reward is returned, with the latest context of each variable before it.
-        A busy learner's past is thus scanned and aggregated, but not sorted or rewritten.
+        Only the buckets of the seeds' learners are read, once. A busy learner's past is aggregated,
+        but not sorted or matched again.
         """
-        rows, time, closed = self.table.read(batch), F.col("timestamp"), F.col("closed")
         if batch == 0:
-            return ClassifiedRows(rows)
+            return ClassifiedRows(self.table.read(batch))
+        time, closed = F.col("timestamp"), F.col("closed")
         matchable = present("learner_id", "timestamp")
-        starts = Lookup.of(seeds.where(matchable).groupBy(*LEARNER).agg(F.min(time).alias("start")))
-        experiments = starts.rows.select("experiment_id").distinct()
-        rows = restrict(rows.where(matchable), experiments, "experiment_id")
+        by_learner = seeds.where(matchable).groupBy(*LEARNER)
+        starts = Lookup.measured(by_learner.agg(F.min(time).alias("start")))
+        rows = materialize(self.table.read_groups(starts.rows, batch).where(matchable))
         closing = (
             lookup_join(rows.where(Kind.REWARD.rows), starts, LEARNER, "id")
             .where(time < F.col("start"))
             .groupBy(*LEARNER)
             .agg(F.max(time).alias("closed"))
         )
-        ends = Lookup.of(starts.rows.join(closing, LEARNER, "left"))
+        ends = Lookup.measured(starts.rows.join(closing, LEARNER, "left"))
         touched = lookup_join(rows, ends, LEARNER, "id")
         past = is_true(F.when(Kind.REWARD.rows, time <= closed).otherwise(time < closed))
         known = (
@@ -59,10 +59,3 @@ class History:
         recent = touched.where(~past).select(*rows.columns)
         needed = recent.unionByName(known).unionByName(seeds.where(~matchable))
         return ClassifiedRows(materialize(needed))
-
-
-def on_touched_days(stored: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``stored`` rows whose ``keys`` occur in ``arrived``. The key ``day`` prunes the scan."""
-    touched = as_lookup(arrived.select(*keys).distinct())
-    of_days = restrict(stored, touched.select("day").distinct(), "day")
-    return of_days.join(touched, keys, "left_semi")

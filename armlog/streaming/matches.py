@@ -6,7 +6,7 @@ the current result. Reward variables are fixed when a stream first starts.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlog.functions.values import is_among, is_true, present
@@ -16,7 +16,7 @@ from armlog.plans.matching import if_credited, latency_hours, match_assignments,
 from armlog.sources.scratch import scratch_folder
 from armlog.sources.stored import StoredTable
 from armlog.sources.tables import stream_table
-from armlog.streaming.history import History, on_touched_days
+from armlog.streaming.history import History
 from armlog.streaming.runner import run_stream, with_fixed_rewards
 
 
@@ -62,7 +62,7 @@ def stream_latency_monitor(
     log = with_fixed_rewards(ExperimentLog.read(spark, source), output)
     history = History(spark, output)
     day = ["experiment_id", "day"]
-    latencies = StoredTable(spark, f"{output}/latencies", [*day, "reward_value_id"])
+    latencies = StoredTable(spark, f"{output}/latencies", [*day, "reward_value_id"], grouped_by=day)
     summary = StoredTable(spark, f"{output}/summary", day)
 
     def process(rows: DataFrame, batch: int) -> None:
@@ -75,9 +75,7 @@ def stream_latency_monitor(
         hours = credited.withColumns({"day": F.to_date("reward_time"), "hours": latency_hours()})
         latencies.replace(rewards, hours.select(*latencies.keys, "hours"), batch)
 
-        stored = latencies.read(batch)
-        if batch:
-            stored = on_touched_days(stored, rewards, day)
+        stored = latencies.read_groups(rewards, batch) if batch else latencies.read(batch)
         figures = stored.groupBy(*day).agg(
             F.count("*").alias("n"),
             F.avg("hours").alias("mean_diff_hrs"),
@@ -101,19 +99,25 @@ def stream_overdue_assignments(
     log = with_fixed_rewards(ExperimentLog.read(spark, source), output)
     history = History(spark, output)
     clocks = StoredTable(spark, f"{output}/clock")
+    waiting = StoredTable(spark, f"{output}/waiting")
     overdue = StoredTable(spark, f"{output}/overdue", ["assignment_id"])
     columns = ["assignment_id", "experiment_id", "learner_id", "deadline"]
     allowed = timedelta(hours=hours)
 
+    def clock(batch: int) -> Column:
+        latest = clocks.read(batch).agg(F.max("time").cast("string")).first()[0]
+        return F.lit(latest).cast("timestamp_ntz")
+
     def process(rows: DataFrame, batch: int) -> None:
-        seeds = history.add(_matchable(log, rows), batch)
-        clocks.merge(rows.agg(F.max("timestamp").alias("time")), batch)
-        now = clocks.read(batch).agg(F.max("time")).scalar()
+        seeds, time = history.add(_matchable(log, rows), batch), F.col("timestamp")
+        clocks.merge(rows.agg(F.max(time).alias("time")), batch)
+        now = clock(batch)
+        # Files of recent times only, of which a filter on the time skips all but the last few.
+        not_due = seeds.where(Kind.ASSIGNMENT.rows & (time > now - allowed))
+        waiting.merge(not_due.hint("rebalance").sortWithinPartitions(time), batch)
         if batch:
-            before = clocks.read(batch - 1).agg(F.max("time")).scalar()
-            fell_due = F.col("timestamp").between(before - allowed, now - allowed)
-            earlier = history.table.read(batch - 1)
-            seeds = seeds.unionByName(earlier.where(Kind.ASSIGNMENT.rows & fell_due))
+            fell_due = (time > clock(batch - 1) - allowed) & (time <= now - allowed)
+            seeds = seeds.unionByName(waiting.read(batch - 1).where(fell_due))
         affected = history.open_ends(seeds, batch)
         deadline = F.col("arm_time") + allowed
         matched = match_assignments(affected, credit=False).withColumn("deadline", deadline)

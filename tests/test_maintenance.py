@@ -5,12 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from armlog.jobs.refresh import refresh_datasets_after_changes
-from armlog.jobs.snapshot import snapshot_source_tables
+from armlog.jobs.snapshot import IncompleteCopy, snapshot_source_tables
 from armlog.jobs.upsert import StoredLog, upsert_value_log
 from armlog.reports.rewards import assignment_first_reward
 from armlog.sources.schemas import CATALOG_KEYS
 from armlog.sources.stored import StoredTable
-from armlog.sources.tables import SchemaMismatch, check_schema, read_table
+from armlog.sources.tables import SchemaMismatch, check_schema, read_table, write_by_experiment
 from armlog.statements import statement_of, with_terms
 from armlog.streaming.aggregates import stream_hourly_arm_counts
 from tests.support.compare import assert_same, run_sql
@@ -43,6 +43,20 @@ def test_a_source_of_another_shape_is_refused(spark, tmp_path, columns):
     assert not (tmp_path / "copy").exists()
 
 
+def test_a_short_copy_gets_no_manifest_and_a_rerun_mends_it(spark, messy, tmp_path, monkeypatch):
+    def lose_rows(rows, path):
+        return write_by_experiment(rows.where("id % 2 = 0"), path)
+
+    with monkeypatch.context() as patch, pytest.raises(IncompleteCopy):
+        patch.setattr("armlog.jobs.snapshot.write_by_experiment", lose_rows)
+        snapshot_source_tables(spark, messy, str(tmp_path))
+    assert not (tmp_path / "manifest.parquet").exists()
+    # Made up for the test: the remains of a write that was stopped.
+    (tmp_path / "value_log.parquet" / "experiment_id=1" / "part-9.parquet").write_text("cut off")
+    snapshot_source_tables(spark, messy, str(tmp_path))
+    assert_same(*(read_table(spark, source, "value_log") for source in (str(tmp_path), messy)))
+
+
 def test_a_snapshot_does_not_overwrite_its_source(spark, messy):
     with pytest.raises(ValueError, match="its own source"):
         snapshot_source_tables(spark, messy, f"file://{messy}/")
@@ -50,13 +64,23 @@ def test_a_snapshot_does_not_overwrite_its_source(spark, messy):
 
 def test_applying_a_feed_again_changes_nothing(spark, messy, tmp_path):
     first = upsert_value_log(spark, messy, str(tmp_path)).toArrow()
-    quarantine = StoredLog(spark, str(tmp_path)).quarantine
-    rejected = quarantine.read().toArrow()
+    stored = StoredLog(spark, str(tmp_path))
+    rejected, seen = stored.quarantine.read().toArrow(), stored.seen.read().toArrow()
     assert_same(upsert_value_log(spark, messy, str(tmp_path)), first)
-    assert_same(quarantine.read(), rejected)
+    assert_same(stored.quarantine.read(), rejected)
+    assert_same(stored.seen.read(), seen)
+
 
+def test_refreshed_rows_equal_a_full_rebuild_after_a_stop(spark, messy, tmp_path, monkeypatch):
+    def stop(*_):
+        # Made up for the test: the remains of a write that was stopped.
+        (tmp_path / "dataset" / "version=1").mkdir()
+        (tmp_path / "dataset" / "version=1" / "part-0.parquet").write_text("cut off")
+        raise InterruptedError
 
-def test_refreshed_rows_equal_a_full_rebuild(spark, messy, tmp_path):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("armlog.jobs.refresh.checkpointed", stop)
+        refresh_datasets_after_changes(spark, messy, str(tmp_path))
     assert not refresh_datasets_after_changes(spark, messy, str(tmp_path)).isEmpty()
     assert refresh_datasets_after_changes(spark, messy, str(tmp_path)).isEmpty()
     rebuilt = "WITH value_log AS (FROM changed_log) FROM ($log_terms FROM dataset)"

@@ -24,7 +24,7 @@ from armlog.sources.scratch import (
 from armlog.sources.stored import StoredTable
 from armlog.sources.tables import local_table, read_table
 from tests.support.compare import assert_rows, rows_of
-from tests.support.sessions import run_all, session_with
+from tests.support.sessions import rows_read, run_all, session_with
 
 
 def test_a_stored_table_shows_every_version_as_it_was(spark, tmp_path):
@@ -39,6 +39,20 @@ def test_a_stored_table_shows_every_version_as_it_was(spark, tmp_path):
     reopened = StoredTable(spark, str(tmp_path), ["key"], fan_in=2)
     for version, found in run_all(lambda n: rows_of(reopened.read(n)), range(10)).items():
         assert_rows(found.result(), list(states[version + 1].items()))
+    in_use = {Path(file).parent.name for n in (7, 8, 9) for file in reopened.read(n).inputFiles()}
+    obsolete = {Path(folder).name for folder in reopened.obsolete_folders()}
+    assert obsolete == {f"version={n}" for n in range(1, 10)} - in_use
+    assert "version=0" not in in_use
+
+
+def test_small_changes_leave_the_base_alone_and_groups_are_read_apart(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["id"], fan_in=2, grouped_by=["id"])
+    table.merge(spark.range(20_000).selectExpr("id", "md5(string(id)) AS text"))
+    for version in range(1, 6):
+        table.merge(spark.range(version, 6).selectExpr("id", f"'{version}' AS text"))
+    folders = {Path(file).parents[1].name for file in table.read().inputFiles()}
+    assert folders == {"version=0", "version=4", "version=5"}
+    assert rows_of(table.read_groups(spark.range(2, 6), 4)) == list(zip(range(2, 6), "2344"))
 
 
 def test_an_unfinished_version_does_not_count(spark, tmp_path):
@@ -76,12 +90,18 @@ def test_a_cluster_has_to_name_a_shared_folder():
 
 
 @pytest.mark.parametrize(("n_rows", "broadcast"), [(5, True), (6, False)])
-def test_only_a_small_lookup_is_broadcast_and_none_is_cut_short(spark, n_rows, broadcast):
-    lookup = Lookup.of(session_with(spark, maxBroadcastRows=5).range(n_rows))
+@pytest.mark.parametrize("make", [Lookup.of, Lookup.measured])
+def test_only_a_small_lookup_is_broadcast_and_none_is_cut_short(spark, make, n_rows, broadcast):
+    lookup = make(session_with(spark, maxBroadcastRows=5).range(n_rows))
     assert (lookup.local is not None) == broadcast
     assert lookup.rows.count() == n_rows
 
 
+def test_wide_rows_are_computed_once_and_never_fetched(spark):
+    rows = spark.range(20).selectExpr("transform(sequence(1, 100000), n -> xxhash64(id, n)) AS a")
+    assert rows_read(spark, lambda: Lookup.measured(rows)) == [20]
+
+
 def test_a_lookup_may_hold_null_structs_with_required_fields(spark):
     rows = spark.range(2).selectExpr("if(id = 0, struct(id), NULL) AS one", "array(one) AS many")
     assert_rows(rows_of(Lookup.of(rows).rows), [((0,), ((0,),)), (None, (None,))])
@@ -93,10 +113,11 @@ def test_a_long_list_restricts_like_a_short_one(spark):
 
 def test_a_database_log_is_read_in_id_ranges_and_in_utc(spark, monkeypatch):
     """No database is involved: the reader's ``load`` is replaced, and the address is made up."""
-    settings = {"jdbc.option.user": "analyst", "jdbc.table.value_log": "logged_values"}
+    settings = {"jdbc.option.user": "analyst", "table.value_log": "logged_values"}
+    settings |= {"column.value_log.id": "row_id", "column.value_log.timestamp": "logged at"}
     session, loads = session_with(spark, **settings), []
     instant = datetime(2024, 11, 3, 5, 30, tzinfo=UTC)
-    columns = {name: F.lit(None) for name in LOG_COLUMNS[1:]} | {"timestamp": F.lit(instant)}
+    columns = {name: F.lit(None) for name in LOG_COLUMNS[1:-1]} | {"logged at": F.lit(instant)}
 
     def options(reader, **given):
         reader.given = getattr(reader, "given", {}) | given
@@ -104,9 +125,9 @@ def test_a_database_log_is_read_in_id_ranges_and_in_utc(spark, monkeypatch):
 
     def load(reader):
         loads.append(reader.given)
-        if "min(id)" in reader.given["dbtable"]:
+        if "min(row_id)" in reader.given["dbtable"]:
             return session.sql("SELECT 10L, 11L")
-        return session.range(10, 13).withColumns(columns)
+        return session.range(10, 13).toDF("row_id").withColumns(columns)
 
     monkeypatch.setattr(DataFrameReader, "options", options)
     monkeypatch.setattr(DataFrameReader, "load", load)
@@ -114,5 +135,5 @@ def test_a_database_log_is_read_in_id_ranges_and_in_utc(spark, monkeypatch):
 
     naive = instant.replace(tzinfo=None)
     assert rows_of(log, "id", "timestamp") == [(10, naive), (11, naive)]
-    ranges = {"partitionColumn": "id", "lowerBound": 10, "upperBound": 12}
+    ranges = {"partitionColumn": "row_id", "lowerBound": 10, "upperBound": 12}
     assert loads[-1].items() >= {"user": "analyst", "dbtable": "logged_values", **ranges}.items()

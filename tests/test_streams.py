@@ -1,6 +1,8 @@
 """Streams end at the batch result, whatever the order of arrival and wherever they stop."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -11,10 +13,11 @@ from armlog.jobs.upsert import StoredLog
 from armlog.plans.log import ExperimentLog
 from armlog.sources.stored import StoredTable
 from armlog.statements import statement_of, with_terms
+from armlog.streaming.history import History
 from armlog.streaming.runner import with_fixed_rewards
 from tests.support.compare import assert_same, rows_of, run_sql
 from tests.support.messy import messy_tables
-from tests.support.sessions import run_all, session_with
+from tests.support.sessions import rows_read, run_all, session_with
 from tests.support.tables import add_rows, at, write_source
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -54,8 +57,9 @@ def replayed(spark, messy, tmp_path_factory):
         output = str(root / name / "output")
         with_fixed_rewards(ExperimentLog.read(session, messy), output)
         early = STREAMS[name](session, source, output).count()
-        for rows in others:
-            add_rows(source, fed, rows)
+        # The later files keep old times, as those of a backfill do.
+        for days, rows in zip((32, 31, 30), others):
+            os.utime(add_rows(source, fed, rows), (0, time.time() - days * 86_400))
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             STREAMS[name](session, source, output)
         return early, STREAMS[name](session, source, output).toArrow(), output
@@ -78,3 +82,19 @@ def test_the_stored_log_and_its_quarantine(spark, replayed, messy):
     invalid = "SELECT change_id FROM value_changes EXCEPT SELECT change_id FROM valid_changes"
     assert_same(stored.quarantine.read().select("change_id"), run_sql(messy, with_terms(invalid)))
     assert set(rows_of(stored.quarantine.read(), "reason")) == {("missing_id",), ("unknown_op",)}
+
+
+def test_a_batch_of_one_row_reads_one_bucket_of_the_history_once(spark, tmp_path):
+    rows = spark.range(32_001).selectExpr(
+        "id",
+        "id DIV 4 AS learner_id",
+        "1L AS experiment_id",
+        "1 + id % 3 AS variable_id",
+        "int(variable_id) AS kind",
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 SECOND AS timestamp",
+    )
+    history = History(spark, str(tmp_path))
+    history.add(rows.where("id <> 6"), 0)
+    late = history.add(rows.where("id = 6"), 1)
+    read = rows_read(spark, lambda: history.open_ends(late, 1).rows.count())
+    assert 1_500 < max(read) <= sum(read) < 2_500
