@@ -1,6 +1,7 @@
 -- The records of dataset files and their typed cells, in DuckDB's dialect.
 WITH split_lines AS (
     SELECT file_name, line_no,
+           regexp_full_match(',' || line, '(,("([^"]|"")*"|[^",]*))*') AS sound,
            CASE WHEN line = '' THEN []
                 ELSE regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1) END AS raw
     FROM dataset_lines
@@ -19,7 +20,7 @@ files AS (
     SELECT DISTINCT file_name FROM dataset_lines
 ),
 shapes AS (
-    SELECT r.file_name, r.line_no, coalesce(len(r.raw) = len(h.raw), false) AS shaped
+    SELECT r.file_name, r.line_no, r.sound, coalesce(len(r.raw) = len(h.raw), false) AS shaped
     FROM split_lines r LEFT JOIN split_lines h ON h.file_name = r.file_name AND h.line_no = 1
     WHERE r.line_no > 1
 ),
@@ -41,7 +42,7 @@ cells AS (
     WHERE shaped AND text <> ''
 ),
 records AS (
-    SELECT file_name, line_no, shaped,
+    SELECT file_name, line_no, shaped, sound,
            any_value(c) FILTER (name = 'assignment_id') AS assignment_id,
            any_value(c) FILTER (name = 'learner_id') AS learner_id,
            any_value(c) FILTER (name = 'policy') AS policy,
@@ -52,5 +53,5 @@ records AS (
            any_value(c) FILTER (name = 'reward') AS reward,
            any_value(c) FILTER (name = 'reward_time') AS reward_time
     FROM shapes LEFT JOIN cells c USING (file_name, line_no)
-    GROUP BY file_name, line_no, shaped
+    GROUP BY file_name, line_no, shaped, sound
 )
