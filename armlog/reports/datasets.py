@@ -13,7 +13,7 @@ from armlog.plans.dataset import (
     match_selection,
     outline_of,
 )
-from armlog.plans.kinds import COMMON_CONTEXTS, VARIABLE
+from armlog.plans.kinds import VARIABLE
 from armlog.plans.selection import Selection
 from armlog.sources.names import experiment_names
 from armlog.sources.tables import read_table
@@ -59,9 +59,12 @@ def experiment_dataset_wide(
     spark: SparkSession,
     source: str,
     names_file: str | None = None,
-    contexts: Sequence[str] = COMMON_CONTEXTS,
+    contexts: Sequence[str] = (),
 ) -> DataFrame:
-    """Pool the listed experiments' datasets in one wide table, with columns for ``contexts``."""
+    """Pool the listed experiments' datasets in one wide table.
+
+    It has four columns for each of ``contexts``, by default for every context that any dataset has.
+    """
     selection = _select(spark, source, names_file)
     return Datasets.build(selection, read_table(spark, source, "policies")).wide(contexts)
 
