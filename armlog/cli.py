@@ -8,7 +8,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
-from typing import get_origin
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,4 +76,5 @@ def _option(parameter: inspect.Parameter) -> dict:
     option = {"default": parameter.default, "help": "by default %(default)s"}
     if get_origin(parameter.annotation) is Sequence:
         return option | {"nargs": "*"}
-    return option | {"type": parameter.annotation if parameter.annotation in (int, float) else str}
+    kinds = (parameter.annotation, *get_args(parameter.annotation))
+    return option | {"type": next((kind for kind in (int, float) if kind in kinds), str)}
