@@ -6,12 +6,13 @@ The source of the files is a folder of CSV datasets, or a table folder with ``da
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlog.functions.values import present
+from armlog.functions.values import present, zero_if_null
 from armlog.jobs.download import Download
 from armlog.operators.slicing import Size
 from armlog.plans.records import DatasetRecords, text_of, value_of
 from armlog.reports.latency import summarise_latency
 from armlog.sources.names import experiment_names
+from armlog.sources.scratch import as_lookup
 
 _TIMES = ("arm_time", "reward_time")
 
@@ -31,12 +32,39 @@ def check_dataset_latency(spark: SparkSession, source: str) -> DataFrame:
     return summary.select("file_name", experiment, *summary.columns[1:])
 
 
+def check_listed_datasets(
+    spark: SparkSession, source: str, names_file: str | None = None
+) -> DataFrame:
+    """Summarise reward latency for each listed dataset, and tell which files need attention.
+
+    The ``status`` of a file is ``unlisted``, ``absent``, ``blank``, ``no_rewards`` or ``ok``. Only
+    listed files have figures, from the records that are intact and have two readable times.
+    """
+    records = DatasetRecords.read(spark, source, gapless=False)
+    names = experiment_names(spark, source, names_file).distinct()
+    listed = names.selectExpr("experiment || '.csv' AS file_name", "true AS listed")
+    intact = records.split().join(as_lookup(listed), "file_name").where("intact")
+    times = intact.select("file_name", *(value_of(name).alias(name) for name in _TIMES))
+    summary = summarise_latency(times, ["file_name"], Size(records.n_lines))
+    status = (
+        F.when(~present("listed"), "unlisted")
+        .when(~present("is_blank"), "absent")
+        .when(F.col("is_blank"), "blank")
+        .when(F.col("n") > 0, "ok")
+        .otherwise("no_rewards")
+    )
+    files = listed.join(records.files(), "file_name", "full")
+    return files.join(summary, "file_name", "left").select(
+        "file_name", status.alias("status"), *zero_if_null("n"), *summary.columns[2:]
+    )
+
+
 def download_and_check_latency(
     spark: SparkSession, source: str, names_file: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Download the listed datasets, then summarise reward latency from the written files."""
     download, names = Download(spark, source, output), experiment_names(spark, source, names_file)
-    download.run(names)
+    download.complete(names)
     return summarise_latency(download.records(names), ["experiment"])
 
 

@@ -3,13 +3,17 @@
 The source of the files is a folder of CSV datasets, or a table folder with ``dataset_lines``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from armlog.functions.csv_text import read_field
 from armlog.functions.values import present
 from armlog.plans.records import DatasetRecords, text_of, value_of
-from armlog.sources.schemas import CONTEXT, DATASET
+from armlog.sources.dataset_files import context_columns
+from armlog.sources.schemas import CONTEXT, CONTEXT_PREFIXES, DATASET
 from armlog.sources.scratch import as_lookup, materialize, scratch_folder
 from armlog.sources.stored import StoredTable
 
@@ -57,15 +61,47 @@ def unpivot_dataset_contexts(spark: SparkSession, source: str) -> DataFrame:
 
     There is one row per well-shaped record and context that has an id. Unreadable fields are null.
     """
+    return DatasetRecords.read(spark, source).contexts()
+
+
+def open_dataset(
+    spark: SparkSession, source: str, name: str, contexts: Sequence[str] = ()
+) -> DataFrame:
+    """Open the dataset of the experiment ``name`` as a typed wide table; no other one is read.
+
+    It has four columns for each of ``contexts``, by default for every context in the header.
+    Records that are cut off or misshapen are skipped, and an absent, empty or unreadable field is
+    null. An absent or blank file gives no rows.
+    """
+    records = DatasetRecords.read(spark, source, gapless=False, only=f"{name}.csv")
+    header = next((row.field_names for row in records.headers.take(1)), [])
 
-    def text(field: str) -> Column:
-        return F.get("fields", F.col("context")[field])
+    def typed(field: str, kind: DataType) -> Column:
+        text = F.get("fields", header.index(field)) if field in header else F.lit("")
+        return read_field(text, kind)
 
-    records = DatasetRecords.read(spark, source).split().where("well_shaped")
-    contexts = records.withColumn("context", F.explode("context_places"))
-    return contexts.where(text("value_id") != "").select(
-        "file_name",
-        "line_no",
-        F.col("context.name").alias("context_name"),
-        *(read_field(text(f.name), f.dataType).alias(f"context_{f.name}") for f in CONTEXT),
+    fixed = (typed(field.name, field.dataType).alias(field.name) for field in DATASET)
+    of_contexts = (
+        typed(CONTEXT_PREFIXES[field] + context, CONTEXT[field].dataType).alias(column)
+        for context, field, column in context_columns(spark, contexts or _contexts_in(header))
     )
+    return records.split().where("intact").select(*fixed, *of_contexts)
+
+
+def open_dataset_by_name(
+    spark: SparkSession,
+    source: str,
+    name: str = "ratios_trial_1",
+    contexts: Sequence[str] = ("prior_score", "motivation"),
+) -> DataFrame:
+    """Open one dataset with columns that do not depend on its file: those of ``contexts``."""
+    return open_dataset(spark, source, name, contexts)
+
+
+def _contexts_in(header: Sequence[str | None]) -> list[str]:
+    """The contexts that have any field, sorted. Prefixes that can mean only one thing go first."""
+    unexplained, contexts = set(header) - {None}, set()
+    for prefix in map(CONTEXT_PREFIXES.get, ("time", "imputed", "value_id", "value")):
+        contexts |= {name.removeprefix(prefix) for name in unexplained if name.startswith(prefix)}
+        unexplained -= {start + name for name in contexts for start in CONTEXT_PREFIXES.values()}
+    return sorted(contexts)

@@ -1,17 +1,22 @@
 """Reading folders of CSV datasets from anywhere, and loading them into tables."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
-from armlog.jobs.check import check_dataset_latency
-from armlog.jobs.load import load_dataset_files
+from armlog.jobs.check import check_dataset_latency, check_listed_datasets, validate_dataset_files
+from armlog.jobs.compare import compare_dataset_folders
+from armlog.jobs.load import load_dataset_files, open_dataset
 from armlog.sources.csv_records import read_records
 from armlog.sources.stored import StoredTable
 from tests.support.compare import assert_rows, assert_same, rows_of
-from tests.support.messy import FILES
-from tests.support.sessions import session_with
-from tests.support.tables import at, numbered
+from tests.support.messy import FILES, LATER_FILES
+from tests.support.sessions import rows_read, session_with
+from tests.support.tables import at, lines_of, numbered
+
+# Made up for the tests: several of the records below are cut off on purpose.
+HEADER = "assignment_id,arm,arm_time,reward_time"
+TIMES = f"{at(0)},{at(2)}"
 
 
 def write_files(folder, files, line_end="\n"):
@@ -37,6 +42,72 @@ def test_parts_form_one_file_with_one_header(spark, tmp_path):
     assert rows_of(read_records(spark, str(tmp_path))) == expected
 
 
+def test_a_record_cut_off_in_quotes_hides_no_other(spark, tmp_path):
+    records = [f"{n},A,{TIMES}" for n in range(104)]
+    records[1], records[102] = '1,"cut o', f'102,"x, y",{TIMES}'
+    folder = write_files(tmp_path / "files", {"cut.csv": [HEADER, *records]})
+    assert rows_of(check_dataset_latency(spark, folder), "n") == [(103,)]
+    assert rows_of(validate_dataset_files(spark, folder), "n_records", "n_misshapen") == [(104, 1)]
+
+
+@pytest.mark.parametrize("limit", [3, 1_000])
+def test_cut_records_beside_long_ones_and_files_with_hidden_names(spark, tmp_path, limit):
+    cut, long = '1,"cut o', f'2,"say\n""hi"",\n\nthen",{TIMES}'
+    files = {
+        "cuts.csv": [HEADER, cut, long, cut, f"3,A,{TIMES}", '4,"', long, long, cut, cut],
+        "_pilot.csv": ["a,b,c", '"x\n","y\n","z\n"', '"1","2","', '"1","2","3"'],
+        ".csv": ["a", '"\n"', '"\n"', '"\n"'],
+        "_[é] 100%.csv": ["a"],
+    }
+    folder = write_files(tmp_path / "files", files)
+    records = read_records(session_with(spark, maxGroupRows=limit), folder)
+    assert_rows(rows_of(records), lines_of(files))
+
+
+def test_the_names_file_decides_what_is_checked(spark, tmp_path):
+    rewarded = [HEADER, f"1,A,{TIMES}", f'2,5" disk,{TIMES}', f'3,A,{at(0)},"{at(9)}']
+    files = {"a.csv": rewarded, "A.csv": rewarded, "b.csv": ["", ""], "c .csv": [HEADER, "1,A,,"]}
+    names = tmp_path / "names.txt"
+    names.write_text("a\nb\nc \n\na\n")
+    found = check_listed_datasets(spark, write_files(tmp_path / "files", files), str(names))
+    assert rows_of(found, "file_name", "status", "n", "max_diff_hrs") == [
+        (".csv", "absent", 0, None),
+        ("A.csv", "unlisted", 0, None),
+        ("a.csv", "ok", 1, 2.0),
+        ("b.csv", "blank", 0, None),
+        ("c .csv", "no_rewards", 0, None),
+    ]
+
+
+def test_one_dataset_is_opened_with_all_its_contexts(spark, tmp_path):
+    folder = write_files(tmp_path / "files", FILES | {"other.csv": ["x"] * 5_000})
+    assert max(rows_read(spark, lambda: open_dataset(spark, folder, "wide").collect())) < 100
+    dataset = open_dataset(spark, folder, "wide")
+    assert dataset.columns[11::4] == ["context_time_M", "context_time_a,b", "context_time_m (2)"]
+    assert sorted(row[13:17] for row in dataset.where("`context_value_id_a,b` > 0").collect()) == [
+        (7, -0.5, datetime(2022, 1, 1), True),
+        (9, None, None, None),
+    ]
+    assert open_dataset(spark, folder, "Wide").isEmpty()
+
+
+def test_two_folders_are_compared_by_content_and_not_by_spelling(spark, tmp_path):
+    old, new = write_files(tmp_path / "old", FILES), write_files(tmp_path / "new", LATER_FILES)
+    found = compare_dataset_folders(spark, old, new, str(tmp_path))
+    found = found.where("file_name IN ('clean.csv.csv', 'old+100%.csv')")
+    assert rows_of(found.drop("file_name")) == [
+        ("1", 1, 0, "removed", ()),
+        ("1", 1, 1, "changed", ("arm",)),
+        ("2", 1, 0, "removed", ()),
+        ("3", 0, 1, "added", ()),
+        ("3", 1, 1, "changed", ("reward", "reward_time")),
+        ("9223372036854775807", 1, 0, "removed", ()),
+    ]
+    files, aside = (rows_of(spark.read.parquet(f"{tmp_path}/{t}")) for t in ("files", "unusable"))
+    assert {("failed.csv", "blank", "absent"), ("only header.csv", "present", "blank")} < set(files)
+    assert ("new", "wide.csv", 3, '2,,"') in aside
+
+
 def test_a_file_too_large_for_one_task_is_checked_exactly(spark, tmp_path):
     seconds = range(120_001)
     records = [f"{at(0)},{at(0) + timedelta(seconds=second)}" for second in seconds]

@@ -10,17 +10,19 @@ import pytest
 from armlog.jobs.check import check_dataset_latency, download_and_check_latency
 from armlog.jobs.download import (
     Download,
+    download_and_export,
     download_dataset_for_reward,
     download_experiment_datasets,
     export_context_values,
     resume_download,
 )
+from armlog.jobs.load import open_dataset
 from armlog.plans.dataset import Datasets
 from armlog.reports.datasets import download_status_report
 from armlog.sources.names import experiment_names
-from armlog.sources.tables import local_table
+from armlog.sources.tables import SchemaMismatch, local_table, read_table
 from tests.support import example
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, assert_same, rows_of
 from tests.support.sessions import session_with
 from tests.support.tables import at, numbered, write_source
 
@@ -183,6 +185,9 @@ def test_any_name_gets_an_output_of_its_own(spark, tmp_path, monkeypatch, unicod
     summary = download_and_check_latency(spark, source, output=str(tmp_path))
     assert_rows(rows_of(summary, "experiment", "n"), [(name, 1) for name in names])
     assert unicode_names or all(name.isascii() for name in datasets_in(tmp_path))
+    folder = str(tmp_path / "datasets")
+    assert_same(check_dataset_latency(spark, folder).drop("file_name"), summary)
+    assert open_dataset(spark, folder, names[3 if unicode_names else 7]).count() == 2
 
 
 def test_waves_give_the_same_folder(spark, source, downloaded, tmp_path):
@@ -191,6 +196,39 @@ def test_waves_give_the_same_folder(spark, source, downloaded, tmp_path):
     assert datasets_in(tmp_path) == datasets_in(downloaded[0])
 
 
+def test_a_stop_in_one_download_costs_one_wave(spark, source, downloaded, tmp_path, monkeypatch):
+    write = Datasets.write
+
+    def stop_at_the_largest(datasets, folder):
+        if not datasets.outline.where("experiment = 'main'").isEmpty():
+            raise InterruptedError
+        write(datasets, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Datasets, "write", stop_at_the_largest)
+        download_experiment_datasets(spark, source, output=str(tmp_path), rows_per_wave=10)
+    finished = {part: part.stat().st_mtime_ns for part in tmp_path.glob("datasets/*/part-*")}
+
+    runs = dict(rows_of(resume_download(spark, source, str(tmp_path)), "experiment", "written_by"))
+    assert runs == {"../missing": 1, "unanswered": 1, "two views": 1, "main": 2}
+    assert finished == {part: part.stat().st_mtime_ns for part in finished}
+    assert datasets_in(tmp_path) == datasets_in(downloaded[0])
+
+
+def test_a_source_with_names_of_its_own(spark, source, downloaded, tmp_path):
+    mapped = write_source(tmp_path / "source", **example.TABLES | {"value_log": []})
+    log = read_table(spark, source, "value_log").withColumnRenamed("experiment_id", "trial.id")
+    log.write.parquet(f"{mapped}/logged.parquet")
+    mapping = {"table.value_log": "logged", "column.value_log.experiment_id": "trial.id"}
+    counts = download_and_export(session_with(spark, **mapping), mapped, output=str(tmp_path))
+    assert rows_of(counts) == [("clicks", 5, 1, 1, 1), ("views", 6, 1, 3, 2)]
+    assert datasets_in(tmp_path) == datasets_in(downloaded[0])
+
+    for wrong in ("table.policies", "table.polices", "column.value_log.text", "column.policies.x"):
+        with pytest.raises(SchemaMismatch):
+            download_and_export(session_with(spark, **mapping, **{wrong: "absent"}), mapped)
+
+
 def test_the_export_is_written_and_replaced(spark, source, messy, tmp_path):
     export_context_values(spark, messy, output=str(tmp_path))
     values = export_context_values(spark, source, output=str(tmp_path))
