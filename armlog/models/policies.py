@@ -4,18 +4,16 @@ Models see only what was measured before an assignment; imputed defaults count a
 model is never applied to a learner that it was trained on.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlog.functions.times import week_of
-from armlog.functions.values import join_nulls_equal
 from armlog.models.features import with_known_values
+from armlog.models.propensity import with_propensity
 from armlog.models.reward_model import RewardModel
-from armlog.plans.catalog import with_name
-from armlog.plans.kinds import LEARNER, UNIFORM_POLICY, Kind
+from armlog.plans.kinds import LEARNER, Kind
 from armlog.plans.log import ExperimentLog
 from armlog.plans.matching import Matching, has_arm_outcome, outcome
-from armlog.sources.scratch import as_lookup, checkpointed
+from armlog.sources.scratch import checkpointed
 from armlog.sources.tables import read_table
 
 _EXPERIMENT = ["experiment_id"]
@@ -49,28 +47,35 @@ def doubly_robust_policy_value(spark: SparkSession, source: str) -> DataFrame:
 
     Learners are split in two, and each half gets the arms that a model of the other half
     recommends. The model's prediction is then corrected by its error on the assignments that did
-    get the recommended arm, weighted by the inverse of that arm's propensity. The estimate is
-    sound if either the model or the propensities are (Dudik, Langford and Li, 2011).
+    get the recommended arm, weighted by the inverse of that arm's propensity, which allows for the
+    contexts that the logging policy saw. The estimate is sound if either the model or the
+    propensities are (Dudik, Langford and Li, 2011).
 
     Gives per experiment the rewards ``n`` and ``n_learners``; the ``logged_value`` that was
     earned; the model's own ``model_value``; the corrected ``policy_value`` with its
-    ``std_error`` over learners and its 95% interval ``low`` to ``high``; and ``support``, the
-    share of rewards whose recommended arm was tried at all under the same policy at that time.
+    ``std_error`` over learners and its 95% interval ``low`` to ``high``; ``support``, the share of
+    rewards whose recommended arm was tried at all on similar learners at that time; and
+    ``effective_n``, the number of equally weighted rewards that the correction is worth.
     Estimates are null for an experiment whose learners all fall into one half.
     """
     examples = checkpointed(_examples(spark, source, has_arm_outcome()))
     half = F.pmod(F.xxhash64("learner_id"), F.lit(2))
-    model = RewardModel.fit(examples.withColumn("half", half), [*_EXPERIMENT, "half"])
+    training = examples.withColumn("half", half)
+    model = RewardModel.fit(training, [*_EXPERIMENT, "half"])
     advised = model.recommend(examples.withColumn("half", 1 - half))
-    weighed = _with_propensity(advised, examples, read_table(spark, source, "policies"))
+    policies = read_table(spark, source, "policies")
+    weighed = with_propensity(advised, training, model.scaling, policies)
 
-    error = F.expr("if(arm = recommended_arm, (reward - prediction) / propensity, 0)")
+    weight = F.expr("if(arm = recommended_arm, 1 / propensity, 0)")
+    error = weight * (F.col("reward") - F.col("prediction"))
     learners = weighed.groupBy(*LEARNER).agg(
         F.count("*").alias("size"),
         F.count("propensity").alias("supported"),
         F.sum("reward").alias("earned"),
         F.sum("prediction").alias("predicted"),
         F.sum(F.col("prediction") + error).alias("corrected"),
+        F.sum(weight).alias("weights"),
+        F.sum(weight**2).alias("squared_weights"),
     )
     size, corrected = F.col("size"), F.col("corrected")
     n = F.sum(size)
@@ -87,26 +92,10 @@ def doubly_robust_policy_value(spark: SparkSession, source: str) -> DataFrame:
         (value - _NORMAL_QUANTILE_975 * std_error).alias("low"),
         (value + _NORMAL_QUANTILE_975 * std_error).alias("high"),
         (F.sum("supported") / n).alias("support"),
+        F.try_divide(F.sum("weights") ** 2, F.sum("squared_weights")).alias("effective_n"),
     )
 
 
-def _with_propensity(advised: DataFrame, examples: DataFrame, policies: DataFrame) -> DataFrame:
-    """Add the recommended arm's share of the ``examples`` under the same policy in that week.
-
-    A uniform policy does not change, so all its weeks are pooled.
-    """
-    stratum = ["experiment_id", "policy_id", "period"]
-    period = F.when(~F.col("policy").eqNullSafe(UNIFORM_POLICY), week_of(F.col("arm_time")))
-
-    def in_strata(rows: DataFrame) -> DataFrame:
-        return with_name(rows, policies, "policy_id", "policy").withColumn("period", period)
-
-    drawn = in_strata(examples).groupBy(*stratum, F.col("arm").alias("recommended_arm")).count()
-    share = F.col("count") / F.sum("count").over(Window.partitionBy(*stratum))
-    shares = as_lookup(drawn.withColumn("propensity", share))
-    return join_nulls_equal(in_strata(advised), shares, [*stratum, "recommended_arm"], "left")
-
-
 def _split(
     spark: SparkSession, source: str, hold_out: int, trains: Column
 ) -> tuple[DataFrame, DataFrame]:

@@ -297,3 +297,21 @@ def test_policy_value_recovers_a_known_truth(spark, tmp_path):
     found = doubly_robust_policy_value(spark, source).first()
     assert found.logged_value < found.model_value < found.low < 0.8 < found.high < found.low + 0.06
     assert found.support == 1
+
+
+def test_policy_value_allows_for_a_policy_that_saw_the_contexts(spark, tmp_path):
+    """Good learners mostly got arm A, which flatters it. Giving it to everyone earns 0.65."""
+    dice, log = np.random.default_rng(0), []
+    for learner in range(12_000):
+        score = float(dice.choice([-10, -1, 1, 10]))
+        arm = "A" if dice.random() < (0.9 if score > 0 else 0.1) else "B"
+        reward = float(dice.random() < 0.6 * (score > 0) + (0.35 if arm == "A" else 0.02))
+        log += [
+            LogRow(3 * learner, 2, learner, 1, None, None, score, None, at(0)),
+            LogRow(3 * learner + 1, 3, learner, 1, 1, 2, None, arm, at(1)),
+            LogRow(3 * learner + 2, 1, learner, 1, 1, 2, reward, None, at(2)),
+        ]
+    source = write_source(tmp_path, value_log=log, variables=VARIABLES)
+    found = doubly_robust_policy_value(spark, source).first()
+    assert found.low < 0.65 < found.high < found.low + 0.06 < found.model_value
+    assert found.effective_n == pytest.approx(12_000 / (0.5 / 0.9 + 0.5 / 0.1), rel=0.1)
