@@ -1,5 +1,6 @@
 """Audits of the log and its catalogs: what would silently distort or drop out of a dataset."""
 
+import math
 import string
 from functools import reduce
 
@@ -7,17 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armlog.functions.times import MICROS_PER_HOUR, micros_between
-from armlog.functions.values import present, zero_if_null
+from armlog.functions.values import present, varies, zero_if_null
 from armlog.operators.folds import greatest
 from armlog.operators.timeline import Timeline
 from armlog.plans.catalog import broadcast_if_small, with_name
-from armlog.plans.kinds import LEARNER, VARIABLE, is_reserved, is_tagged
-from armlog.plans.log import ExperimentLog
+from armlog.plans.kinds import LEARNER, VARIABLE, Kind, is_reserved, is_tagged
+from armlog.plans.log import ClassifiedRows, ExperimentLog
+from armlog.plans.matching import Matching
 from armlog.sources.schemas import CATALOG_KEYS
+from armlog.sources.scratch import materialize
 from armlog.sources.tables import read_table
 
-# A sketch that tracks this many learners is off by at most 0.2% of an experiment's rows.
-_LEARNERS_TRACKED = 1_500
+# Tracking this many times the learners that can reach a share keeps errors to a seventh of it.
+_TRACKED_PER_FOUND = 22.5
+_MAX_TRACKED = 1_000_000
 
 
 def reward_variable_candidates(spark: SparkSession, source: str) -> DataFrame:
@@ -120,17 +124,49 @@ def late_row_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def tied_match_report(spark: SparkSession, source: str) -> DataFrame:
+    """Count the assignments whose reward or context only the tie rule has decided.
+
+    A pick is tied if the learner's rows of that variable at that instant differ in their value.
+    Each instant is first reduced to one row that says so, and these rows are matched as usual.
+    """
+    log = ExperimentLog.read(spark, source)
+    kinds = Kind.ASSIGNMENT, Kind.REWARD, Kind.CONTEXT
+    own_id = F.when(Kind.ASSIGNMENT.rows, F.col("id")).alias("own_id")
+    instants = (
+        log.of_kind(*kinds)
+        .groupBy(*LEARNER, "variable_id", "kind", "timestamp", own_id)
+        .agg(F.min("id").alias("id"), varies("value").alias("value"))
+        .withColumns({"policy_id": F.lit(None).cast("long"), "text": F.lit("")})
+        .drop("own_id")
+    )
+    size = log.size(*kinds)
+    rows = ClassifiedRows(instants if size.fits(spark) else materialize(instants), size)
+    matching = Matching.of(rows, Kind.REWARD, Kind.CONTEXT, credit=False)
+    matched = matching.with_contexts("tied", F.when(F.col("value"), True)).assignments()
+    reward_tied, context_tied = F.col("reward"), F.size("tied") > 0
+    return matched.groupBy("experiment_id").agg(
+        F.count("*").alias("n_assignments"),
+        F.count_if(reward_tied).alias("n_reward_tied"),
+        F.count_if(context_tied).alias("n_context_tied"),
+        F.count_if(reward_tied | context_tied).alias("n_tied"),
+    )
+
+
 def approx_heavy_learners(spark: SparkSession, source: str, min_share: float = 0.015) -> DataFrame:
     """Find the shared or automated accounts that hold ``min_share`` of an experiment's rows.
 
     Only one frequent-items sketch per task and experiment is shuffled. With the default, every
-    learner with 2% of the rows is found and none with under 1%.
+    learner with 2% of the rows is found and none with under 1%. The sketch grows as ``min_share``
+    shrinks, and a share too small for the largest one is refused.
     """
+    if not _TRACKED_PER_FOUND / _MAX_TRACKED <= min_share <= 1:
+        raise ValueError(f"min_share must lie between {_TRACKED_PER_FOUND / _MAX_TRACKED} and 1")
     rows = read_table(spark, source, "value_log").where(present(*LEARNER))
-    most_found = min(int(2 / min_share), _LEARNERS_TRACKED)
+    most_found, tracked = int(2 / min_share), math.ceil(_TRACKED_PER_FOUND / min_share)
     sketched = rows.groupBy("experiment_id").agg(
         F.count("*").alias("n_total"),
-        F.expr(f"approx_top_k(learner_id, {most_found}, {_LEARNERS_TRACKED})").alias("top"),
+        F.expr(f"approx_top_k(learner_id, {most_found}, {tracked})").alias("top"),
     )
     return sketched.select(
         "experiment_id", F.inline("top").alias("learner_id", "n_rows"), "n_total"

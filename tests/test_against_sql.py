@@ -27,6 +27,7 @@ SLICED = [
     "download_dataset_for_reward",
     "events_next_purchase",
     "late_row_report",
+    "learner_level_dataset",
     "orders_latest_earlier_by_priority",
     "previous_cutoff",
     "reward_arm_mismatch",
@@ -35,8 +36,10 @@ SLICED = [
     "rewards_within_week",
     "sampler_branch_rewards",
     "snapshot_source_tables",
+    "tied_match_report",
 ]
 WITHOUT_BROADCAST = [
+    "dataset_context_names",
     "download_and_check_latency",
     "late_row_report",
     "refresh_datasets_after_changes",
@@ -52,7 +55,9 @@ BY_ROLE = [
 
 def compare_all(spark, source, names):
     def compare(name):
-        assert_same(JOBS[name](spark, source), run_sql(source, statement_of(JOBS[name])))
+        expected = run_sql(source, statement_of(JOBS[name]))
+        assert expected.num_rows
+        assert_same(JOBS[name](spark, source), expected)
 
     return run_all(compare, names)
 

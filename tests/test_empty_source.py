@@ -12,7 +12,7 @@ JOBS = all_jobs()
 @pytest.fixture(scope="module")
 def row_counts(spark, tmp_path_factory):
     source = write_source(tmp_path_factory.mktemp("empty"))
-    required = {"resume_download": [str(tmp_path_factory.mktemp("output"))]}
+    required = {"resume_download": [str(tmp_path_factory.mktemp("output"))], "open_dataset": ["a"]}
 
     def count(name):
         return JOBS[name](spark, source, *required.get(name, [])).toArrow().num_rows

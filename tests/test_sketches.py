@@ -10,7 +10,7 @@ from armlog.reports.log_quality import approx_heavy_learners
 from armlog.statements import with_terms
 from tests.support.compare import assert_same, rows_of, run_sql
 from tests.support.messy import VARIABLES
-from tests.support.tables import write_source
+from tests.support.tables import LogRow, write_source
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +72,14 @@ def test_heavy_learners(spark, source):
             assert n_rows < 0.02 * n_total
 
 
+def test_a_small_share_finds_all_its_learners_or_is_refused(spark, tmp_path):
+    log = [LogRow(n, 1, n % 2_000, 1) for n in range(4_000)]
+    source = write_source(tmp_path, value_log=log)
+    assert approx_heavy_learners(spark, source, min_share=0.0004).count() == 2_000
+    with pytest.raises(ValueError, match="min_share"):
+        approx_heavy_learners(spark, source, min_share=1e-9)
+
+
 def test_latency_quantiles(spark, source):
     exact = reward_latency(spark, source).toArrow().to_pandas().groupby("experiment_id").diff_hrs
     latencies = {experiment: sorted(hours) for experiment, hours in exact}
