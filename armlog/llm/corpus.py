@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from armlog.sources.scratch import scratch_folder, scratch_scope
+from armlog.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -44,15 +44,13 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") ->
 def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a working table, and free the shuffle files that this took."""
     spark = rows.sparkSession
-    path = f"{folder or scratch_folder(spark, 'table')}/rows"
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path)
+        return materialize(rows, folder)
     finally:
         if before != "true":
             spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -37,7 +37,7 @@ def sketch(sets: Ragged) -> np.ndarray:
 
 
 def band_width(threshold: float) -> int:
-    """The most registers per band with which a pair at ``threshold`` is still all but sure to meet."""
+    """The most registers per band with which a pair at ``threshold`` is all but sure to meet."""
     widths = range(1, 17)
     safe = [n for n in widths if (1 - threshold**n) ** (N_BUCKETS // n) <= _MAX_MISS_CHANCE]
     if not 0 < threshold <= 1 or not safe:
@@ -46,7 +46,7 @@ def band_width(threshold: float) -> int:
 
 
 def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit key for each band of ``width`` registers in each sketch of a set that is not empty."""
+    """A 64-bit key for each band of ``width`` registers in each sketch of a non-empty set."""
     n_bands = N_BUCKETS // width
     bands = _densified(registers)[:, : n_bands * width].reshape(len(registers), n_bands, width)
     keys = mix(np.arange(n_bands))
@@ -87,7 +87,7 @@ def may_reach(estimates: np.ndarray, n_used: np.ndarray, threshold: float) -> np
 
 
 def _densified(registers: np.ndarray) -> np.ndarray:
-    """Fill each empty bucket from its first filled donor, so that short texts band like long ones."""
+    """Fill each empty bucket from its first filled donor, so that small sets band well too."""
     flat = registers.ravel()
     filled = flat.astype(np.uint64)
     empty, tried = np.flatnonzero(flat == 0), 0

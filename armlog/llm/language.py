@@ -24,6 +24,7 @@ from armlog.llm.words import code_points, map_characters, split_words
 UNDETERMINED = "und"
 ORDER = 4
 
+_PREDICTION = "struct<lang: string, score: double, familiarity: double>"
 _FEATURE_BITS = 18
 _N_FEATURES = 2**_FEATURE_BITS
 # The column of the character runs that are no n-gram; it is never counted, so it has no weight.
@@ -42,15 +43,17 @@ class LanguageModel:
     def predict(self, text: Column | str = "text") -> Column:
         """A struct of the likeliest ``lang`` of the whole ``text`` and its posterior, ``score``.
 
-        Ties go to the language that sorts first. A text that is null or has no letter is
-        ``UNDETERMINED`` with a score of 0, and so is every text if no language was learned.
+        A posterior only compares the learned languages, so ``familiarity`` gives the share of the
+        text's n-grams that any of them has shown. Ties go to the language that sorts first. A text
+        that is null or has no letter is ``UNDETERMINED`` with both figures 0, and so is every text
+        if no language was learned.
         """
-        undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)).cast(_PREDICTION)
         if not self.languages:
             return undetermined
         text = whole_text(text)
         predict = partial(_predict, SparkSession.active().sparkContext.broadcast(self))
-        prediction = apply_batches(predict, "struct<lang: string, score: double>", text)
+        prediction = apply_batches(predict, _PREDICTION, text)
         return F.when(text.rlike(r"\p{L}"), prediction).otherwise(undetermined)
 
 
@@ -131,4 +134,9 @@ def _predict(shared: Broadcast, texts: pa.Array) -> pa.Array:
     log_posteriors = model.log_priors + evidence / ORDER
     odds = np.exp(log_posteriors - log_posteriors.max(axis=1, keepdims=True))
     best = pa.array(model.languages).take(log_posteriors.argmax(axis=1))
-    return struct_of(lang=best, score=1 / odds.sum(axis=1))
+    n_seen, n_grams = (
+        words.dot(features.dot(counted.astype(np.float32)))
+        for counted in (model.log_probabilities[0] < 0, np.arange(_N_FEATURES) != _NO_GRAM)
+    )
+    familiarity = n_seen / np.maximum(n_grams, 1)
+    return struct_of(lang=best, score=1 / odds.sum(axis=1), familiarity=familiarity)

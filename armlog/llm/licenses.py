@@ -167,7 +167,7 @@ def _resolve(found: Column, words: Column) -> Column:
             survivor.isNull().alias("suppressed"),
         )
 
-    # A word starts at most one match of each rule, so matches that touch are this near in the array.
+    # A word starts at most one match of each rule, so touching matches are this near in the array.
     n_rules = F.size(F.array_distinct(found["rule"]["priority"]))
     reach = n_rules * F.array_max(F.transform(found, length))
     return F.zip_with(found, _let(reach, within), describe)

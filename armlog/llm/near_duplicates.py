@@ -52,7 +52,7 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_docs: int = 256
 ) -> DataFrame:
-    """The rows of ``docs`` that ``group_near_duplicates`` keeps, once each, and those without an id."""
+    """The ``docs`` that ``group_near_duplicates`` keeps, once each, and those without an id."""
     docs = one_row_per_id(docs)
     groups = _group(docs, Similarity(shingle_words, threshold), tile_docs)
     copies = groups.where(~F.col("kept")).select("doc_id")

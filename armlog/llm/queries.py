@@ -4,9 +4,6 @@ The tables are ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``doc
 ``embeddings`` (``vec_id``, ``embedding``) and ``pages`` (``page_id``, ``url``).
 """
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +16,7 @@ from armlog.llm.passages import remove_repeated_passages
 from armlog.llm.quality import MIN_QUALITY, fit_quality_model
 from armlog.llm.search import quantise, top_k
 from armlog.llm.url_filter import ALLOW, BLOCK, fit_reputation, judge_urls, path_of
-from armlog.llm.vocabulary import Vocabulary
+from armlog.llm.vocabulary import named_vocabulary
 from armlog.sources.tables import local_table, read_table
 
 # Each is a host, the start of a path, and the verdict on the pages there.
@@ -33,11 +30,6 @@ URL_RULES = (
 BASE_LICENSE_PHRASES = ("mit license", "apache license", "general public license")
 
 
-def named_vocabulary(file_name: str, tokenizer_dir: str | None = None) -> Vocabulary:
-    """A vocabulary of ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
-    return Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], file_name))
-
-
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document's quality, holding a fifth of them out of training for evaluation."""
     docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))

@@ -52,7 +52,7 @@ def map_batches(
 def map_groups(
     rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """The rows that ``function`` makes from each group of ``rows``. The caller bounds the groups."""
+    """The rows that ``function`` makes from each group of ``rows``, which must be bounded."""
 
     def on_group(group: pa.Table) -> pa.Table:
         return function(group)

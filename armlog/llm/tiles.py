@@ -37,7 +37,7 @@ def links_within_tiles(
 ) -> DataFrame:
     """Links (``node``, smaller ``parent``) between the components that a tile shows to be one.
 
-    ``tiles`` has a ``tile``, a ``doc_id`` and the ``component`` that the document is known to be in.
+    ``tiles`` has a ``tile``, a ``doc_id`` and the ``component`` that it is known to be in.
     ``candidates`` has each ``doc_id`` with its ``n_shingles``, ``registers`` and ``text``.
     """
     sketches = candidates.select("doc_id", "n_shingles", "registers")

@@ -70,7 +70,7 @@ def path_of(url: Column | str = "url") -> Column:
 def fit_reputation(
     outcomes: DataFrame, public_suffixes: Sequence[str] = PUBLIC_SUFFIXES
 ) -> Reputation:
-    """Learn from every row of ``outcomes`` that has a ``url`` with a host and a boolean ``good``."""
+    """Learn from all ``outcomes`` that have a ``url`` with a host and a boolean ``good``."""
     labelled = outcomes.select(host_of().alias("host"), F.col("good").cast("int")).dropna()
     by_host = labelled.groupBy("host").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
     counts = save(
@@ -86,9 +86,9 @@ def fit_reputation(
 def judge_urls(
     pages: DataFrame, rules: DataFrame, reputation: Reputation, min_good_rate: float = 0.5
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``good_rate`` and ``upper_bound`` to ``pages``.
+    """Add ``host``, ``path``, ``rule``, ``verdict``, ``good_rate`` and ``upper_bound``.
 
-    Every row stays, and columns of these names are replaced. A row of ``rules`` has a ``host``, a
+    Every page stays, and columns of these names are replaced. A row of ``rules`` has a ``host``, a
     ``path`` and a ``verdict``, or else is ignored. It fits that host and its subdomains where the
     page's path starts with its own. The longest rule decides; of equally long ones, the one with
     the longer host, and then one that blocks. Where none fits, ``rule`` is null, and the page is

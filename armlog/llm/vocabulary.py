@@ -8,6 +8,7 @@ exist here: their spellings are ordinary text.
 import base64
 import heapq
 import json
+import os
 from itertools import pairwise
 from pathlib import Path
 
@@ -67,7 +68,7 @@ class Vocabulary:
         return numbers.expand(Ragged.from_binary(ids)).to_binary()
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
-        """The bytes of each row's tokens, one after the other. An id beyond the last is an error."""
+        """The bytes of each row's tokens, one after the other. An unknown id is an error."""
         return Ragged.from_binary(token_ids, ID_TYPE).expand(self._tokens).to_binary()
 
     def _merge(self, pre_tokens: Ragged) -> Ragged:
@@ -124,6 +125,11 @@ class Vocabulary:
         return [self._ranks[data[start:end]] for start, end in end_of.items()]
 
 
+def named_vocabulary(file_name: str, tokenizer_dir: str | None = None) -> Vocabulary:
+    """A vocabulary of ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
+    return Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], file_name))
+
+
 def _ranks_of_tokenizer(tokenizer: dict) -> dict[bytes, int]:
     """The ranks in a file of the ``tokenizers`` library, which spells bytes as printable text."""
     model, splitter = tokenizer["model"], tokenizer.get("pre_tokenizer") or {}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from armlog.llm.pre_tokens import PATTERN
 
-ODD_TEXTS = [None, "", " \t\r\n", "?!", "one", "Ünïcödé İ ǅ 😀\u00a0x\u2003y", "a\x00b\x1fc", "\n\n7"]
+ODD_TEXTS = [None, "", " \t\r\n", "?!", "one", "Üné İ ǅ 😀\u00a0x\u2003y", "a\x00b\x1fc", "\n\n7"]
 
 
 def prose(n_words: int, seed: object) -> list[str]:

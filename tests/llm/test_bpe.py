@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from armlog.llm.bpe import decode, encode_documents
 from armlog.llm.pre_tokens import PATTERN, split_pre_tokens
-from armlog.llm.queries import named_vocabulary, token_round_trip
+from armlog.llm.queries import token_round_trip
+from armlog.llm.vocabulary import named_vocabulary
 from tests.llm.support import ODD_TEXTS, column_by_id, corpus, prose, tiktoken_encoding
 
 RANKS = "byte_bpe_multi_50k.tiktoken"

@@ -57,7 +57,8 @@ def test_differences_equal_those_of_the_paragraphs(spark):
 def test_the_table_grows_with_the_difference_and_not_with_the_text(spark):
     long = lines(range(50_000))
     small, large = compare(spark, [(long, lines(range(1, 50_001))), (long, lines(range(30_000)))])
-    assert (small.stored.removed, small.stored.added) == (small.old_digests[:1], small.new_digests[-1:])
+    assert small.stored.removed == small.old_digests[:1]
+    assert small.stored.added == small.new_digests[-1:]
     assert large.stored is None
     assert len(large.change.removed) == 20_000 < large.change.cells < 60_000
 

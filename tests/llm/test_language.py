@@ -27,12 +27,13 @@ def labelled(spark, rows):
 
 def predictions(spark, model, texts):
     rows = corpus(spark, texts).select("doc_id", model.predict()).collect()
-    return [tuple(row[1]) for row in sorted(rows)]
+    return [row[1][:2] for row in sorted(rows)]
 
 
 def grams(text):
     runs = [f" {run} " for run in re.findall(r"[^\W\d_]+", text.lower())]
-    found = (run[i : i + n] for run in runs for n in range(ORDER + 1) for i in range(len(run) - n + 1))
+    sizes = range(1, ORDER + 1)
+    found = (run[i : i + n] for run in runs for n in sizes for i in range(len(run) - n + 1))
     return Counter(gram for gram in found if gram.strip())
 
 
@@ -75,6 +76,11 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert predictions(spark, model, []) == []
 
 
+def test_an_unseen_script_is_unfamiliar(spark, model):
+    found = corpus(spark, ["the cat", "日本語の文章"]).select("doc_id", model.predict()["familiarity"])
+    assert sorted(found.collect()) == [(0, 1), (1, pytest.approx(0, abs=0.1))]
+
+
 def test_the_whole_text_decides(spark, model):
     assert predictions(spark, model, ["the cat " * 2000 + "die Wolken " * 200_000]) == [("de", 1)]
 

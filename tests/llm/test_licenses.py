@@ -42,8 +42,8 @@ def plain_matches(text, signatures):
         for a, b, rank in found
         if not any(c <= a and b <= d and (a, b) != (c, d) for c, d, _ in found)
     ]
-    stands = [m for m in whole if not any(c <= m[1] and m[0] <= d and r < m[2] for c, d, r in whole)]
-    return [(a, b, signatures[rank].label, (a, b, rank) not in stands) for a, b, rank in found]
+    kept = [m for m in whole if not any(c <= m[1] and m[0] <= d and r < m[2] for c, d, r in whole)]
+    return [(a, b, signatures[rank].label, (a, b, rank) not in kept) for a, b, rank in found]
 
 
 def example_of(pattern, draw):

@@ -19,7 +19,7 @@ from tests.support.compare import assert_same, run_sql
 
 def brute_force(texts, width):
     words = [plain_words(" ".join(text) if isinstance(text, list) else text) for text in texts]
-    sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, bool(w)))} for w in words]
+    sets = [set(zip(*(own[shift:] for shift in range(min(width, len(own)))))) for own in words]
     labels = list(range(len(sets)))
     for one, own in enumerate(sets):
         for other, theirs in enumerate(sets[:one]):

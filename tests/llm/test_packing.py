@@ -25,7 +25,7 @@ def unpacked(token_ids):
 def test_the_query_packs_the_ids_of_the_tokenizers_library(spark, data_dir):
     texts = column_by_id(f"{data_dir}/sf0.01", "documents", "text")
     tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
-    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for n, text in texts.items()}
+    ids = {n: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for n, t in texts.items()}
     position, seen = 0, Counter()
     for piece in packed_pieces(spark, f"{data_dir}/sf0.01").sort("sequence_id", "offset").collect():
         assert (piece.sequence_id, piece.offset) == divmod(position, 1024)

@@ -21,7 +21,8 @@ def labels_of(spark, rows):
 
 
 def scores_of(spark, model, texts):
-    return [row[1] for row in sorted(corpus(spark, texts).select("doc_id", model.score()).collect())]
+    scored = corpus(spark, texts).select("doc_id", model.score())
+    return [score for _, score in sorted(scored.collect())]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,8 @@ def test_held_out_documents_are_classified_and_calibrated(spark, data_dir):
 
 
 def test_the_whole_text_decides(spark, model):
-    good_start, bad_start = prose(500, "a") + junk(200_000, "b"), junk(500, "c") + prose(50_000, "d")
+    good_start = prose(500, "a") + junk(200_000, "b")
+    bad_start = junk(500, "c") + prose(50_000, "d")
     mostly_junk, mostly_good = scores_of(spark, model, [good_start, bad_start])
     assert mostly_junk < 0.1 and mostly_good > 0.9
 

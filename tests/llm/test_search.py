@@ -50,7 +50,8 @@ def test_ties_across_the_tiles_of_a_shard(spark):
 
 
 def test_odd_vectors(spark):
-    vectors = [(-(2**63), [1]), (0, []), (1, [2**31 + 1, 1]), (2, [2**31 + 1, 2, 5]), (3, [-(2**62)])]
+    vectors = [(-(2**63), [1]), (0, []), (1, [2**31 + 1, 1])]
+    vectors += [(2, [2**31 + 1, 2, 5]), (3, [-(2**62)])]
     rows = frame(spark, [*vectors, *vectors, (1, [0, 0]), (4, None), (None, [9, 9])])
     assert sorted(top_k(rows, rows, 10).collect()) == list(brute_force(vectors, vectors, 10, False))
     assert top_k(rows, frame(spark, [])).isEmpty() and top_k(frame(spark, []), rows).isEmpty()
