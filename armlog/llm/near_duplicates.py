@@ -9,7 +9,7 @@
 4. Where a larger neighbourhood still has several components, the documents that can link to none
    of the others are ruled out. Those outside the largest component are then compared with all the
    rest, again in tiles. Only this step can grow faster than the corpus, in a huge group of
-   documents that are all nearly, but not quite, similar enough.
+   documents that are made of the same parts and yet are not quite similar enough.
 
 No bucket is capped and no link is taken on an estimate. A pair right at the threshold is missed
 with a chance of about one in a hundred million, and a more similar one far more rarely.
@@ -23,11 +23,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from armlog.functions.values import varies
 from armlog.llm import hyperminhash
 from armlog.llm.components import connected_components, relabel
 from armlog.llm.corpus import one_row_per_id, save, whole_text, working_tables
 from armlog.llm.ragged import Ragged
-from armlog.llm.shared_shingles import linkable
+from armlog.llm.shared_shingles import count_shared_shingles
 from armlog.llm.tasks import map_batches
 from armlog.llm.tiles import Similarity, links_within_tiles, registers_of
 from armlog.llm.words import shingle_sets
@@ -113,7 +114,7 @@ def _neighbourhoods(originals: DataFrame, similarity: Similarity, band_width: in
     bands = map_batches(sketches, partial(_band, band_width), schema)
     buckets = bands.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
     hubs = save(buckets.where("n > 1").drop("n"))
-    return bands.join(hubs.hint("shuffle_hash"), "bucket").drop("bucket").distinct()
+    return bands.join(hubs, "bucket").drop("bucket").distinct()
 
 
 def _connect(
@@ -130,19 +131,29 @@ def _connect(
     tiles = tiles.withColumn("tile", F.xxhash64("hub", "number"))
     components = connected_components(links_within_tiles(tiles, candidates, similarity))
 
-    crowded = sizes.where("n_tiles > 1")
-    if crowded.isEmpty():
+    crowded = members.join(sizes.where("n_tiles > 1"), "hub", "left_semi")
+    crowds = save(relabel(crowded, "component", components))
+    divided = save(crowds.groupBy("hub").agg(varies("component").alias("varies")).where("varies"))
+    if divided.isEmpty():
         return components
-    crowds = relabel(members.join(crowded, "hub", "left_semi"), "component", components)
-    contenders = save(_contenders(save(crowds), candidates, similarity))
+    contenders = _contenders(crowds.join(divided, "hub", "left_semi"), candidates, similarity)
     links = links_within_tiles(_tiles_across(contenders, tile_docs), candidates, similarity)
     return connected_components(links.union(components))
 
 
 def _contenders(crowds: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough with other components to be linked to one of them.
+
+    At best, a member has all that it shares in common with the smallest other contender.
+    """
     docs = crowds.select("doc_id", "component").distinct()
     texts = save(docs.join(candidates.select("doc_id", "n_shingles", "text"), "doc_id"))
-    return crowds.join(linkable(texts, similarity), "doc_id")
+    shared, size = F.col("n_shared"), F.col("n_shingles")
+    counted = crowds.join(count_shared_shingles(texts, similarity.width), "doc_id")
+    hopeful = save(counted.where(similarity.reached(shared, size)))
+    smallest = save(hopeful.groupBy("hub").agg(F.min(size).alias("smallest")))
+    least_union = size + F.col("smallest") - shared
+    return save(hopeful.join(smallest, "hub").where(similarity.reached(shared, least_union)))
 
 
 def _tiles_across(crowds: DataFrame, tile_docs: int) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Ruling out, exactly and in linear time, documents that can be linked to no other component.
+"""Counting, in linear time, the shingles that a document shares with other components.
 
-To be linked, a document must share at least the threshold's part of its shingles with its partner.
-So it must share as much with all documents of other components together. Documents that only have
-boilerplate in common fail this test, however many they are.
+No document has more in common with any one document of another component than with all of them
+together. So this count bounds all its similarities at once, without comparing a single pair.
 
 Shingles are first reduced within blocks of documents, so that a very common one arrives once per
 block, and they travel as packed arrays, one for each block and range of hashes.
@@ -18,23 +17,22 @@ from pyspark.sql import functions as F
 
 from armlog.llm.ragged import Ragged
 from armlog.llm.tasks import map_groups
-from armlog.llm.tiles import Similarity
 from armlog.llm.words import shingle_sets
 
 _SHINGLES_PER_PART = 2**21
 
 
-def linkable(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``doc_id`` of those ``docs`` that pass; they have a text, size and ``component``."""
+def count_shared_shingles(docs: DataFrame, width: int) -> DataFrame:
+    """Each ``doc_id`` with ``n_shared``; ``docs`` have a text, ``n_shingles`` and ``component``."""
     n_shingles = docs.agg(F.sum("n_shingles")).first()[0] or 0
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_parts = max(math.ceil(n_shingles / _SHINGLES_PER_PART), n_tasks)
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)))
-    summarise = partial(_summarise_block, similarity.width, n_parts)
+    summarise = partial(_summarise_block, width, n_parts)
     summaries = map_groups(blocks, "block", summarise, "origin long, part long, entries binary")
     crossing = map_groups(summaries, "part", _find_crossing, "origin long, shingles binary")
     by_block = blocks.groupBy("block").cogroup(crossing.groupBy("origin"))
-    return by_block.applyInArrow(partial(_keep_linkable, similarity), "doc_id long")
+    return by_block.applyInArrow(partial(_count_crossing, width), "doc_id long, n_shared long")
 
 
 def _extremes(shingles: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -66,8 +64,8 @@ def _find_crossing(part: pa.Table) -> pa.Table:
     return pa.table({"origin": part["origin"], "shingles": found.to_binary()})
 
 
-def _keep_linkable(similarity: Similarity, block: pa.Table, crossing: pa.Table) -> pa.Table:
-    sets = shingle_sets(block["text"].combine_chunks(), similarity.width)
+def _count_crossing(width: int, block: pa.Table, crossing: pa.Table) -> pa.Table:
+    sets = shingle_sets(block["text"].combine_chunks(), width)
     shingles = Ragged.from_binary(crossing["shingles"].combine_chunks(), np.uint64).values
     n_shared = sets.where(np.isin(sets.values, shingles)).lengths
-    return block.select(["doc_id"]).filter(similarity.reached(n_shared, sets.lengths))
+    return pa.table({"doc_id": block["doc_id"], "n_shared": n_shared})

@@ -6,13 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from armlog.llm import hyperminhash
+from armlog.llm import hyperminhash, near_duplicates
 from armlog.llm.components import connected_components
 from armlog.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from armlog.llm.queries import near_duplicate_groups
 from armlog.llm.ragged import Ragged, offsets_of
-from armlog.llm.shared_shingles import linkable
-from armlog.llm.tiles import Similarity
+from armlog.llm.shared_shingles import count_shared_shingles
 from tests.llm.support import ODD_TEXTS, corpus, edited, plain_words, prose, statement
 from tests.support.compare import assert_same, run_sql
 
@@ -69,11 +68,24 @@ def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(corpus(spark, [])).isEmpty()
 
 
-def test_shared_boilerplate_is_ruled_out_without_comparisons(spark):
-    texts = [prose(60, "notice") + prose(n, n) for n in (0, 14, 15, 80, 80)]
+def test_only_shingles_of_other_components_count_as_shared(spark):
+    texts = [prose(60, "notice") + prose(n, n) for n in (0, 14, 14, 80, 80)]
     docs = corpus(spark, texts).withColumns({"component": F.least("doc_id", F.lit(3))})
-    found = linkable(docs.withColumn("n_shingles", F.lit(100)), Similarity(5, 0.8))
-    assert sorted(row.doc_id for row in found.collect()) == [0, 1]
+    found = count_shared_shingles(docs.withColumn("n_shingles", F.lit(100)), 5)
+    assert sorted(found.collect()) == list(enumerate([56, 70, 70, 56, 56]))
+
+
+def test_a_template_just_below_the_threshold_needs_no_comparisons_across_tiles(spark, monkeypatch):
+    n_contenders, tiles_across = [], near_duplicates._tiles_across
+
+    def counting(contenders, tile_docs):
+        n_contenders.append(contenders.count())
+        return tiles_across(contenders, tile_docs)
+
+    monkeypatch.setattr(near_duplicates, "_tiles_across", counting)
+    docs = corpus(spark, [edited(prose(113, "template"), range(100, 113), n) for n in range(1000)])
+    assert group_near_duplicates(docs, tile_docs=16).where("kept").count() == 1000
+    assert n_contenders == [0]
 
 
 def test_components_of_a_long_path_and_of_a_star(spark):
