@@ -16,7 +16,7 @@ contents AS (
                     THEN coalesce('at ' || epoch_us(time), 'text ' || text)
                     ELSE text END AS content
         FROM records JOIN cells USING (file_name, line_no)
-        WHERE sound AND assignment_id.text IS NOT NULL
+        WHERE sound AND assignment_id.text IS NOT NULL AND name <> ''
     )
 ),
 compared AS (
