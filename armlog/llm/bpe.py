@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from armlog.functions.values import present
 from armlog.llm.corpus import whole_text
 from armlog.llm.pre_tokens import pre_token_starts
 from armlog.llm.ragged import Ragged
@@ -26,6 +27,7 @@ from armlog.llm.vocabulary import ID_TYPE, Vocabulary
 # A scan that starts inside a pre-token can err only up to the end of a contraction such as 'll.
 # Likewise, a contraction that is cut off at the end of a chunk is split wrongly.
 _UNSURE_CHARS = 3
+_CHUNK = ["document", "chunk"]
 
 
 def token_count(token_ids: Column | str) -> Column:
@@ -50,7 +52,7 @@ def encode_documents(
     is_long = (F.octet_length("text") > chunk_chars) & (F.length("text") > chunk_chars)
 
     chunks = _chunks(texts.where(is_long), chunk_chars, overlap_chars)
-    pieces = _stitch(chunks, chunk_chars, overlap_chars).repartition("document", "piece")
+    pieces = _stitch(chunks, chunk_chars, overlap_chars)
     assembled = (
         pieces.select("document", "copies", "piece", token_ids)
         .groupBy("document", "copies")
@@ -75,26 +77,32 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame
         return F.concat_ws("", part, F.substring(F.get("parts", number + 1), 1, overlap_chars))
 
     chunks = F.posexplode(F.transform("parts", with_overlap)).alias("chunk", "text")
-    numbered = texts.select(document, parts).select("document", chunks)
-    return numbered.groupBy("document", "chunk", "text").agg(F.count("*").alias("copies"))
+    spread = texts.select(document, parts).select("document", chunks).repartition(*_CHUNK)
+    return spread.groupBy(*_CHUNK, "text").agg(F.count("*").alias("copies"))
 
 
 def _stitch(chunks: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
-    """The text between each seam and the next, as numbered pieces."""
+    """The text between each seam and the next, as numbered pieces.
+
+    Only boundaries travel to find the seams, so a chunk with a seam at both ends stays where it is.
+    """
     scan = partial(_overlap_boundaries, chunk_chars, overlap_chars)
     boundaries = apply_batches(scan, "struct<head: array<int>, tail: array<int>>", "text")
     in_order = Window.partitionBy("document").orderBy("chunk")
     agreed = F.array_intersect("boundaries.head", F.lag("boundaries.tail").over(in_order))
-    start = F.coalesce("seam", F.lit(0))
-    end = chunk_chars + F.coalesce(F.lead("seam").over(in_order), F.lit(0))
-    return (
-        chunks.withColumn("boundaries", boundaries)
-        .withColumn("seam", F.array_min(agreed))
-        .withColumns({"piece": F.count("seam").over(in_order), "end": end})
-        .withColumn("text", F.substring("text", start + 1, F.col("end") - start))
-        .groupBy("document", "copies", "piece")
-        .agg(_concatenated("text", "chunk"))
+    seam = F.when(F.col("chunk") == 0, 0).otherwise(F.array_min(agreed))
+    seams = (
+        chunks.select(*_CHUNK, boundaries.alias("boundaries"))
+        .select(*_CHUNK, seam.alias("seam"))
+        .withColumn("next_seam", F.lead("seam", default=0).over(in_order))
+        .withColumn("piece", F.count("seam").over(in_order))
     )
+    start, end = F.zeroifnull("seam"), chunk_chars + F.zeroifnull("next_seam")
+    own = chunks.join(seams, _CHUNK).withColumn("text", F.substring("text", start + 1, end - start))
+    is_piece = present("seam", "next_seam")
+    parts = own.where(~is_piece).groupBy("document", "copies", "piece")
+    glued = parts.agg(_concatenated("text", "chunk"))
+    return own.where(is_piece).select(*glued.columns).union(glued)
 
 
 def _concatenated(column: str, order: str) -> Column:
