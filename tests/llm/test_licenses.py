@@ -10,6 +10,7 @@ from armlog.llm.queries import license_mentions
 from tests.llm.support import ODD_TEXTS, column_by_id, corpus, plain_words
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Made up for the test: none of these statements applies to this code.
 STATEMENTS = {
     "Released under the MIT License.": ["mit"],
     "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
