@@ -41,6 +41,11 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") ->
     return ranked.where("rank = 1").select("row.*").union(rows.where(F.col(key).isNull()))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join in which both grow with the corpus, so one plan serves all sizes."""
+    return rows.hint("merge")
+
+
 def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a working table, and free the shuffle files that this took."""
     spark = rows.sparkSession

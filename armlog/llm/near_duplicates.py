@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from armlog.functions.values import varies
 from armlog.llm import hyperminhash
 from armlog.llm.components import connected_components, relabel
-from armlog.llm.corpus import one_row_per_id, save, whole_text, working_tables
+from armlog.llm.corpus import never_broadcast, one_row_per_id, save, whole_text, working_tables
 from armlog.llm.ragged import Ragged
 from armlog.llm.shared_shingles import count_shared_shingles
 from armlog.llm.tasks import map_batches
@@ -56,7 +56,7 @@ def drop_near_duplicates(
     """The ``docs`` that ``group_near_duplicates`` keeps, once each, and those without an id."""
     docs = one_row_per_id(docs)
     groups = _group(docs, Similarity(shingle_words, threshold), tile_docs)
-    copies = groups.where(~F.col("kept")).select("doc_id")
+    copies = never_broadcast(groups.where(~F.col("kept")).select("doc_id"))
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
@@ -73,7 +73,7 @@ def _group(docs: DataFrame, similarity: Similarity, tile_docs: int) -> DataFrame
         )
         members = save(_neighbourhoods(originals, similarity, band_width))
         candidates = save(
-            originals.join(members, "doc_id", "left_semi").join(texts.hint("merge"), "doc_id")
+            originals.join(members, "doc_id", "left_semi").join(never_broadcast(texts), "doc_id")
         )
         components = _connect(members, candidates, similarity, tile_docs)
 
@@ -114,7 +114,7 @@ def _neighbourhoods(originals: DataFrame, similarity: Similarity, band_width: in
     bands = map_batches(sketches, partial(_band, band_width), schema)
     buckets = bands.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
     hubs = save(buckets.where("n > 1").drop("n"))
-    return bands.join(hubs, "bucket").drop("bucket").distinct()
+    return bands.join(never_broadcast(hubs), "bucket").drop("bucket").distinct()
 
 
 def _connect(
