@@ -1,13 +1,16 @@
 """Splitting a batch of texts into the pre-tokens of byte-level BPE.
 
 The result is that of matching ``PATTERN`` over and over. It is worked out from the classes of
-neighbouring characters, which is several times faster than running the expression.
+neighbouring characters, which is several times faster than running the expression. Letters and
+numbers are Arrow's, which agree with those of ``tiktoken`` and ``tokenizers`` on every character.
 """
 
+import re
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from armlog.llm.ragged import Ragged, offsets_of
 from armlog.llm.words import code_points, map_characters
@@ -15,16 +18,18 @@ from armlog.llm.words import code_points, map_characters
 # The split pattern that the vocabularies were trained with.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_CONTRACTIONS = regex.findall(r"'(\w+)", PATTERN)
-_CLASSES = regex.compile(r"(?P<space>\s)|(?P<letter>\p{L})|(?P<number>\p{N})|(?P<other>.)")
+_CONTRACTIONS = re.findall(r"'(\w+)", PATTERN)
+_SPACE, _LETTER, _NUMBER, _OTHER = range(4)
+# The information separators, which are white space to Python but not to Unicode.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def pre_token_starts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """For each character of each text, whether a pre-token starts there; and which are spaces."""
     points = code_points(Ragged.from_binary(texts).values)
     offsets = offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
-    classes = map_characters(points, lambda character: _CLASSES.match(character).lastindex, np.int8)
-    is_space = classes == _CLASSES.groupindex["space"]
+    classes = map_characters(points, _class_of, np.int8)
+    is_space = classes == _SPACE
     is_edge = np.zeros(len(points) + 1, bool)
     is_edge[offsets] = True
     starts = is_edge.copy()
@@ -52,3 +57,12 @@ def split_pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     characters = np.flatnonzero(data.values & 0xC0 != 0x80)
     cuts = np.append(characters[pre_token_starts(texts)[0].values], len(data.values))
     return Ragged(data.values, cuts).to_binary(), np.searchsorted(cuts, data.offsets)
+
+
+@lru_cache(maxsize=2**16)
+def _class_of(character: str) -> int:
+    if character.isspace() and character not in _SEPARATORS:
+        return _SPACE
+    if pc.utf8_is_alpha(character).as_py():
+        return _LETTER
+    return _NUMBER if pc.utf8_is_numeric(character).as_py() else _OTHER

@@ -6,11 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from armlog.llm.bpe import decode, encode_documents
 from armlog.llm.pre_tokens import PATTERN, split_pre_tokens
@@ -21,6 +23,8 @@ from tests.llm.support import ODD_TEXTS, column_by_id, corpus, prose, tiktoken_e
 RANKS = "byte_bpe_multi_50k.tiktoken"
 AWKWARD = ["'", "'s", "'ll", "'re", "l", "e", "the", " ", "  ", "\n", "\u00a0", "\x1c", "\x85"]
 AWKWARD += ["!", "7", "½", "é", "\u0301", "語", "😀", "<|endoftext|>", "a" * 9, " " * 9]
+# Libraries disagree on the characters that only some of their Unicode versions have assigned.
+SETTLED_TEXTS = st.text(st.characters(exclude_categories=["Cn", "Cs"]))
 
 
 @pytest.fixture(scope="module")
@@ -40,13 +44,27 @@ def awkward_texts(n_texts, seed):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | SETTLED_TEXTS, max_size=4))
 def test_pre_tokens_are_the_matches_of_the_pattern(texts):
     pre_tokens, offsets = split_pre_tokens(pa.array(texts, pa.string()))
     found = pa.LargeListArray.from_arrays(offsets, pre_tokens.cast(pa.string()))
     assert found.to_pylist() == [regex.findall(PATTERN, text) for text in texts]
 
 
+def test_every_character_is_split_as_the_tokenizers_library_splits_it():
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    text = "".join(f"a{chr(point)}1" for point in points)
+    splitter = ByteLevel(add_prefix_space=False)
+    expected = [end - start for _, (start, end) in splitter.pre_tokenize_str(text)]
+    pre_tokens, _ = split_pre_tokens(pa.array([text]))
+    assert pc.utf8_length(pre_tokens.cast(pa.string())).equals(pa.array(expected, pa.int32()))
+
+
+def test_characters_of_later_unicode_versions_get_the_ids_of_tiktoken(vocabulary, expected_ids):
+    texts = [f"{character}'s {character}." for character in "\u088f\u1c89\U00011de0\U000323b0"]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_short_and_long_pre_tokens_merge_alike(vocabulary, expected_ids):
     runs = [unit * n for unit in ("a", " ", "-", "語", "0") for n in (2, 3, 43, 128, 129, 3000)]
     texts = [*runs, "".join(prose(2000, 1)), *awkward_texts(2000, 1)]
