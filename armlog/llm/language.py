@@ -2,7 +2,7 @@
 
 The features are the n-grams of one to ``ORDER`` characters within runs of letters, in lower case
 and with the run's edges marked. Training counts them over all labelled texts and shuffles only
-counts. The matrix of log-probabilities is broadcast; it takes a megabyte per language. A batch is
+counts. The matrices of weights are broadcast; they take two megabytes per language. A batch is
 scored by two sparse products: n-grams to distinct words, and words to texts.
 """
 
@@ -30,23 +30,28 @@ _N_FEATURES = 2**_FEATURE_BITS
 # The column of the character runs that are no n-gram; it is never counted, so it has no weight.
 _NO_GRAM = 0
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# The share of a language's n-grams taken to be arbitrary. Unlike smoothing, it gives an unseen
+# n-gram the same cost whatever the size of the corpus.
+_NOISE = 0.01
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages``, in sorted order, with a prior and a row of weights for each."""
+    """The learned ``languages``, in sorted order, with a prior and rows of weights for each."""
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    familiarities: np.ndarray
 
     def predict(self, text: Column | str = "text") -> Column:
         """A struct of the likeliest ``lang`` of the whole ``text`` and its posterior, ``score``.
 
-        A posterior only compares the learned languages, so ``familiarity`` gives the share of the
-        text's n-grams that any of them has shown. Ties go to the language that sorts first. A text
-        that is null or has no letter is ``UNDETERMINED`` with both figures 0, and so is every text
-        if no language was learned.
+        A posterior only compares the learned languages, so ``familiarity`` gives the log-likelihood
+        per n-gram in ``lang``, from 0 for no better than chance to 1 for as good as its training
+        texts. It says little about a text that the model has learned from. Ties go to the language
+        that sorts first. A text that is null or has no letter is ``UNDETERMINED`` with both figures
+        0, and so is every text if no language was learned.
         """
         undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)).cast(_PREDICTION)
         if not self.languages:
@@ -71,7 +76,7 @@ def fit_language_model(
         raise ValueError(f"the labels name more than {max_languages} languages")
     languages = tuple(sorted(sizes))
     if not languages:
-        return LanguageModel((), np.empty(0), np.empty((0, _N_FEATURES), np.float32))
+        return LanguageModel((), np.empty(0), *np.empty((2, 0, _N_FEATURES), np.float32))
 
     number = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
     numbered = labelled.select(whole_text().alias("text"), number.alias("language"))
@@ -86,7 +91,18 @@ def fit_language_model(
     log_probabilities = np.zeros(counts.shape, np.float32)
     log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     log_priors = np.log([sizes[language] / sum(sizes.values()) for language in languages])
-    return LanguageModel(languages, log_priors, log_probabilities)
+    return LanguageModel(languages, log_priors, log_probabilities, _familiarities(counts))
+
+
+def _familiarities(counts: np.ndarray) -> np.ndarray:
+    """Each feature's log-likelihood ratio to chance, as a share of its language's mean ratio."""
+    weights = np.zeros(counts.shape, np.float32)
+    for language in np.flatnonzero(counts.any(axis=1)):
+        shares = counts[language] / counts[language].sum()
+        ratios = np.log((1 - _NOISE) * shares * _N_FEATURES + _NOISE)
+        weights[language] = ratios / (shares @ ratios)
+    weights[:, _NO_GRAM] = 0
+    return weights
 
 
 def _features(vocabulary: pa.Array) -> Ragged:
@@ -133,10 +149,11 @@ def _predict(shared: Broadcast, texts: pa.Array) -> pa.Array:
     # Each order sees the same letters again; counted in full, they would overstate the certainty.
     log_posteriors = model.log_priors + evidence / ORDER
     odds = np.exp(log_posteriors - log_posteriors.max(axis=1, keepdims=True))
-    best = pa.array(model.languages).take(log_posteriors.argmax(axis=1))
-    n_seen, n_grams = (
-        words.dot(features.dot(counted.astype(np.float32)))
-        for counted in (model.log_probabilities[0] < 0, np.arange(_N_FEATURES) != _NO_GRAM)
-    )
-    familiarity = n_seen / np.maximum(n_grams, 1)
+    numbers = log_posteriors.argmax(axis=1)
+    totals = np.zeros(len(texts))
+    for number in np.unique(numbers):
+        totals += (numbers == number) * words.dot(features.dot(model.familiarities[number]))
+    n_grams = words.dot(features.dot((np.arange(_N_FEATURES) != _NO_GRAM).astype(np.float32)))
+    familiarity = np.clip(totals / np.maximum(n_grams, 1), 0, 1)
+    best = pa.array(model.languages).take(numbers)
     return struct_of(lang=best, score=1 / odds.sum(axis=1), familiarity=familiarity)
