@@ -23,6 +23,11 @@ def run_all(run: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
 
 def rows_read(spark: SparkSession, run: Callable[[], object]) -> list[int]:
     """The rows that each stage started by ``run`` reads from files, by Spark's task metrics."""
+    return [stage.inputRecords() for stage in stages_of(spark, run)]
+
+
+def stages_of(spark: SparkSession, run: Callable[[], object]) -> list:
+    """Spark's metrics of each stage started by ``run``."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -34,4 +39,4 @@ def rows_read(spark: SparkSession, run: Callable[[], object]) -> list[int]:
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     # Spark soon forgets the stages that it skipped.
     stages = filter(context.statusTracker().getStageInfo, {n for job in jobs for n in job.stageIds})
-    return [core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+    return [core.statusStore().lastStageAttempt(stage) for stage in stages]
