@@ -2,16 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlog.functions.values import present
-from armlog.operators.skew import lookup_join
+from armlog.operators.key_filter import KeyFilter
 from armlog.plans.changes import apply_changes, keeps_row, valid_changes, winning_changes
 from armlog.plans.kinds import LEARNER, VARIABLE, Kind, is_tagged
 from armlog.plans.log import ClassifiedRows, ExperimentLog
 from armlog.plans.matching import if_credited, match_contexts
-from armlog.sources.scratch import Lookup, as_lookup, checkpointed, materialize, scratch_folder
+from armlog.sources.scratch import as_lookup, checkpointed, materialize, scratch_folder
 from armlog.sources.stored import StoredTable
 from armlog.sources.tables import read_table
 
@@ -35,17 +35,18 @@ def refresh_datasets_after_changes(
         dataset.merge(_dataset_rows(before), 0)
 
     winners = materialize(winning_changes(changes))
-    ids_only = before.rows.drop("value", "text", "timestamp")
+    suspects, unchanged = KeyFilter.of(winners, "id").split(before.rows)
+    ids_only = suspects.drop("value", "text", "timestamp")
     replaced = materialize(ids_only.join(winners, "id", "left_semi"))
     rewards = as_lookup(_choose_rewards(before, (replaced, -1), (winners.where(keeps_row()), 1)))
     # Every choice that stored rows may rest on is recorded before any such row is stored.
     choices.merge(rewards.hint("rebalance"))
     scope = _Scope.of(replaced, changes, choices.read())
 
-    changed = apply_changes(scope.within(before.rows, "id"), winners)
+    changed = apply_changes(scope.within(suspects), winners).unionByName(scope.within(unchanged))
     after = before.with_rewards(rewards).classify(changed).where(~Kind.RESERVED.rows)
     rebuilt = _dataset_rows(ClassifiedRows(materialize(after)))
-    differences = checkpointed(_differences(scope.within(dataset.read(), "assignment_id"), rebuilt))
+    differences = checkpointed(_differences(scope.within(dataset.read()), rebuilt))
     dataset.merge(differences, keep=F.col("change") != "removed", columns=rebuilt.columns)
     return differences
 
@@ -54,32 +55,27 @@ def refresh_datasets_after_changes(
 class _Scope:
     """The learners, and the whole experiments, whose dataset rows the changes can have altered.
 
-    Learners go by a digest, which makes nulls equal. A collision only adds a learner to redo.
+    A learner who passes the filter without being touched is only matched again, to the same rows.
     """
 
-    learners: Lookup
+    learners: KeyFilter
     experiments: DataFrame
 
     @classmethod
     def of(cls, replaced: DataFrame, changes: DataFrame, choices: DataFrame) -> "_Scope":
         ever_set = valid_changes(changes).where(keeps_row())
-        learners = replaced.select(_digest()).union(ever_set.select(_digest())).distinct()
+        learners = replaced.select(*LEARNER).union(ever_set.select(*LEARNER))
         switched = choices.distinct().groupBy("experiment_id").count().where("count > 1")
         return cls(
-            Lookup.measured(learners.selectExpr("digest", "true AS touched")),
+            KeyFilter.of(learners, *LEARNER),
             as_lookup(switched.selectExpr("experiment_id", "true AS switched")),
         )
 
-    def within(self, rows: DataFrame, row_id: str) -> DataFrame:
-        marked = lookup_join(rows.select("*", _digest()), self.learners, ["digest"], row_id, "left")
-        marked = marked.join(self.experiments, "experiment_id", "left")
+    def within(self, rows: DataFrame) -> DataFrame:
+        marked = self.learners.mark(rows, "touched").join(self.experiments, "experiment_id", "left")
         return marked.where("touched OR switched").select(*rows.columns)
 
 
-def _digest() -> Column:
-    return F.xxhash64(*LEARNER).alias("digest")
-
-
 def _dataset_rows(log: ExperimentLog | ClassifiedRows) -> DataFrame:
     """One row per assignment, by ids, with its credited reward and its context values."""
     matched = match_contexts(log, "variable_id", "value")
